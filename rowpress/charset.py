@@ -48,19 +48,6 @@ class Charset:
     def is_unicode(self) -> bool:
         return self.codec in _MARKS
 
-    def byte_table(self) -> dict[str, int] | None:
-        """The byte of every character of a single-byte charset; None for any other charset."""
-        table = {}
-        for byte in range(256):
-            try:
-                character = codecs.getincrementaldecoder(self.codec)().decode(bytes([byte]))
-            except UnicodeDecodeError:
-                continue
-            if not character:
-                return None
-            table[character] = byte
-        return table
-
     def encode(self, text: str, lenient: bool = False) -> bytes | None:
         """Encode one text. A character that the charset lacks gives None, or ``?`` if lenient."""
         for character in _ONE_WAY.get(self.codec, ""):
@@ -70,6 +57,12 @@ class Charset:
         except UnicodeEncodeError:
             return None
 
+    def first_unmappable(self, text: str) -> int | None:
+        """The first code point of a text that the charset lacks, if there is one."""
+        if self.encode(text) is not None:
+            return None
+        return next(ord(character) for character in text if self.encode(character) is None)
+
     def decode(self, data: bytes) -> str | None:
         """Decode one value. Invalid, incomplete or unassigned bytes give None."""
         try:

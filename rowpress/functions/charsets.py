@@ -1,7 +1,7 @@
 """Convert columns between text and the bytes of a charset.
 
-UTF-8, UTF-16, UTF-32BE and every single-byte charset are encoded in the JVM. Spark offers no
-other charset, so Shift-JIS and its kind go through Python's codecs in Arrow batches.
+The charsets that Spark knows are converted in the JVM. The others, such as Windows-1252 and
+Shift-JIS, go through Python's codecs in Arrow batches.
 """
 
 from __future__ import annotations
@@ -12,84 +12,54 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import BinaryType, DataType, StringType
+from pyspark.sql.types import BinaryType, DataType, IntegerType, StringType
 
 from rowpress.charset import Charset
-from rowpress.functions.literals import regex_set
 
 # Spark's names for the wide Unicode encodings that it writes without a byte order mark.
-_SPARK_NAMES = {"utf-16-le": "UTF-16LE", "utf-16-be": "UTF-16BE", "utf-32-be": "UTF-32"}
+_WIDE_ENCODINGS = {"utf-16-le": "UTF-16LE", "utf-16-be": "UTF-16BE", "utf-32-be": "UTF-32"}
 
-# Latin-1 maps bytes to equal code points, so it can carry any single-byte charset.
-_CARRIER = "ISO-8859-1"
+# What ASCII and Latin-1 lack. In both, every other character is the byte of its code point.
+_LACKING = {"ascii": r"[^\x00-\x7F]", "iso8859-1": r"[^\x00-\xFF]"}
 
 
 def encode(text: Column, charset: Charset, lenient: bool = False) -> Column:
     """The bytes of a text. A code point that the charset lacks gives null, or one ``?`` if lenient."""
     if charset.codec == "utf-8":
         return text.cast("binary")
-    if charset.codec in _SPARK_NAMES:
-        return F.encode(text, _SPARK_NAMES[charset.codec])
-    table = charset.byte_table()
-    if table is None:
-        return _in_python(lambda value: charset.encode(value, lenient), text, BinaryType())
-    lacking = _lacking_pattern(table)
-    fitting = F.regexp_replace(text, lacking, "?") if lenient else F.when(~text.rlike(lacking), text)
-    characters, carriers = _moved(table)
-    return F.encode(_translate(fitting, characters, carriers), _CARRIER)
+    if charset.codec in _WIDE_ENCODINGS:
+        return F.encode(text, _WIDE_ENCODINGS[charset.codec])
+    if lacking := _LACKING.get(charset.codec):
+        fitting = F.regexp_replace(text, lacking, "?") if lenient else F.when(~text.rlike(lacking), text)
+        return F.encode(fitting, "ISO-8859-1")
+    return _in_python(lambda value: charset.encode(value, lenient), text, BinaryType())
 
 
 def decode(data: Column, charset: Charset) -> Column:
     """The text of some bytes; null if they are invalid, incomplete or unassigned in the charset."""
     if charset.codec == "utf-8":
         return F.try_validate_utf8(data.cast("string"))
-    table = charset.byte_table()
-    if table is None:
-        return _in_python(charset.decode, data, StringType())
-    carried = F.decode(data, _CARRIER)
-    characters, carriers = _moved(table)
-    text = _translate(carried, carriers, characters)
-    unassigned = regex_set(map(chr, set(range(256)).difference(table.values())))
-    return F.when(~carried.rlike(f"[{unassigned}]"), text) if unassigned else text
-
-
-def unmappable(text: Column, charset: Charset) -> Column:
-    """The characters of a text that the charset lacks, in their order and with repeats."""
-    if charset.is_unicode:
-        return F.when(text.isNotNull(), "")
-    table = charset.byte_table()
-    if table is not None:
-        return F.array_join(F.regexp_extract_all(text, F.lit(_lacking_pattern(table)), 0), "")
-
-    def lacking(value: str) -> str:
-        if charset.encode(value) is not None:
-            return ""
-        return "".join(character for character in value if charset.encode(character) is None)
-
-    return _in_python(lacking, text, StringType())
+    if charset.codec == "iso8859-1":
+        return F.decode(data, "ISO-8859-1")
+    return _in_python(charset.decode, data, StringType())
 
 
 def first_unmappable(text: Column, charset: Charset) -> Column:
     """The first code point of a text that the charset lacks; null if the whole text fits."""
-    return F.nullif(F.ascii(unmappable(text, charset)), F.lit(0))
-
-
-def _lacking_pattern(table: dict[str, int]) -> str:
-    """Match a character outside the table. Java tests the Latin-1 part by bitmap, so it comes first."""
-    low = regex_set(character for character in table if ord(character) < 256)
-    high = regex_set(character for character in table if ord(character) >= 256)
-    return f"[^{low}](?<![{high}])" if high else f"[^{low}]"
+    if charset.is_unicode:
+        return F.lit(None).cast("int")
+    if lacking := _LACKING.get(charset.codec):
+        return F.ascii(F.regexp_substr(text, F.lit(lacking)))
+    return _in_python(charset.first_unmappable, text, IntegerType())
 
 
-def _moved(table: dict[str, int]) -> tuple[str, str]:
-    """The characters whose byte is not their code point, and those bytes read as Latin-1."""
-    moved = {character: chr(byte) for character, byte in table.items() if ord(character) != byte}
-    return "".join(moved), "".join(moved.values())
+def count_replaced(text: Column, encoded: Column) -> Column:
+    """How many characters of a text became ``?`` in its lenient encoding in a single-byte charset."""
 
+    def question_marks(value: Column) -> Column:
+        return F.octet_length(value) - F.octet_length(F.replace(value, F.lit("?")))
 
-def _translate(text: Column, old: str, new: str) -> Column:
-    """Translate only the values that need it, since ``translate`` rebuilds a text by character."""
-    return F.when(text.rlike(f"[{regex_set(old)}]"), F.translate(text, old, new)).otherwise(text) if old else text
+    return question_marks(encoded.cast("string")) - question_marks(text)
 
 
 def _in_python(convert: Callable, column: Column, result_type: DataType) -> Column:

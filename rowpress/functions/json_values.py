@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowpress.functions.evaluation import let
+from rowpress.functions.literals import quoted
 from rowpress.functions.numbers import plain_double
 
-# The kind of a JSON value by its first character. Anything else starts a number.
-_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# The kind of a JSON value by the start of its variant type. Every other type is a number.
+_KINDS = "OBJE:object,ARRA:array,STRI:string,BOOL:boolean,VOID:null"
 
 _NODES = "array<struct<path:string,reachable:boolean,value:variant>>"
 
@@ -17,29 +19,33 @@ def with_parsed(frame: DataFrame, payload: str, name: str) -> DataFrame:
     """Add a JSON text as the variant column ``name``; null unless it is exactly one valid value.
 
     Spark's parser ignores whatever follows the first value. Parsing the text as the first element
-    of a pair, with its own hash as the second, shows whether anything did. The pair comes out of
+    of a pair, with its own hash as the second, shows whether anything did. The value comes out of
     a generator so that later filters use it and do not parse the text again.
     """
     seal = F.xxhash64(payload)
-    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
-    paired = frame.withColumn(name, F.explode_outer(F.array(pair)))
-    return paired.withColumn(name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))
+    sealed = F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]"))
+
+    def unsealed(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return frame.withColumn(name, F.explode_outer(F.transform(F.array(F.try_parse_json(sealed)), unsealed)))
+
+
+def opens_object(payload: str) -> Column:
+    """Whether a JSON text, if it is valid, is an object."""
+    return F.col(payload).rlike(r"^\s*\{")
 
 
 def kind_of(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; null for no value."""
-    kinds = F.str_to_map(F.lit(",".join(f"{first}:{kind}" for first, kind in _KINDS.items())))
-    kind = F.try_element_at(kinds, F.substring(F.to_json(value), 1, 1))
-    return F.when(value.isNotNull(), F.ifnull(kind, F.lit("number")))
+    """``object``, ``array``, ``string``, ``number`` or ``boolean``; ``null`` for JSON null and for no value."""
+    variant_type = F.substring(F.ifnull(F.schema_of_variant(value), F.lit("VOID")), 1, 4)
+    return F.ifnull(F.try_element_at(F.str_to_map(F.lit(_KINDS)), variant_type), F.lit("number"))
 
 
 def member(value: Column, step: str) -> Column:
     """The member with exactly that key or, for a numeric step into an array, at that position."""
-    by_key = F.try_variant_get(value, f"$['{step}']" if '"' in step else f'$["{step}"]', "variant")
-    if not is_position(step):
-        return by_key
-    return F.ifnull(by_key, F.try_variant_get(value, f"$[{step}]", "variant"))
+    by_key = F.try_variant_get(value, "$", f"struct<{quoted(step)}: variant>")[step]
+    return F.ifnull(by_key, F.get(_as_array(value), int(step))) if is_position(step) else by_key
 
 
 def is_position(step: str) -> bool:
@@ -49,9 +55,11 @@ def is_position(step: str) -> bool:
 
 def members_as_written(payload: Column, value: Column) -> Column:
     """The members of an array or object in the order of the text; a variant sorts its keys."""
-    keys = F.json_object_keys(payload)
-    in_order = F.map_zip_with(F.map_from_arrays(keys, keys), _as_map(value), lambda key, _, found: found)
-    return F.ifnull(_as_array(value), F.when(_as_map(value).isNotNull(), F.map_values(in_order)))
+
+    def in_order(members: Column) -> Column:
+        return F.when(members.isNotNull(), F.transform(F.json_object_keys(payload), lambda key: members[key]))
+
+    return F.ifnull(_as_array(value), let(_as_map(value), in_order))
 
 
 def scalar_text(value: Column) -> Column:
@@ -60,15 +68,17 @@ def scalar_text(value: Column) -> Column:
     Strings are unescaped, numbers are plain decimals without trailing fraction zeros, true is
     ``1`` and false is empty.
     """
-    written = F.to_json(value)
-    return (
-        F.when(written.isNull() | written.rlike(r"^[\[{n]"), None)
-        .when(written.startswith('"'), value.try_cast("string"))
-        .when(written == "true", "1")
-        .when(written == "false", "")
-        .when(written.rlike(r"E|\.0$"), plain_double(value.try_cast("double")))
-        .otherwise(written)
-    )
+
+    def text(scalar: Column, variant_type: Column) -> Column:
+        return (
+            F.when(variant_type.isin("STRING", "BIGINT"), scalar.try_cast("string"))
+            .when(variant_type.startswith("DECIMAL"), F.to_json(scalar))
+            .when(variant_type == "BOOLEAN", F.when(scalar.try_cast("boolean"), "1").otherwise(""))
+            .when(variant_type == "DOUBLE", plain_double(scalar.try_cast("double")))
+            .when(~variant_type.contains("<"), scalar.try_cast("string"))
+        )
+
+    return let(value, lambda scalar: let(F.schema_of_variant(scalar), lambda variant_type: text(scalar, variant_type)))
 
 
 def leaves(payload: Column, value: Column) -> Column:

@@ -14,7 +14,11 @@ from pyspark.sql.types import StructType
 
 def exact_column(name: str) -> Column:
     """The top-level column of that name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def array_literal(values: Iterable, element_type: str) -> Column:
@@ -24,7 +28,8 @@ def array_literal(values: Iterable, element_type: str) -> Column:
 
 def small_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
     """A frame of a few rows with the given columns. Sent as Arrow, it needs no Python worker to be read."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(columns))))
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
 def regex_set(characters: Iterable[str]) -> str:

@@ -8,6 +8,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowpress.functions.evaluation import let
+
 SIGNIFICANT_DIGITS = 14
 
 _LONG_MAX = 2**63 - 1
@@ -34,18 +36,22 @@ def float_text(value: Column, digits: int = SIGNIFICANT_DIGITS) -> Column:
 
     The form is scientific below 0.0001 and where the whole part would need more digits than that.
     """
+    places = digits + 3
+
+    def plain_where_short(exponential: Column) -> Column:
+        exponent = F.substring_index(exponential, "E", -1).cast("int")
+        plain = F.regexp_replace(F.format_number(exponential.cast(f"decimal(38,{places})"), places), r",|\.?0*$", "")
+        return F.when(exponent.between(-4, digits - 1), plain).otherwise(F.regexp_replace(exponential, r"^-?\d(?=E)", "$0.0"))
+
+    def rounded(number: Column) -> Column:
+        mantissa = "0." + "#" * (digits - 1) if digits > 1 else "0"
+        return F.ifnull(non_finite_text(number), let(scientific(number, mantissa), plain_where_short))
+
+    # Most values need no rounding, and Spark's own text for them is right but for a closing ".0".
     shortest = value.cast("string")
     is_short = (F.length(shortest) <= digits + 1) & ~shortest.contains("E") & is_finite(value)
-    exponential = scientific(value, "0.0" + "#" * (digits - 2) if digits > 1 else "0")
-    size = F.abs(exponential.try_cast("double"))
-    places = digits + 3
-    plain = F.format_number(exponential.try_cast(f"decimal(38,{places})"), places)
-    return (
-        F.when(is_short, F.when(shortest.endswith(".0"), F.substring_index(shortest, ".", 1)).otherwise(shortest))
-        .when(~is_finite(value), non_finite_text(value))
-        .when(((size >= 1e-4) & (size < 10.0**digits)) | (value == 0), F.regexp_replace(plain, r",|\.?0*$", ""))
-        .otherwise(F.regexp_replace(exponential, r"^(-?\d)E", "$1.0E"))
-    )
+    trimmed = F.when(shortest.endswith(".0"), F.substring_index(shortest, ".", 1)).otherwise(shortest)
+    return F.when(is_short, trimmed).otherwise(let(value, rounded))
 
 
 def scientific(value: Column, mantissa: str) -> Column:
@@ -96,19 +102,20 @@ def leading_integer(text: Column) -> Column:
 
     The point is moved within the digits, because a double would lose those beyond the sixteenth.
     """
-    number = F.upper(F.regexp_extract(text, _LEADING_NUMBER, 1))
-    mantissa = F.substring_index(number, "E", 1)
-    digits = F.regexp_replace(mantissa, r"^[-+0.]+|\.", "")
-    exponent = F.ifnull(F.regexp_extract(number, "E(.+)", 1).try_cast("double"), F.lit(0.0))
-    whole_places = F.length(digits) - F.length(F.regexp_extract(mantissa, r"\.(.*)", 1)) + exponent
-    width = F.greatest(F.least(whole_places, F.lit(_LONG_DIGITS + 1)), F.lit(0)).cast("int")
-    sign = F.when(number.startswith("-"), "-0").otherwise("0")
-    moved = clamp_to_long(F.concat(sign, F.rpad(digits, width, "0")).cast("decimal(20,0)"))
-    return (
-        F.when(number.isNull() | (number == ""), 0)
-        .when(number.rlike(r"^-?\d{1,18}+(\.\d*)?$"), F.substring_index(number, ".", 1).try_cast("bigint"))
-        .otherwise(moved)
-    )
+
+    def shifted(number: Column) -> Column:
+        mantissa = F.regexp_extract(number, "^[^eE]*", 0)
+        digits = F.regexp_replace(mantissa, r"^[-+0.]+|\.", "")
+        exponent = F.zeroifnull(F.regexp_extract(number, "[eE](.+)", 1).try_cast("double"))
+        whole_places = F.length(digits) - F.length(F.regexp_extract(mantissa, r"\.(.*)", 1)) + exponent
+        width = F.greatest(F.least(whole_places, F.lit(_LONG_DIGITS + 1)), F.lit(0)).cast("int")
+        whole = F.concat(F.regexp_extract(number, "^-?", 0), F.lit("0"), F.rpad(digits, width, "0"))
+        return clamp_to_long(whole.cast("decimal(20,0)"))
+
+    is_long_or_scaled = text.rlike(r"^\s*+[+-]?(?:\d{19}|[\d.]++[eE])")
+    before_point = F.regexp_extract(text, r"^\s*+([+-]?\d+)", 1)
+    whole = F.when(is_long_or_scaled, let(F.regexp_extract(text, _LEADING_NUMBER, 1), shifted))
+    return F.zeroifnull(whole.when(before_point != "", before_point.cast("bigint")))
 
 
 def clamp_to_long(number: Column) -> Column:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowpress import Dataset, Dialect, Document, FileSet, csv_line, csv_name, with_parent, write_parts, write_parts_together
 from rowpress.charset import Charset
-from rowpress.functions.charsets import encode, first_unmappable, unmappable
+from rowpress.functions.charsets import count_replaced, encode, first_unmappable
 from rowpress.operators.legacy_text import CharsetModel, decode_declared, known_encoding
 from rowpress.sinks.quarantine import write_with_quarantine
 from rowpress.sources.tables import read_table
@@ -63,18 +63,13 @@ def transcode_strict(spark: SparkSession, data_dir: str, target: PathLike | None
 
 def transcode_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each article's line in three narrow charsets, counting the characters that became ``?``."""
-    line = F.col("line")
-
-    def converted(name: str) -> Column:
-        charset = Charset.named(name)
-        return F.struct(
-            F.lit(name).alias("csv_encoding"),
-            F.hex(encode(line, charset, lenient=True)).alias("bytes_hex"),
-            F.length(unmappable(line, charset)).alias("n_replaced"),
-        )
-
     lines = Dataset(read_table(spark, data_dir, "articles"), ["id", "title", "body"]).lines("id")
-    return lines.select("id", F.inline(F.array(*map(converted, NARROW_ENCODINGS))))
+    line, encoded = F.col("line"), F.col("encoded")
+    names = F.array(*map(F.lit, NARROW_ENCODINGS))
+    encodings = F.array(*(encode(line, Charset.named(name), lenient=True) for name in NARROW_ENCODINGS))
+    return lines.select("id", line, F.explode(F.map_from_arrays(names, encodings)).alias("csv_encoding", "encoded")).select(
+        "id", "csv_encoding", F.hex(encoded).alias("bytes_hex"), count_replaced(line, encoded).alias("n_replaced")
+    )
 
 
 def decode_source(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:

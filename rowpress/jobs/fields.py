@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,16 +95,18 @@ def computed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix a path with cells computed from the whole record, by expressions and by plain Python."""
     fields = [
         "account.username",
-        lambda record: F.concat(F.lit("my-"), F.ifnull(record["item"]["name"], F.lit(""))),
-        python_cell(shipped_value, returns="decimal(38,2)", reads=["item", "parcels"]),
+        python_cell(owned_name, reads=["item"]),
+        shipped_value,
         lambda record: F.array_join(record["tags"], "|"),
     ]
     return Dataset(read_table(spark, data_dir, "user_items"), fields).lines("record_id", dialect=VISIBLE_NULLS)
 
 
-def shipped_value(record: dict) -> Decimal | None:
-    """The item's price times the quantity in all its parcels; None without a price."""
-    price = (record["item"] or {}).get("price")
-    if price is None:
-        return None
-    return price * sum(parcel["qty"] or 0 for parcel in record["parcels"] or () if parcel)
+def owned_name(record: dict) -> str:
+    return "my-" + ((record["item"] or {}).get("name") or "")
+
+
+def shipped_value(record: Column) -> Column:
+    """The item's price times the quantity in all its parcels; null without a price."""
+    quantity = F.aggregate(record["parcels"]["qty"], F.lit(0).cast("bigint"), lambda total, qty: total + F.zeroifnull(qty))
+    return record["item"]["price"] * F.zeroifnull(quantity)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowpress import Dataset, Dialect, Spread, csv_line
-from rowpress.functions.json_values import kind_of, with_parsed
+from rowpress.functions.json_values import opens_object, with_parsed
 from rowpress.operators import schemaless
 from rowpress.sinks.quarantine import write_with_quarantine
 from rowpress.sources.tables import read_table
@@ -19,8 +19,8 @@ DECLARED_FIELDS = {"qty": "integer", "price": "number", "paid": "boolean", "note
 def optional_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render fixed paths from every JSON object, with ``NULL`` where a record has no scalar there."""
     paths = ["account.id", "account.username", "item.name", "item.type", "tags.2", "qty", "paid"]
-    parsed = with_parsed(read_table(spark, data_dir, "json_records"), "payload", "record")
-    objects = Dataset(parsed.where(kind_of(F.col("record")) == "object"), [f"record.{path}" for path in paths])
+    parsed = with_parsed(read_table(spark, data_dir, "json_records").where(opens_object("payload")), "payload", "record")
+    objects = Dataset(parsed.where(F.isnotnull("record")), [f"record.{path}" for path in paths])
     return objects.lines("record_id", dialect=Dialect(null="NULL")).dropDuplicates(["record_id"])
 
 

@@ -29,8 +29,9 @@ def export_master_detail(spark: SparkSession, data_dir: str, target: PathLike |
         ],
         order_by=["order_key", RECORD_TYPE, *map(F.asc_nulls_last, detail), "stored_at"],
     )
-    trailer = records.counts().select(F.lit("T"), "*")
-    return write_parts(Document(records, footer=trailer), target_folder(spark, target)).lines()
+    n_orders = orders.count()
+    document = Document(records, footer=lambda n_records: ["T", n_orders, n_records - n_orders])
+    return write_parts(document, target_folder(spark, target)).lines()
 
 
 def export_subtotal_report(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:

@@ -118,7 +118,7 @@ def export_sizes(dataset: Dataset, encodings: Sequence[str], dialect: Dialect =
 
     def measures(name: str) -> Column:
         charset = Charset.named(name)
-        size = F.length(record if charset.byte_table() else encode(record, charset, lenient=True))
+        size = F.length(record if charset.codec in ("ascii", "iso8859-1") else encode(record, charset, lenient=True))
         return F.struct(
             F.lit(name).alias("csv_encoding"), F.count("*").alias("n_records"), F.zeroifnull(F.sum(size)).alias("n_bytes")
         )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowpress.errors import InvalidOption
-from rowpress.functions.json_values import kind_of, leaves, member, members_as_written, with_parsed
+from rowpress.functions.json_values import kind_of, leaves, member, members_as_written, opens_object, with_parsed
 from rowpress.status import OK
 
 _DECLARABLE = ("integer", "number", "boolean", "string")
@@ -28,7 +28,7 @@ def validate(frame: DataFrame, payload: str, declared: Mapping[str, str]) -> Dat
     checks = (_has_type(payload, record, key, expected) for key, expected in declared.items())
     status = (
         F.when(record.isNull(), "malformed")
-        .when(kind_of(record) != "object", "not_object")
+        .when(~opens_object(payload), "not_object")
         .when(reduce(and_, checks, F.lit(True)), OK)
         .otherwise("bad_type")
     )
@@ -83,7 +83,7 @@ def _has_type(payload: str, record: Column, key: str, expected: str) -> Column:
     if expected not in _DECLARABLE:
         raise InvalidOption("declared", f"the type {expected!r} of {key!r} must be one of {', '.join(_DECLARABLE)}")
     value = member(record, key)
-    kind = F.ifnull(kind_of(value), F.lit("null"))
+    kind = kind_of(value)
     if expected != "integer":
         return kind.isin("null", expected)
     # A variant stores 17.0 and integers beyond 64 bits alike, so for those the text decides.

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from rowpress.dialect import DEFAULT, Dialect
 from rowpress.functions.cells import terminate
-from rowpress.functions.charsets import encode
 from rowpress.plans.fields import Field, csv_line, rows_with_cells
 
 Order = str | Column | Sequence[str | Column]
@@ -64,10 +63,6 @@ class Dataset:
         """The text of a row, with terminator."""
         return terminate(self.line(dialect), dialect)
 
-    def encoded(self, dialect: Dialect) -> Column:
-        """The bytes of a row in a document; null if it does not fit a strict charset."""
-        return encode(self.record(dialect), dialect.charset, dialect.lenient)
-
     def lines(self, *keep: str | Column, dialect: Dialect = DEFAULT) -> DataFrame:
         """The ``keep`` columns and the ``line`` of every record, in no order and without a shuffle."""
         return self.rows().select(*keep, self.line(dialect).alias("line"))
@@ -89,11 +84,6 @@ class Interleaved(Dataset):
     def rows(self) -> DataFrame:
         return self.frame
 
-    def counts(self) -> DataFrame:
-        """One row with the number of records of each type, as a control footer wants it."""
-        counts = (F.count_if(F.col(RECORD_TYPE) == at).alias(f"n_type_{at}") for at in range(len(self.types)))
-        return self.frame.agg(*counts)
-
     def line(self, dialect: Dialect) -> Column:
         record_type = F.col(RECORD_TYPE)
         return F.coalesce(*(F.when(record_type == at, dataset.line(dialect)) for at, dataset in enumerate(self.types)))

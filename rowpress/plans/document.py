@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rowpress.dialect import DEFAULT, Dialect
 from rowpress.errors import InvalidOption
+from rowpress.functions.charsets import encode
 from rowpress.plans.datasets import Dataset, Verbatim
 from rowpress.plans.fields import Field, csv_line
 
@@ -46,13 +47,16 @@ class Framing:
 class Document:
     """One or more datasets under one header and one footer, in one dialect.
 
+    Creating a document reads no data, and refuses any dataset, field or option that cannot work.
+
     Args:
         datasets: A dataset or DataFrame, or a mapping from names to them. Their widths and types
             may differ, and nothing separates them in the document.
         include: The names to export, in order. By default all, in the mapping's order.
         fields: The field list of every dataset that has none of its own.
         header: Literal cells, or a query with exactly one row, written once before the data.
-        footer: The same, written once after the data.
+        footer: The same, written once after the data. For part files and single files it may also
+            be a function from the number of data records written to the cells.
         dialect: How cells, records and bytes are written.
     """
 
@@ -63,15 +67,16 @@ class Document:
         include: str | Sequence[str] | None = None,
         fields: Sequence[Field] | None = None,
         header: OneRecord = None,
-        footer: OneRecord = None,
+        footer: OneRecord | Callable[[int], OneRecord] = None,
         dialect: Dialect = DEFAULT,
     ):
         named = datasets if isinstance(datasets, Mapping) else {"dataset": datasets}
         names = named if include is None else [include] if isinstance(include, str) else include
         self.datasets = [_dataset(named, name).with_default_fields(fields) for name in names]
         self.header = _one_record("header", header)
-        self.footer = _one_record("footer", footer)
+        self.footer = footer if callable(footer) else _one_record("footer", footer)
         self.dialect = dialect
+        self._records = [dataset.record(dialect) for dataset in self.datasets]
 
     @classmethod
     def from_layout(
@@ -91,9 +96,20 @@ class Document:
             raise ValueError(f"this export takes a document of one dataset, not of {len(self.datasets)}")
         return self.datasets[0]
 
-    def framing(self) -> Framing:
+    def record(self, section: int = 0) -> Column:
+        """The text, with terminator, of a row of the dataset at that position."""
+        return self._records[section]
+
+    def encoded(self, section: int = 0) -> Column:
+        """The bytes of such a row; null if it does not fit a strict charset."""
+        return encode(self.record(section), self.dialect.charset, self.dialect.lenient)
+
+    def framing(self, n_records: int | None = None) -> Framing:
         """Encode the records around the data. A header or footer that is a query runs now."""
-        header, footer = self._line("header", self.header), self._line("footer", self.footer)
+        if callable(self.footer) and n_records is None:
+            raise InvalidOption("footer", "this kind of export cannot tell a footer the number of records")
+        header = self._line("header", self.header)
+        footer = self._line("footer", self.footer(n_records) if callable(self.footer) else self.footer)
 
         def encoded(*lines: str | None) -> tuple[bytes | None, ...]:
             return tuple(self.dialect.literal_record(line) for line in lines if line is not None)
@@ -105,6 +121,7 @@ class Document:
         if not isinstance(record, DataFrame):
             if not record:
                 return None
+            record = [str(cell) if type(cell) is int else cell for cell in record]
             if all(cell is None or isinstance(cell, str) for cell in record):
                 return self.dialect.literal_line(record)
             literals = (F.lit(cell).alias(f"cell_{at}") for at, cell in enumerate(record))

@@ -24,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from rowpress.dialect import DEFAULT, Dialect
 from rowpress.errors import InvalidOption
 from rowpress.functions.cells import cell
+from rowpress.functions.evaluation import in_small_methods
 from rowpress.functions.literals import exact_column
 from rowpress.functions.paths import Value, missing, resolve_path
 from rowpress.functions.values import NESTED
@@ -53,13 +54,12 @@ class MissingFieldWarning(UserWarning):
 def csv_line(frame: DataFrame, fields: Sequence[Field] | None = None, dialect: Dialect = DEFAULT) -> Column:
     """The CSV line of each row, without terminator. By default it holds all columns in stored order."""
     if fields is None:
-        stored = {field.name: Value(exact_column(field.name), field.dataType) for field in frame.schema}
-        cells = [cell(_scalar(value, name), dialect) for name, value in stored.items()]
+        cells = [cell(_scalar(value, name), dialect) for name, value in zip(frame.columns, _stored_values(frame))]
     elif isinstance(fields, str):
         raise InvalidOption("fields", f"{fields!r} must be a list of fields")
     else:
         cells = [_cells_of(frame, field, dialect) for field in fields]
-    return F.concat_ws(dialect.delimiter, *cells)
+    return F.concat_ws(dialect.delimiter, *in_small_methods(*cells))
 
 
 def rows_with_cells(frame: DataFrame, fields: Sequence[Field] | None) -> DataFrame:
@@ -93,6 +93,15 @@ def python_cell(
     return compute
 
 
+def _stored_values(frame: DataFrame) -> list[Value]:
+    """All columns in stored order. Where a query repeats a name, they are reached by position."""
+    if len(set(map(str.lower, frame.columns))) == len(frame.columns):
+        return [Value(exact_column(field.name), field.dataType) for field in frame.schema]
+    numbered = StructType([StructField(f"cell_{at}", field.dataType) for at, field in enumerate(frame.schema)])
+    row = F.struct("*").cast(numbered)
+    return [Value(row[field.name], field.dataType) for field in numbered]
+
+
 def _cells_of(frame: DataFrame, field: Field, dialect: Dialect) -> Column:
     if isinstance(field, Spread):
         items, dtype = _list_of(frame, field)

@@ -41,6 +41,7 @@ _DIALECT_OPTIONS = {
     "source_encoding": "data_encoding",
     "transcoding": "transcoding",
 }
+_SAVED_NAMES = _DOCUMENT_OPTIONS | _DIALECT_OPTIONS
 
 
 def document_from_options(source: Dataset | DataFrame, options: Mapping[str, Any]) -> Document:
@@ -49,7 +50,7 @@ def document_from_options(source: Dataset | DataFrame, options: Mapping[str, Any
     Raises ``InvalidOption``, under the option's saved name, before any data is read.
     """
     for option in options:
-        if option not in (*_DOCUMENT_OPTIONS.values(), *_DIALECT_OPTIONS.values()):
+        if option not in _SAVED_NAMES.values():
             raise InvalidOption(option, "there is no such option")
 
     def chosen(saved_names: Mapping[str, str]) -> dict[str, Any]:
@@ -57,11 +58,11 @@ def document_from_options(source: Dataset | DataFrame, options: Mapping[str, Any
 
     try:
         dialect = Dialect(**chosen(_DIALECT_OPTIONS))
+        if dialect.encoding.upper() not in PROFILE_ENCODINGS:
+            raise InvalidOption("encoding", f"{dialect.encoding!r} must be one of {', '.join(PROFILE_ENCODINGS)}")
+        return Document(source, dialect=dialect, **chosen(_DOCUMENT_OPTIONS))
     except InvalidOption as error:
-        raise InvalidOption(_DIALECT_OPTIONS[error.option], error.problem) from None
-    if dialect.encoding.upper() not in PROFILE_ENCODINGS:
-        raise InvalidOption("csv_encoding", f"{dialect.encoding!r} must be one of {', '.join(PROFILE_ENCODINGS)}")
-    return Document(source, dialect=dialect, **chosen(_DOCUMENT_OPTIONS))
+        raise InvalidOption(_SAVED_NAMES[error.option], error.problem) from None
 
 
 def load_profiles(profiles: DataFrame, key: str = "profile_id") -> dict[Any, dict[str, Any]]:
@@ -70,7 +71,7 @@ def load_profiles(profiles: DataFrame, key: str = "profile_id") -> dict[Any, dic
     Options shape the plan, so they are read before it is built. That suits a table of settings
     and not one that grows with the data, so its size is checked.
     """
-    saved = [name for name in (*_DOCUMENT_OPTIONS.values(), *_DIALECT_OPTIONS.values()) if name in profiles.columns]
+    saved = [name for name in _SAVED_NAMES.values() if name in profiles.columns]
     rows = profiles.select(key, *saved).take(MAX_PROFILES + 1)
     if len(rows) > MAX_PROFILES:
         raise ValueError(f"more than {MAX_PROFILES} export profiles; run them in several groups")

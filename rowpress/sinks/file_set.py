@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rowpress.dialect import Dialect
 from rowpress.functions.charsets import encode
+from rowpress.functions.evaluation import in_small_methods
 from rowpress.plans.document import Document, Framing
 from rowpress.sinks.parts import move_once
 from rowpress.sinks.staging import StagedFile, StagedGzip, batches_of, joined_bytes, rows_of
@@ -37,18 +36,6 @@ _PIECE = f"file_name string, style bigint, position bigint, staged string, start
 _ENTRY = f"file_name string, status string, {_MEASURES}"
 
 
-class Style(NamedTuple):
-    """How one kind of file is written: the text of a record, its dialect and what surrounds it."""
-
-    record: Column
-    dialect: Dialect
-    framing: Framing
-
-    @classmethod
-    def of(cls, document: Document) -> Style:
-        return cls(document.only_dataset.record(document.dialect), document.dialect, document.framing())
-
-
 class FileSet:
     """A folder of documents with a manifest.
 
@@ -84,8 +71,7 @@ class FileSet:
                 without rows is entered as ``removed``, for the folder's owner to delete.
             gzip: Compress the files.
         """
-        dataset = document.only_dataset
-        records = dataset.ordered_rows(*by).select(*by, dataset.encoded(document.dialect).alias("data"))
+        records = document.only_dataset.ordered_rows(*by).select(*by, document.encoded().alias("data"))
         return self.write_encoded(
             records, document.framing(), by=by, name=name, expected=expected, replacing=replacing, gzip=gzip
         )
@@ -93,7 +79,7 @@ class FileSet:
     def write_in_styles(
         self,
         rows: DataFrame,
-        styles: Mapping[int, Style],
+        styles: Mapping[int, Document],
         *,
         style_by: str,
         by: Sequence[str],
@@ -101,15 +87,18 @@ class FileSet:
         name: Column,
         expected: DataFrame | None = None,
     ) -> DataFrame:
-        """Like :meth:`write`, with each file in the style that its key column ``style_by`` names."""
+        """Like :meth:`write`, with each file written as the document that its key column ``style_by`` names.
+
+        The documents give fields, dialect, header and footer; ``rows`` must have their datasets' columns.
+        """
         choice = F.col(style_by)
         candidates = [
-            encode(F.when(choice == number, style.record), style.dialect.charset, style.dialect.lenient)
+            encode(F.when(choice == number, style.record()), style.dialect.charset, style.dialect.lenient)
             for number, style in styles.items()
         ]
-        data = F.coalesce(*candidates, F.lit(None).cast("binary"))
+        data = F.coalesce(*in_small_methods(*candidates), F.lit(None).cast("binary"))
         records = rows.orderBy(*by, *order_by).select(*by, data.alias("data"))
-        framings = {number: style.framing for number, style in styles.items()}
+        framings = {number: style.framing() for number, style in styles.items()}
         return self._write(records, framings, _file_columns(by, name, choice), expected, None, StagedFile)
 
     def write_encoded(

@@ -17,7 +17,7 @@ def write_with_offset_index(document: Document, folder: Location, key: str) -> D
     It has the key, ``byte_offset``, ``n_bytes`` and ``first_line`` (from 1) of each data record.
     They count over the whole document, and lines count the breaks inside cells too.
     """
-    record = document.only_dataset.record(document.dialect)
+    record = document.record()
     n_lines = F.octet_length(record) - F.octet_length(F.replace(record, F.lit("\n")))
     written = write_parts(document, folder / "document", keys=[key, n_lines.alias("n_lines")])
     head_lines = document.dialect.charset.decode(document.framing().opening).count("\n")

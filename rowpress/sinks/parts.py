@@ -14,7 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.types import StructType
 
 from rowpress.dialect import Dialect
-from rowpress.errors import UnmappableText
+from rowpress.errors import InvalidOption, UnmappableText
 from rowpress.plans.document import Document
 from rowpress.sinks.rendering import Part, Staging, key_schema, stage_documents
 from rowpress.sinks.written import WrittenDocument
@@ -106,17 +106,21 @@ def write_parts_together(
     return {path: folder.open(document.spark) for (path, document), folder in zip(documents.items(), folders)}
 
 
-def append_parts(document: Document, folder: PathLike, instalment: int, keys: Sequence[str | Column] = ()) -> None:
+def append_parts(document: Document, folder: PathLike, instalment: int, keys: Sequence[str | Column] = ()) -> bool:
     """Add a numbered instalment to a growing document, once however often the call is repeated.
 
     Mark, separator line and header go out with the first instalment that writes anything.
+    Returns False, without having read the data, if the instalment was there already.
     """
+    if document.footer is not None:
+        raise InvalidOption("footer", "a growing document has no end to put a footer at")
     target = PartFolder(locate(document.spark, folder))
     if target.has(instalment):
         target.publish(instalment)
-    else:
-        has_started = any(name.startswith("part-") for name in target.location.names())
-        _add_instalment([document], [target], instalment, keys, data_only=has_started)
+        return False
+    has_started = any(name.startswith("part-") for name in target.location.names())
+    _add_instalment([document], [target], instalment, keys, data_only=has_started)
+    return True
 
 
 def open_parts(spark: SparkSession, folder: PathLike) -> WrittenDocument:

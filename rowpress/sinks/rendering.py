@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from rowpress.functions.evaluation import in_small_methods
 from rowpress.plans.document import Document
 from rowpress.sinks.staging import StagedFile, batches_of, joined_bytes
 from rowpress.storage import Location
@@ -98,12 +99,13 @@ def stage_documents(
     Datasets with the same rows and order are read and sorted once, however many documents they
     are in. One report per task and document comes back; the records themselves never do.
     """
-    framings = [document.framing() for document in documents]
+    framings = [None if callable(document.footer) else document.framing() for document in documents]
     reports = _render(documents, stagings, keys)
     staged = []
-    for number, (framing, staging) in enumerate(zip(framings, stagings)):
+    for number, (document, framing, staging) in enumerate(zip(documents, framings, stagings)):
         parts = [Part(row.file, row.index_file, row.n_records, row.n_bytes, row.md5) for row in reports[number]]
-        framing = framing.around(sum(part.n_records for part in parts))
+        n_records = sum(part.n_records for part in parts)
+        framing = (framing or document.framing(n_records)).around(n_records)
         if not framing.fits or any(row.n_unfit for row in reports[number]):
             staged.append(None)
             continue
@@ -132,7 +134,7 @@ def _render(documents: Sequence[Document], stagings: Sequence[Staging], keys: Se
             rows = dataset.rows()
             source = (id(rows), *map(str, dataset.order_by))
             sources.setdefault(source, (rows, dataset))
-            outputs[source][number, section] = dataset.encoded(document.dialect)
+            outputs[source][number, section] = document.encoded(section)
     jobs = [_write(dataset.ordered_rows(), outputs[source], stagings, keys) for source, (_, dataset) in sources.items()]
     reports = defaultdict(list)
     for row in sorted(reduce(DataFrame.union, jobs).collect() if jobs else []):
@@ -161,5 +163,5 @@ def _write(
         )
         return batches_of(reports, _REPORT)
 
-    columns = (column.alias(f"record_{at}") for at, column in enumerate(outputs.values()))
+    columns = (column.alias(f"record_{at}") for at, column in enumerate(in_small_methods(*outputs.values())))
     return rows.select(*keys, *columns).mapInArrow(write_partition, from_arrow_schema(_REPORT))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rowpress.functions.downloads import storable_name
 from rowpress.plans.document import Document
-from rowpress.sinks.file_set import FileSet, Style, csv_name
+from rowpress.sinks.file_set import FileSet, csv_name
 from rowpress.status import INVALID
 from rowpress.storage import scratch
 
@@ -31,7 +31,6 @@ class RequestServer:
         self.files = files
         self.selector = selector
         self._documents = documents
-        self._styles = {number: Style.of(document) for number, document in documents.items()}
 
     def serve(self, requests: DataFrame) -> DataFrame:
         """Write the files of distinct requests and return their manifest entries.
@@ -42,7 +41,7 @@ class RequestServer:
         spark, selector = self.files.spark, self.selector
         with scratch(spark, "requests") as own:
             requests = own.table(requests.select("request_id", "download_name", "style_no", selector))
-            servable = requests.where(F.col("style_no").isin(*self._styles))
+            servable = requests.where(F.col("style_no").isin(*self._documents))
             originals = FileSet(spark, own.location / "documents")
             rendered = self._render(originals, own.table(servable.select("style_no", selector).distinct()))
             rendered = rendered.withColumnsRenamed({"style_no": "_style", selector: "_selected", "file_name": "source_name"})
@@ -60,7 +59,7 @@ class RequestServer:
         rows = wanted.where(F.col("style_no").isin(*with_cells))
         return originals.write_in_styles(
             dataset.frame.join(rows, self.selector) if dataset else rows,
-            self._styles,
+            self._documents,
             style_by="style_no",
             by=[self.selector, "style_no"],
             order_by=dataset.order_by if dataset else [],

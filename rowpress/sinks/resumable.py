@@ -127,4 +127,4 @@ def _write_ranges(document: Document, target: PartFolder, staging: Location, cut
     task_of_range = array_literal((tasks.get(number) for number in range(1, len(cuts) + 2)), "int")
     task = F.get(task_of_range, range_number(key, cuts))
     ordered = rows.where(task.isNotNull()).repartitionById(len(chosen), task).sortWithinPartitions(*dataset.order_by)
-    ordered.select(dataset.encoded(document.dialect).alias("data")).mapInArrow(write_range, "number bigint").collect()
+    ordered.select(document.encoded().alias("data")).mapInArrow(write_range, "number bigint").collect()

@@ -67,8 +67,7 @@ def split_by_bytes(document: Document, folder: PathLike, max_bytes: int, keys: S
 
 
 def _encoded_in_order(document: Document, keys: Sequence[str | Column]) -> DataFrame:
-    dataset = document.only_dataset
-    return dataset.ordered_rows().select(*keys, dataset.encoded(document.dialect).alias("data"))
+    return document.only_dataset.ordered_rows().select(*keys, document.encoded().alias("data"))
 
 
 def _write_numbered(placed: DataFrame, framing: Framing, folder: PathLike) -> SplitExport:

@@ -49,7 +49,9 @@ def growing_document(stream: DataFrame, folder: Location, describe: Describe, ke
     """Append each batch to ``document`` as new parts, with mark and header once and ``key`` in the index."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_parts(describe(batch), folder / DOCUMENT, batch_id, keys=[key])
+        if not append_parts(describe(batch), folder / DOCUMENT, batch_id, keys=[key]):
+            # A stateful stream saves its state only when the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
 
     return _each_batch(stream, folder, append)
 
@@ -60,7 +62,7 @@ def document_with_quarantine(stream: DataFrame, folder: Location, describe: Desc
     That is a Parquet table of the whole rows and the first ``bad_code_point`` of each.
     """
     document = describe(stream)
-    reason = first_unmappable(document.only_dataset.record(document.dialect), document.dialect.charset)
+    reason = first_unmappable(document.record(), document.dialect.charset)
     diverted = stream.withColumn("bad_code_point", reason).where(F.isnotnull("bad_code_point"))
     places = {"path": (folder / QUARANTINE).uri, "checkpointLocation": (folder / f"{QUARANTINE}-{PROGRESS}").uri}
     return [
