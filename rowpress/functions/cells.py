@@ -10,7 +10,7 @@ from rowpress.dialect import Dialect
 from rowpress.functions.json_values import kind_of
 from rowpress.functions.literals import regex_set
 from rowpress.functions.paths import Value
-from rowpress.functions.patterns import apply_pattern
+from rowpress.functions.patterns import apply_pattern, pattern_alphabet
 from rowpress.functions.values import alphabet, to_text
 
 # First characters that make a spreadsheet program treat a cell as a formula.
@@ -25,37 +25,46 @@ def cell(value: Value, dialect: Dialect, pattern: str | None = None) -> Column:
     text = apply_pattern(value, pattern, dialect) if pattern else to_text(value, dialect)
     if dialect.guard_formulas:
         text = _guard_formula(text, value)
-    known = None if pattern else alphabet(value.dtype, dialect)
-    if known is None or not dialect.quote_triggers.isdisjoint(known):
-        text = quote_if_needed(replace_line_breaks(text, dialect.newline), dialect)
+    known = pattern_alphabet(pattern) if pattern else alphabet(value.dtype, dialect)
+    if isinstance(value.dtype, T.VariantType):
+        # Escaping names its text several times, and this text is too large an expression to repeat.
+        text = F.get(F.transform(F.array(text), lambda once: escape(once, dialect)), 0)
+    elif known is None or not set(known).isdisjoint(dialect.quote_triggers | {"\r", "\n"}):
+        text = escape(text, dialect)
     return F.ifnull(text, F.lit(dialect.literal_cell(None)))
 
 
-def replace_line_breaks(text: Column, token: str) -> Column:
-    """Turn each CRLF, lone CR and lone LF into one token, which is not searched again."""
-    line_feed = F.lit("\n")
-    text = F.replace(F.replace(text, F.lit("\r\n"), line_feed), F.lit("\r"), line_feed)
-    return text if token == "\n" else F.replace(text, line_feed, F.lit(token))
-
-
-def quote_if_needed(text: Column, dialect: Dialect) -> Column:
-    """Wrap a text that holds one of the dialect's special characters, doubling its inner quotes.
+def escape(text: Column, dialect: Dialect) -> Column:
+    """Replace a text's line breaks, then wrap it if it holds a special character, doubling inner quotes.
 
-    Prose nearly always holds a space, so a byte search settles most long values without a
-    regular expression.
+    Searching for one byte costs a fraction of any replacement or regular expression, so such
+    searches settle the common cases: most texts hold neither quote nor CR, and long ones a space.
     """
     if not dialect.quote:
-        return text
+        return replace_line_breaks(text, dialect.newline)
     quote = F.lit(dialect.quote)
-    doubled = F.regexp_replace(text, dialect.unescaped_quote, "$0$0")
-    is_special = F.contains(text, F.lit(" ")) | F.rlike(text, F.lit(f"[{regex_set(dialect.quote_triggers)}]"))
+    if dialect.newline == "\n":
+        is_rewritten, inner = _holds(text, dialect.quote) | _holds(text, "\r"), _with_line_feeds(text)
+    else:
+        text = replace_line_breaks(text, dialect.newline)
+        is_rewritten, inner = _holds(text, dialect.quote), text
+    is_special = _holds(text, " ") | F.rlike(text, F.lit(f"[{regex_set(dialect.quote_triggers)}]"))
     return (
-        F.when(F.contains(text, quote), F.concat(quote, doubled, quote))
+        F.when(is_rewritten, F.concat(quote, F.regexp_replace(inner, dialect.unescaped_quote, "$0$0"), quote))
         .when(is_special, F.concat(quote, text, quote))
         .otherwise(text)
     )
 
 
+def replace_line_breaks(text: Column, token: str) -> Column:
+    """Turn each CRLF, lone CR and lone LF into one token, which is not searched again."""
+    if token == "\n":
+        return F.when(_holds(text, "\r"), _with_line_feeds(text)).otherwise(text)
+    literal_token = token.replace("\\", r"\\").replace("$", r"\$")
+    replaced = F.regexp_replace(text, r"\r\n?|\n", literal_token)
+    return F.when(_holds(text, "\n") | _holds(text, "\r"), replaced).otherwise(text)
+
+
 def terminate(line: Column, dialect: Dialect) -> Column:
     """Close a line with the dialect's terminator, which also replaces the LFs inside its cells."""
     eol = F.lit(dialect.eol)
@@ -67,6 +76,14 @@ def looks_like_formula(text: Column) -> Column:
     return F.ifnull(F.substring(text, 1, 1).isin(*FORMULA_STARTS), F.lit(False))
 
 
+def _holds(text: Column, character: str) -> Column:
+    return F.contains(text, F.lit(character))
+
+
+def _with_line_feeds(text: Column) -> Column:
+    return F.regexp_replace(text, r"\r\n?", "\n")
+
+
 def _guard_formula(text: Column, source: Value) -> Column:
     """Guard only what was stored as text, so that a negative number stays a number."""
     if isinstance(source.dtype, (T.StringType, T.BinaryType)):

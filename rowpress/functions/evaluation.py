@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,9 +9,12 @@ from pyspark.sql import functions as F
 _LARGE_EXPRESSION = 4000
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once per row, however often the body uses it."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+def apply_lambdas(value: Column, *lambdas: str) -> Column:
+    """Pass a value through SQL lambdas such as ``x -> x * x``, computing each argument once per row."""
+    values = F.array(value)
+    for function in lambdas:
+        values = F.call_function("transform", values, F.expr(function))
+    return F.get(values, 0)
 
 
 def in_small_methods(*columns: Column) -> list[Column]:

@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowpress.functions.evaluation import let
+from rowpress.functions.evaluation import apply_lambdas
 from rowpress.functions.literals import quoted
-from rowpress.functions.numbers import plain_double
 
 # The kind of a JSON value by the start of its variant type. Every other type is a number.
 _KINDS = "OBJE:object,ARRA:array,STRI:string,BOOL:boolean,VOID:null"
 
+# A variant holds a JSON number as a double only if it has an exponent or more than 38 digits.
+_TYPED = "value -> named_struct('value', value, 'type', schema_of_variant(value))"
+_SCALAR_TEXT = """it -> CASE
+    WHEN it.type = 'BOOLEAN' THEN if(boolean(it.value), '1', '')
+    WHEN it.type = 'DOUBLE' THEN format_number(double(it.value), '0.' || repeat('#', 340))
+    WHEN it.type = 'BIGINT' OR startswith(it.type, 'DECIMAL') THEN to_json(it.value)
+    WHEN NOT endswith(it.type, '>') THEN string(it.value)
+END"""
+
 _NODES = "array<struct<path:string,reachable:boolean,value:variant>>"
 
 
@@ -55,11 +63,10 @@ def is_position(step: str) -> bool:
 
 def members_as_written(payload: Column, value: Column) -> Column:
     """The members of an array or object in the order of the text; a variant sorts its keys."""
-
-    def in_order(members: Column) -> Column:
-        return F.when(members.isNotNull(), F.transform(F.json_object_keys(payload), lambda key: members[key]))
-
-    return F.ifnull(_as_array(value), let(_as_map(value), in_order))
+    keys = F.json_object_keys(payload)
+    if_object = F.array_compact(F.array(_as_map(value)))
+    in_order = F.transform(if_object, lambda members: F.transform(keys, lambda key: members[key]))
+    return F.ifnull(_as_array(value), F.get(in_order, 0))
 
 
 def scalar_text(value: Column) -> Column:
@@ -68,17 +75,7 @@ def scalar_text(value: Column) -> Column:
     Strings are unescaped, numbers are plain decimals without trailing fraction zeros, true is
     ``1`` and false is empty.
     """
-
-    def text(scalar: Column, variant_type: Column) -> Column:
-        return (
-            F.when(variant_type.isin("STRING", "BIGINT"), scalar.try_cast("string"))
-            .when(variant_type.startswith("DECIMAL"), F.to_json(scalar))
-            .when(variant_type == "BOOLEAN", F.when(scalar.try_cast("boolean"), "1").otherwise(""))
-            .when(variant_type == "DOUBLE", plain_double(scalar.try_cast("double")))
-            .when(~variant_type.contains("<"), scalar.try_cast("string"))
-        )
-
-    return let(value, lambda scalar: let(F.schema_of_variant(scalar), lambda variant_type: text(scalar, variant_type)))
+    return apply_lambdas(value, _TYPED, _SCALAR_TEXT)
 
 
 def leaves(payload: Column, value: Column) -> Column:

@@ -3,82 +3,84 @@
 from __future__ import annotations
 
 import sys
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowpress.functions.evaluation import let
+from rowpress.functions.evaluation import apply_lambdas
 
 SIGNIFICANT_DIGITS = 14
 
 _LONG_MAX = 2**63 - 1
-_LONG_DIGITS = 19
-_INFINITY = float("inf")
 _LEADING_NUMBER = r"^\s*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)"
 
-# The smallest positive double, 2 ** -1074, is this many units of 1e-324.
-_SMALLEST_DOUBLE = Decimal("4.94065645841246544177")
-_SMALLEST_EXPONENT = -324
+# The smallest positive double, 2 ** -1074, in units of 1e-324.
+_SMALLEST_DOUBLE = "4.94065645841246544177"
+
+_NUMBER_PARTS = """number -> named_struct(
+    'sign', regexp_extract(number, '^-?', 0),
+    'digits', regexp_replace(number, '^[-+0.]+|[.]|[eE].*', ''),
+    'shift', zeroifnull(try_cast(regexp_extract(number, '[eE](.+)', 1) AS DOUBLE))
+             - length(regexp_extract(number, '[.]([0-9]*)', 1)))"""
+
+# Twenty digits already exceed the 64-bit range, so no more are needed to clamp the value.
+_WHOLE_PART = """part -> CAST(
+    part.sign || '0' || rpad(part.digits, int(greatest(least(length(part.digits) + part.shift, 20), 0)), '0')
+    AS DECIMAL(20, 0))"""
 
 
 def is_finite(value: Column) -> Column:
-    return F.abs(value) < _INFINITY
+    return F.abs(value) < float("inf")
 
 
 def non_finite_text(value: Column) -> Column:
     """``NAN``, ``INF`` or ``-INF``; null for every other double."""
-    return F.when(F.isnan(value), "NAN").when(value == _INFINITY, "INF").when(value == -_INFINITY, "-INF")
+    return F.when(~is_finite(value), F.upper(F.replace(value.cast("string"), F.lit("inity"))))
 
 
-def float_text(value: Column, digits: int = SIGNIFICANT_DIGITS) -> Column:
-    """A double in at most ``digits`` significant digits: ``17``, ``0.3``, ``1.0E+25``, ``-2.5E-9``.
+def float_text(value: Column) -> Column:
+    """A double in at most 14 significant digits: ``17``, ``0.3``, ``1.0E+25``, ``-2.5E-9``, ``NAN``.
 
-    The form is scientific below 0.0001 and where the whole part would need more digits than that.
+    Whole numbers, and those with at most seven digits on either side of the point, need only a cast.
     """
-    places = digits + 3
+    size = F.abs(value)
+    return (
+        F.when(size == 0, F.substring_index(value.cast("string"), ".", 1))
+        .when((size < 1e14) & (size == F.rint(size)), value.cast("bigint").cast("string"))
+        .when(size.between(1e-3, 1e7) & (size == F.rint(size * 1e7) / 1e7), value.cast("string"))
+        .otherwise(F.ifnull(non_finite_text(value), significant(value, SIGNIFICANT_DIGITS)))
+    )
 
-    def plain_where_short(exponential: Column) -> Column:
-        exponent = F.substring_index(exponential, "E", -1).cast("int")
-        plain = F.regexp_replace(F.format_number(exponential.cast(f"decimal(38,{places})"), places), r",|\.?0*$", "")
-        return F.when(exponent.between(-4, digits - 1), plain).otherwise(F.regexp_replace(exponential, r"^-?\d(?=E)", "$0.0"))
 
-    def rounded(number: Column) -> Column:
-        mantissa = "0." + "#" * (digits - 1) if digits > 1 else "0"
-        return F.ifnull(non_finite_text(number), let(scientific(number, mantissa), plain_where_short))
+def significant(value: Column, digits: int) -> Column:
+    """A finite double rounded to so many significant digits, without trailing fraction zeros.
 
-    # Most values need no rounding, and Spark's own text for them is right but for a closing ".0".
-    shortest = value.cast("string")
-    is_short = (F.length(shortest) <= digits + 1) & ~shortest.contains("E") & is_finite(value)
-    trimmed = F.when(shortest.endswith(".0"), F.substring_index(shortest, ".", 1)).otherwise(shortest)
-    return F.when(is_short, trimmed).otherwise(let(value, rounded))
+    The form is scientific below 0.0001 and where the whole part would need more digits.
+    """
+    places = digits + 3
+    plain_where_short = f"""text -> CASE
+        WHEN int(substring_index(text, 'E', -1)) BETWEEN -4 AND {digits - 1}
+        THEN format_number(CAST(text AS DECIMAL(38, {places})), '0.{"#" * places}')
+        ELSE regexp_replace(text, '^-?[0-9](?=E)', '$0.0')
+    END"""
+    return apply_lambdas(scientific(value, "#" * (digits - 1)), plain_where_short)
 
 
-def scientific(value: Column, mantissa: str) -> Column:
-    """A finite double with a signed, unpadded exponent. ``mantissa`` is a layout such as ``0.0##``.
+def scientific(value: Column, fraction: str) -> Column:
+    """A finite double with a signed, unpadded exponent. ``fraction`` is a layout such as ``00`` or ``###``.
 
     The exact binary value is rounded, ties to even. Java's decimal format does that only where
     it sees all digits, so whole numbers reach it as integers and subnormal ones as decimals.
     """
-
-    def formatted(number: Column) -> Column:
-        return F.call_function("format_number", number, F.lit(mantissa + "E0"))
-
-    size = F.abs(value)
-    steps = (value * 2.0**537 * 2.0**537).try_cast("bigint").try_cast("decimal(16,0)")
-    scaled = formatted(steps * F.lit(_SMALLEST_DOUBLE))
-    exponent = F.substring_index(scaled, "E", -1).cast("int") + _SMALLEST_EXPONENT
-    text = (
-        F.when((value == F.rint(value)) & (size < 2.0**63), formatted(value.try_cast("bigint")))
-        .when(size < sys.float_info.min, F.concat_ws("E", F.substring_index(scaled, "E", 1), exponent))
-        .otherwise(formatted(value))
-    )
-    return F.regexp_replace(text, r"E(?=\d)", "E+")
-
-
-def plain_double(value: Column) -> Column:
-    """The shortest digits of a finite double, with neither exponent nor trailing fraction zeros."""
-    return F.call_function("format_number", value, F.lit("0." + "#" * 340))
+    layout = f"'0.{fraction}E0'" if fraction else "'0E0'"
+    steps = "CAST(bigint(number * pow(2, 537) * pow(2, 537)) AS DECIMAL(16, 0))"
+    subnormal = f"format_number({steps} * {_SMALLEST_DOUBLE}, {layout})"
+    formatted = f"""number -> CASE
+        WHEN number = rint(number) AND abs(number) < pow(2, 63) THEN format_number(bigint(number), {layout})
+        WHEN abs(number) >= {sys.float_info.min}D THEN format_number(number, {layout})
+        ELSE substring_index({subnormal}, 'E', 1) || 'E' || (int(substring_index({subnormal}, 'E', -1)) - 324)
+    END"""
+    return F.regexp_replace(apply_lambdas(value, formatted), r"E(?=\d)", "E+")
 
 
 def fixed_point(value: Column, places: int) -> Column:
@@ -100,22 +102,13 @@ def leading_double(text: Column) -> Column:
 def leading_integer(text: Column) -> Column:
     """The number at the start of a text, cut toward zero and clamped to 64 bits; 0 if there is none.
 
-    The point is moved within the digits, because a double would lose those beyond the sixteenth.
+    An exponent moves the point within the digits, because a double would lose those beyond the sixteenth.
     """
-
-    def shifted(number: Column) -> Column:
-        mantissa = F.regexp_extract(number, "^[^eE]*", 0)
-        digits = F.regexp_replace(mantissa, r"^[-+0.]+|\.", "")
-        exponent = F.zeroifnull(F.regexp_extract(number, "[eE](.+)", 1).try_cast("double"))
-        whole_places = F.length(digits) - F.length(F.regexp_extract(mantissa, r"\.(.*)", 1)) + exponent
-        width = F.greatest(F.least(whole_places, F.lit(_LONG_DIGITS + 1)), F.lit(0)).cast("int")
-        whole = F.concat(F.regexp_extract(number, "^-?", 0), F.lit("0"), F.rpad(digits, width, "0"))
-        return clamp_to_long(whole.cast("decimal(20,0)"))
-
     is_long_or_scaled = text.rlike(r"^\s*+[+-]?(?:\d{19}|[\d.]++[eE])")
+    shifted = apply_lambdas(F.regexp_extract(text, _LEADING_NUMBER, 1), _NUMBER_PARTS, _WHOLE_PART)
     before_point = F.regexp_extract(text, r"^\s*+([+-]?\d+)", 1)
-    whole = F.when(is_long_or_scaled, let(F.regexp_extract(text, _LEADING_NUMBER, 1), shifted))
-    return F.zeroifnull(whole.when(before_point != "", before_point.cast("bigint")))
+    whole = F.when(is_long_or_scaled, clamp_to_long(shifted)).when(before_point != "", before_point.cast("bigint"))
+    return F.zeroifnull(whole)
 
 
 def clamp_to_long(number: Column) -> Column:

@@ -8,6 +8,7 @@ text, and widths count code points.
 from __future__ import annotations
 
 import re
+import string
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -51,6 +52,19 @@ def apply_pattern(value: Value, pattern: str, dialect: Dialect) -> Column:
     return pieces[0] if len(pieces) == 1 else F.concat(*pieces)
 
 
+def pattern_alphabet(pattern: str) -> str | None:
+    """Every character that a pattern can give, or None if it can give any."""
+    characters = ""
+    for piece in _parse(pattern):
+        if isinstance(piece, str):
+            characters += piece
+        elif piece.kind in "sc":
+            return None
+        else:
+            characters += string.hexdigits + "+-.IN" + (piece.padding if piece.width else "")
+    return characters
+
+
 def _parse(pattern: str) -> list[str | _Conversion]:
     pieces, unnumbered = [], 0
     for token in _TOKEN.finditer(pattern):
@@ -112,9 +126,9 @@ def _fraction_text(value: Value, conversion: _Conversion, dialect: Dialect) -> C
         # Adding zero takes the sign off a negative zero.
         text = F.format_string(f"%.{places}f", number + 0.0)
     elif kind in "eE":
-        text = numbers.scientific(number, "0." + "0" * places if places else "0")
+        text = numbers.scientific(number, "0" * places)
     else:
-        text = numbers.float_text(number, min(max(places, 1), _DOUBLE_DIGITS))
+        text = numbers.significant(number, min(max(places, 1), _DOUBLE_DIGITS))
     return F.ifnull(numbers.non_finite_text(number), F.lower(text) if kind in "eg" else text)
 
 

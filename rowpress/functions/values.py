@@ -35,7 +35,8 @@ def to_text(value: Value, dialect: Dialect) -> Column:
         return _with_decimal_mark(float_text(as_double(value)), dialect)
     if isinstance(dtype, T.DecimalType):
         if dialect.thousands_mark:
-            return F.translate(F.format_number(column, dtype.scale), ",.", dialect.thousands_mark + dialect.decimal_mark)
+            marks = dialect.thousands_mark + dialect.decimal_mark
+            return F.translate(F.format_number(column, dtype.scale), ",.", marks)
         return _with_decimal_mark(decimal_text(column, dtype.scale), dialect)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         if dialect.timestamp_format:

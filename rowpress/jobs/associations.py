@@ -41,9 +41,9 @@ def export_order_lines(spark: SparkSession, data_dir: str, target: PathLike | No
     )
     customers = with_parent(customers, nations, foreign_key="c_nationkey", key="n_nationkey", name="nation")
     orders = with_parent(orders, customers, foreign_key="o_custkey", key="c_custkey", name="customer")
-    lines = with_parent(lineitem, suppliers, foreign_key="l_suppkey", key="s_suppkey", name="supplier")
+    lines = with_parent(lineitem, orders, foreign_key="l_orderkey", key="o_orderkey", name="order")
+    lines = with_parent(lines, suppliers, foreign_key="l_suppkey", key="s_suppkey", name="supplier")
     lines = with_parent(lines, parts, foreign_key="l_partkey", key="p_partkey", name="part")
-    lines = with_parent(lines, orders, foreign_key="l_orderkey", key="o_orderkey", name="order")
     fields = [
         "l_orderkey",
         "l_linenumber",
@@ -55,7 +55,8 @@ def export_order_lines(spark: SparkSession, data_dir: str, target: PathLike | No
         "part.p_name",
         "supplier.s_name",
     ]
-    return write_parts(Document(Dataset(lines, fields)), target_folder(spark, target), keys=["l_orderkey"]).keyed_lines()
+    document = Document(Dataset(lines, fields))
+    return write_parts(document, target_folder(spark, target), keys=["l_orderkey"]).keyed_lines()
 
 
 def export_with_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,4 +49,6 @@ POSTS_WITH_ROOTS = f"""
     SELECT id, root_id, depth, {line("id", "title", "depth", "root_id", "root_title")} AS line FROM {_PLACED_POSTS}
 """
 
-THREADS_IN_READING_ORDER = document(section(line("id", "parent_id", "depth", "title"), _PLACED_POSTS, "path NULLS LAST, id"))
+THREADS_IN_READING_ORDER = document(
+    section(line("id", "parent_id", "depth", "title"), _PLACED_POSTS, "path NULLS LAST, id")
+)

@@ -6,17 +6,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowpress import Dataset, Document, write_parts
+from rowpress import Dataset, Dialect, Document, FileSet, write_parts
 from rowpress.dialect import RFC_4180_QUOTING
+from rowpress.jobs.deliveries import export_monthly_archive
 from rowpress.operators import audits
-from rowpress.operators.verification import read_back
+from rowpress.operators.verification import check_files, read_back
 from rowpress.sources.tables import read_table
 from rowpress.storage import PathLike, target_folder
 
+CANDIDATE_DIALECTS = {
+    "standard": RFC_4180_QUOTING,
+    "one line each": Dialect(newline=r"\n"),
+    "bare tabs": Dialect(delimiter="\t", quote=""),
+    "tilde ends": Dialect(newline=" ", eol="~"),
+}
+
 
 def audit_dialect_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per text column, the cells that each dialect option would quote, break or make ambiguous."""
-    return audits.dialect_hazards(_texts(spark, data_dir, ["articles.title", "articles.body", "authors.name", "posts.title"]))
+    columns = ["articles.title", "articles.body", "authors.name", "posts.title"]
+    return audits.dialect_hazards(_texts(spark, data_dir, columns))
 
 
 def profile_cell_widths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +51,19 @@ def estimate_export_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.export_sizes(articles, ["UTF-8", "UTF-16LE", "ISO-8859-1"]).withColumnRenamed("n_bytes", "est_bytes")
 
 
+def compare_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh candidate dialects for the articles by size and by the records that a line-based reader would cut."""
+    articles = Dataset(read_table(spark, data_dir, "articles"), ["id", "title", "body"])
+    return audits.dialect_costs(articles, CANDIDATE_DIALECTS)
+
+
+def verify_delivered_files(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
+    """Write the monthly archive of the posts, then unpack every stored file and check it against the manifest."""
+    folder = target_folder(spark, target)
+    export_monthly_archive(spark, data_dir, folder)
+    return check_files(FileSet(spark, folder)).select("file_name", "n_records", "md5", "finding")
+
+
 def round_trip_check(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
     """Export the articles as standard CSV, read the files back, and tell for each whether its text survived."""
     articles, fields = read_table(spark, data_dir, "articles"), ["id", "title", "body"]

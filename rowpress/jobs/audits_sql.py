@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of :mod:`rowpress.jobs.audits`."""
 
+from rowpress.jobs.deliveries_sql import MONTHLY_CONTENTS
 from rowpress.jobs.sql_fragments import LF, line
 
 _HAZARD_COUNTS = r"""
@@ -35,13 +36,34 @@ ROW_WIDTHS = """
 """
 
 EXPORT_SIZES = rf"""
-    WITH records AS (SELECT {line("id", "title", "body")} || {LF} AS record FROM articles)
-    SELECT 'UTF-8' AS csv_encoding, count(*) AS n_records, coalesce(sum(strlen(record)), 0)::BIGINT AS est_bytes FROM records
-    UNION ALL
-    SELECT 'UTF-16LE', count(*), 2 * coalesce(sum(length(regexp_replace(record, '[^\x00-\x{{FFFF}}]', '..', 'g'))), 0)::BIGINT
-    FROM records
-    UNION ALL
-    SELECT 'ISO-8859-1', count(*), coalesce(sum(length(record)), 0)::BIGINT FROM records
+    SELECT unnest(['UTF-8', 'UTF-16LE', 'ISO-8859-1']) AS csv_encoding, n_records,
+           coalesce(unnest([bytes, 2 * units, points]), 0)::BIGINT AS est_bytes
+    FROM (
+        SELECT count(*) AS n_records, sum(strlen(record)) AS bytes, sum(length(record)) AS points,
+               sum(length(regexp_replace(record, '[^\x00-\x{{FFFF}}]', '..', 'g'))) AS units
+        FROM (SELECT {line("id", "title", "body")} || {LF} AS record FROM articles)
+    )
+"""
+
+_ARTICLE = ("id", "title", "body")
+_ONE_LINE_EACH = line(*_ARTICLE, newline=r"\n")
+_BARE_TABS = line(*_ARTICLE, delimiter="\t", quote="")
+
+DIALECT_COSTS = f"""
+    SELECT dialect, count(line) AS n_records, coalesce(sum(strlen(line) + 1), 0)::BIGINT AS n_bytes,
+           count(*) FILTER (contains(line, eol)) AS n_multiline
+    FROM (VALUES ('standard', {LF}), ('one line each', {LF}), ('bare tabs', {LF}), ('tilde ends', '~')) d(dialect, eol)
+    LEFT JOIN (
+        SELECT 'standard' AS dialect, {line(*_ARTICLE, escape="")} AS line FROM articles
+        UNION ALL SELECT 'one line each', {_ONE_LINE_EACH} FROM articles
+        UNION ALL SELECT 'bare tabs', {_BARE_TABS} FROM articles
+        UNION ALL SELECT 'tilde ends', {line(*_ARTICLE, newline=" ")} FROM articles
+    ) USING (dialect)
+    GROUP BY dialect
+"""
+
+VERIFIED_ARCHIVE = f"""
+    SELECT period || '/posts.csv.gz' AS file_name, n_records, md5, 'intact' AS finding FROM ({MONTHLY_CONTENTS})
 """
 
 ARTICLES_AS_READ_BACK = rf"""

@@ -28,7 +28,9 @@ def export_incremental_changes(spark: SparkSession, data_dir: str, target: PathL
     for cut_off in RUN_CUT_OFFS:
         visible = changes.where(F.col("received_at") < F.lit(cut_off).cast("timestamp_ntz")) if cut_off else changes
         export.run(visible, lambda fresh: Document(Dataset(fresh, fields, order_by=["changed_at", "change_id"])))
-    runs = (written.lines().select(F.lit(number).alias("run_no"), "*") for number, written in export.documents().items())
+    runs = (
+        written.lines().select(F.lit(number).alias("run_no"), "*") for number, written in export.documents().items()
+    )
     return reduce(DataFrame.union, runs)
 
 

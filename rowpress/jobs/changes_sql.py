@@ -16,8 +16,9 @@ _MERGED_ARTICLES = f"""(
 )"""
 
 CHANGES_BY_RUN = f"""
-    SELECT run_no, row_number() OVER (PARTITION BY run_no ORDER BY changed_at, change_id) AS record_no, {CHANGE_LINE} AS line
-    FROM (SELECT DISTINCT *, CASE WHEN received_at < TIMESTAMP '2025-01-15' THEN 1 ELSE 2 END AS run_no FROM article_changes)
+    SELECT run_no, row_number() OVER (PARTITION BY run_no ORDER BY changed_at, change_id) AS record_no,
+           {CHANGE_LINE} AS line
+    FROM (SELECT DISTINCT *, if(received_at < TIMESTAMP '2025-01-15', 1, 2) AS run_no FROM article_changes)
 """
 
 _ARTICLE_LINE = line("id", "title", "body", "published")
@@ -30,7 +31,8 @@ NET_DELTA = f"""
     WHERE was IS DISTINCT FROM became
 """
 
-_PERIOD_FILE = f"{month('created')} AS period, count(*) AS n, md5({content(line('id', 'title', 'published'), 'id')}) AS md5"
+_PERIOD_CONTENT = content(line("id", "title", "published"), "id")
+_PERIOD_FILE = f"{month('created')} AS period, count(*) AS n, md5({_PERIOD_CONTENT}) AS md5"
 
 REFRESHED_MONTHS = f"""
     SELECT period,

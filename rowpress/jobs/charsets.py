@@ -7,12 +7,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowpress import Dataset, Dialect, Document, FileSet, csv_line, csv_name, with_parent, write_parts, write_parts_together
+from rowpress import (
+    Dataset,
+    Dialect,
+    Document,
+    FileSet,
+    csv_line,
+    csv_name,
+    with_parent,
+    write_parts,
+    write_parts_together,
+)
 from rowpress.charset import Charset
 from rowpress.functions.charsets import count_replaced, encode, first_unmappable
 from rowpress.operators.legacy_text import CharsetModel, decode_declared, known_encoding
 from rowpress.sinks.quarantine import write_with_quarantine
-from rowpress.sources.tables import read_table
+from rowpress.sources.tables import on_all_cores, read_table
 from rowpress.status import FAILED, WRITTEN
 from rowpress.storage import PathLike, target_folder
 
@@ -50,12 +60,18 @@ def transcode_strict(spark: SparkSession, data_dir: str, target: PathLike | None
     dialect = Dialect(encoding="ISO-8859-1", transcoding="strict")
     articles = read_table(spark, data_dir, "articles").where(F.isnotnull("author_id"))
     document = Document(Dataset(articles, ["id", "title"], order_by="id"), dialect=dialect)
-    manifest = FileSet(spark, target_folder(spark, target)).write(document, by=["author_id"], name=csv_name("author_id"))
+    manifest = FileSet(spark, target_folder(spark, target)).write(
+        document, by=["author_id"], name=csv_name("author_id")
+    )
     obstacles = (
         articles.withColumn("code_point", first_unmappable(F.col("title"), dialect.charset))
         .where(F.isnotnull("code_point"))
         .groupBy("author_id")
-        .agg(F.lit(FAILED).alias("status"), F.min("id").alias("bad_id"), F.min_by("code_point", "id").alias("bad_code_point"))
+        .agg(
+            F.lit(FAILED).alias("status"),
+            F.min("id").alias("bad_id"),
+            F.min_by("code_point", "id").alias("bad_code_point"),
+        )
     )
     written = manifest.where(F.col("status") == WRITTEN).select("author_id", "status", "md5")
     return obstacles.unionByName(written, allowMissingColumns=True)
@@ -63,13 +79,14 @@ def transcode_strict(spark: SparkSession, data_dir: str, target: PathLike | None
 
 def transcode_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each article's line in three narrow charsets, counting the characters that became ``?``."""
-    lines = Dataset(read_table(spark, data_dir, "articles"), ["id", "title", "body"]).lines("id")
+    articles = on_all_cores(read_table(spark, data_dir, "articles"), "id")
+    lines = Dataset(articles, ["id", "title", "body"]).lines("id")
     line, encoded = F.col("line"), F.col("encoded")
     names = F.array(*map(F.lit, NARROW_ENCODINGS))
     encodings = F.array(*(encode(line, Charset.named(name), lenient=True) for name in NARROW_ENCODINGS))
-    return lines.select("id", line, F.explode(F.map_from_arrays(names, encodings)).alias("csv_encoding", "encoded")).select(
-        "id", "csv_encoding", F.hex(encoded).alias("bytes_hex"), count_replaced(line, encoded).alias("n_replaced")
-    )
+    variants = lines.select("*", F.explode(F.map_from_arrays(names, encodings)).alias("csv_encoding", "encoded"))
+    n_replaced = count_replaced(line, encoded).alias("n_replaced")
+    return variants.select("id", "csv_encoding", F.hex(encoded).alias("bytes_hex"), n_replaced)
 
 
 def decode_source(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:

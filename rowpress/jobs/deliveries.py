@@ -96,7 +96,8 @@ def export_split_by_rows(spark: SparkSession, data_dir: str, target: PathLike |
     """Cut the articles, oldest first, into files of a thousand records, and report the ids that each spans."""
     fields = ["id", "title", "published"]
     articles = Dataset(read_table(spark, data_dir, "articles"), fields, order_by=[F.asc_nulls_last("created"), "id"])
-    split = split_by_rows(Document(articles, header=fields), target_folder(spark, target), MAX_FILE_RECORDS, keys=["id"])
+    document = Document(articles, header=fields)
+    split = split_by_rows(document, target_folder(spark, target), MAX_FILE_RECORDS, keys=["id"])
     spans = split.placement.groupBy("file_no").agg(
         F.min_by("id", "row_no").alias("first_id"), F.max_by("id", "row_no").alias("last_id")
     )

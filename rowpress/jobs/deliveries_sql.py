@@ -18,7 +18,10 @@ _MONTH_CONTENT = content(line("id", "article_id", "title", stamp("created")), "i
 
 MONTHLY_CONTENTS = f"""
     SELECT period, n_records, strlen(content) AS n_bytes, md5(content) AS md5
-    FROM (SELECT {month("created")} AS period, count(*) AS n_records, {_MONTH_CONTENT} AS content FROM posts GROUP BY period)
+    FROM (
+        SELECT {month("created")} AS period, count(*) AS n_records, {_MONTH_CONTENT} AS content
+        FROM posts GROUP BY period
+    )
 """
 
 FILES_PER_REPORT = f"""
@@ -39,7 +42,8 @@ FILES_PER_DATASET = f"""
         SELECT dataset_id, count(line) AS n_records,
                CASE count(line) WHEN 0 THEN '' ELSE {MARK} || {content("line", "row_id", "sep=;")} END AS content
         FROM datasets
-        LEFT JOIN (SELECT *, {list_line("cells", ";")} AS line FROM dataset_rows WHERE len(cells) > 0) USING (dataset_id)
+        LEFT JOIN (SELECT *, {list_line("cells", ";")} AS line FROM dataset_rows WHERE len(cells) > 0)
+            USING (dataset_id)
         WHERE scalar_value IS NULL
         GROUP BY dataset_id
     )

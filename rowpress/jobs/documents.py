@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowpress import Dataset, Dialect, Document, Spread, Verbatim, open_parts, write_file, write_parts, write_resumable
+from rowpress import (
+    Dataset,
+    Dialect,
+    Document,
+    Spread,
+    Verbatim,
+    open_parts,
+    write_bulk,
+    write_file,
+    write_parts,
+    write_resumable,
+)
+from rowpress.functions.literals import small_table
 from rowpress.operators.reshaping import exact_sum
 from rowpress.operators.sampling import repeatable_sample
 from rowpress.sources.tables import read_table
@@ -31,6 +43,13 @@ def export_query(spark: SparkSession, data_dir: str, target: PathLike | None = N
     return write_parts(Document(query), target_folder(spark, target)).lines()
 
 
+def export_bulk_table(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
+    """Dump the orders for a bulk loader, in no order and without a shuffle, and report the control totals."""
+    orders = Document(read_table(spark, data_dir, "orders"))
+    totals = write_bulk(orders, target_folder(spark, target) / "orders")
+    return small_table(spark, [totals], "n_records bigint, n_bytes bigint")
+
+
 def header_row(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
     """Export the author directory under column headings, which are quoted like any other record."""
     authors = Dataset(read_table(spark, data_dir, "authors"), order_by="id")
@@ -56,10 +75,11 @@ def footer_row(spark: SparkSession, data_dir: str, target: PathLike | None = Non
 
 def concat_datasets(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
     """Export authors, articles and positional records one after another, each in its own width."""
+    authors, articles, rows = (read_table(spark, data_dir, name) for name in ("authors", "articles", "dataset_rows"))
     datasets = {
-        "authors": Dataset(read_table(spark, data_dir, "authors"), ["id", "name"], order_by="id"),
-        "articles": Dataset(read_table(spark, data_dir, "articles"), ["id", "title", "published", "created"], order_by="id"),
-        "rows": Dataset(read_table(spark, data_dir, "dataset_rows"), [Spread("cells")], order_by="row_id"),
+        "authors": Dataset(authors, ["id", "name"], order_by="id"),
+        "articles": Dataset(articles, ["id", "title", "published", "created"], order_by="id"),
+        "rows": Dataset(rows, [Spread("cells")], order_by="row_id"),
     }
     document = Document(datasets, include=["authors", "articles", "rows"], header=["id", "text"], footer=["end"])
     return write_parts(document, target_folder(spark, target)).lines()

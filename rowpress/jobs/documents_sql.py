@@ -2,11 +2,15 @@
 
 from rowpress.jobs.sql_fragments import content, document, line, list_line, section, stamp, text
 
-ALL_ARTICLES = document(section(line("id", "author_id", "title", "body", "published", stamp("created")), "articles", "id"))
+ALL_ARTICLES = document(
+    section(line("id", "author_id", "title", "body", "published", stamp("created")), "articles", "id")
+)
 
 PUBLISHED_NEWEST_FIRST = document(
     section(
-        line("id", "author_id", "title", stamp("created")), "articles WHERE published = 'Y'", "created DESC NULLS LAST, id"
+        line("id", "author_id", "title", stamp("created")),
+        "articles WHERE published = 'Y'",
+        "created DESC NULLS LAST, id",
     )
 )
 

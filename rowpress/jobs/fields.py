@@ -108,5 +108,7 @@ def owned_name(record: dict) -> str:
 
 def shipped_value(record: Column) -> Column:
     """The item's price times the quantity in all its parcels; null without a price."""
-    quantity = F.aggregate(record["parcels"]["qty"], F.lit(0).cast("bigint"), lambda total, qty: total + F.zeroifnull(qty))
+    quantity = F.aggregate(
+        record["parcels"]["qty"], F.lit(0).cast("bigint"), lambda total, qty: total + F.zeroifnull(qty)
+    )
     return record["item"]["price"] * F.zeroifnull(quantity)

@@ -9,7 +9,7 @@ from rowpress import Dataset, Dialect, Spread, csv_line
 from rowpress.functions.json_values import opens_object, with_parsed
 from rowpress.operators import schemaless
 from rowpress.sinks.quarantine import write_with_quarantine
-from rowpress.sources.tables import read_table
+from rowpress.sources.tables import on_all_cores, read_table
 from rowpress.status import OK
 from rowpress.storage import PathLike, target_folder
 
@@ -19,21 +19,21 @@ DECLARED_FIELDS = {"qty": "integer", "price": "number", "paid": "boolean", "note
 def optional_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render fixed paths from every JSON object, with ``NULL`` where a record has no scalar there."""
     paths = ["account.id", "account.username", "item.name", "item.type", "tags.2", "qty", "paid"]
-    parsed = with_parsed(read_table(spark, data_dir, "json_records").where(opens_object("payload")), "payload", "record")
+    parsed = with_parsed(_feed(spark, data_dir).where(opens_object("payload")), "payload", "record")
     objects = Dataset(parsed.where(F.isnotnull("record")), [f"record.{path}" for path in paths])
-    return objects.lines("record_id", dialect=Dialect(null="NULL")).dropDuplicates(["record_id"])
+    return objects.lines("record_id", dialect=Dialect(null="NULL")).distinct()
 
 
 def export_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render flat JSON records without a field list: each gives its own values in its own order."""
-    records = schemaless.own_values(read_table(spark, data_dir, "json_records"), "payload")
+    records = schemaless.own_values(_feed(spark, data_dir), "payload")
     line = F.when(F.col("status") == OK, csv_line(records, [Spread("values")]))
-    return records.select("record_id", "status", line.alias("line")).dropDuplicates(["record_id"])
+    return records.select("record_id", "status", line.alias("line")).distinct()
 
 
 def export_validated_json(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
     """Export the JSON records whose fields have their declared types, and quarantine the others."""
-    records = read_table(spark, data_dir, "json_records").dropDuplicates(["record_id"])
+    records = _feed(spark, data_dir).distinct()
     checked = schemaless.validate(records, "payload", DECLARED_FIELDS)
     line = csv_line(checked, ["record_id", *(f"record.{name}" for name in DECLARED_FIELDS)])
     return write_with_quarantine(checked, line, target_folder(spark, target), key="record_id", evidence=["payload"])
@@ -41,5 +41,9 @@ def export_validated_json(spark: SparkSession, data_dir: str, target: PathLike |
 
 def discover_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every path that the JSON records offer, with its kind and coverage, to build a field list from."""
-    records = read_table(spark, data_dir, "json_records").dropDuplicates(["record_id"])
+    records = _feed(spark, data_dir).distinct()
     return schemaless.path_coverage(records, "record_id", "payload").withColumnRenamed("first_key", "first_record_id")
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "json_records"), "record_id").select("record_id", "payload")

@@ -55,7 +55,8 @@ def export_crosstab(spark: SparkSession, data_dir: str, target: PathLike | None
     """Export article counts with one row per author and one column per month that has any."""
     authors = read_table(spark, data_dir, "authors")
     dated = read_table(spark, data_dir, "articles").where(F.isnotnull("created"))
-    document = crosstab(authors, dated, key="id", labels=["name"], foreign_key="author_id", across=month_label("created"))
+    month = month_label("created")
+    document = crosstab(authors, dated, key="id", labels=["name"], foreign_key="author_id", across=month)
     return write_parts(document, target_folder(spark, target)).lines()
 
 

@@ -7,12 +7,17 @@ _ORDER_RECORDS = f"""(
            {line("'H'", "o_orderkey", "o_orderstatus", "o_orderpriority")} AS entry
     FROM orders
     UNION ALL
-    SELECT o_orderkey, 1, l_linenumber, l_partkey, l_returnflag, {line("'D'", "l_linenumber", "l_partkey", "l_returnflag")}
+    SELECT o_orderkey, 1, l_linenumber, l_partkey, l_returnflag,
+           {line("'D'", "l_linenumber", "l_partkey", "l_returnflag")}
     FROM lineitem JOIN orders ON o_orderkey = l_orderkey
 )"""
 
 ORDERS_WITH_LINES = document(
-    section("entry", _ORDER_RECORDS, "o_orderkey, kind, l_linenumber NULLS LAST, l_partkey NULLS LAST, l_returnflag NULLS LAST"),
+    section(
+        "entry",
+        _ORDER_RECORDS,
+        "o_orderkey, kind, l_linenumber NULLS LAST, l_partkey NULLS LAST, l_returnflag NULLS LAST",
+    ),
     section(line("'T'", "count(*) FILTER (kind = 0)", "count(*) FILTER (kind = 1)"), _ORDER_RECORDS),
 )
 
@@ -28,7 +33,9 @@ TIPS_WITH_SUBTOTALS = document(
     section("entry", _STATEMENT, "author_id NULLS LAST, kind, id"), section(line("'Total'", *_SUMS), "posts")
 )
 
-_MONTH_COUNTS = "[len(list_filter(own, lambda one: one = heading))::VARCHAR FOR heading IN headings] || [len(own)::VARCHAR]"
+_MONTH_COUNTS = """
+    [len(list_filter(own, lambda one: one = heading))::VARCHAR FOR heading IN headings] || [len(own)::VARCHAR]
+"""
 _CROSSTAB = document(
     section(list_line("['id', 'name'] || headings || ['total']"), "overall"),
     section(list_line(f"[id::VARCHAR, name] || {_MONTH_COUNTS}"), "per_author", "id"),

@@ -45,10 +45,6 @@ def list_line(values: str, delimiter: str = ",") -> str:
     return f"array_to_string([{cell('item', delimiter)} FOR item IN {values}], {text(delimiter)})"
 
 
-def characters(value: str) -> str:
-    return f"regexp_extract_all({value}, '(?s).')"
-
-
 def content(record: str, order_by: str, header: str | None = None) -> str:
     """An aggregate: the whole text of the document that a group's records make."""
     body = f"coalesce(string_agg({record} || {LF}, '' ORDER BY {order_by}), '')"

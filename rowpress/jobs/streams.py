@@ -46,7 +46,7 @@ def keep_daily_files(records: DataFrame, target: PathLike) -> DataFrame:
     return FileSet(records.sparkSession, folder / exports.FILES).manifest().select("file_name", "n_records", "md5")
 
 
-def keep_article_snapshot(changes: DataFrame, authors: DataFrame, target: PathLike) -> DataFrame:
+def keep_article_snapshot(changes: DataFrame, target: PathLike, authors: DataFrame) -> DataFrame:
     """Merge article changes into a snapshot, then export the articles that remain as a new document."""
     spark = changes.sparkSession
     folder = locate(spark, target)
@@ -55,7 +55,8 @@ def keep_article_snapshot(changes: DataFrame, authors: DataFrame, target: PathLi
     remaining = MergedTable(spark, folder / exports.STATE).read().where(F.col("op") != "delete")
     credited = with_parent(remaining, authors, foreign_key="author_id", name="author")
     document = Document(Dataset(credited, ["article_id", "title", "published", "author.name"], order_by="article_id"))
-    return write_parts(document, (folder / exports.DOCUMENT).next_numbered(), keys=["article_id", "change_id"]).keyed_lines()
+    edition = (folder / exports.DOCUMENT).next_numbered()
+    return write_parts(document, edition, keys=["article_id", "change_id"]).keyed_lines()
 
 
 def feed_legacy_receiver(posts: DataFrame, target: PathLike) -> DataFrame:
@@ -66,7 +67,8 @@ def feed_legacy_receiver(posts: DataFrame, target: PathLike) -> DataFrame:
     def describe(batch: DataFrame) -> Document:
         return Document(batch, dialect=Dialect(encoding="Windows-1252"))
 
-    exports.catch_up(*exports.document_with_quarantine(posts.select("id", "title", "created"), folder, describe, key="id"))
+    delivered = posts.select("id", "title", "created")
+    exports.catch_up(*exports.document_with_quarantine(delivered, folder, describe, key="id"))
     records = open_parts(spark, folder / exports.DOCUMENT).records()
     quarantine = spark.read.parquet((folder / exports.QUARANTINE).uri)
     written = records.select("id", F.lit("written").alias("status"), F.hex("data").alias("bytes_hex"))
@@ -74,7 +76,7 @@ def feed_legacy_receiver(posts: DataFrame, target: PathLike) -> DataFrame:
     return written.unionByName(diverted, allowMissingColumns=True)
 
 
-def serve_export_requests(requests: DataFrame, profiles: DataFrame, articles: DataFrame, target: PathLike) -> DataFrame:
+def serve_export_requests(requests: DataFrame, target: PathLike, profiles: DataFrame, articles: DataFrame) -> DataFrame:
     """Serve each request once with its author's articles in its saved profile, and report how each ended."""
     folder = locate(requests.sparkSession, target)
     source, documents = Dataset(articles, order_by="id"), {}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowpress.charset import Charset
 from rowpress.dialect import DEFAULT, Dialect
 from rowpress.functions.charsets import encode
+from rowpress.functions.evaluation import in_small_methods
 from rowpress.functions.literals import regex_set
 from rowpress.plans.datasets import Dataset
 
@@ -120,13 +121,36 @@ def export_sizes(dataset: Dataset, encodings: Sequence[str], dialect: Dialect =
         charset = Charset.named(name)
         size = F.length(record if charset.codec in ("ascii", "iso8859-1") else encode(record, charset, lenient=True))
         return F.struct(
-            F.lit(name).alias("csv_encoding"), F.count("*").alias("n_records"), F.zeroifnull(F.sum(size)).alias("n_bytes")
+            F.lit(name).alias("csv_encoding"),
+            F.count("*").alias("n_records"),
+            F.zeroifnull(F.sum(size)).alias("n_bytes"),
         )
 
     records = dataset.rows().select(dataset.record(dialect).alias("record"))
     return records.agg(F.array(*map(measures, encodings)).alias("sizes")).select(F.inline("sizes"))
 
 
+def dialect_costs(dataset: Dataset, dialects: Mapping[str, Dialect]) -> DataFrame:
+    """For each named ``dialect``, the UTF-8 size of a dataset and how many records a line-based reader would cut.
+
+    Such a record holds the terminator before its end. All dialects are measured in one pass.
+    """
+    columns = {f"record_{at}": dialect for at, dialect in enumerate(dialects.values())}
+    texts = in_small_methods(*map(dataset.record, dialects.values()))
+    records = dataset.rows().select(*(text.alias(column) for column, text in zip(columns, texts)))
+
+    def measures(name: str, column: str) -> Column:
+        eol = columns[column].eol
+        return F.struct(
+            F.lit(name).alias("dialect"),
+            F.count("*").alias("n_records"),
+            F.zeroifnull(F.sum(F.octet_length(column))).alias("n_bytes"),
+            F.count_if(F.instr(column, eol) + len(eol) <= F.length(column)).alias("n_multiline"),
+        )
+
+    return records.agg(F.array(*map(measures, dialects, columns)).alias("costs")).select(F.inline("costs"))
+
+
 def _measure_each(texts: Mapping[str, DataFrame], *measures: Column) -> DataFrame:
     rows = (frame.toDF("cell").agg(F.lit(name).alias("source_column"), *measures) for name, frame in texts.items())
     return reduce(DataFrame.union, rows)

@@ -40,10 +40,11 @@ def decode_declared(frame: DataFrame, declared: str, columns: Sequence[str], enc
         return F.coalesce(*(decode(F.when(encoding == name, F.col(column)), Charset.named(name)) for name in encodings))
 
     is_malformed = reduce(or_, (F.isnotnull(column) & F.col("decoded")[column].isNull() for column in columns))
+    status = F.when(encoding.isNull(), "unknown_encoding").when(is_malformed, "malformed").otherwise(OK)
     return (
         frame.withColumn("_encoding", known_encoding(F.col(declared), encodings))
         .withColumn("decoded", F.struct(*(text(column).alias(column) for column in columns)))
-        .withColumn("status", F.when(encoding.isNull(), "unknown_encoding").when(is_malformed, "malformed").otherwise(OK))
+        .withColumn("status", status)
         .drop("_encoding")
     )
 
@@ -65,7 +66,8 @@ class CharsetModel:
         """Count contexts by label in one pass. There are at most a thousand counts per encoding."""
         any_record = F.lit(_N_CONTEXTS)
         contexts = F.explode(F.array_append(_byte_contexts(data), any_record)).alias("context")
-        tallies = labelled.where(F.col(label).isin(*encodings)).select(label, contexts).groupBy(label, "context").count()
+        examples = labelled.where(F.col(label).isin(*encodings))
+        tallies = examples.select(label, contexts).groupBy(label, "context").count()
         counts = {name: np.full(_N_CONTEXTS + 1, _SMOOTHING) for name in encodings}
         for name, context, count in tallies.collect():
             counts[name][context] += count

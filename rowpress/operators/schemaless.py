@@ -50,7 +50,8 @@ def own_values(frame: DataFrame, payload: str) -> DataFrame:
         .otherwise(OK)
     )
     parsed = with_parsed(frame, payload, "record")
-    return parsed.withColumn("values", members_as_written(F.col(payload), record)).withColumn("status", status).drop("record")
+    listed = parsed.withColumn("values", members_as_written(F.col(payload), record))
+    return listed.withColumn("status", status).drop("record")
 
 
 def path_coverage(frame: DataFrame, key: str, payload: str) -> DataFrame:
@@ -62,7 +63,9 @@ def path_coverage(frame: DataFrame, key: str, payload: str) -> DataFrame:
 
     def places(reachable: bool) -> Column:
         chosen = F.filter("leaves", lambda leaf: leaf["reachable"] == reachable)
-        return F.transform(chosen, lambda leaf: F.struct(leaf["path"].alias("path"), kind_of(leaf["value"]).alias("kind")))
+        return F.transform(
+            chosen, lambda leaf: F.struct(leaf["path"].alias("path"), kind_of(leaf["value"]).alias("kind"))
+        )
 
     found = (
         with_parsed(frame, payload, "record")

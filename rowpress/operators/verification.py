@@ -1,18 +1,50 @@
-"""Check a written export the way its receiver will meet it: with a standard CSV reader."""
+"""Check a written export the way its receiver will: by checksum, and with a standard CSV reader."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rowpress.errors import BrokenDelivery
+from rowpress.sinks.file_set import FileSet
 from rowpress.sinks.written import WrittenDocument
 from rowpress.sources.csv_files import read_csv
 from rowpress.storage import scratch
 
+_CHUNK_BYTES = 1 << 20
+
+
+def check_files(files: FileSet) -> DataFrame:
+    """The manifest entries of a set's current files with a ``finding``: ``intact``, ``missing`` or ``altered``.
+
+    Tasks read the stored files again in small chunks, unpacking those whose name ends in ``.gz``.
+    """
+    folder = files.location
+
+    def examine(name: str, expected_md5: str) -> str:
+        file, digest = folder / name, hashlib.md5(usedforsecurity=False)
+        if not file.exists():
+            return "missing"
+        with pa.input_stream(file.open_read(), compression="gzip" if name.endswith(".gz") else None) as content:
+            try:
+                while chunk := content.read(_CHUNK_BYTES):
+                    digest.update(chunk)
+            except OSError:
+                return "altered"
+        return "intact" if digest.hexdigest() == expected_md5 else "altered"
+
+    @F.arrow_udf("string")
+    def finding(names: pa.Array, md5s: pa.Array) -> pa.Array:
+        return pa.array(map(examine, names.to_pylist(), md5s.to_pylist()), pa.string())
+
+    current = files.share_out(files.manifest().where(F.isnotnull("md5")))
+    return current.withColumn("finding", finding.asNondeterministic()("file_name", "md5"))
+
 
 def read_back(written: WrittenDocument, source: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
     """Parse a document's part files and compare each record with its row in the source.

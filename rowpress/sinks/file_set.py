@@ -32,7 +32,8 @@ from rowpress.status import FAILED, KEPT, REMOVED, REWRITTEN, WRITTEN
 from rowpress.storage import Location, OwnFolder, PathLike, locate, store_table
 
 _MEASURES = "n_records bigint, n_bytes bigint, md5 string, stored_bytes bigint"
-_PIECE = f"file_name string, style bigint, position bigint, staged string, start bigint, end bigint, n_unfit bigint, {_MEASURES}"
+_PLACE = "position bigint, staged string, start bigint, end bigint"
+_PIECE = f"file_name string, style bigint, n_unfit bigint, {_PLACE}, {_MEASURES}"
 _ENTRY = f"file_name string, status string, {_MEASURES}"
 
 
@@ -134,7 +135,7 @@ class FileSet:
                             copy.location.move_to(folder / entry["file_name"])
                     yield batch
 
-            return self._enter(self._share_out(entries).mapInArrow(copy_files, entries.schema).drop("source_name"))
+            return self._enter(self.share_out(entries).mapInArrow(copy_files, entries.schema).drop("source_name"))
 
     def manifest(self) -> DataFrame:
         """The latest entry of every file over all writes."""
@@ -143,6 +144,10 @@ class FileSet:
         latest = F.max_by(F.struct(*entries.columns), "_metadata.file_path")
         return entries.groupBy("file_name").agg(latest.alias("entry")).select("entry.*")
 
+    def share_out(self, files: DataFrame) -> DataFrame:
+        """Spread rows that stand for files over all cores. By their size Spark would use one task."""
+        return files.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
+
     def _write(
         self,
         records: DataFrame,
@@ -161,14 +166,10 @@ class FileSet:
             if replacing is not None:
                 superseded = replacing.select(*file_columns, F.col("md5").alias("old_md5"))
                 pieces = pieces.unionByName(superseded, allowMissingColumns=True)
-            by_file = self._share_out(pieces).sortWithinPartitions("file_name", "position")
+            by_file = self.share_out(pieces).sortWithinPartitions("file_name", "position")
             entries = _map_to_rows(by_file, writer.deliver, _ENTRY)
             return self._enter(entries.select("key.*", *entries.columns[1:]))
 
-    def _share_out(self, files: DataFrame) -> DataFrame:
-        """Spread rows that stand for files over all cores. By their size Spark would use one task."""
-        return files.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
-
     def _enter(self, entries: DataFrame) -> DataFrame:
         return store_table(entries, (self.location / "_manifest").next_numbered())
 
@@ -212,7 +213,8 @@ class _PieceWriter:
                     piece.write(b"" if n_unfit else joined_bytes(records))
                 end = piece.seam()
                 piece.write(framing.closing)
-            place = {"position": position, "staged": f"{task_folder.name}/{piece.location.name}", "start": start, "end": end}
+            staged = f"{task_folder.name}/{piece.location.name}"
+            place = {"position": position, "staged": staged, "start": start, "end": end}
             yield file | place | _measures(piece, n_records) | {"n_unfit": n_unfit}
 
     def deliver(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

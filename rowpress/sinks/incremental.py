@@ -28,7 +28,8 @@ class IncrementalExport:
 
     def documents(self) -> dict[int, WrittenDocument]:
         """The complete documents by run number, from 1."""
-        numbers = [int(name.removeprefix(_RUN_PREFIX)) for name in self.location.names() if name.startswith(_RUN_PREFIX)]
+        runs = [name for name in self.location.names() if name.startswith(_RUN_PREFIX)]
+        numbers = [int(name.removeprefix(_RUN_PREFIX)) for name in runs]
         return {number: self._folder(number).open(self.spark) for number in numbers if self._folder(number).is_complete}
 
     def run(self, feed: DataFrame, describe: Callable[[DataFrame], Document]) -> WrittenDocument:

@@ -48,7 +48,8 @@ class PartFolder:
 
     def describe(self, dialect: Dialect, keys: StructType) -> None:
         """Store what a reader of the document needs to know."""
-        (self.meta / "format.json").write_json({"encoding": dialect.encoding, "eol": dialect.eol, "keys": keys.jsonValue()})
+        described = {"encoding": dialect.encoding, "eol": dialect.eol, "keys": keys.jsonValue()}
+        (self.meta / "format.json").write_json(described)
 
     def instalments(self) -> list[int]:
         return [int(name.removesuffix(".json")) for name in (self.meta / "receipts").names() if name.endswith(".json")]
@@ -79,7 +80,8 @@ class PartFolder:
             for number, staged in enumerate(self._receipt(instalment).read_json()["parts"])
         ]
         dialect = Dialect(encoding=described["encoding"], eol=described["eol"])
-        return WrittenDocument(spark, self.location, self.indexes, parts, dialect, StructType.fromJson(described["keys"]))
+        keys = StructType.fromJson(described["keys"])
+        return WrittenDocument(spark, self.location, self.indexes, parts, dialect, keys)
 
     def _receipt(self, instalment: int) -> Location:
         return self.meta / "receipts" / f"{instalment:09d}.json"
@@ -138,7 +140,7 @@ def move_once(source: Location, target: Location) -> None:
 
 
 def _add_instalment(
-    documents: Sequence[Document], folders: Sequence[PartFolder], instalment: int, keys: Sequence, data_only: bool = False
+    documents: list[Document], folders: list[PartFolder], instalment: int, keys: Sequence, data_only: bool = False
 ) -> None:
     with ExitStack() as on_failure:
         stagings = [on_failure.enter_context(OwnFolder(folder.location, "_staging")) for folder in folders]

@@ -14,7 +14,9 @@ from rowpress.status import OK
 from rowpress.storage import Location, scratch, store_table
 
 
-def write_with_quarantine(checked: DataFrame, line: Column, folder: Location, *, key: str, evidence: Sequence[str]) -> DataFrame:
+def write_with_quarantine(
+    checked: DataFrame, line: Column, folder: Location, *, key: str, evidence: Sequence[str]
+) -> DataFrame:
     """Write the rows whose ``status`` is ``ok`` by key to ``document``, and the others to ``quarantine``.
 
     The quarantine is a Parquet table of key, status and the ``evidence`` columns. The check runs

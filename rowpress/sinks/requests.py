@@ -44,14 +44,16 @@ class RequestServer:
             servable = requests.where(F.col("style_no").isin(*self._documents))
             originals = FileSet(spark, own.location / "documents")
             rendered = self._render(originals, own.table(servable.select("style_no", selector).distinct()))
-            rendered = rendered.withColumnsRenamed({"style_no": "_style", selector: "_selected", "file_name": "source_name"})
+            rendered = rendered.withColumnsRenamed(
+                {"style_no": "_style", selector: "_selected", "file_name": "source_name"}
+            )
             is_its_document = (F.col("style_no") == F.col("_style")) & F.equal_null(selector, "_selected")
             own_entry = {
                 "file_name": F.concat_ws("/", "request_id", storable_name(F.col("download_name"))),
                 "status": F.ifnull("status", F.lit(INVALID)),
             }
-            entries = requests.join(rendered, is_its_document, "left").drop("_style", "_selected").withColumns(own_entry)
-            return self.files.copy_from(originals, entries)
+            entries = requests.join(rendered, is_its_document, "left").drop("_style", "_selected")
+            return self.files.copy_from(originals, entries.withColumns(own_entry))
 
     def _render(self, originals: FileSet, wanted: DataFrame) -> DataFrame:
         dataset = next((document.only_dataset for document in self._documents.values()), None)

@@ -97,11 +97,14 @@ def _range_key(dataset: Dataset) -> Column:
 def _fingerprint(document: Document, framing: Framing) -> str:
     dataset = document.only_dataset
     paths = [field for field in dataset.fields or () if isinstance(field, str)]
-    facts = (sorted(dataset.frame.inputFiles()), dataset.frame.dtypes, paths, dataset.order_by[:1], document.dialect, framing)
+    source = (sorted(dataset.frame.inputFiles()), dataset.frame.dtypes)
+    facts = (source, paths, dataset.order_by[:1], document.dialect, framing)
     return hashlib.sha256(repr(facts).encode()).hexdigest()
 
 
-def _write_ranges(document: Document, target: PartFolder, staging: Location, cuts: list[int], chosen: Sequence[int]) -> None:
+def _write_ranges(
+    document: Document, target: PartFolder, staging: Location, cuts: list[int], chosen: Sequence[int]
+) -> None:
     """Write the chosen ranges, numbered from 1, with one task for each."""
     dataset, encoding = document.only_dataset, document.dialect.encoding
 

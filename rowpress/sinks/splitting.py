@@ -41,7 +41,9 @@ def split_by_rows(
     return _write_numbered(placed, document.framing(), folder)
 
 
-def split_by_bytes(document: Document, folder: PathLike, max_bytes: int, keys: Sequence[str | Column] = ()) -> SplitExport:
+def split_by_bytes(
+    document: Document, folder: PathLike, max_bytes: int, keys: Sequence[str | Column] = ()
+) -> SplitExport:
     """Write files of at most ``max_bytes``, header and footer included, without cutting a record.
 
     A record that exceeds the limit gets a file of its own. Each task fills files from its own
@@ -90,7 +92,8 @@ def _fill_files(batches: Iterable[pa.RecordBatch], room: int) -> Iterator[pa.Rec
             stop = max(first + 1, np.searchsorted(ends, before + free, side="right"))
             file_nos[first:stop] = file_no
             first, free = stop, free - (int(ends[stop - 1]) - before)
-        yield batch.append_column("block", pa.array(np.full(len(batch), block))).append_column("file_no", pa.array(file_nos))
+        blocks = pa.array(np.full(len(batch), block))
+        yield batch.append_column("block", blocks).append_column("file_no", pa.array(file_nos))
 
 
 def _first_file_nos(blocks: Sequence[Row], room: int) -> dict[int, int]:

@@ -140,7 +140,8 @@ def _with_data(stretches: Iterable[dict], file: Location, start: int) -> Iterato
             content = stream.read_buffer(int(ends[-1]))
             if len(content) != ends[-1]:
                 raise EOFError(f"{file} is shorter than its index says")
-            yield columns | {"data": pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), content])}
+            data = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), content])
+            yield columns | {"data": data}
 
 
 def _conform(columns: dict, schema: pa.Schema) -> pa.RecordBatch:

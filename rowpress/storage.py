@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import os
 import re
 import tempfile
@@ -49,6 +50,10 @@ class Location:
     def exists(self) -> bool:
         return self.filesystem.get_file_info(self.path).type != fs.FileType.NotFound
 
+    def size(self) -> int | None:
+        """The bytes of this file; None if there is no such file."""
+        return self.filesystem.get_file_info(self.path).size
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         entries = self.filesystem.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
@@ -136,7 +141,11 @@ class OwnFolder:
         self.location.filesystem.delete_dir((self.location / name).path)
 
     def discard(self) -> None:
-        self.location.filesystem.delete_dir(self.location.path)
+        """Delete the folder. A killed task may still be writing there, which must not fail the export."""
+        try:
+            self.location.filesystem.delete_dir(self.location.path)
+        except OSError as error:
+            logging.getLogger(__name__).warning("left the working folder %s behind: %s", self.location, error)
 
 
 def store_table(frame: DataFrame, location: Location) -> DataFrame:

@@ -56,7 +56,9 @@ def growing_document(stream: DataFrame, folder: Location, describe: Describe, ke
     return _each_batch(stream, folder, append)
 
 
-def document_with_quarantine(stream: DataFrame, folder: Location, describe: Describe, key: str) -> list[DataStreamWriter]:
+def document_with_quarantine(
+    stream: DataFrame, folder: Location, describe: Describe, key: str
+) -> list[DataStreamWriter]:
     """Append the records that fit the document's charset, and divert the other rows to ``quarantine``.
 
     That is a Parquet table of the whole rows and the first ``bad_code_point`` of each.

@@ -50,7 +50,8 @@ def line(values, delimiter=",", quote='"', escape="\\", newline="\n", null="") -
         plain = re.sub("\r\n|\r|\n", lambda _: newline, text(value, null))
         if quote and any(character in plain for character in delimiter + quote + escape + " \t\r\n"):
             pairs = zip([None, *plain], plain)
-            plain = quote + "".join(2 * this if this == quote and last != escape else this for last, this in pairs) + quote
+            doubled = "".join(2 * this if this == quote and last != escape else this for last, this in pairs)
+            plain = quote + doubled + quote
         cells.append(plain)
     return delimiter.join(cells)
 
@@ -98,13 +99,17 @@ def profile_export(profile: dict, articles: list[dict]) -> tuple[str, bytes | No
     options = defaults | {name: value for name, value in profile.items() if value is not None}
     delimiter, quote = options["delimiter"], options["enclosure"]
     codec, mode = CODECS.get(options.get("csv_encoding", "UTF-8").upper()), options.get("transcoding", "strict")
-    if not codec or mode not in ("strict", "lenient") or quote and {len(delimiter.encode()), len(quote.encode())} != {1}:
+    can_quote = len(delimiter.encode()) == len(quote.encode()) == 1
+    if not codec or mode not in ("strict", "lenient") or (quote and not can_quote):
         return "invalid", None
     data = [[article.get(path) for path in options.get("paths", article)] for article in articles]
     records = filter(None, [options.get("header"), *data, options.get("footer")])
-    lines = [line(record, delimiter, quote, newline=options["newline"], null=options["null_text"]) for record in records]
+    lines = [
+        line(record, delimiter, quote, newline=options["newline"], null=options["null_text"]) for record in records
+    ]
     if lines and options.get("set_separator"):
         lines.insert(0, "sep=" + delimiter)
     mark = "\ufeff" if lines and options.get("bom") and codec.startswith("utf") else ""
-    content = encode(mark + "".join(one + "\n" for one in lines).replace("\n", options["eol"]), codec, mode == "lenient")
+    whole = mark + "".join(one + "\n" for one in lines).replace("\n", options["eol"])
+    content = encode(whole, codec, mode == "lenient")
     return ("failed", None) if content is None else ("written", content)

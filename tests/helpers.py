@@ -48,7 +48,9 @@ def joined_parts(folder: Path) -> bytes:
 def delivered(folder: Path) -> dict[str, bytes]:
     """The files beneath a folder by relative path, without the bookkeeping."""
     paths = (path.relative_to(folder) for path in folder.rglob("*") if path.is_file())
-    return {str(path): (folder / path).read_bytes() for path in sorted(paths) if path.parts[0] not in ("_manifest", "_meta")}
+    return {
+        str(path): (folder / path).read_bytes() for path in sorted(paths) if path.parts[0] not in ("_manifest", "_meta")
+    }
 
 
 def identities(files: Iterable[Path]) -> dict[Path, tuple[int, int]]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
-from itertools import cycle, islice
+from itertools import count, cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -49,12 +49,14 @@ LOOSE_NUMBERS = [
 ]
 
 PAYLOADS = [
-    *[None, "", " ", "null", " null ", "{}", "[ ]", "7", '"text"', "true", "<p>no</p>", '{"qty": 1', "[1,]", "1,2", "1]"],
+    *[None, "", " ", "null", " null ", "{}", "[ ]", "7", '"text"', "true"],
+    *["<p>no</p>", '{"qty": 1', "[1,]", "1,2", "1]"],
     *['{"qty":1} x', '{"qty":1}{"qty":2}', "{'qty':1}", '{"qty":NaN}', '{"qty":01}', '{"note":"raw\ttab"}'],
     '{"qty":3,"price":17.0,"paid":true,"note":"a \\"b\\"\\r\\nc"}',
     '{\n  "paid": false,\n  "price": 1200.50,\n  "note": "",\n  "Qty": "x"\n}\n',
     *['{"qty":3.0}', '{"qty":"3"}', '{"qty":1e2}', '{"qty":123456789012345678901234}', '{"qty":null,"price":-0.0}'],
-    *['{"price":"1"}', '{"paid":1}', '{"note":5}', '{"note":[]}', '{"price":1.5e21}', '{"price":25E-10}', '{"price":1e5}'],
+    *['{"price":"1"}', '{"paid":1}', '{"note":5}', '{"note":[]}'],
+    *['{"price":1.5e21}', '{"price":25E-10}', '{"price":1e5}'],
     '{"z":1,"a":null,"m":"null","b":"\\ud83d\\ude00","t":"true"}',
     '[null,false,"x y",0.000000010]',
     "[null]",
@@ -96,93 +98,110 @@ PROFILES = [
     {"delimiter": ""},
 ]
 
+ARTICLE_IDS = [-5, 0, *range(2, 120, 2), 2**62]
+MONEY = [None, *map(Decimal, ("0.00", "-0.05", "-1234.50", "9999999999.99", "1000.00"))]
+FEED_TIMES = [datetime(2025, 1, 14, 23) + timedelta(minutes=30 * step) for step in range(5)]
+
+# The parent of each post from id 1: a deleted parent, cycles of one and two posts, and a long chain.
+PARENTS = [None, 1, 2, 999, 4, 6, 8, 7, 8, 1, 1, *range(11, 90)]
+
+# Each is alone in its month. One edit empties that month, and the other does not show in an export.
+LONE_ARTICLES = [
+    (201, 4, "alone", None, "N", datetime(2020, 5, 5)),
+    (203, 5, None, "a\r\nb", "N", datetime(2020, 6, 6)),
+]
+LONE_ARTICLE_CHANGES = [
+    (101, 201, "update", FEED_TIMES[0], FEED_TIMES[4], 4, "moved", None, "N", datetime(2021, 7, 7)),
+    (102, 203, "update", FEED_TIMES[0], FEED_TIMES[0], 5, "", "a\nb", "N", datetime(2020, 6, 7)),
+]
+
+_draw = random.Random()
+pick = _draw.choice
+
 
 def tables() -> dict[str, list]:
-    """The rows of every table, each a tuple in column order or a dict."""
-    pick = random.Random(7).choice
-    article_ids = [-5, 0, *range(2, 120, 2), 2**62]
-    money = [None, *map(Decimal, ("0.00", "-0.05", "-1234.50", "9999999999.99", "1000.00"))]
-    feed_times = [datetime(2025, 1, 14, 23) + timedelta(minutes=30 * step) for step in range(5)]
-    parents = [None, 1, 2, 999, 4, 6, 8, 7, 8, 1, 1, *range(11, 90)]
-
-    def texts(count: int) -> list:
-        return list(islice(cycle(TEXTS), count))
-
-    def some(values: list, most: int) -> list | None:
-        return pick([None, *([pick(values) for _ in range(size)] for size in range(most + 1))])
-
-    def with_repeats(rows: list) -> list:
-        return rows + rows[::3] + rows[:1] * 5
-
-    def article() -> tuple:
-        return pick([None, 1, 1, 1, 2, 3, 999]), pick(TEXTS), pick(TEXTS), pick(["Y", "Y", "y", "", None]), pick(MOMENTS)
-
-    def change(number: int) -> tuple:
-        op = pick(["insert", "update", "update", "delete"])
-        values = (None,) * 5 if op == "delete" else article()
-        return number, pick([*article_ids[:25], 1, 3, 5]), op, pick(feed_times), pick(feed_times), *values
-
-    def user_item(number: int) -> tuple:
-        account = (pick([None, -1, 7]), pick(TEXTS), pick(MOMENTS), pick([None, (pick(TEXTS), "007")]))
-        parcels = some([None, ("sku 1", None), (None, 2**31 - 1), ("b", 2**31 - 1), ("c", -2)], 3)
-        keys = some(["color", "Color", "0", "ship.via", "ship", "", "a b", "\uffff", "😀"], 4)
-        attrs = keys and [(key, pick(TEXTS)) for key in dict.fromkeys(keys)]
-        item = (pick(TEXTS), pick(TEXTS), pick(money))
-        return number, pick([None, account, account]), pick([None, item, item]), some(TEXTS, 4), parcels, attrs
-
-    lone_articles = [(201, 4, "only of its month", None, "N", datetime(2020, 5, 5)), (203, 5, None, "a\r\nb", "N", datetime(2020, 6, 6))]
-    chosen_changes = [
-        (101, 201, "update", feed_times[0], feed_times[4], 4, "moved", None, "N", datetime(2021, 7, 7)),
-        (102, 203, "update", feed_times[0], feed_times[0], 5, "", "a\nb", "N", datetime(2020, 6, 7)),
-    ]
-    prices = [None, 2.675, -0.004, 0.005, 1e15, float("nan"), float("inf")]
+    """The rows of every table, each a tuple in column order or a dict. They are the same on every call."""
+    _draw.seed(7)
     return {
         "authors": list(enumerate(TEXTS, -2)),
-        "articles": [
-            (number, (row := article())[0], title, *row[2:]) for number, title in zip(article_ids, cycle(TEXTS))
-        ]
-        + lone_articles,
-        "article_changes": with_repeats([change(number) for number in range(60)] + chosen_changes),
-        "posts": [
-            (number, title, pick(MOMENTS), pick([None, 1, *article_ids[:9]]), parent, pick([None, 0, -1, 2**31 - 1]), score)
-            + (pick(money), pick([None, True, False]), pick([None, date(9999, 12, 31), date(2011, 12, 30)]))
-            for number, (parent, title, score) in enumerate(zip(parents, cycle(TEXTS), cycle(SCORES)), 1)
-        ],
-        "user_items": [user_item(number) for number in range(50)],
-        "json_records": with_repeats([(number, pick(MOMENTS), payload) for number, payload in enumerate(PAYLOADS)]),
+        "articles": [(number, *_article(title)) for number, title in zip(ARTICLE_IDS, cycle(TEXTS))] + LONE_ARTICLES,
+        "article_changes": _with_repeats([*map(_change, range(60)), *LONE_ARTICLE_CHANGES]),
+        "posts": list(map(_post, count(1), PARENTS, cycle(TEXTS), cycle(SCORES))),
+        "user_items": list(map(_user_item, range(50))),
+        "json_records": _with_repeats([(number, pick(MOMENTS), payload) for number, payload in enumerate(PAYLOADS)]),
         "datasets": [(number, number // 3, pick(["a", "b"]), {4: "", 5: "5"}.get(number)) for number in range(14)],
-        "dataset_rows": [(-number, pick([0, 1, 1, 3, 7, 99]), some(TEXTS, 4)) for number in range(1, 80)]
-        + [(number, 8, [loose, None, loose]) for number, loose in enumerate(LOOSE_NUMBERS)]
-        + [(100, 9, None), (101, 9, []), (102, 6, [None])],
+        "dataset_rows": _dataset_rows(),
         "legacy_articles": [(number, *row) for number, row in enumerate(LEGACY)],
         "export_profiles": [{"profile_id": number, **options} for number, options in enumerate(PROFILES)],
-        "export_requests": with_repeats(
-            [
-                (number, feed_times[0], pick(["", "/", "/a.csv", "/a.CSV", "/a.csv//", "/a.csv\n", "/x/..", "é"]))
-                + (pick([None, "text/csv", "text/csv", "TEXT/CSV"]), pick([None, None, "", "../x.csv", "..", "é" * 300]))
-                + (pick([None, 1, 1, 2, 4, 40, 999]), pick([None, 99, *range(len(PROFILES))]))
-                for number in range(70)
-            ]
-        ),
-        "events": with_repeats(
-            [(number, pick(MOMENTS), pick([None, 1, 2, 3]), pick([None, "error", "Error"]), 1.0, None) for number in range(60)]
-        ),
-        "documents": [(number, text, pick(TEXTS), pick(TEXTS), None) for number, text in enumerate(texts(60))],
+        "export_requests": _with_repeats(list(map(_request, range(70)))),
+        "events": _with_repeats(list(map(_event, range(60)))),
+        "documents": [(number, text, pick(TEXTS), pick(TEXTS), None) for number, text in enumerate(TEXTS)],
         "nation": [(0, "A B", 0), (1, None, 0)],
         "customer": [(number, pick(TEXTS), pick([None, 0, 1, 9]), 0.0, None) for number in range(6)],
         "supplier": [(number, pick(TEXTS), 0, 0.0) for number in range(3)],
         "part": [(number, pick(TEXTS), None, None, 0, 0.0) for number in range(3)],
-        "orders": [(number, pick([None, *range(7)]), pick(TEXTS), 0.0, None, pick(TEXTS)) for number in range(12)],
-        "lineitem": with_repeats(
-            [
-                (pick([1, 1, 1, *range(8), 99]), pick([None, 0, 1, 10]), pick([None, 0, 9]), pick([None, 2, 10]), 1.0)
-                + (pick(prices), 0.0, 0.0, pick([None, "", "a", "B", "\uffff", "😀"]), None, pick(MOMENTS))
-                for _ in range(80)
-            ]
-        ),
+        "orders": [(key, pick([None, *range(7)]), pick(TEXTS), pick(SCORES), None, pick(TEXTS)) for key in range(12)],
+        "lineitem": _with_repeats([_order_line() for _ in range(80)]),
     }
 
 
+def _some(values: list, most: int) -> list | None:
+    return pick([None, *(_draw.choices(values, k=size) for size in range(most + 1))])
+
+
+def _with_repeats(rows: list) -> list:
+    return rows + rows[::3] + rows[:1] * 5
+
+
+def _article(title: str | None) -> tuple:
+    return pick([None, 1, 1, 1, 2, 3, 999]), title, pick(TEXTS), pick(["Y", "Y", "y", "", None]), pick(MOMENTS)
+
+
+def _change(number: int) -> tuple:
+    op = pick(["insert", "update", "update", "delete"])
+    values = (None,) * 5 if op == "delete" else _article(pick(TEXTS))
+    return number, pick([*ARTICLE_IDS[:25], 1, 3, 5]), op, pick(FEED_TIMES), pick(FEED_TIMES), *values
+
+
+def _post(number: int, parent: int | None, title: str | None, score: float | None) -> tuple:
+    article, hits = pick([None, 1, *ARTICLE_IDS[:9]]), pick([None, 0, -1, 2**31 - 1])
+    expires = pick([None, date(9999, 12, 31), date(2011, 12, 30)])
+    return number, title, pick(MOMENTS), article, parent, hits, score, pick(MONEY), pick([None, True, False]), expires
+
+
+def _user_item(number: int) -> tuple:
+    account = (pick([None, -1, 7]), pick(TEXTS), pick(MOMENTS), pick([None, (pick(TEXTS), "007")]))
+    item = (pick(TEXTS), pick(TEXTS), pick(MONEY))
+    parcels = _some([None, ("sku 1", None), (None, 2**31 - 1), ("b", 2**31 - 1), ("c", -2)], 3)
+    keys = _some(["color", "Color", "0", "ship.via", "ship", "", "a b", "\uffff", "😀"], 4)
+    attrs = keys and [(key, pick(TEXTS)) for key in dict.fromkeys(keys)]
+    return number, pick([None, account, account]), pick([None, item, item]), _some(TEXTS, 4), parcels, attrs
+
+
+def _dataset_rows() -> list[tuple]:
+    texts = [(-number, pick([0, 1, 1, 3, 7, 99]), _some(TEXTS, 4)) for number in range(1, 80)]
+    numbers = [(number, 8, [loose, None, loose]) for number, loose in enumerate(LOOSE_NUMBERS)]
+    return texts + numbers + [(100, 9, None), (101, 9, []), (102, 6, [None])]
+
+
+def _request(number: int) -> tuple:
+    path = pick(["", "/", "/a.csv", "/a.CSV", "/a.csv//", "/a.csv\n", "/x/..", "é"])
+    accept = pick([None, "text/csv", "text/csv", "TEXT/CSV"])
+    name = pick([None, None, "", "../x.csv", "..", "é" * 300])
+    author, profile = pick([None, 1, 1, 2, 4, 40, 999]), pick([None, 99, *range(len(PROFILES))])
+    return number, FEED_TIMES[0], path, accept, name, author, profile
+
+
+def _event(number: int) -> tuple:
+    return number, pick(MOMENTS), pick([None, 1, 2, 3]), pick([None, "error", "Error"]), 1.0, None
+
+
+def _order_line() -> tuple:
+    keys = pick([1, 1, 1, *range(8), 99]), pick([None, 0, 1, 10]), pick([None, 0, 9]), pick([None, 2, 10])
+    price = pick([None, 2.675, -0.004, 0.005, 1e15, float("nan"), float("inf")])
+    return *keys, 1.0, price, 0.0, 0.0, pick([None, "", "a", "B", "\uffff", "😀"]), None, pick(MOMENTS)
+
+
 def write_tables(folder: Path, rows: dict[str, list]) -> None:
     """Write every table of the site. Those without given rows are empty."""
     for name in SCHEMAS:

@@ -33,12 +33,12 @@ TWO_LINES = ("a string", [("a\nb",)])
 NOTHING = ("a string", [])
 NESTED = (
     "User struct<id: int, username: string, created: timestamp_ntz>, Item map<string, string>",
-    [((1, "jose", datetime(2010, 1, 5)), {"type": "beach"}), ((2, "drew", None), {"name": "ball", "type": "fun"})],
+    [((1, "ines", datetime(2010, 1, 5)), {"type": "beach"}), ((2, "omar", None), {"name": "ball", "type": "fun"})],
 )
 SPECIAL = (
     THREE,
     [
-        ("José", None, "äöü"),
+        ("Zoë", None, "äöü"),
         ("Including,Comma", 'Containing"char', "Containing'char"),
         ("Some Space", "A\nNewline", "A\tTab"),
     ],
@@ -59,7 +59,7 @@ CASES = {
         SPECIAL,
         {},
         {},
-        'José,,äöü\n"Including,Comma","Containing""char",Containing\'char\n"Some Space","A\nNewline","A\tTab"\n',
+        'Zoë,,äöü\n"Including,Comma","Containing""char",Containing\'char\n"Some Space","A\nNewline","A\tTab"\n',
     ),
     "mark once": (TESTS, {}, {"bom": True}, "\ufefftest\ntest2\n"),
     "mark before header": (TESTS, {"header": ["column1"]}, {"bom": True}, "\ufeffcolumn1\ntest\ntest2\n"),
@@ -87,18 +87,18 @@ CASES = {
         {},
         "a\n\nb,c\n",
     ),
-    "paths": (NESTED, {"fields": ["User.username", "User.created"]}, {}, 'jose,"2010-01-05 00:00:00"\ndrew,\n'),
+    "paths": (NESTED, {"fields": ["User.username", "User.created"]}, {}, 'ines,"2010-01-05 00:00:00"\nomar,\n'),
     "absent keys": (
         NESTED,
         {"fields": [("User.id", "%d"), ("User.username",), "Item.name", "Item.type"]},
         {},
-        "1,jose,,beach\n2,drew,ball,fun\n",
+        "1,ines,,beach\n2,omar,ball,fun\n",
     ),
     "python cell": (
         NESTED,
         {"fields": ["User.username", python_cell(lambda record: "my-" + record["Item"]["type"])]},
         {},
-        "jose,my-beach\ndrew,my-fun\n",
+        "ines,my-beach\nomar,my-fun\n",
     ),
     "pattern before null": (("a int", [(None,)]), {"fields": [("a", "%d"), "a"]}, {"null": "NULL"}, "0,NULL\n"),
     "no wildcards": (("tags array<string>", [(["x", "y"],)]), {"fields": ["tags.1", "tags.{n}"]}, {}, "y,\n"),
@@ -133,7 +133,9 @@ def test_datasets_follow_each_other_as_listed_or_registered(spark, content):
 
 
 def test_a_query_with_its_parent(spark, content):
-    articles = spark.createDataFrame([(2, 3, "Second Article"), (1, 1, "First"), (3, 9, "Third")], "id int, by int, title string")
+    articles = spark.createDataFrame(
+        [(2, 3, "Second Article"), (1, 1, "First"), (3, 9, "Third")], "id int, by int, title string"
+    )
     authors = spark.createDataFrame([(1, "ada"), (2, "ben"), (3, "cy")], "id int, name string")
     credited = Dataset(with_parent(articles, authors, foreign_key="by", name="author"), ["title", "author.name"], "id")
     assert content(Document(credited)) == b'First,ada\n"Second Article",cy\nThird,\n'

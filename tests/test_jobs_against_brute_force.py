@@ -26,7 +26,10 @@ def hex_dump(records: list[bytes], mark: bytes = b"") -> list[tuple[int, str]]:
 
 
 def parsed_records(data_dir: str) -> list[tuple]:
-    return [(row["record_id"], row["payload"], brute.parse_json(row["payload"])) for row in table_rows(data_dir, "json_records")]
+    return [
+        (row["record_id"], row["payload"], brute.parse_json(row["payload"]))
+        for row in table_rows(data_dir, "json_records")
+    ]
 
 
 def test_stringify_columns(spark, data_dir):
@@ -35,6 +38,13 @@ def test_stringify_columns(spark, data_dir):
     assert_rows(fields.stringify_columns(spark, data_dir), expected)
 
 
+def test_export_bulk_table(spark, data_dir, tmp_path):
+    orders = table_rows(data_dir, "orders")
+    content = "".join(brute.line(order.values()) + "\n" for order in orders).encode()
+    assert_rows(documents.export_bulk_table(spark, data_dir, tmp_path), [(len(orders), len(content))])
+    assert sorted(joined_parts(tmp_path / "orders").split(b"\n")) == sorted(content.split(b"\n"))
+
+
 def test_format_loose_values(spark, data_dir):
     expected = [
         (row["row_id"], brute.line(map(brute.whole_number, [*(row["cells"] or []), None, None, None][:3])))
@@ -45,7 +55,8 @@ def test_format_loose_values(spark, data_dir):
 
 def test_export_spreadsheet_file(spark, data_dir, tmp_path):
     names = ["id", "title", "created", "tip"]
-    lines = ["sep=;", ";".join(names), *(brute.line(itemgetter(*names)(post), ";") for post in table_rows(data_dir, "posts"))]
+    cells = [names, *map(itemgetter(*names), table_rows(data_dir, "posts"))]
+    lines = ["sep=;", *(brute.line(record, ";") for record in cells)]
     records = [(line + "\n").replace("\n", "\r\n").encode("utf-16-le") for line in lines]
     assert_rows(dialects.export_spreadsheet_file(spark, data_dir, tmp_path), hex_dump(records, b"\xff\xfe"))
     assert delivered(tmp_path) == {"sheet.csv": b"\xff\xfe" + b"".join(records)}
@@ -53,13 +64,17 @@ def test_export_spreadsheet_file(spark, data_dir, tmp_path):
 
 def test_export_by_profile(spark, data_dir, tmp_path):
     articles = table_rows(data_dir, "articles")
-    exports = {row["profile_id"]: brute.profile_export(row, articles) for row in table_rows(data_dir, "export_profiles")}
+    exports = {
+        row["profile_id"]: brute.profile_export(row, articles) for row in table_rows(data_dir, "export_profiles")
+    }
     expected = [
         (number, status, None, None) if content is None else (number, status, len(content), md5(content))
         for number, (status, content) in exports.items()
     ]
     assert_rows(dialects.export_by_profile(spark, data_dir, tmp_path), expected)
-    assert delivered(tmp_path) == {f"{number}.csv": content for number, (_, content) in exports.items() if content is not None}
+    assert delivered(tmp_path) == {
+        f"{number}.csv": content for number, (_, content) in exports.items() if content is not None
+    }
 
 
 def test_byte_order_mark(spark, data_dir, tmp_path):
@@ -75,7 +90,9 @@ def test_byte_order_mark(spark, data_dir, tmp_path):
 
 def test_export_shift_jis(spark, data_dir):
     names = {author["id"]: author["name"] for author in table_rows(data_dir, "authors")}
-    lines = [brute.line([row["id"], row["title"], names.get(row["author_id"])]) for row in table_rows(data_dir, "articles")]
+    lines = [
+        brute.line([row["id"], row["title"], names.get(row["author_id"])]) for row in table_rows(data_dir, "articles")
+    ]
     expected = hex_dump([brute.encode(line + "\n", "shift_jis", lenient=True) for line in lines])
     assert_rows(charsets.export_shift_jis(spark, data_dir), expected)
 
@@ -86,7 +103,9 @@ def test_transcode_strict(spark, data_dir, tmp_path):
         by_author[article["author_id"]].append((article["id"], article["title"]))
     by_author.pop(None, None)
     for author, rows in by_author.items():
-        obstacles = [(number, ord(character)) for number, title in rows for character in title or "" if ord(character) > 255]
+        obstacles = [
+            (number, ord(character)) for number, title in rows for character in title or "" if ord(character) > 255
+        ]
         if obstacles:
             expected.append((author, "failed", *obstacles[0], None))
         else:
@@ -264,4 +283,6 @@ def test_export_split_by_bytes(spark, data_dir, tmp_path):
     assert [number for number, _ in files] == list(range(1, len(files) + 1))
     contents = [b"id,title,body\n" + b"".join(held) for _, held in files]
     assert list(delivered(tmp_path).values()) == contents
-    assert all(len(content) <= deliveries.MAX_FILE_BYTES or len(held) == 1 for content, (_, held) in zip(contents, files))
+    assert all(
+        len(content) <= deliveries.MAX_FILE_BYTES or len(held) == 1 for content, (_, held) in zip(contents, files)
+    )

@@ -72,6 +72,8 @@ STATED = {
     audits.audit_dialect_hazards: audits_sql.DIALECT_HAZARDS,
     audits.audit_row_widths: audits_sql.ROW_WIDTHS,
     audits.estimate_export_size: audits_sql.EXPORT_SIZES,
+    audits.compare_dialects: audits_sql.DIALECT_COSTS,
+    audits.verify_delivered_files: audits_sql.VERIFIED_ARCHIVE,
     audits.round_trip_check: audits_sql.ARTICLES_AS_READ_BACK,
 }
 

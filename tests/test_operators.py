@@ -69,7 +69,8 @@ def test_range_numbers(spark, n_cuts):
 
 def test_a_sample_does_not_depend_on_the_split(spark):
     def kept(partitions: int, seed: int = 0) -> set[int]:
-        return {row.id for row in repeatable_sample(spark.range(20_000, numPartitions=partitions), "id", 0.05, seed).collect()}
+        rows = spark.range(20_000, numPartitions=partitions)
+        return {row.id for row in repeatable_sample(rows, "id", 0.05, seed).collect()}
 
     assert kept(1) == kept(7) != kept(7, seed=1)
     assert 850 < len(kept(1)) < 1150
@@ -83,7 +84,9 @@ def test_the_charset_model_withstands_wrong_labels(spark):
     for number in range(400):
         codec = draw.choice(list(words))
         label = draw.choice(list(words)) if number % 20 == 1 else codec
-        rows.append((number, codec, label, " ".join(draw.choices(words[codec], k=500 if label != codec else 3)).encode(codec)))
+        rows.append(
+            (number, codec, label, " ".join(draw.choices(words[codec], k=500 if label != codec else 3)).encode(codec))
+        )
     frame = spark.createDataFrame(rows, "id int, codec string, label string, data binary")
     model = CharsetModel.train(frame.where("id % 4 > 0"), "label", F.col("data"), list(words))
     assert model.with_guess(frame.where("id % 4 = 0"), F.col("data")).where("guess = codec").count() >= 95

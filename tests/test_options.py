@@ -51,7 +51,9 @@ def test_unset_options_take_their_defaults(spark, tmp_path):
 
 def test_one_export_failing_does_not_stop_the_others(spark, tmp_path):
     source = Dataset(spark.createDataFrame([("é",)], "a string"))
-    exports = {"bad": {"transcoding": "?"}, "narrow": {"csv_encoding": "us-ascii"}, "odd": {"paths": [["a", "%y"]]}, "fine": {}}
+    exports = {
+        "bad": {"transcoding": "?"}, "narrow": {"csv_encoding": "us-ascii"}, "odd": {"paths": [["a", "%y"]]}, "fine": {}
+    }
     outcomes = export_each(source, {tmp_path / name: options for name, options in exports.items()})
     assert [outcome.status for outcome in outcomes.values()] == ["invalid", "failed", "invalid", "written"]
     assert delivered(tmp_path) == {"fine": "é\n".encode()}

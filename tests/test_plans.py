@@ -24,7 +24,9 @@ def table(spark, tmp_path_factory):
 
 @pytest.fixture
 def one_hot_key(spark):
-    return spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 7, id) AS owner", "sha(string(id)) AS text")
+    return spark.range(30_000, numPartitions=8).selectExpr(
+        "id", "if(id % 3 = 0, 7, id) AS owner", "sha(string(id)) AS text"
+    )
 
 
 def read_schemas(frame) -> list[str]:
@@ -39,7 +41,9 @@ def test_lines_need_neither_python_nor_a_shuffle(table):
 
 def test_only_the_addressed_fields_are_read(table):
     items = Dataset(table("user_items"), ["account.address.zip", lambda record: record["item"]["name"]])
-    assert read_schemas(items.lines()) == ["struct<account:struct<address:struct<zip:string>>,item:struct<name:string>>"]
+    assert read_schemas(items.lines()) == [
+        "struct<account:struct<address:struct<zip:string>>,item:struct<name:string>>"
+    ]
     assert read_schemas(Dataset(table("posts"), [python_cell(str, reads=["hits"])]).lines()) == ["struct<hits:int>"]
 
 
@@ -61,7 +65,8 @@ def test_a_wide_line_is_not_generated_as_one_huge_method(one_hot_key):
 
 
 def test_a_hot_file_is_shared_between_tasks(spark, one_hot_key):
-    with settings(spark, {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    twelve_tasks = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, twelve_tasks):
         tasks = Dataset(one_hot_key, order_by="id").ordered_rows("owner").select(F.spark_partition_id().alias("task"))
         assert tasks.groupBy("task").count().agg(F.max("count")).first()[0] < 4000
 
@@ -74,10 +79,13 @@ def test_a_hot_parent_is_shared_between_tasks(spark, one_hot_key):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
     with settings(spark, as_if_large):
-        assert "skew=true" in executed_plan(with_parent(one_hot_key, spark.range(9000), foreign_key="owner", name="parent"))
+        joined = with_parent(one_hot_key, spark.range(9000), foreign_key="owner", name="parent")
+        assert "skew=true" in executed_plan(joined)
 
 
 def test_hot_groups_shrink_before_the_shuffle(spark, one_hot_key):
-    parents = with_children(spark.range(9), one_hot_key, foreign_key="owner", name="all", order_by=["text"], positions=2)
+    parents = with_children(
+        spark.range(9), one_hot_key, foreign_key="owner", name="all", order_by=["text"], positions=2
+    )
     for frame in (parents, latest_per_key(one_hot_key, "owner", ["id"])):
         assert re.search(r"WindowGroupLimit .* Partial", executed_plan(frame))

@@ -24,11 +24,12 @@ from rowpress import (
     python_cell,
     split_by_bytes,
     split_by_rows,
+    write_bulk,
     write_file,
     write_parts,
     write_resumable,
 )
-from rowpress.operators.verification import read_back
+from rowpress.operators.verification import check_files, read_back
 from rowpress.sinks.parts import PartFolder, append_parts
 from tests.helpers import assert_rows, delivered, identities, joined_parts, md5, part_files
 
@@ -66,7 +67,9 @@ def test_parts_hold_the_document_however_the_input_is_split(spark, tmp_path, par
     files = part_files(tmp_path / "a folder")
     assert len(files) >= least_files and joined_parts(tmp_path / "a folder") == numbers(["n", *range(999), "end"])
     assert [part.md5 for part in written.parts] == [md5(file.read_bytes()) for file in files]
-    assert_rows(open_parts(spark, tmp_path / "a folder").keyed_lines(), [(number, str(number)) for number in range(999)])
+    assert_rows(
+        open_parts(spark, tmp_path / "a folder").keyed_lines(), [(number, str(number)) for number in range(999)]
+    )
 
 
 def test_parts_never_go_into_a_used_folder(spark, tmp_path):
@@ -115,7 +118,9 @@ def test_a_file_that_spans_tasks_is_framed_once(spark, tmp_path, gzip):
         content = numbers(["\ufeffn", *owned[entry.owner], "end"])
         # zlib reads a single gzip member, and checks its length and checksum.
         assert (zlib.decompress(stored[entry.file_name], wbits=31) if gzip else stored[entry.file_name]) == content
-        assert entry[2:] == ("written", len(owned[entry.owner]), len(content), md5(content), len(stored[entry.file_name]))
+        assert entry[2:] == (
+            "written", len(owned[entry.owner]), len(content), md5(content), len(stored[entry.file_name])
+        )
 
 
 @pytest.mark.parametrize("name", ["../out.csv", "/out.csv", "", None])
@@ -140,9 +145,30 @@ def test_a_refresh_touches_only_changed_files_and_deletes_nothing(spark, tmp_pat
     assert delivered(tmp_path) == {"same.csv": b"1\n", "changed.csv": b"4\n", "emptied.csv": b"3\n", "new.csv": b"5\n"}
 
 
+def test_a_check_finds_missing_and_altered_files(spark, tmp_path):
+    files = FileSet(spark, tmp_path)
+    files.write(Document(spark.range(4)), by=["id"], name=F.concat(csv_name("id"), F.lit(".gz")), gzip=True)
+    # The files are deliberately damaged for the test.
+    (tmp_path / "1.csv.gz").replace(tmp_path / "2.csv.gz")
+    (tmp_path / "3.csv.gz").write_bytes(b"not gzip")
+    findings = [(0, "intact"), (1, "missing"), (2, "altered"), (3, "altered")]
+    assert_rows(check_files(files).select("id", "finding"), findings)
+
+
+def test_a_bulk_export_takes_any_terminator_and_codec_but_no_framing(spark, tmp_path):
+    rows = spark.createDataFrame([("a\nb",), (None,)], "text string").coalesce(1)
+    totals = write_bulk(Document(rows, dialect=Dialect(eol="¶~")), tmp_path / "bulk", "gzip")
+    assert zlib.decompress(joined_parts(tmp_path / "bulk"), wbits=31).decode() == '"a¶~b"¶~¶~'
+    assert totals == {"n_records": 2, "n_bytes": 13}
+    with pytest.raises(InvalidOption, match="no header"):
+        write_bulk(Document(rows, header=["text"]), tmp_path / "other")
+
+
 def test_split_by_rows_cuts_across_tasks(spark, tmp_path):
     split_by_rows(Document(Dataset(shuffled(spark, 1003), order_by="id"), header=["n"]), tmp_path, 70)
-    assert list(delivered(tmp_path).values()) == [numbers(["n", *range(1003)[at : at + 70]]) for at in range(0, 1003, 70)]
+    assert list(delivered(tmp_path).values()) == [
+        numbers(["n", *range(1003)[at : at + 70]]) for at in range(0, 1003, 70)
+    ]
 
 
 @pytest.mark.parametrize("limit", [3, 60, 700, 9000, 10**6])
@@ -225,7 +251,13 @@ def test_an_incremental_export_advances_only_with_a_complete_document(spark, tmp
 # The records are deliberately corrupted for the test.
 @pytest.mark.parametrize(
     ("damaged", "complaint"),
-    [(b"", "'lost': 1"), (b"0,a\n0,a\n", "'repeated': 2"), (b"0,a\n77,a\n", "'unknown': 1"), (b"0,a,b\n", None), (b"0\n", None)],
+    [
+        (b"", "'lost': 1"),
+        (b"0,a\n0,a\n", "'repeated': 2"),
+        (b"0,a\n77,a\n", "'unknown': 1"),
+        (b"0,a,b\n", None),
+        (b"0\n", None),
+    ],
 )
 def test_reading_back_notices_damage(spark, tmp_path, damaged, complaint):
     source = spark.range(2, numPartitions=2).withColumn("text", F.lit("a"))

@@ -23,7 +23,9 @@ def day(number: int, hour: int = 0) -> datetime:
 
 
 def change(number: int, article: int, op: str, changed: int, title: str | None = None) -> dict:
-    return {"change_id": number, "article_id": article, "op": op, "changed_at": day(changed), "title": title, "author_id": 1}
+    return {
+        "change_id": number, "article_id": article, "op": op, "changed_at": day(changed), "title": title, "author_id": 1
+    }
 
 
 @pytest.fixture
@@ -81,26 +83,30 @@ def test_a_growing_document_takes_each_change_once(arrive, run_with_crash, targe
 def test_a_late_record_reopens_only_its_day(arrive, run_with_crash, target):
     streams.keep_daily_files(arrive("json_records", [(5, day(1), "a"), (6, day(2), "b"), (7, None, "c")]), target)
     others = identities([target / "files" / "2025-01-02.csv", target / "files" / "undated.csv"])
-    files = run_with_crash(streams.keep_daily_files, arrive("json_records", [(5, day(1), "a"), (4, day(1), "z")]), target)
+    feed = arrive("json_records", [(5, day(1), "a"), (4, day(1), "z")])
+    files = run_with_crash(streams.keep_daily_files, feed, target)
     reopened = b'record_id,sent_at,payload\n4,"2025-01-01 00:00:00",z\n5,"2025-01-01 00:00:00",a\n'
     assert identities(others) == others
     assert delivered(target / "files")["2025-01-01.csv"] == reopened
-    assert_rows(files.select("file_name", "md5"), [(name, md5(data)) for name, data in delivered(target / "files").items()])
+    assert_rows(
+        files.select("file_name", "md5"), [(name, md5(data)) for name, data in delivered(target / "files").items()]
+    )
 
 
 def test_an_older_change_does_not_undo_a_delete(spark, arrive, run_with_crash, target):
     authors = spark.createDataFrame([(1, "ada")], SCHEMAS["authors"])
     far = 2**40
     first = [change(1, 1, "delete", 5), change(2, 2, "update", 5, "old"), change(3, far, "insert", 5, "far")]
-    streams.keep_article_snapshot(arrive("article_changes", first), authors, target)
+    streams.keep_article_snapshot(arrive("article_changes", first), target, authors)
     feed = arrive("article_changes", [change(4, 1, "update", 4, "stale"), change(5, 2, "update", 5)])
-    snapshot = run_with_crash(streams.keep_article_snapshot, feed, authors, target)
+    snapshot = run_with_crash(streams.keep_article_snapshot, feed, target, authors)
     assert_rows(snapshot, [(2, 5, "2,,,ada"), (far, 3, f"{far},far,,ada")])
 
 
 def test_each_post_lands_in_one_output_once(arrive, run_with_crash, target):
     streams.feed_legacy_receiver(arrive("posts", [{"id": 1, "title": "9€"}, {"id": 2, "title": "é\x81表"}]), target)
-    outcomes = run_with_crash(streams.feed_legacy_receiver, arrive("posts", [{"id": 3}, {"id": 4, "title": "😀"}]), target)
+    feed = arrive("posts", [{"id": 3}, {"id": 4, "title": "😀"}])
+    outcomes = run_with_crash(streams.feed_legacy_receiver, feed, target)
     assert joined_parts(target / "document") == b"1,9\x80,\n3,,\n"
     expected = [(1, "written", None), (2, "quarantined", 0x81), (3, "written", None), (4, "quarantined", 0x1F600)]
     assert_rows(outcomes.drop("bytes_hex"), expected)
@@ -113,10 +119,10 @@ def test_no_request_is_served_twice(spark, arrive, run_with_crash, target):
     profiles = spark.createDataFrame([(1, None), (2, "US-ASCII")], "profile_id bigint, csv_encoding string")
     articles = spark.createDataFrame([(2, 1, "é"), (1, 1, "a"), (3, 2, "b")], "id int, author_id bigint, title string")
     feed = arrive("export_requests", [request(1, 1), request(2, 2), request(3, 9), request(4, None)])
-    streams.serve_export_requests(feed, profiles, articles, target)
+    streams.serve_export_requests(feed, target, profiles, articles)
     served = identities([target / "files" / "1" / "articles.csv"])
     feed = arrive("export_requests", [request(1, 1), request(5, 1, "../../up.csv")])
-    outcomes = run_with_crash(streams.serve_export_requests, feed, profiles, articles, target)
+    outcomes = run_with_crash(streams.serve_export_requests, feed, target, profiles, articles)
     assert_rows(outcomes.drop("md5"), [(1, "written"), (2, "failed"), (3, "invalid"), (5, "written")])
     assert identities(served) == served
     assert delivered(target / "files") == dict.fromkeys(["1/articles.csv", "5/--..-up.csv"], "1,1,a\n2,1,é\n".encode())
