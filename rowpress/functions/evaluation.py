@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Expressions with more SQL text than this compile to more than the JVM's 8000-byte method limit.
-_LARGE_EXPRESSION = 4000
+# A function call compiles to up to 100 bytes, and the JVM optimises no method beyond 8000.
+_MAX_CALLS = 80
 
 
 def apply_lambdas(value: Column, *lambdas: str) -> Column:
@@ -24,7 +24,7 @@ def in_small_methods(*columns: Column) -> list[Column]:
     method that is very long, at a third of the speed. Spark generates many small methods instead
     for a projection that holds a higher-order function, so a large one is given a trivial one.
     """
-    if sum(len(str(column)) for column in columns) <= _LARGE_EXPRESSION:
+    if sum(str(column).count("(") for column in columns) <= _MAX_CALLS:
         return list(columns)
     always = F.exists(F.array(F.lit(True)), lambda truth: truth)
     return [F.when(always, columns[0]), *columns[1:]]

@@ -85,8 +85,9 @@ def touched_periods(articles: DataFrame, latest: DataFrame) -> list[str]:
 
 
 def _latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's last change. Stored, it has a known size, so a small one spares the articles a shuffle."""
     changes = read_table(spark, data_dir, "article_changes").withColumnRenamed("article_id", "id")
-    return latest_per_key(changes, "id", version=["changed_at", "change_id"])
+    return scratch(spark, "changes").table(latest_per_key(changes, "id", version=["changed_at", "change_id"]))
 
 
 def _is_delete() -> Column:

@@ -103,4 +103,4 @@ def export_by_profile(spark: SparkSession, data_dir: str, target: PathLike | Non
 
 
 def _side_by_side(dataset: Dataset, dialects: Mapping[str, Dialect]) -> DataFrame:
-    return dataset.rows().select("id", *(dataset.line(dialect).alias(name) for name, dialect in dialects.items()))
+    return dataset.rows().select("id", *map(dataset.line, dialects.values())).toDF("id", *dialects)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowpress.dialect import DEFAULT, Dialect
 from rowpress.functions.cells import terminate
-from rowpress.plans.fields import Field, csv_line, rows_with_cells
+from rowpress.plans.fields import Field, csv_line, has_cells
 
 Order = str | Column | Sequence[str | Column]
 
@@ -42,9 +42,14 @@ class Dataset:
         dataset.fields = fields if self.fields is None else self.fields
         return dataset
 
+    def gives_record(self) -> Column | None:
+        """The condition under which a row is exported; None if every row is."""
+        return has_cells(self.frame, self.fields)
+
     def rows(self) -> DataFrame:
         """The rows that give a record."""
-        return rows_with_cells(self.frame, self.fields)
+        condition = self.gives_record()
+        return self.frame if condition is None else self.frame.where(condition)
 
     def ordered_rows(self, *leading: str) -> DataFrame:
         """The rows in document order, or grouped by the ``leading`` columns and then in that order.
@@ -81,8 +86,8 @@ class Interleaved(Dataset):
         super().__init__(united, order_by=order_by)
         self.types = types
 
-    def rows(self) -> DataFrame:
-        return self.frame
+    def gives_record(self) -> None:
+        return None
 
     def line(self, dialect: Dialect) -> Column:
         record_type = F.col(RECORD_TYPE)
@@ -96,8 +101,8 @@ class Verbatim(Dataset):
         super().__init__(frame, order_by=order_by)
         self.text = text
 
-    def rows(self) -> DataFrame:
-        return self.frame
+    def gives_record(self) -> None:
+        return None
 
     def line(self, dialect: Dialect) -> Column:
         return F.ifnull(self.text, F.lit(""))

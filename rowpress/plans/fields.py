@@ -62,13 +62,12 @@ def csv_line(frame: DataFrame, fields: Sequence[Field] | None = None, dialect: D
     return F.concat_ws(dialect.delimiter, *in_small_methods(*cells))
 
 
-def rows_with_cells(frame: DataFrame, fields: Sequence[Field] | None) -> DataFrame:
-    """Leave out the rows that have no cell at all. A row whose cells are all null stays."""
+def has_cells(frame: DataFrame, fields: Sequence[Field] | None) -> Column | None:
+    """Whether a row has any cell, even a null one; None if every row has."""
     listed = frame.columns if fields is None else fields
     if not all(isinstance(field, Spread) for field in listed):
-        return frame
-    filled = (F.size(_list_of(frame, field).column) > 0 for field in listed)
-    return frame.where(reduce(or_, filled, F.lit(False)))
+        return None
+    return reduce(or_, (F.size(_list_of(frame, field).column) > 0 for field in listed), F.lit(False))
 
 
 def python_cell(

@@ -93,6 +93,9 @@ class FileSet:
         The documents give fields, dialect, header and footer; ``rows`` must have their datasets' columns.
         """
         choice = F.col(style_by)
+        for number, style in styles.items():
+            if (condition := style.only_dataset.gives_record()) is not None:
+                rows = rows.where((choice != number) | condition)
         candidates = [
             encode(F.when(choice == number, style.record()), style.dialect.charset, style.dialect.lenient)
             for number, style in styles.items()

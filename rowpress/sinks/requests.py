@@ -15,7 +15,7 @@ from rowpress.functions.downloads import storable_name
 from rowpress.plans.document import Document
 from rowpress.sinks.file_set import FileSet, csv_name
 from rowpress.status import INVALID
-from rowpress.storage import scratch
+from rowpress.storage import OwnFolder, scratch, store_table
 
 
 class RequestServer:
@@ -38,29 +38,21 @@ class RequestServer:
         A request has ``request_id``, ``download_name``, ``style_no`` and the selector. It is
         ``invalid`` if there is no such style, and gets no records if its selector is null.
         """
-        spark, selector = self.files.spark, self.selector
-        with scratch(spark, "requests") as own:
-            requests = own.table(requests.select("request_id", "download_name", "style_no", selector))
+        with scratch(self.files.spark, "requests") as own:
+            requests = self._store(own, requests.select("request_id", "download_name", "style_no", self.selector))
             servable = requests.where(F.col("style_no").isin(*self._documents))
-            originals = FileSet(spark, own.location / "documents")
-            rendered = self._render(originals, own.table(servable.select("style_no", selector).distinct()))
-            rendered = rendered.withColumnsRenamed(
-                {"style_no": "_style", selector: "_selected", "file_name": "source_name"}
-            )
-            is_its_document = (F.col("style_no") == F.col("_style")) & F.equal_null(selector, "_selected")
-            own_entry = {
-                "file_name": F.concat_ws("/", "request_id", storable_name(F.col("download_name"))),
-                "status": F.ifnull("status", F.lit(INVALID)),
-            }
-            entries = requests.join(rendered, is_its_document, "left").drop("_style", "_selected")
-            return self.files.copy_from(originals, entries.withColumns(own_entry))
+            wanted = self._store(own, servable.select("style_no", self.selector).distinct())
+            originals = FileSet(self.files.spark, own.location / "documents")
+            return self.files.copy_from(originals, self._entries(requests, self._render(originals, wanted)))
+
+    def _store(self, own: OwnFolder, frame: DataFrame) -> DataFrame:
+        """Read the table back in the files' session: that of a stateful stream lacks adaptive execution."""
+        return store_table(frame, own.location.next_numbered(), reader=self.files.spark)
 
     def _render(self, originals: FileSet, wanted: DataFrame) -> DataFrame:
         dataset = next((document.only_dataset for document in self._documents.values()), None)
-        with_cells = [number for number, document in self._documents.items() if document.only_dataset.fields != []]
-        rows = wanted.where(F.col("style_no").isin(*with_cells))
         return originals.write_in_styles(
-            dataset.frame.join(rows, self.selector) if dataset else rows,
+            dataset.frame.join(wanted, self.selector) if dataset else wanted,
             self._documents,
             style_by="style_no",
             by=[self.selector, "style_no"],
@@ -68,3 +60,14 @@ class RequestServer:
             name=csv_name("style_no", F.sha2(F.col(self.selector).cast("string"), 256)),
             expected=wanted,
         )
+
+    def _entries(self, requests: DataFrame, rendered: DataFrame) -> DataFrame:
+        """Give each request the manifest entry of its document, under a file name of its own."""
+        renamed = {"style_no": "_style", self.selector: "_selected", "file_name": "source_name"}
+        is_its_document = (F.col("style_no") == F.col("_style")) & F.equal_null(self.selector, "_selected")
+        return (
+            requests.join(rendered.withColumnsRenamed(renamed), is_its_document, "left")
+            .drop("_style", "_selected")
+            .withColumn("file_name", F.concat_ws("/", "request_id", storable_name(F.col("download_name"))))
+            .withColumn("status", F.ifnull("status", F.lit(INVALID)))
+        )

@@ -82,7 +82,7 @@ def _stored_cuts(target: PartFolder, dataset: Dataset, fingerprint: str, records
 def _choose_cuts(dataset: Dataset, records_per_part: int) -> list[int]:
     key, rows = _range_key(dataset), dataset.rows()
     n_parts = max(2, rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / records_per_part))
-    shares = [number / n_parts for number in range(1, n_parts)]
+    shares = array_literal((number / n_parts for number in range(1, n_parts)), "double")
     quantiles = F.percentile_approx(key, shares, accuracy=max(10_000, 10 * n_parts))
     return sorted(set(rows.select(quantiles).first()[0] or []))
 

@@ -148,10 +148,10 @@ class OwnFolder:
             logging.getLogger(__name__).warning("left the working folder %s behind: %s", self.location, error)
 
 
-def store_table(frame: DataFrame, location: Location) -> DataFrame:
-    """Write a frame as a new Parquet table and return that table."""
+def store_table(frame: DataFrame, location: Location, reader: SparkSession | None = None) -> DataFrame:
+    """Write a frame as a new Parquet table and return that table, by default in the frame's session."""
     frame.write.parquet(location.uri)
-    return frame.sparkSession.read.schema(frame.schema).parquet(location.uri)
+    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(location.uri)
 
 
 def shared_root(spark: SparkSession) -> Location:
