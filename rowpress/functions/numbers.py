@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 
 from pyspark.sql import Column
@@ -30,12 +31,12 @@ _WHOLE_PART = """part -> CAST(
 
 
 def is_finite(value: Column) -> Column:
-    return F.abs(value) < float("inf")
+    return F.abs(value) < math.inf
 
 
 def non_finite_text(value: Column) -> Column:
     """``NAN``, ``INF`` or ``-INF``; null for every other double."""
-    return F.when(~is_finite(value), F.upper(F.replace(value.cast("string"), F.lit("inity"))))
+    return F.when(F.isnan(value), "NAN").when(value == math.inf, "INF").when(value == -math.inf, "-INF")
 
 
 def float_text(value: Column) -> Column:

@@ -99,7 +99,7 @@ def _convert(value: Value, conversion: _Conversion, dialect: Dialect) -> Column:
     if kind == "d":
         return _pad_signed(whole.cast("string"), conversion)
     digits = F.hex(whole) if kind in "xX" else F.conv(F.hex(whole), 16, _UNSIGNED_BASES[kind])
-    return _pad(F.lower(digits) if kind == "x" else digits, conversion)
+    return _pad(F.translate(digits, "ABCDEF", "abcdef") if kind == "x" else digits, conversion)
 
 
 def _as_integer(value: Value, dialect: Dialect) -> Column:
@@ -129,7 +129,7 @@ def _fraction_text(value: Value, conversion: _Conversion, dialect: Dialect) -> C
         text = numbers.scientific(number, "0" * places)
     else:
         text = numbers.significant(number, min(max(places, 1), _DOUBLE_DIGITS))
-    return F.ifnull(numbers.non_finite_text(number), F.lower(text) if kind in "eg" else text)
+    return F.ifnull(numbers.non_finite_text(number), F.translate(text, "E", "e") if kind in "eg" else text)
 
 
 def _exact_places(value: Value, places: int) -> Column:

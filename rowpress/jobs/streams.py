@@ -29,8 +29,7 @@ def append_changes(changes: DataFrame, target: PathLike) -> DataFrame:
     def describe(batch: DataFrame) -> Document:
         return Document(batch, header=fields, dialect=Dialect(bom=True))
 
-    first_arrivals = changes.select(fields).dropDuplicates(["change_id"])
-    exports.catch_up(exports.growing_document(first_arrivals, folder, describe, key="change_id"))
+    exports.catch_up(exports.growing_document(changes.select(fields), folder, describe, "change_id", once_per_key=True))
     return open_parts(changes.sparkSession, folder / exports.DOCUMENT).keyed_lines()
 
 

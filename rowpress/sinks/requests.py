@@ -15,7 +15,7 @@ from rowpress.functions.downloads import storable_name
 from rowpress.plans.document import Document
 from rowpress.sinks.file_set import FileSet, csv_name
 from rowpress.status import INVALID
-from rowpress.storage import OwnFolder, scratch, store_table
+from rowpress.storage import scratch
 
 
 class RequestServer:
@@ -39,16 +39,12 @@ class RequestServer:
         ``invalid`` if there is no such style, and gets no records if its selector is null.
         """
         with scratch(self.files.spark, "requests") as own:
-            requests = self._store(own, requests.select("request_id", "download_name", "style_no", self.selector))
+            requests = own.table(requests.select("request_id", "download_name", "style_no", self.selector))
             servable = requests.where(F.col("style_no").isin(*self._documents))
-            wanted = self._store(own, servable.select("style_no", self.selector).distinct())
+            wanted = own.table(servable.select("style_no", self.selector).distinct())
             originals = FileSet(self.files.spark, own.location / "documents")
             return self.files.copy_from(originals, self._entries(requests, self._render(originals, wanted)))
 
-    def _store(self, own: OwnFolder, frame: DataFrame) -> DataFrame:
-        """Read the table back in the files' session: that of a stateful stream lacks adaptive execution."""
-        return store_table(frame, own.location.next_numbered(), reader=self.files.spark)
-
     def _render(self, originals: FileSet, wanted: DataFrame) -> DataFrame:
         dataset = next((document.only_dataset for document in self._documents.values()), None)
         return originals.write_in_styles(

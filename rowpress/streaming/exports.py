@@ -25,13 +25,14 @@ from rowpress.storage import Location
 from rowpress.streaming.merged_table import MergedTable
 
 Describe = Callable[[DataFrame], Document]
+Handle = Callable[[DataFrame, int], object]
 
 # The folders of a streaming export.
 DOCUMENT, FILES, STATE, QUARANTINE, PROGRESS = "document", "files", "state", "quarantine", "progress"
 
-# A snapshot keeps runs of 2 ** 16 neighbouring keys together, in at most 4096 partitions.
+# A table by key keeps runs of 2 ** 16 neighbouring keys together, in at most 4096 partitions.
 _KEY_RUN_BITS = 16
-_SNAPSHOT_PARTITIONS = 4096
+_KEY_PARTITIONS = 4096
 
 
 def catch_up(*writers: DataStreamWriter) -> None:
@@ -45,15 +46,20 @@ def catch_up(*writers: DataStreamWriter) -> None:
             query.stop()
 
 
-def growing_document(stream: DataFrame, folder: Location, describe: Describe, key: str) -> DataStreamWriter:
-    """Append each batch to ``document`` as new parts, with mark and header once and ``key`` in the index."""
+def growing_document(
+    stream: DataFrame, folder: Location, describe: Describe, key: str, *, once_per_key: bool = False
+) -> DataStreamWriter:
+    """Append each batch to ``document`` as new parts, with mark and header once and ``key`` in the index.
+
+    With ``once_per_key``, a row whose integer key has come before, however long ago, is left out.
+    """
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if not append_parts(describe(batch), folder / DOCUMENT, batch_id, keys=[key]):
             # A stateful stream saves its state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
 
-    return _each_batch(stream, folder, append)
+    return _each_new_key(stream, folder, key, append) if once_per_key else _each_batch(stream, folder, append)
 
 
 def document_with_quarantine(
@@ -91,10 +97,9 @@ def latest_snapshot(stream: DataFrame, folder: Location, key: str, version: Sequ
     Deletes are kept like any other change, so that an older one arriving later cannot win.
     """
     snapshot = MergedTable(stream.sparkSession, folder / STATE)
-    partition = F.pmod(F.shiftright(key, _KEY_RUN_BITS), F.lit(_SNAPSHOT_PARTITIONS))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        snapshot.merge(batch_id, batch, lambda changes: latest_per_key(changes, key, version), partition)
+        snapshot.merge(batch_id, batch, lambda changes: latest_per_key(changes, key, version), _key_partition(key))
 
     return _each_batch(stream, folder, merge)
 
@@ -134,9 +139,29 @@ class HourlySummary:
 
 
 def served_requests(requests: DataFrame, folder: Location, server: RequestServer) -> DataStreamWriter:
-    """Serve each ``request_id`` once. Spark's state holds nothing but the ids that it has seen."""
-    return _each_batch(requests.dropDuplicates(["request_id"]), folder, lambda batch, _: server.serve(batch))
+    """Serve each ``request_id`` once, however late it is repeated."""
+    return _each_new_key(requests, folder, "request_id", lambda batch, _: server.serve(batch))
 
 
-def _each_batch(stream: DataFrame, folder: Location, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+def _each_batch(stream: DataFrame, folder: Location, handle: Handle) -> DataStreamWriter:
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", (folder / PROGRESS).uri)
+
+
+def _each_new_key(stream: DataFrame, folder: Location, key: str, handle: Handle) -> DataStreamWriter:
+    """Hand on one row for each key that first came in the batch. A repeated batch gets the same rows."""
+    seen = MergedTable(stream.sparkSession, folder / STATE)
+
+    def earliest(arrivals: DataFrame) -> DataFrame:
+        return arrivals.groupBy(key).agg(F.min("first_batch").alias("first_batch"))
+
+    def handle_new(batch: DataFrame, batch_id: int) -> None:
+        arrivals = batch.select(key, F.lit(batch_id).cast("bigint").alias("first_batch"))
+        known = seen.merge(batch_id, arrivals, earliest, _key_partition(key))
+        new_keys = known.where(F.col("first_batch") == batch_id)
+        handle(batch.dropDuplicates([key]).join(new_keys, key, "left_semi").select(batch.columns), batch_id)
+
+    return _each_batch(stream, folder, handle_new)
+
+
+def _key_partition(key: str) -> Column:
+    return F.pmod(F.shiftright(key, _KEY_RUN_BITS), F.lit(_KEY_PARTITIONS))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from rowpress import Document
 from rowpress.jobs import streams
 from rowpress.sources.tables import SCHEMAS, read_feed
 from rowpress.storage import locate
@@ -80,6 +81,16 @@ def test_a_growing_document_takes_each_change_once(arrive, run_with_crash, targe
     ]
 
 
+def test_a_stateful_stream_survives_a_repeated_batch(spark, arrive, run_with_crash, target):
+    def append_new_names(authors) -> None:
+        names = authors.select("name").distinct()
+        exports.catch_up(exports.growing_document(names, locate(spark, target), Document, "name"))
+
+    run_with_crash(append_new_names, arrive("authors", [(1, "ada")]))
+    append_new_names(arrive("authors", [(2, "ada"), (3, "ben")]))
+    assert joined_parts(target / "document") == b"ada\nben\n"
+
+
 def test_a_late_record_reopens_only_its_day(arrive, run_with_crash, target):
     streams.keep_daily_files(arrive("json_records", [(5, day(1), "a"), (6, day(2), "b"), (7, None, "c")]), target)
     others = identities([target / "files" / "2025-01-02.csv", target / "files" / "undated.csv"])
