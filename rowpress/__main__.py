@@ -38,6 +38,7 @@ def batch_jobs() -> dict[str, Callable]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A refused export ends with a one-line message and exit code 1."""
     parser = _parser()
     options = parser.parse_args(arguments)
     try:

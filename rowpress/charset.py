@@ -42,10 +42,12 @@ class Charset:
 
     @property
     def mark(self) -> bytes:
+        """The byte order mark; empty if the charset has none."""
         return _MARKS.get(self.codec, b"")
 
     @property
     def is_unicode(self) -> bool:
+        """Whether the charset has every character."""
         return self.codec in _MARKS
 
     def encode(self, text: str, lenient: bool = False) -> bytes | None:

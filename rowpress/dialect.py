@@ -75,10 +75,12 @@ class Dialect:
 
     @property
     def charset(self) -> Charset:
+        """The charset that ``encoding`` names."""
         return Charset.named(self.encoding)
 
     @property
     def lenient(self) -> bool:
+        """Whether a character that the charset lacks becomes ``?``."""
         return self.transcoding == "lenient"
 
     @property
@@ -113,6 +115,7 @@ class Dialect:
         return self.quote + re.sub(self.unescaped_quote, r"\g<0>\g<0>", text) + self.quote
 
     def literal_line(self, cells: Sequence[str | None]) -> str:
+        """The line, without terminator, of such texts."""
         return self.delimiter.join(map(self.literal_cell, cells))
 
     def literal_record(self, line: str) -> bytes | None:

@@ -15,6 +15,9 @@ class InvalidOption(ValueError):
 class UnmappableText(ValueError):
     """A strictly transcoded document holds a character that its charset lacks."""
 
+    def __init__(self, encoding: str):
+        super().__init__(f"the document holds text that {encoding} cannot express")
+
 
 class BrokenDelivery(RuntimeError):
     """Written files do not hold the records that they should."""

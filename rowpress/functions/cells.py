@@ -11,7 +11,7 @@ from rowpress.functions.json_values import kind_of
 from rowpress.functions.literals import regex_set
 from rowpress.functions.paths import Value
 from rowpress.functions.patterns import apply_pattern, pattern_alphabet
-from rowpress.functions.values import alphabet, to_text
+from rowpress.functions.values import TIMESTAMPS, alphabet, to_text
 
 # First characters that make a spreadsheet program treat a cell as a formula.
 FORMULA_STARTS = ("=", "+", "-", "@", "\t", "\r")
@@ -20,18 +20,23 @@ FORMULA_STARTS = ("=", "+", "-", "@", "\t", "\r")
 def cell(value: Value, dialect: Dialect, pattern: str | None = None) -> Column:
     """The finished cell of a scalar value; never null.
 
-    A type that cannot hold a special character, such as an integer, is never searched for one.
+    Where the type decides the quoting, no value is searched: an integer needs none, and a
+    timestamp always holds a space.
     """
     text = apply_pattern(value, pattern, dialect) if pattern else to_text(value, dialect)
     if dialect.guard_formulas:
         text = _guard_formula(text, value)
     known = pattern_alphabet(pattern) if pattern else alphabet(value.dtype, dialect)
-    if isinstance(value.dtype, T.VariantType):
+    if known is not None and set(known).isdisjoint(dialect.quote_triggers | {"\r", "\n"}):
+        escaped = text
+    elif known and isinstance(value.dtype, TIMESTAMPS) and not pattern and dialect.quote not in known:
+        escaped = F.concat(F.lit(dialect.quote), text, F.lit(dialect.quote))
+    elif isinstance(value.dtype, T.VariantType):
         # Escaping names its text several times, and this text is too large an expression to repeat.
-        text = F.get(F.transform(F.array(text), lambda once: escape(once, dialect)), 0)
-    elif known is None or not set(known).isdisjoint(dialect.quote_triggers | {"\r", "\n"}):
-        text = escape(text, dialect)
-    return F.ifnull(text, F.lit(dialect.literal_cell(None)))
+        escaped = F.get(F.transform(F.array(text), lambda once: escape(once, dialect)), 0)
+    else:
+        escaped = escape(text, dialect)
+    return F.ifnull(escaped, F.lit(dialect.literal_cell(None)))
 
 
 def escape(text: Column, dialect: Dialect) -> Column:

@@ -18,7 +18,7 @@ def apply_lambdas(value: Column, *lambdas: str) -> Column:
 
 
 def in_small_methods(*columns: Column) -> list[Column]:
-    """The same columns, to be selected together, arranged so that the JVM can compile their code.
+    """The same text or binary columns, arranged so that the JVM compiles a projection of them all.
 
     Whole-stage code generation puts a projection into one method, and the JVM only interprets a
     method that is very long, at a third of the speed. Spark generates many small methods instead
@@ -26,5 +26,5 @@ def in_small_methods(*columns: Column) -> list[Column]:
     """
     if sum(str(column).count("(") for column in columns) <= _MAX_CALLS:
         return list(columns)
-    always = F.exists(F.array(F.lit(True)), lambda truth: truth)
-    return [F.when(always, columns[0]), *columns[1:]]
+    first_position = apply_lambdas(F.lit(1), "same -> same")
+    return [F.substr(columns[0], first_position), *columns[1:]]

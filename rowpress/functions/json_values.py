@@ -11,8 +11,9 @@ from rowpress.functions.literals import quoted
 # The kind of a JSON value by the start of its variant type. Every other type is a number.
 _KINDS = "OBJE:object,ARRA:array,STRI:string,BOOL:boolean,VOID:null"
 
-# A variant holds a JSON number as a double only if it has an exponent or more than 38 digits.
 _TYPED = "value -> named_struct('value', value, 'type', schema_of_variant(value))"
+
+# A variant holds a JSON number as a double only if it has an exponent or more than 38 digits.
 _SCALAR_TEXT = """it -> CASE
     WHEN it.type = 'BOOLEAN' THEN if(boolean(it.value), '1', '')
     WHEN it.type = 'DOUBLE' THEN format_number(double(it.value), '0.' || repeat('#', 340))
@@ -85,35 +86,34 @@ def leaves(payload: Column, value: Column) -> Column:
     ``reachable`` by it. Each step of the fold opens one more level, and there cannot be more
     levels than the text has opening brackets.
     """
+    root = F.array(F.struct(F.lit(None), F.lit(True), value)).cast(_NODES)
+    start = F.struct(_next_level(root).cast(_NODES).alias("level"), F.array().cast(_NODES).alias("found"))
+    return F.aggregate(F.regexp_extract_all(payload, F.lit(r"[\[{]"), 0), start, _descend)["found"]
 
-    def children(node: Column) -> Column:
-        positions = F.transform(
-            _as_array(node["value"]), lambda item, at: F.struct(at.cast("string").alias("key"), item.alias("value"))
-        )
-        return F.transform(
-            F.ifnull(F.map_entries(_as_map(node["value"])), positions),
-            lambda entry: F.struct(
-                F.concat_ws(".", node["path"], entry["key"]).alias("path"),
-                (node["reachable"] & ~entry["key"].contains(".")).alias("reachable"),
-                entry["value"].alias("value"),
-            ),
-        )
-
-    def is_leaf(node: Column) -> Column:
-        return _as_array(node["value"]).isNull() & _as_map(node["value"]).isNull()
-
-    def descend(state: Column, _: Column) -> Column:
-        level = state["level"]
-        deeper = F.struct(
-            F.flatten(F.array_compact(F.transform(level, children))).alias("level"),
-            F.concat(state["found"], F.filter(level, is_leaf)).alias("found"),
-        )
-        return F.when(F.size(level) == 0, state).otherwise(deeper)
 
-    root = F.array(F.struct(F.lit(None), F.lit(True), value)).cast(_NODES)
-    top_level = F.flatten(F.array_compact(F.transform(root, children))).cast(_NODES)
-    start = F.struct(top_level.alias("level"), F.array().cast(_NODES).alias("found"))
-    return F.aggregate(F.regexp_extract_all(payload, F.lit(r"[\[{]"), 0), start, descend)["found"]
+def _descend(state: Column, _: Column) -> Column:
+    level = state["level"]
+    scalars = F.filter(level, lambda node: _as_array(node["value"]).isNull() & _as_map(node["value"]).isNull())
+    deeper = F.struct(_next_level(level).alias("level"), F.concat(state["found"], scalars).alias("found"))
+    return F.when(F.size(level) == 0, state).otherwise(deeper)
+
+
+def _next_level(nodes: Column) -> Column:
+    return F.flatten(F.array_compact(F.transform(nodes, _children)))
+
+
+def _children(node: Column) -> Column:
+    positions = F.transform(
+        _as_array(node["value"]), lambda item, at: F.struct(at.cast("string").alias("key"), item.alias("value"))
+    )
+    return F.transform(
+        F.ifnull(F.map_entries(_as_map(node["value"])), positions),
+        lambda entry: F.struct(
+            F.concat_ws(".", node["path"], entry["key"]).alias("path"),
+            (node["reachable"] & ~entry["key"].contains(".")).alias("reachable"),
+            entry["value"].alias("value"),
+        ),
+    )
 
 
 def _as_array(value: Column) -> Column:

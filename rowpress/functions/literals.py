@@ -18,6 +18,7 @@ def exact_column(name: str) -> Column:
 
 
 def quoted(name: str) -> str:
+    """A name as an SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -31,6 +31,7 @@ _WHOLE_PART = """part -> CAST(
 
 
 def is_finite(value: Column) -> Column:
+    """Whether a double is neither infinite nor NaN, which Spark orders above infinity."""
     return F.abs(value) < math.inf
 
 

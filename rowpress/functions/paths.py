@@ -20,6 +20,7 @@ class Value(NamedTuple):
 
 
 def missing() -> Value:
+    """The null that stands for a value which no record can have."""
     return Value(F.lit(None), NullType())
 
 

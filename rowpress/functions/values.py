@@ -13,6 +13,7 @@ from rowpress.functions.json_values import scalar_text
 from rowpress.functions.numbers import decimal_text, float_text
 from rowpress.functions.paths import Value
 
+TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 FLOATS = (T.FloatType, T.DoubleType)
 NESTED = (T.StructType, T.ArrayType, T.MapType)
 
@@ -38,7 +39,7 @@ def to_text(value: Value, dialect: Dialect) -> Column:
             marks = dialect.thousands_mark + dialect.decimal_mark
             return F.translate(F.format_number(column, dtype.scale), ",.", marks)
         return _with_decimal_mark(decimal_text(column, dtype.scale), dialect)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(dtype, TIMESTAMPS):
         if dialect.timestamp_format:
             return _format_unshifted(column, dialect.timestamp_format)
         return F.substring_index(column.cast("string"), ".", 1)
@@ -60,6 +61,8 @@ def alphabet(dtype: T.DataType, dialect: Dialect) -> str | None:
         return "+-0123456789AEFIN" + dialect.decimal_mark + dialect.thousands_mark
     if isinstance(dtype, T.DateType) and not dialect.date_format:
         return "+-0123456789"
+    if isinstance(dtype, TIMESTAMPS) and not dialect.timestamp_format:
+        return "+-0123456789 :"
     return None
 
 

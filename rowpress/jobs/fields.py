@@ -103,6 +103,7 @@ def computed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def owned_name(record: dict) -> str:
+    """``my-`` and the item's name; a missing name counts as empty."""
     return "my-" + ((record["item"] or {}).get("name") or "")
 
 

@@ -7,24 +7,29 @@ MARK = "chr(65279)"
 
 
 def text(value: str) -> str:
+    """A string literal."""
     return "'" + value.replace("'", "''") + "'"
 
 
 def stamp(value: str) -> str:
+    """A timestamp as export text."""
     return f"strftime({value}, '%Y-%m-%d %H:%M:%S')"
 
 
 def month(value: str) -> str:
+    """The month of a timestamp, or ``undated``."""
     return f"coalesce(strftime({value}, '%Y-%m'), 'undated')"
 
 
 def flag(value: str) -> str:
+    """A boolean as export text."""
     return f"CASE {value} WHEN true THEN '1' WHEN false THEN '' END"
 
 
 def cell(
     value: str, delimiter: str = ",", quote: str = '"', escape: str = "\\", newline: str = "\n", null: str = ""
 ) -> str:
+    """The CSV cell of an expression."""
     filled = f"coalesce(CAST({value} AS VARCHAR), {text(null)})"
     plain = rf"replace(regexp_replace({filled}, '\r\n?', {LF}, 'g'), {LF}, {text(newline)})"
     if not quote:
@@ -38,10 +43,12 @@ def cell(
 
 
 def line(*values: str, delimiter: str = ",", **options: str) -> str:
+    """The CSV line of some expressions, with the options of :func:`cell`."""
     return f"concat_ws({text(delimiter)}, {', '.join(cell(value, delimiter, **options) for value in values)})"
 
 
 def list_line(values: str, delimiter: str = ",") -> str:
+    """The CSV line of a list of texts."""
     return f"array_to_string([{cell('item', delimiter)} FOR item IN {values}], {text(delimiter)})"
 
 

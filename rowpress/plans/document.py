@@ -33,14 +33,17 @@ class Framing:
 
     @property
     def fits(self) -> bool:
+        """Whether every one of these records could be encoded."""
         return None not in self.head + self.tail
 
     @property
     def opening(self) -> bytes:
+        """The bytes before the first data record."""
         return self.mark + b"".join(filter(None, self.head))
 
     @property
     def closing(self) -> bytes:
+        """The bytes after the last data record."""
         return b"".join(filter(None, self.tail))
 
 
@@ -87,6 +90,7 @@ class Document:
 
     @property
     def spark(self) -> SparkSession:
+        """The session of the datasets."""
         return self.datasets[0].frame.sparkSession if self.datasets else SparkSession.active()
 
     @property

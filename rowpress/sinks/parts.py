@@ -37,12 +37,15 @@ class PartFolder:
 
     @property
     def is_complete(self) -> bool:
+        """Whether every part of the document has been published."""
         return (self.location / "_SUCCESS").exists()
 
     def mark_complete(self) -> None:
+        """Tell readers that the document is whole."""
         (self.location / "_SUCCESS").open_write().close()
 
     def require_unused(self) -> None:
+        """Refuse a folder that holds anything but the staging leftovers of a failed run."""
         if any(not name.startswith(("_staging", ".")) for name in self.location.names()):
             raise FileExistsError(f"{self.location} already holds files")
 
@@ -52,9 +55,11 @@ class PartFolder:
         (self.meta / "format.json").write_json(described)
 
     def instalments(self) -> list[int]:
+        """The numbers of the accepted instalments, in document order."""
         return [int(name.removesuffix(".json")) for name in (self.meta / "receipts").names() if name.endswith(".json")]
 
     def has(self, instalment: int) -> bool:
+        """Whether that instalment has been accepted."""
         return self._receipt(instalment).exists()
 
     def accept(self, instalment: int, staging: Location, parts: Sequence[Part]) -> None:
@@ -73,6 +78,7 @@ class PartFolder:
             list(pool.map(lambda move: move_once(*move), moves))
 
     def open(self, spark: SparkSession) -> WrittenDocument:
+        """The document that the accepted instalments make."""
         described = (self.meta / "format.json").read_json()
         parts = [
             _named(Part(**staged), instalment, number)
@@ -147,7 +153,7 @@ def _add_instalment(
         staged = stage_documents(documents, [Staging(own.location, own.location) for own in stagings], keys)
         for document, parts in zip(documents, staged):
             if parts is None:
-                raise UnmappableText(f"the document holds text that {document.dialect.encoding} cannot express")
+                raise UnmappableText(document.dialect.encoding)
         on_failure.pop_all()
     for document, folder, staging, parts in zip(documents, folders, stagings, staged):
         folder.describe(document.dialect, key_schema(document, keys))

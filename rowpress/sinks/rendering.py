@@ -72,6 +72,7 @@ class PartWriter:
         self._index_writer = None
 
     def write(self, records: pa.Array, keys: dict[str, pa.Array]) -> None:
+        """Add records with their key columns. A null record did not fit the charset and spoils the part."""
         self.n_unfit += records.null_count
         self._n_records += len(records)
         if not self.n_unfit:
@@ -84,6 +85,7 @@ class PartWriter:
             self._index_writer.write_batch(entries)
 
     def close(self, is_data: bool = True) -> Part:
+        """Finish the files and describe them."""
         self._file.close()
         if self._index_writer:
             self._index_writer.close()
@@ -124,10 +126,12 @@ def stage_literals(staging: Staging, records: Sequence[bytes], mark: bytes = b""
 
 
 def key_schema(document: Document, keys: Sequence[str | Column]) -> StructType:
+    """The names and types of the key columns in a document's index."""
     return document.datasets[0].frame.select(*keys).schema.toNullable() if keys else StructType()
 
 
 def _render(documents: Sequence[Document], stagings: Sequence[Staging], keys: Sequence) -> dict[int, list]:
+    """Run the job, and return each document's reports in the order of its sections and partitions."""
     sources, outputs = {}, defaultdict(dict)
     for number, document in enumerate(documents):
         for section, dataset in enumerate(document.datasets):

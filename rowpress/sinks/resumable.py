@@ -41,6 +41,8 @@ def write_resumable(
     """
     dataset, target = document.only_dataset, PartFolder(locate(document.spark, folder))
     framing = document.framing()
+    if not framing.fits:
+        raise UnmappableText(document.dialect.encoding)
     cuts = _stored_cuts(target, dataset, _fingerprint(document, framing), records_per_part)
     if target.is_complete:
         return True
@@ -52,20 +54,20 @@ def write_resumable(
     staging = OwnFolder(target.location, "_staging")
     if chosen:
         _write_ranges(document, target, staging.location, cuts, chosen)
-    is_last_run = chosen == pending
-    if is_last_run:
-        framing = framing.around(target.open(document.spark).n_records)
-        if not framing.fits:
-            raise UnmappableText(f"header or footer holds text that {document.dialect.encoding} cannot express")
-        places = Staging(staging.location, staging.location)
-        target.accept(0, staging.location, stage_literals(places, framing.head, framing.mark))
-        target.accept(n_ranges + 1, staging.location, stage_literals(places, framing.tail))
+    if chosen == pending:
+        _complete(target, staging.location, framing.around(target.open(document.spark).n_records), n_ranges)
+    staging.discard()
+    return target.is_complete
+
+
+def _complete(target: PartFolder, staging: Location, framing: Framing, n_ranges: int) -> None:
+    """Add head and tail, publish whatever a stopped run had only accepted, and mark the document."""
+    places = Staging(staging, staging)
+    target.accept(0, staging, stage_literals(places, framing.head, framing.mark))
+    target.accept(n_ranges + 1, staging, stage_literals(places, framing.tail))
     for instalment in target.instalments():
         target.publish(instalment)
-    staging.discard()
-    if is_last_run:
-        target.mark_complete()
-    return is_last_run
+    target.mark_complete()
 
 
 def _stored_cuts(target: PartFolder, dataset: Dataset, fingerprint: str, records_per_part: int) -> list[int]:
@@ -114,7 +116,7 @@ def _write_ranges(
             writer = writer or PartWriter(Staging(staging, staging))
             writer.write(batch["data"], {})
             if writer.n_unfit:
-                raise UnmappableText(f"the document holds text that {encoding} cannot express")
+                raise UnmappableText(encoding)
         number = chosen[TaskContext.get().partitionId()]
         target.accept(number, staging, [writer.close()] if writer else [])
         target.publish(number)

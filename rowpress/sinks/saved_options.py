@@ -7,7 +7,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rowpress.errors import InvalidOption
+from rowpress.errors import InvalidOption, UnmappableText
 from rowpress.plans.datasets import Dataset
 from rowpress.plans.profiles import document_from_options
 from rowpress.sinks.single_file import WrittenFile, write_file, write_files_together
@@ -42,7 +42,7 @@ def export_each(source: Dataset | DataFrame, exports: Mapping[PathLike, Mapping[
             outcomes[target] = Outcome(INVALID, problem=str(error))
     for target, written in write_files_together(documents).items():
         if written is None:
-            outcomes[target] = Outcome(FAILED, problem=f"text that {documents[target].dialect.encoding} cannot express")
+            outcomes[target] = Outcome(FAILED, problem=str(UnmappableText(documents[target].dialect.encoding)))
         else:
             outcomes[target] = Outcome(WRITTEN, written.n_bytes, written.md5)
     return {target: outcomes[target] for target in exports}

@@ -45,7 +45,7 @@ def write_file(
     """
     written = write_files_together({path: document}, indexed=indexed, keys=keys)[path]
     if written is None:
-        raise UnmappableText(f"the document holds text that {document.dialect.encoding} cannot express")
+        raise UnmappableText(document.dialect.encoding)
     return written
 
 

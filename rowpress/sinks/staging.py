@@ -44,9 +44,11 @@ class StagedFile:
 
     @property
     def md5(self) -> str:
+        """The MD5 of the content so far, in lower-case hex."""
         return self._digest.hexdigest()
 
     def write(self, content: bytes | pa.Buffer) -> None:
+        """Append content."""
         self._count(content)
         self._store(content)
 
@@ -60,6 +62,7 @@ class StagedFile:
             self.write(chunk)
 
     def close(self) -> None:
+        """Finish the file."""
         self._stream.close()
 
     def _count(self, content: bytes | pa.Buffer) -> None:
@@ -120,11 +123,13 @@ def joined_bytes(records: pa.Array) -> bytes | pa.Buffer:
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of some batches as dicts. This is for rows that stand for files, never for records."""
     for batch in batches:
         yield from batch.to_pylist()
 
 
 def batches_of(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The reverse of :func:`rows_of`. Keys that the schema lacks are ignored, and absent ones are null."""
     rows = iter(rows)
     while some := list(islice(rows, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(some, schema)

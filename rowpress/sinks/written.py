@@ -13,7 +13,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -43,6 +43,7 @@ class WrittenDocument:
 
     @property
     def n_bytes(self) -> int:
+        """The size of the whole document."""
         return sum(part.n_bytes for part in self.parts)
 
     @property
@@ -79,10 +80,10 @@ class WrittenDocument:
         """The Parquet files that hold the keys and sizes of the data records."""
         return [(self.indexes / part.index_file).uri for part in self.parts if part.is_data]
 
-    def _line(self):
-        data = F.col("data")
+    def _line(self) -> Column:
+        data, charset = F.col("data"), self.dialect.charset
         content = F.substring(data, 1, F.length(data) - len(self.dialect.literal_record("")))
-        return decode(content, self.dialect.charset).alias("line")
+        return (content.cast("string") if charset.codec == "utf-8" else decode(content, charset)).alias("line")
 
     def _scan(self, data_only: bool, with_data: bool) -> DataFrame:
         if self.indexes is None:

@@ -41,13 +41,16 @@ class Location:
 
     @property
     def name(self) -> str:
+        """The last segment of the path."""
         return self.path.rpartition("/")[2]
 
     @property
     def parent(self) -> Location:
+        """The folder that holds this path."""
         return Location(self.uri.rpartition("/")[0], self.path.rpartition("/")[0], self.filesystem)
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self.filesystem.get_file_info(self.path).type != fs.FileType.NotFound
 
     def size(self) -> int | None:
@@ -64,13 +67,16 @@ class Location:
         return self / f"{max(map(int, filter(str.isdecimal, self.names())), default=0) + 1:09d}"
 
     def make_folder(self) -> Location:
+        """Create this folder and its parents where they are missing."""
         self.filesystem.create_dir(self.path)
         return self
 
     def open_read(self) -> pa.NativeFile:
+        """Open this file for reading at any offset."""
         return self.filesystem.open_input_file(self.path)
 
     def open_write(self) -> pa.NativeFile:
+        """Create this file. Its extension causes no compression."""
         return self.filesystem.open_output_stream(self.path, compression=None)
 
     def move_to(self, target: Location) -> None:
@@ -79,6 +85,7 @@ class Location:
         self.filesystem.move(self.path, target.path)
 
     def read_json(self) -> Any:
+        """The value that :meth:`write_json` stored."""
         with self.open_read() as stream:
             return json.loads(stream.read())
 
@@ -135,9 +142,11 @@ class OwnFolder:
         return store_table(frame, self.location / f"table-{uuid.uuid4().hex}")
 
     def remove_file(self, name: str) -> None:
+        """Delete a file beneath this folder."""
         self.location.filesystem.delete_file((self.location / name).path)
 
     def remove_folder(self, name: str) -> None:
+        """Delete a folder beneath this folder."""
         self.location.filesystem.delete_dir((self.location / name).path)
 
     def discard(self) -> None:
