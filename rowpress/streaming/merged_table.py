@@ -31,6 +31,14 @@ class MergedTable:
         state = self._current.read_json()
         return self._read(state, state["versions"])
 
+    def leftovers(self) -> list[Location]:
+        """The folders that the table no longer uses, for its owner to delete while no merge is running."""
+        in_use = self._current.read_json()["versions"]
+        versions = [self.location / name for name in self.location.names() if name.startswith("batch-")]
+        return [
+            version / name for version in versions for name in _partitions(version) if in_use.get(name) != version.name
+        ]
+
     def merge(
         self, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], partition: Column | None = None
     ) -> DataFrame:
@@ -59,7 +67,7 @@ class MergedTable:
         version = OwnFolder(self.location, f"batch-{batch_id}")
         files = merged.withColumn("partition", number).hint("rebalance", "partition")
         files.write.partitionBy("partition").parquet(version.location.uri, mode="append")
-        touched = [name for name in version.location.names() if name.startswith("partition=")]
+        touched = _partitions(version.location)
         kept = {name: earlier for name, earlier in state["versions"].items() if name not in superseded}
         versions = kept | dict.fromkeys(touched, version.location.name)
         state = {"batch_id": batch_id, "schema": merged.schema.jsonValue(), "versions": versions, "touched": touched}
@@ -77,3 +85,7 @@ class MergedTable:
     def _read(self, state: dict, names: Iterable[str]) -> DataFrame:
         folders = [(self.location / state["versions"][name] / name).uri for name in names]
         return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*folders)
+
+
+def _partitions(version: Location) -> list[str]:
+    return [name for name in version.names() if name.startswith("partition=")]

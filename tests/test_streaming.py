@@ -160,5 +160,6 @@ def test_a_merge_rewrites_only_touched_partitions_and_retires_only_its_own(spark
     assert restarted.read().count() == 14
     stored = sorted((path.parent.name.split("-")[1], path.name) for path in tmp_path.glob("*/partition=*"))
     assert stored == [("0", "partition=0"), ("0", "partition=1"), ("2", "partition=1")]
+    assert [Path(folder.path) for folder in restarted.leftovers()] == list(tmp_path.glob("batch-0-*/partition=1"))
     with pytest.raises(RuntimeError, match="ahead of the stream"):
         merge(restarted, 0, 0, 1)
