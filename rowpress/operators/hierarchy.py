@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowpress.operators.ordering import number_in_order
@@ -44,6 +44,8 @@ def reading_order(nodes: DataFrame, key: str = "id", parent: str = "parent_id",
     stretch of that many levels is replaced by its rank among all such stretches. That keeps the
     order, and gives a forest that is ``band`` times flatter.
     """
+    if band < 2:
+        raise ValueError(f"a band of {band} cannot flatten a tree")
     links = nodes.select(F.col(key).alias("node"), F.col(parent).alias("link"))
     rooted, max_depth = _climb(links, trail=band + 1)
     rooted = rooted.withColumn("origin", F.struct(F.col("node").alias(key), "depth"))
@@ -71,15 +73,18 @@ def _climb(links: DataFrame, trail: int = 0) -> _Climb:
     """Take every ``node`` up its ``link`` to the ``top``, keeping the last ``trail`` nodes of its path."""
     folder = scratch(links.sparkSession, "hierarchy")
     start = {"top": F.col("node"), "depth": F.lit(0)} | ({"trail": F.array("node")} if trail else {})
+    ancestor, after_jump = F.struct("node", "link", *start).alias("up"), _after_jump(trail)
+    # A row that has arrived looks itself up, so that such rows do not pile up under a null key.
+    is_next = F.coalesce("link", "node") == F.col("up.node")
     has_arrived = F.isnull("link")
+    measures = F.max(F.when(has_arrived, F.col("depth"))).alias("deepest"), F.count("link").alias("n_climbing")
     climbing, arrived, reach, max_depth = links.withColumns(start), [], 1, 0
     while True:
-        known = reduce(DataFrame.unionByName, arrived, climbing).select(F.struct("node", "link", *start).alias("up"))
+        known = reduce(DataFrame.unionByName, arrived, climbing).select(ancestor)
         for _ in range(_JUMPS_PER_PASS):
-            climbing = _jump(climbing, known, trail)
+            climbing = climbing.join(known, is_next, "left").withColumns(after_jump).drop("up")
         progress = Observation()
-        deepest = F.max(F.when(has_arrived, F.col("depth"))).alias("deepest")
-        state = folder.table(climbing.observe(progress, deepest, F.count("link").alias("n_climbing")))
+        state = folder.table(climbing.observe(progress, *measures))
         arrived.append(state.where(has_arrived))
         climbing, reach = state.where(~has_arrived), reach * (_JUMPS_PER_PASS + 1)
         max_depth = max(max_depth, progress.get["deepest"] or 0)
@@ -88,13 +93,12 @@ def _climb(links: DataFrame, trail: int = 0) -> _Climb:
             return _Climb(reduce(DataFrame.unionByName, arrived), max_depth)
 
 
-def _jump(rows: DataFrame, known: DataFrame, trail: int) -> DataFrame:
-    # A row that has arrived looks itself up, so that such rows do not pile up under a null key.
-    joined = rows.join(known, F.coalesce("link", "node") == F.col("up.node"), "left")
+def _after_jump(trail: int) -> dict[str, Column]:
+    """A row's columns once it has taken over the progress of the ancestor ``up``, if it found one."""
     moves = F.isnotnull("link") & F.isnotnull("up.node")
     extended = {"top": F.col("up.top"), "depth": F.col("depth") + F.col("up.depth") + 1}
     if trail:
         path = F.concat("up.trail", "trail")
         extended["trail"] = F.slice(path, F.greatest(F.size(path) - trail + 1, F.lit(1)), trail)
     updates = {name: F.when(moves, value).otherwise(F.col(name)) for name, value in extended.items()}
-    return joined.withColumns(updates | {"link": F.when(moves, F.col("up.link"))}).drop("up")
+    return updates | {"link": F.when(moves, F.col("up.link"))}
