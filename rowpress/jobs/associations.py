@@ -13,7 +13,10 @@ from rowpress.storage import PathLike, target_folder
 
 
 def export_with_parent(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export every article with its author's name. An article without an author stays."""
+    """Export every article with its author's name. An article without an author stays.
+
+    The author is nested into the row and addressed by path. Returns ``record_no`` and ``line`` as read back.
+    """
     articles, authors = read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "authors")
     credited = with_parent(articles, authors, foreign_key="author_id", name="author")
     document = Document(Dataset(credited, ["title", "body", "author.name"], order_by="id"))
@@ -21,7 +24,10 @@ def export_with_parent(spark: SparkSession, data_dir: str, target: PathLike | No
 
 
 def export_with_children(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each author with the number of their articles and fields of the three newest."""
+    """Render each author with the number of their articles and fields of the three newest.
+
+    No author's whole list is ever gathered, however long it is. Returns ``id`` and ``line``.
+    """
     authors = with_children(
         read_table(spark, data_dir, "authors"),
         read_table(spark, data_dir, "articles").select("id", "author_id", "title", "created"),
@@ -35,7 +41,10 @@ def export_with_children(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_order_lines(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Bulk-export the order lines, flattened through their parents, without paying for any order."""
+    """Bulk-export the order lines, flattened through their parents, without paying for any order.
+
+    A missing parent empties its cells and keeps the line. Returns ``l_orderkey`` and ``line`` as read back.
+    """
     lineitem, orders, customers, nations, parts, suppliers = (
         read_table(spark, data_dir, name) for name in ("lineitem", "orders", "customer", "nation", "part", "supplier")
     )
@@ -60,7 +69,10 @@ def export_order_lines(spark: SparkSession, data_dir: str, target: PathLike | No
 
 
 def export_with_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each post with its depth and its thread's first post. Posts caught in a cycle have neither."""
+    """Render each post with its depth and its thread's first post. Posts caught in a cycle have neither.
+
+    This lets a receiver group replies by thread. Returns ``id``, ``root_id``, ``depth`` and ``line``.
+    """
     posts = read_table(spark, data_dir, "posts")
     threads = with_parent(find_roots(posts), posts, foreign_key="root_id", name="root")
     placed = Dataset(posts.join(threads, "id", "left"), ["id", "title", "depth", "root_id", "root.title"])
@@ -68,7 +80,10 @@ def export_with_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_threaded_layout(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export the reply trees in reading order, followed by the posts that no root reaches."""
+    """Export the reply trees in reading order, followed by the posts that no root reaches.
+
+    With the depth cell a receiver can indent the discussion. Returns ``record_no`` and ``line`` as read back.
+    """
     posts = read_table(spark, data_dir, "posts")
     order = [F.get("position", 0).asc_nulls_last(), "position", "id"]
     threads = Dataset(posts.join(reading_order(posts), "id", "left"), ["id", "parent_id", "depth", "title"], order)

@@ -23,49 +23,77 @@ CANDIDATE_DIALECTS = {
 
 
 def audit_dialect_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per text column, the cells that each dialect option would quote, break or make ambiguous."""
+    """Count the awkward values in each of the site's text columns.
+
+    The counts show which options are safe: quoting off, a tilde terminator, ``NULL`` as the null text, or the
+    backslash rule. Returns one row per ``source_column``.
+    """
     columns = ["articles.title", "articles.body", "authors.name", "posts.title"]
     return audits.dialect_hazards(_texts(spark, data_dir, columns))
 
 
 def profile_cell_widths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the byte widths and variety of the exported text columns, so a receiver can size its fields."""
+    """Measure how long and how varied the exported texts are, in UTF-8 bytes.
+
+    A receiver sizes its columns by this. Returns one row per ``source_column``; the count and the maximum are
+    exact.
+    """
     return audits.cell_widths(_texts(spark, data_dir, ["articles.title", "articles.body", "posts.title"]))
 
 
 def audit_charset_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the characters of the articles that each narrow charset would lose, with an article to look at."""
+    """Tally the characters of the articles that do not exist in each of four narrow charsets.
+
+    This shows what a lenient export would turn into ``?``. Returns ``csv_encoding``, ``code_point``,
+    ``n_occurrences``, ``n_articles`` and the ``first_id`` to look at.
+    """
     encodings = ["US-ASCII", "ISO-8859-1", "Windows-1252", "SJIS"]
     losses = audits.charset_loss(read_table(spark, data_dir, "articles"), "id", ["title", "body"], encodings)
     return losses.withColumnsRenamed({"n_rows": "n_articles", "first_key": "first_id"})
 
 
 def audit_row_widths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the datasets whose export would be ragged, since an export never compares record widths."""
+    """Summarise the record widths of each dataset, to spot ragged ones before a receiver does.
+
+    Returns one row per ``dataset_id`` with its usual and greatest width and the records that differ.
+    """
     return audits.row_widths(read_table(spark, data_dir, "dataset_rows"), "dataset_id", "cells")
 
 
 def estimate_export_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how large the articles' export will be in three encodings, without sorting or writing it."""
+    """Tell how large the articles' export will be in three encodings, without sorting or writing it.
+
+    Storage and transfer can be planned from it. Returns ``csv_encoding``, ``n_records`` and ``est_bytes``.
+    """
     articles = Dataset(read_table(spark, data_dir, "articles"), ["id", "title", "body"])
     return audits.export_sizes(articles, ["UTF-8", "UTF-16LE", "ISO-8859-1"]).withColumnRenamed("n_bytes", "est_bytes")
 
 
 def compare_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh candidate dialects for the articles by size and by the records that a line-based reader would cut."""
+    """Weigh candidate dialects for the articles by size and by the records that a line-based reader would cut.
+
+    Returns ``dialect``, ``n_records``, ``n_bytes`` and ``n_multiline``.
+    """
     articles = Dataset(read_table(spark, data_dir, "articles"), ["id", "title", "body"])
     return audits.dialect_costs(articles, CANDIDATE_DIALECTS)
 
 
 def verify_delivered_files(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Write the monthly archive of the posts, then unpack every stored file and check it against the manifest."""
+    """Write the monthly archive of the posts, then unpack every stored file and check it against the manifest.
+
+    Run before handing the archive over. Returns ``file_name``, ``n_records``, ``md5`` and the ``finding``.
+    """
     folder = target_folder(spark, target)
     export_monthly_archive(spark, data_dir, folder)
     return check_files(FileSet(spark, folder)).select("file_name", "n_records", "md5", "finding")
 
 
 def round_trip_check(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export the articles as standard CSV, read the files back, and tell for each whether its text survived."""
+    """Export the articles as standard CSV, read the files back, and tell for each whether its text survived.
+
+    CSV cannot carry nulls, and carriage returns are normalised. Returns ``id``, ``title`` and ``body`` as
+    read, and ``intact``.
+    """
     articles, fields = read_table(spark, data_dir, "articles"), ["id", "title", "body"]
     document = Document(Dataset(articles, fields, order_by="id"), header=fields, dialect=RFC_4180_QUOTING)
     return read_back(write_parts(document, target_folder(spark, target)), articles, "id", ["title", "body"])

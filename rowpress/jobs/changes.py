@@ -21,7 +21,11 @@ PERIOD_FIELDS = ["id", "title", "published"]
 
 
 def export_incremental_changes(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export the change feed in three runs, each writing only the changes that no earlier run wrote."""
+    """Export the change feed in three runs, each writing only the changes that no earlier run wrote.
+
+    A late change goes out with the first run that sees it, and the last run finds nothing new. Returns
+    ``run_no``, ``record_no`` and ``line``.
+    """
     changes = read_table(spark, data_dir, "article_changes")
     export = IncrementalExport(spark, target_folder(spark, target), key="change_id")
     fields = ["change_id", "article_id", "op", "changed_at", "title"]
@@ -35,7 +39,11 @@ def export_incremental_changes(spark: SparkSession, data_dir: str, target: PathL
 
 
 def export_net_delta(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Write the added, changed and removed articles as three documents, leaving out edits that do not show."""
+    """Write the added, changed and removed articles as three documents, leaving out edits that do not show.
+
+    A receiver that holds the last delivery needs nothing else to catch up. Returns ``id``, ``kind`` and
+    ``line``.
+    """
     articles = read_table(spark, data_dir, "articles")
     line = csv_line(articles, ["id", "title", "body", "published"])
     differences = net_delta(articles, _latest_changes(spark, data_dir), "id", _is_delete(), line)

@@ -32,7 +32,10 @@ MARKED_ENCODINGS = ("UTF-8", "utf-16le", "UTF-16BE", "UTF-32LE", "UTF-32BE", "IS
 
 
 def byte_order_mark(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export the authors in each Unicode encoding with its mark once, and in Latin-1, which has none."""
+    """Export the authors in each Unicode encoding with its mark once, and in Latin-1, which has none.
+
+    Each encoding gets its own folder. Returns ``csv_encoding``, ``record_no`` and ``bytes_hex`` as read back.
+    """
     authors = Dataset(read_table(spark, data_dir, "authors"), ["id", "name"], order_by="id")
     folder = target_folder(spark, target)
     documents = {
@@ -47,7 +50,11 @@ def byte_order_mark(spark: SparkSession, data_dir: str, target: PathLike | None
 
 
 def export_shift_jis(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Deliver articles with their authors in Shift-JIS, with ``?`` for every character that it lacks."""
+    """Deliver articles with their authors in Shift-JIS, with ``?`` for every character that it lacks.
+
+    Quoting is decided before encoding, as a second byte may look like a backslash. Returns ``record_no`` and
+    ``bytes_hex``.
+    """
     articles, authors = read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "authors")
     credited = with_parent(articles, authors, foreign_key="author_id", name="author")
     dialect = Dialect(encoding="SJIS", transcoding="lenient", bom=True)
@@ -56,7 +63,11 @@ def export_shift_jis(spark: SparkSession, data_dir: str, target: PathLike | None
 
 
 def transcode_strict(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Write a Latin-1 file per author, or none where text would be lost, naming the first obstacle."""
+    """Write a Latin-1 file per author, or none where text would be lost, naming the first obstacle.
+
+    One author's failure does not hold up the others. Returns ``author_id``, ``status``, the obstacle as
+    ``bad_id`` and ``bad_code_point``, and the file's ``md5``.
+    """
     dialect = Dialect(encoding="ISO-8859-1", transcoding="strict")
     articles = read_table(spark, data_dir, "articles").where(F.isnotnull("author_id"))
     document = Document(Dataset(articles, ["id", "title"], order_by="id"), dialect=dialect)
@@ -78,7 +89,10 @@ def transcode_strict(spark: SparkSession, data_dir: str, target: PathLike | None
 
 
 def transcode_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each article's line in three narrow charsets, counting the characters that became ``?``."""
+    """Encode each article's line in three narrow charsets, counting the characters that became ``?``.
+
+    Nothing is transliterated. Returns ``id``, ``csv_encoding``, ``bytes_hex`` and ``n_replaced``.
+    """
     articles = on_all_cores(read_table(spark, data_dir, "articles"), "id")
     lines = Dataset(articles, ["id", "title", "body"]).lines("id")
     line, encoded = F.col("line"), F.col("encoded")
@@ -90,7 +104,10 @@ def transcode_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_source(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export the legacy articles as UTF-8 by their declared charsets, and quarantine the undecodable."""
+    """Export the legacy articles as UTF-8 by their declared charsets, and quarantine the undecodable.
+
+    Quarantined rows keep their bytes, so that they can be repaired. Returns ``id``, ``status`` and ``line``.
+    """
     legacy = read_table(spark, data_dir, "legacy_articles")
     decoded = decode_declared(legacy, "data_encoding", ["title", "body"], LEGACY_ENCODINGS)
     line = csv_line(decoded, ["id", "decoded.title", "decoded.body"])

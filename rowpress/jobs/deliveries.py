@@ -18,7 +18,11 @@ MAX_FILE_BYTES = 256 * 1024
 
 
 def export_files_per_author(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Give every author a file of their articles. Articles without an author go to ``unassigned.csv``."""
+    """Give every author a file of their articles. Articles without an author go to ``unassigned.csv``.
+
+    An author without articles gets just the header. Returns ``file_name``, ``n_records``, ``n_bytes`` and
+    ``md5``.
+    """
     owners = read_table(spark, data_dir, "authors").select(F.col("id").alias("owner"))
     articles = read_table(spark, data_dir, "articles").join(owners, F.col("author_id") == F.col("owner"), "left")
     fields = ["id", "title", "body"]
@@ -32,7 +36,11 @@ def export_files_per_author(spark: SparkSession, data_dir: str, target: PathLike
 
 
 def export_monthly_archive(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Archive the posts as ``<month>/posts.csv.gz``, and store the manifest after all the files."""
+    """Archive the posts as ``<month>/posts.csv.gz``, and store the manifest after all the files.
+
+    Returns ``period``, ``n_records``, the ``n_bytes`` and ``md5`` of the unpacked content, and
+    ``packed_bytes``.
+    """
     posts = read_table(spark, data_dir, "posts").withColumn("period", month_label("created"))
     fields = ["id", "article_id", "title", "created"]
     manifest = FileSet(spark, target_folder(spark, target)).write(
@@ -45,7 +53,11 @@ def export_monthly_archive(spark: SparkSession, data_dir: str, target: PathLike
 
 
 def concat_all_datasets(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Write each report's datasets into one file in registration order, refusing a report that has a scalar."""
+    """Write each report's datasets into one file in registration order, refusing a report that has a scalar.
+
+    A scalar is a registration mistake, and a report without that part would mislead. Returns ``report_id``,
+    ``status``, the first scalar as ``bad_name``, ``n_records`` and ``md5``.
+    """
     registry = read_table(spark, data_dir, "datasets")
     first_scalar = F.min(F.when(F.isnotnull("scalar_value"), F.struct("dataset_id", "name")))
     reports = scratch(spark, "reports").table(registry.groupBy("report_id").agg(first_scalar.alias("scalar")))
@@ -64,7 +76,11 @@ def concat_all_datasets(spark: SparkSession, data_dir: str, target: PathLike | N
 
 
 def separator_hint(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Write each dataset as a file with its own mark and ``sep=`` line; one without records stays empty."""
+    """Write each dataset as a file with its own mark and ``sep=`` line; one without records stays empty.
+
+    Each file then opens correctly in a spreadsheet. Returns ``dataset_id``, ``n_records``, ``n_bytes`` and
+    ``md5``.
+    """
     datasets = read_table(spark, data_dir, "datasets").where(F.isnull("scalar_value")).select("dataset_id")
     rows = read_table(spark, data_dir, "dataset_rows").join(datasets, "dataset_id", "left_semi")
     dialect = Dialect(delimiter=";", bom=True, separator_hint=True)
@@ -78,7 +94,11 @@ def separator_hint(spark: SparkSession, data_dir: str, target: PathLike | None =
 
 
 def export_requested_files(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Answer each request that wants CSV with a file of its author's articles, under the name it implies."""
+    """Answer each request that wants CSV with a file of its author's articles, under the name it implies.
+
+    Names come from callers, so each file lies in a folder of its request under a harmless form of its name.
+    Returns ``request_id``, ``file_name`` as asked for, ``n_records`` and ``md5``.
+    """
     url_path = F.col("url_path")
     requests = (
         read_table(spark, data_dir, "export_requests")
@@ -93,7 +113,11 @@ def export_requested_files(spark: SparkSession, data_dir: str, target: PathLike
 
 
 def export_split_by_rows(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Cut the articles, oldest first, into files of a thousand records, and report the ids that each spans."""
+    """Cut the articles, oldest first, into files of a thousand records, and report the ids that each spans.
+
+    Each file has the header and can be loaded alone. Returns ``file_no``, ``first_id``, ``last_id``,
+    ``n_records`` and ``md5``.
+    """
     fields = ["id", "title", "published"]
     articles = Dataset(read_table(spark, data_dir, "articles"), fields, order_by=[F.asc_nulls_last("created"), "id"])
     document = Document(articles, header=fields)
@@ -105,7 +129,11 @@ def export_split_by_rows(spark: SparkSession, data_dir: str, target: PathLike |
 
 
 def export_split_by_bytes(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Cut the articles into files of at most 256 KiB, and report which file holds each article."""
+    """Cut the articles into files of at most 256 KiB, and report which file holds each article.
+
+    This suits upload limits. A larger article gets a file of its own. Returns ``id``, ``n_bytes`` and
+    ``file_no``.
+    """
     fields = ["id", "title", "body"]
     articles = Dataset(read_table(spark, data_dir, "articles"), fields, order_by="id")
     split = split_by_bytes(Document(articles, header=fields), target_folder(spark, target), MAX_FILE_BYTES, keys=["id"])
@@ -113,7 +141,11 @@ def export_split_by_bytes(spark: SparkSession, data_dir: str, target: PathLike |
 
 
 def export_offset_index(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export the articles with an index that locates each by byte offset and physical line."""
+    """Export the articles with an index that locates each by byte offset and physical line.
+
+    A receiver can then seek to one record, or trace a loader's line number back. Returns ``id``,
+    ``byte_offset``, ``n_bytes`` and ``first_line``.
+    """
     fields = ["id", "title", "body"]
     articles = Dataset(read_table(spark, data_dir, "articles"), fields, order_by="id")
     document = Document(articles, header=fields, dialect=Dialect(bom=True))

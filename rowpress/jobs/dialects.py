@@ -23,40 +23,60 @@ DECIMAL_COMMA = Dialect(
 
 
 def null_token(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each post under three texts for null. Empty strings, zero and false are left alone."""
+    """Render each post under three texts for null. Empty strings, zero and false are left alone.
+
+    A token lets the receiver tell a missing value from an empty one. Returns ``id`` and one line per token.
+    """
     posts = Dataset(read_table(spark, data_dir, "posts"), ["id", "title", "hits", "pinned"])
     tokens = {"line_null": "NULL", "line_not_set": "not set", "line_zero": "0"}
     return _side_by_side(posts, {name: Dialect(null=token) for name, token in tokens.items()})
 
 
 def replace_newlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each article with its line breaks removed, spelled out, and as CRLF."""
+    """Render each article with its line breaks removed, spelled out, and as CRLF.
+
+    The first two keep each record on one physical line. Returns ``id`` and one line per choice.
+    """
     articles = Dataset(read_table(spark, data_dir, "articles"), ["id", "title", "body"])
     tokens = {"line_removed": "", "line_escaped": r"\n", "line_crlf": "\r\n"}
     return _side_by_side(articles, {name: Dialect(newline=token) for name, token in tokens.items()})
 
 
 def custom_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each article with tabs, semicolons and pipes, quoting for the delimiter in use."""
+    """Render each article with tabs, semicolons and pipes, quoting for the delimiter in use.
+
+    The other two characters are then ordinary text, except that a tab always needs quotes. Returns ``id`` and
+    one line per delimiter.
+    """
     articles = Dataset(read_table(spark, data_dir, "articles"), ["id", "author_id", "title", "published"])
     delimiters = {"line_tab": "\t", "line_semicolon": ";", "line_pipe": "|"}
     return _side_by_side(articles, {name: Dialect(delimiter=delimiter) for name, delimiter in delimiters.items()})
 
 
 def quote_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each article with apostrophes for quotes, and with standard quoting that ignores backslashes."""
+    """Render each article with apostrophes for quotes, and with standard quoting that ignores backslashes.
+
+    Only the cells that need quotes get them. Returns ``id``, ``line_single`` and ``line_standard``.
+    """
     articles = Dataset(read_table(spark, data_dir, "articles"), ["id", "title", "body"])
     return _side_by_side(articles, {"line_single": Dialect(quote="'"), "line_standard": RFC_4180_QUOTING})
 
 
 def unquoted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each article without any quoting, which also allows a delimiter of several characters."""
+    """Render each article without any quoting, which also allows a delimiter of several characters.
+
+    This is for receivers that just split on the delimiter; a cell that holds it is not protected. Returns
+    ``id``, ``line_comma`` and ``line_bars``.
+    """
     articles = Dataset(read_table(spark, data_dir, "articles"), ["id", "title", "body", "created"])
     return _side_by_side(articles, {"line_comma": Dialect(quote=""), "line_bars": Dialect(quote="", delimiter="||")})
 
 
 def line_terminator(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export the articles under four record terminators from one sort, and return each record in all four."""
+    """Export the articles under four record terminators from one sort, and return each record in all four.
+
+    The terminator also takes the place of line breaks inside cells. Each document gets its own folder.
+    """
     articles = Dataset(read_table(spark, data_dir, "articles"), ["id", "title", "body"], order_by="id")
     terminators = {"crlf": "\r\n", "tilde": "~", "tag": "<EOL>", "none": ""}
     dialects = {name: Dialect(eol=eol) for name, eol in terminators.items()}
@@ -67,25 +87,39 @@ def line_terminator(spark: SparkSession, data_dir: str, target: PathLike | None
 
 
 def export_regional_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render the posts for receivers that write the day first and use decimal commas."""
+    """Render the posts for receivers that write the day first and use decimal commas.
+
+    Semicolons separate the cells, so amounts need no quotes. Returns ``id`` and ``line``.
+    """
     posts = Dataset(read_table(spark, data_dir, "posts"), ["id", "title", "created", "expires", "tip"])
     return posts.lines("id", dialect=DECIMAL_COMMA)
 
 
 def export_formula_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render the posts so that a spreadsheet does not run a title as a formula, flagging the guarded ones."""
+    """Render the posts so that a spreadsheet does not run a title as a formula, flagging the guarded ones.
+
+    Titles are written by readers and cannot be trusted. Numbers are left as they are. Returns ``id``,
+    ``guarded`` and ``line``.
+    """
     posts = Dataset(read_table(spark, data_dir, "posts"), ["id", "title", "hits", "tip"])
     return posts.lines("id", looks_like_formula(F.col("title")).alias("guarded"), dialect=Dialect(guard_formulas=True))
 
 
 def export_tab_feed(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Deliver the articles as a feed without any CR or LF: tabs, spelled-out breaks and a tilde terminator."""
+    """Deliver the articles as a feed without any CR or LF: tabs, spelled-out breaks and a tilde terminator.
+
+    Returns ``record_no`` and ``bytes_hex`` as read back, the first with the byte order mark.
+    """
     articles = Dataset(read_table(spark, data_dir, "articles"), ["id", "title", "body"], order_by="id")
     return write_parts(Document(articles, dialect=TAB_FEED), target_folder(spark, target)).hex_dump()
 
 
 def export_spreadsheet_file(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Deliver the posts as ``sheet.csv``, in the form that spreadsheet programs open without asking."""
+    """Deliver the posts as ``sheet.csv``, in the form that spreadsheet programs open without asking.
+
+    The mark tells them the encoding and the ``sep=`` line the delimiter. Returns ``record_no`` and
+    ``bytes_hex``.
+    """
     fields = ["id", "title", "created", "tip"]
     posts = Dataset(read_table(spark, data_dir, "posts"), fields, order_by="id")
     document = Document(posts, header=fields, dialect=SPREADSHEET)
@@ -93,7 +127,11 @@ def export_spreadsheet_file(spark: SparkSession, data_dir: str, target: PathLike
 
 
 def export_by_profile(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export the articles once per saved profile, from one sort, and report how each export ended."""
+    """Export the articles once per saved profile, from one sort, and report how each export ended.
+
+    Profiles let receivers be configured without code. Returns ``profile_id``, a ``status`` of ``written``,
+    ``failed`` or ``invalid``, and the ``n_bytes`` and ``md5`` of each ``<profile_id>.csv``.
+    """
     profiles = load_profiles(read_table(spark, data_dir, "export_profiles"))
     articles = Dataset(read_table(spark, data_dir, "articles"), order_by="id")
     folder = target_folder(spark, target)

@@ -27,13 +27,19 @@ PREVIEW_SHARE = 0.05
 
 
 def export_table(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export every column of every article, by id, as one document in part files."""
+    """Export every column of every article, by id, as one document in part files.
+
+    This is the plain full dump. Returns ``record_no`` and ``line`` as read back.
+    """
     articles = Dataset(read_table(spark, data_dir, "articles"), order_by="id")
     return write_parts(Document({"articles": articles}), target_folder(spark, target)).lines()
 
 
 def export_query(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export a query in the order that it gives itself: the published articles, newest first."""
+    """Export a query in the order that it gives itself: the published articles, newest first.
+
+    The writer adds no sort of its own. Returns ``record_no`` and ``line`` as read back.
+    """
     query = (
         read_table(spark, data_dir, "articles")
         .where(F.col("published") == "Y")
@@ -44,28 +50,41 @@ def export_query(spark: SparkSession, data_dir: str, target: PathLike | None = N
 
 
 def export_bulk_table(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Dump the orders for a bulk loader, in no order and without a shuffle, and report the control totals."""
+    """Dump the orders for a bulk loader, in no order and without a shuffle, and report the control totals.
+
+    It is the cheapest export there is: one scan, all in the JVM. Returns one row of ``n_records`` and
+    ``n_bytes``.
+    """
     orders = Document(read_table(spark, data_dir, "orders"))
     totals = write_bulk(orders, target_folder(spark, target) / "orders")
     return small_table(spark, [totals], "n_records bigint, n_bytes bigint")
 
 
 def header_row(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export the author directory under column headings, which are quoted like any other record."""
+    """Export the author directory under column headings, which are quoted like any other record.
+
+    Column names never become a header by themselves. Returns ``record_no`` and ``line`` as read back.
+    """
     authors = Dataset(read_table(spark, data_dir, "authors"), order_by="id")
     document = Document(authors, header=["Author ID", 'Name, or "pen name"'])
     return write_parts(document, target_folder(spark, target)).lines()
 
 
 def write_document(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export the posts between a literal header and a literal footer, each written once."""
+    """Export the posts between a literal header and a literal footer, each written once.
+
+    Both appear even without posts, and neither is compared with the data. Returns ``record_no`` and ``line``.
+    """
     posts = Dataset(read_table(spark, data_dir, "posts"), ["title", "hits", "tip"], order_by="id")
     document = Document(posts, header=["Column 1", "Column 2", "Column 3"], footer=["Totals", "400", "$3000"])
     return write_parts(document, target_folder(spark, target)).lines()
 
 
 def footer_row(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export the posts and close with their count and exact sums, computed by a one-row query."""
+    """Export the posts and close with their count and exact sums, computed by a one-row query.
+
+    A receiver can reconcile what it loaded against that last record. Returns ``record_no`` and ``line``.
+    """
     posts = read_table(spark, data_dir, "posts")
     fields = ["id", "title", "hits", "tip"]
     totals = posts.agg(F.lit("Totals"), F.count("*"), exact_sum("hits"), exact_sum("tip", scale=2))
@@ -74,7 +93,10 @@ def footer_row(spark: SparkSession, data_dir: str, target: PathLike | None = Non
 
 
 def concat_datasets(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export authors, articles and positional records one after another, each in its own width."""
+    """Export authors, articles and positional records one after another, each in its own width.
+
+    Each is rendered by its own types, so they need no common schema. Returns ``record_no`` and ``line``.
+    """
     authors, articles, rows = (read_table(spark, data_dir, name) for name in ("authors", "articles", "dataset_rows"))
     datasets = {
         "authors": Dataset(authors, ["id", "name"], order_by="id"),
@@ -86,7 +108,10 @@ def concat_datasets(spark: SparkSession, data_dir: str, target: PathLike | None
 
 
 def custom_layout(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Write a plain-text list of articles by author, laid out by :func:`articles_under_authors`."""
+    """Write a plain-text list of articles by author, laid out by :func:`articles_under_authors`.
+
+    This is the way out for formats that are not tables. Returns ``record_no`` and ``line`` as read back.
+    """
     datasets = {name: read_table(spark, data_dir, name) for name in ("authors", "articles")}
     return write_parts(Document.from_layout(articles_under_authors, datasets), target_folder(spark, target)).lines()
 
@@ -104,28 +129,42 @@ def articles_under_authors(authors: DataFrame, articles: DataFrame) -> Verbatim:
 
 
 def export_posts_download(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Deliver the posts listing as ``posts.csv``, with one cell supplied by a function of the record."""
+    """Deliver the posts listing as ``posts.csv``, with one cell supplied by a function of the record.
+
+    A browser download must be a single file. Returns ``record_no`` and ``line`` as read back from it.
+    """
     posts = Dataset(read_table(spark, data_dir, "posts"), ["id", lambda post: post["title"], "created"], order_by="id")
     document = Document(posts, header=["Post ID", "Title", "Created"])
     return write_file(document, target_folder(spark, target) / "posts.csv", indexed=True).lines()
 
 
 def write_named_file(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Save the articles as ``articles.csv``, one physical line each, and report the file's size and MD5."""
+    """Save the articles as ``articles.csv``, one physical line each, and report the file's size and MD5.
+
+    Spelled-out line breaks let line-based tools count and search the records. A rerun replaces the file in
+    one step.
+    """
     articles = Dataset(read_table(spark, data_dir, "articles"), ["id", "title", "body"], order_by="id")
     document = Document(articles, dialect=Dialect(newline=r"\r\n"))
     return write_file(document, target_folder(spark, target) / "articles.csv").summary()
 
 
 def export_preview_sample(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Deliver a repeatable random twentieth of the articles as ``preview.csv``, to try the format on."""
+    """Deliver a repeatable random twentieth of the articles as ``preview.csv``, to try the format on.
+
+    The same articles are chosen on every run. Returns their ``id`` and ``line``.
+    """
     sample = repeatable_sample(read_table(spark, data_dir, "articles"), "id", PREVIEW_SHARE)
     document = Document(Dataset(sample, ["id", "title", "body"], order_by="id"))
     return write_file(document, target_folder(spark, target) / "preview.csv", keys=["id"]).keyed_lines()
 
 
 def resume_stopped_export(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export the articles in two sittings: stop after half of the parts, then write only the rest."""
+    """Export the articles in two sittings: stop after half of the parts, then write only the rest.
+
+    On the target of an export that crashed, it likewise continues from the finished parts. Returns
+    ``record_no`` and ``line`` of the complete document.
+    """
     fields = ["id", "title", "body"]
     articles = Dataset(read_table(spark, data_dir, "articles"), fields, order_by="id")
     document, folder = Document(articles, header=fields, footer=["end"]), target_folder(spark, target)

@@ -16,7 +16,10 @@ VISIBLE_NULLS = Dialect(null="NULL")
 
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply one field list to authors, articles and posts. A field that a table lacks warns and is null."""
+    """Apply one field list to authors, articles and posts. A field that a table lacks warns and is null.
+
+    The list may reorder and repeat fields, and names match in case. Returns ``dataset``, ``id`` and ``line``.
+    """
     fields = ["title", "id", "name", "id", "Title"]
     lines = (
         Dataset(read_table(spark, data_dir, name), fields).lines(F.lit(name).alias("dataset"), "id")
@@ -26,14 +29,22 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_nested_records(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export the shop's nested account and item records as flat CSV."""
+    """Export the shop's nested account and item records as flat CSV.
+
+    A null along a path empties the cell and keeps the record. Returns ``record_no`` and ``line`` as read
+    back.
+    """
     fields = [("account.id", "%d"), "account.username", "account.created", "item.name", "item.type"]
     items = Dataset(read_table(spark, data_dir, "user_items"), fields, order_by="record_id")
     return write_parts(Document(items), target_folder(spark, target)).lines()
 
 
 def flatten_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read values out of structs, lists and maps by dotted path; one that leads nowhere gives null."""
+    """Read values out of structs, lists and maps by dotted path; one that leads nowhere gives null.
+
+    Every dot is a step and nothing is a wildcard, so the last two paths never match. Returns ``record_id``
+    and ``line``.
+    """
     paths = [
         "account.address.city",
         "account.address.zip",
@@ -50,19 +61,29 @@ def flatten_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skip_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render positional records of any width, leaving out only those without cells."""
+    """Render positional records of any width, leaving out only those without cells.
+
+    Nothing is padded to a common width. Returns ``row_id``, ``n_cells`` and ``line``.
+    """
     records = Dataset(read_table(spark, data_dir, "dataset_rows"), [Spread("cells")])
     return records.lines("row_id", F.size("cells").alias("n_cells"))
 
 
 def stringify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render one column of each scalar type of the posts as export text."""
+    """Render one column of each scalar type of the posts as export text.
+
+    The text depends on neither the time zone nor the locale of the session. Returns ``id`` and ``line``.
+    """
     fields = ["id", "created", "expires", "hits", "tip", "pinned", "score"]
     return Dataset(read_table(spark, data_dir, "posts"), fields).lines("id")
 
 
 def format_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give post fields padding, a sign, another base or fixed decimals through patterns."""
+    """Give post fields padding, a sign, another base or fixed decimals through patterns.
+
+    Patterns apply before nulls are filled, so only the last cell can read ``NULL``. Returns ``id`` and
+    ``line``.
+    """
     fields = [
         ("id", "%012d"),
         ("hits", "%+d"),
@@ -77,13 +98,20 @@ def format_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_loose_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Force cells of mixed text and numbers into whole numbers: ``12 pcs`` gives 12 and ``n/a`` gives 0."""
+    """Force cells of mixed text and numbers into whole numbers: ``12 pcs`` gives 12 and ``n/a`` gives 0.
+
+    Hand-entered columns can then be delivered as integers without a single failing row. Returns ``row_id``
+    and ``line``.
+    """
     fields = [("cells.0", "%d"), ("cells.1", "%d"), ("cells.2", "%d")]
     return Dataset(read_table(spark, data_dir, "dataset_rows"), fields).lines("row_id")
 
 
 def export_fixed_width(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export the posts as records of exactly 83 characters, with neither delimiter nor quotes."""
+    """Export the posts as records of exactly 83 characters, with neither delimiter nor quotes.
+
+    This serves receivers that cut fields by position. Returns ``id`` and ``line`` as read back.
+    """
     one_line_title = replace_line_breaks(F.col("title"), " ")
     fields = [("id", "%20d"), (one_line_title, "%-30.30s"), ("created", "%8s"), ("hits", "%11d"), ("tip", "%14.2f")]
     posts = Dataset(read_table(spark, data_dir, "posts"), fields, order_by="id")
@@ -92,7 +120,10 @@ def export_fixed_width(spark: SparkSession, data_dir: str, target: PathLike | No
 
 
 def computed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix a path with cells computed from the whole record, by expressions and by plain Python."""
+    """Mix a path with cells computed from the whole record, by expressions and by plain Python.
+
+    Computed cells get the same null text and quoting as stored ones. Returns ``record_id`` and ``line``.
+    """
     fields = [
         "account.username",
         python_cell(owned_name, reads=["item"]),

@@ -17,7 +17,11 @@ DECLARED_FIELDS = {"qty": "integer", "price": "number", "paid": "boolean", "note
 
 
 def optional_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render fixed paths from every JSON object, with ``NULL`` where a record has no scalar there."""
+    """Render fixed paths from every JSON object, with ``NULL`` where a record has no scalar there.
+
+    Keys and types vary from record to record, and no such difference drops one. Returns ``record_id`` and
+    ``line``.
+    """
     paths = ["account.id", "account.username", "item.name", "item.type", "tags.2", "qty", "paid"]
     parsed = with_parsed(_feed(spark, data_dir).where(opens_object("payload")), "payload", "record")
     objects = Dataset(parsed.where(F.isnotnull("record")), [f"record.{path}" for path in paths])
@@ -25,14 +29,21 @@ def optional_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render flat JSON records without a field list: each gives its own values in its own order."""
+    """Render flat JSON records without a field list: each gives its own values in its own order.
+
+    Returns ``record_id``, a ``status`` that says why a record has no line, and ``line``.
+    """
     records = schemaless.own_values(_feed(spark, data_dir), "payload")
     line = F.when(F.col("status") == OK, csv_line(records, [Spread("values")]))
     return records.select("record_id", "status", line.alias("line")).distinct()
 
 
 def export_validated_json(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export the JSON records whose fields have their declared types, and quarantine the others."""
+    """Export the JSON records whose fields have their declared types, and quarantine the others.
+
+    A receiver with typed columns then meets no value that it cannot load. Returns ``record_id``, ``status``
+    and ``line``.
+    """
     records = _feed(spark, data_dir).distinct()
     checked = schemaless.validate(records, "payload", DECLARED_FIELDS)
     line = csv_line(checked, ["record_id", *(f"record.{name}" for name in DECLARED_FIELDS)])
@@ -40,7 +51,11 @@ def export_validated_json(spark: SparkSession, data_dir: str, target: PathLike |
 
 
 def discover_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every path that the JSON records offer, with its kind and coverage, to build a field list from."""
+    """Map the JSON feed: every path that ends in a scalar, its kind, and how many records have it.
+
+    The feed has no schema, so this is where a field list starts. Returns ``path``, ``kind``, ``n_records``,
+    ``first_record_id``, and whether the path is ``reachable`` by a field list.
+    """
     records = _feed(spark, data_dir).distinct()
     return schemaless.path_coverage(records, "record_id", "payload").withColumnRenamed("first_key", "first_record_id")
 

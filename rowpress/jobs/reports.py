@@ -13,7 +13,11 @@ from rowpress.storage import PathLike, target_folder
 
 
 def export_master_detail(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export each order as an ``H`` record followed by its ``D`` records, and close with ``T`` and their counts."""
+    """Export each order as an ``H`` record followed by its ``D`` records, and close with ``T`` and their counts.
+
+    Accounting interfaces take such files and check the counts. Lines without an order are left out. Returns
+    ``record_no`` and ``line``.
+    """
     orders = read_table(spark, data_dir, "orders").withColumnRenamed("o_orderkey", "order_key")
     # The stored position ends the sort key, so that even a mass of identical lines is shared between tasks.
     lines = (
@@ -35,7 +39,10 @@ def export_master_detail(spark: SparkSession, data_dir: str, target: PathLike |
 
 
 def export_subtotal_report(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export the tips on each author's articles with a subtotal per author and a grand total."""
+    """Export the tips on each author's articles with a subtotal per author and a grand total.
+
+    Posts that lead to no author form the last group. Returns ``record_no`` and ``line`` as read back.
+    """
     posts = read_table(spark, data_dir, "posts")
     credits = read_table(spark, data_dir, "articles").select(F.col("id").alias("article_id"), "author_id")
     tips = posts.join(credits, "article_id", "left")
@@ -52,7 +59,10 @@ def export_subtotal_report(spark: SparkSession, data_dir: str, target: PathLike
 
 
 def export_crosstab(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export article counts with one row per author and one column per month that has any."""
+    """Export article counts with one row per author and one column per month that has any.
+
+    Totals close each row and each column. Returns ``record_no`` and ``line`` as read back.
+    """
     authors = read_table(spark, data_dir, "authors")
     dated = read_table(spark, data_dir, "articles").where(F.isnotnull("created"))
     month = month_label("created")
@@ -61,6 +71,9 @@ def export_crosstab(spark: SparkSession, data_dir: str, target: PathLike | None
 
 
 def export_discovered_columns(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
-    """Export the shop's free-form attributes as a table with one column for every key in use."""
+    """Export the shop's free-form attributes as a table with one column for every key in use.
+
+    A first pass finds the keys, so no attribute is lost for being new. Returns ``record_no`` and ``line``.
+    """
     document = one_column_per_key(read_table(spark, data_dir, "user_items"), "record_id", "attrs")
     return write_parts(document, target_folder(spark, target)).lines()
