@@ -7,50 +7,66 @@ target, and returns the state of its export. Run them on a schedule, or use the
 
 from __future__ import annotations
 
-from contextlib import suppress
+import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowpress import Dataset, Dialect, Document, FileSet, InvalidOption, open_parts, with_parent, write_parts
 from rowpress.functions.downloads import download_name
+from rowpress.functions.literals import small_table
 from rowpress.plans.profiles import document_from_options, load_profiles
 from rowpress.sinks.requests import RequestServer
-from rowpress.storage import PathLike, locate
+from rowpress.status import WRITTEN
+from rowpress.storage import Location, PathLike, locate
 from rowpress.streaming import exports
 from rowpress.streaming.merged_table import MergedTable
 
 
 def append_changes(changes: DataFrame, target: PathLike) -> DataFrame:
-    """Append each article change once to a growing document, and return the lines that it now holds."""
-    folder = locate(changes.sparkSession, target)
+    """Append each article change once to a growing document, whose earlier parts never change.
+
+    Returns the ``change_id`` and ``line`` of every record that the document now holds.
+    """
+    spark, folder = _place(changes, target)
     fields = ["change_id", "article_id", "op", "changed_at", "title"]
 
     def describe(batch: DataFrame) -> Document:
         return Document(batch, header=fields, dialect=Dialect(bom=True))
 
     exports.catch_up(exports.growing_document(changes.select(fields), folder, describe, "change_id", once_per_key=True))
-    return open_parts(changes.sparkSession, folder / exports.DOCUMENT).keyed_lines()
+    if not exports.has_started(folder):
+        return small_table(spark, [], "change_id bigint, line string")
+    return open_parts(spark, folder / exports.DOCUMENT).keyed_lines()
 
 
 def keep_daily_files(records: DataFrame, target: PathLike) -> DataFrame:
-    """Keep one ordered file of raw JSON records per day, reopening a day for late ones, and list the files."""
-    folder = locate(records.sparkSession, target)
+    """Keep one ordered file of raw JSON records per day, writing a day again when a late one comes.
+
+    Returns the ``file_name``, ``n_records`` and ``md5`` of every day's current file.
+    """
+    spark, folder = _place(records, target)
     fields = ["record_id", "sent_at", "payload"]
 
     def describe(days: DataFrame) -> Document:
         return Document(Dataset(days, fields, order_by="record_id"), header=fields)
 
     exports.catch_up(exports.daily_files(records, folder, describe, key="record_id", timestamp="sent_at"))
-    return FileSet(records.sparkSession, folder / exports.FILES).manifest().select("file_name", "n_records", "md5")
+    if not exports.has_started(folder):
+        return small_table(spark, [], "file_name string, n_records bigint, md5 string")
+    return FileSet(spark, folder / exports.FILES).manifest().select("file_name", "n_records", "md5")
 
 
 def keep_article_snapshot(changes: DataFrame, target: PathLike, authors: DataFrame) -> DataFrame:
-    """Merge article changes into a snapshot, then export the articles that remain as a new document."""
-    spark = changes.sparkSession
-    folder = locate(spark, target)
+    """Merge article changes into a snapshot, then export the articles that remain as a new document.
+
+    Returns their ``article_id``, the ``change_id`` that won, and the ``line`` as read back.
+    """
+    spark, folder = _place(changes, target)
     tracked = changes.select("article_id", "change_id", "changed_at", "op", "author_id", "title", "published")
     exports.catch_up(exports.latest_snapshot(tracked, folder, key="article_id", version=["changed_at", "change_id"]))
+    if not exports.has_started(folder):
+        return small_table(spark, [], "article_id bigint, change_id bigint, line string")
     remaining = MergedTable(spark, folder / exports.STATE).read().where(F.col("op") != "delete")
     credited = with_parent(remaining, authors, foreign_key="author_id", name="author")
     document = Document(Dataset(credited, ["article_id", "title", "published", "author.name"], order_by="article_id"))
@@ -59,30 +75,39 @@ def keep_article_snapshot(changes: DataFrame, target: PathLike, authors: DataFra
 
 
 def feed_legacy_receiver(posts: DataFrame, target: PathLike) -> DataFrame:
-    """Append posts to a Windows-1252 document, quarantine those that do not fit, and tell where each went."""
-    spark = posts.sparkSession
-    folder = locate(spark, target)
+    """Append posts to a Windows-1252 document. One that does not fit is quarantined and stops nothing.
+
+    Returns each post's ``id`` and ``status``, with its ``bytes_hex`` or else its ``bad_code_point``.
+    """
+    spark, folder = _place(posts, target)
 
     def describe(batch: DataFrame) -> Document:
         return Document(batch, dialect=Dialect(encoding="Windows-1252"))
 
     delivered = posts.select("id", "title", "created")
     exports.catch_up(*exports.document_with_quarantine(delivered, folder, describe, key="id"))
+    if not exports.has_started(folder):
+        return small_table(spark, [], "id bigint, status string, bytes_hex string, bad_code_point int")
     records = open_parts(spark, folder / exports.DOCUMENT).records()
     quarantine = spark.read.parquet((folder / exports.QUARANTINE).uri)
-    written = records.select("id", F.lit("written").alias("status"), F.hex("data").alias("bytes_hex"))
+    written = records.select("id", F.lit(WRITTEN).alias("status"), F.hex("data").alias("bytes_hex"))
     diverted = quarantine.select("id", F.lit("quarantined").alias("status"), "bad_code_point")
     return written.unionByName(diverted, allowMissingColumns=True)
 
 
 def serve_export_requests(requests: DataFrame, target: PathLike, profiles: DataFrame, articles: DataFrame) -> DataFrame:
-    """Serve each request once with its author's articles in its saved profile, and report how each ended."""
-    folder = locate(requests.sparkSession, target)
+    """Serve each request once with its author's articles, written under its saved profile.
+
+    Returns each ``request_id`` with a ``status`` of ``written``, ``failed`` or ``invalid``, and the file's ``md5``.
+    """
+    spark, folder = _place(requests, target)
     source, documents = Dataset(articles, order_by="id"), {}
     for number, options in load_profiles(profiles).items():
-        with suppress(InvalidOption):
+        try:
             documents[number] = document_from_options(source, options)
-    server = RequestServer(FileSet(requests.sparkSession, folder / exports.FILES), documents, selector="author_id")
+        except InvalidOption as error:
+            logging.getLogger(__name__).warning("requests for profile %s cannot be served: %s", number, error)
+    server = RequestServer(FileSet(spark, folder / exports.FILES), documents, selector="author_id")
     with_profile = requests.where(F.isnotnull("profile_id")).select(
         "request_id",
         "author_id",
@@ -90,15 +115,27 @@ def serve_export_requests(requests: DataFrame, target: PathLike, profiles: DataF
         download_name(F.col("url_path"), F.col("download_name")).alias("download_name"),
     )
     exports.catch_up(exports.served_requests(with_profile, folder, server))
+    if not exports.has_started(folder):
+        return small_table(spark, [], "request_id bigint, status string, md5 string")
     return server.files.manifest().select("request_id", "status", "md5")
 
 
 def keep_hourly_report(events: DataFrame, target: PathLike) -> DataFrame:
-    """Keep a file with each hour's events, distinct users and errors current, and return its lines."""
+    """Keep ``summary.csv`` current with each hour's events, distinct users and errors.
+
+    Returns the ``hour_start`` and ``line`` of every hour that has events.
+    """
+    spark, folder = _place(events, target)
 
     def report(hours: DataFrame) -> Dataset:
         return Dataset(hours, ["hour_start", "n_rows", "n_visitors", "n_flagged"], order_by="hour_start")
 
-    summary = exports.HourlySummary(events, locate(events.sparkSession, target), lambda hours: Document(report(hours)))
+    summary = exports.HourlySummary(events, folder, lambda hours: Document(report(hours)))
     exports.catch_up(summary.writer(timestamp="ts", visitor="user_id", is_flagged=F.col("event_type") == "error"))
+    if not exports.has_started(folder):
+        return small_table(spark, [], "hour_start string, line string")
     return report(summary.hours.read()).lines("hour_start")
+
+
+def _place(stream: DataFrame, target: PathLike) -> tuple[SparkSession, Location]:
+    return stream.sparkSession, locate(stream.sparkSession, target)

@@ -63,7 +63,7 @@ class FileSet:
         """Write one file per key, each with the document's mark, header and footer.
 
         Args:
-            document: A document of one dataset.
+            document: A document of one dataset, whose ``order_by`` orders the records of each file.
             by: The columns that say which file a row belongs to.
             name: The path of a key's file within the folder, computed from those columns.
             expected: Keys that get a file even without rows.
@@ -178,7 +178,7 @@ class FileSet:
 
 
 def csv_name(*keys: str | Column) -> Column:
-    """A file name of the key values, joined by hyphens, and ``.csv``."""
+    """A file name of the key values, joined by hyphens, and ``.csv``. Null values are left out."""
     return F.concat(F.concat_ws("-", *keys), F.lit(".csv"))
 
 

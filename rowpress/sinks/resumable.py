@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -97,10 +98,10 @@ def _range_key(dataset: Dataset) -> Column:
 
 
 def _fingerprint(document: Document, framing: Framing) -> str:
+    """Identify the input and the options. PySpark numbers lambda variables anew in every run."""
     dataset = document.only_dataset
-    paths = [field for field in dataset.fields or () if isinstance(field, str)]
-    source = (sorted(dataset.frame.inputFiles()), dataset.frame.dtypes)
-    facts = (source, paths, dataset.order_by[:1], document.dialect, framing)
+    expressions = re.sub(r"\b([xyz])_\d+", r"\1", str([document.record(), *dataset.order_by]))
+    facts = (sorted(dataset.frame.inputFiles()), dataset.frame.dtypes, expressions, document.dialect, framing)
     return hashlib.sha256(repr(facts).encode()).hexdigest()
 
 

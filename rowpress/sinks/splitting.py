@@ -36,9 +36,10 @@ def split_by_rows(
     """
     if max_records < 1:
         raise InvalidOption("max_records", f"{max_records} must be positive")
+    files = _empty_set(document, folder)
     numbered = number_in_order(_encoded_in_order(document, keys), "row_no")
     placed = numbered.withColumn("file_no", F.expr(f"row_no div {max_records:d}") + 1)
-    return _write_numbered(placed, document.framing(), folder)
+    return _write_numbered(placed, document.framing(), files)
 
 
 def split_by_bytes(
@@ -55,26 +56,34 @@ def split_by_bytes(
     room = max_bytes - len(framing.opening) - len(framing.closing)
     if room < 1:
         raise InvalidOption("max_bytes", f"{max_bytes} leaves no room beside header and footer")
-    records = _encoded_in_order(document, keys)
+    files, records = _empty_set(document, folder), _encoded_in_order(document, keys)
     schema = StructType([*records.schema, *StructType.fromDDL("block bigint, file_no bigint")])
     packed = checkpoint(records.mapInArrow(lambda batches: _fill_files(batches, room), schema))
-    files = packed.groupBy("block", "file_no").agg(F.sum(F.zeroifnull(F.length("data"))).alias("size"))
-    blocks = files.groupBy("block").agg(
+    sizes = packed.groupBy("block", "file_no").agg(F.sum(F.zeroifnull(F.length("data"))).alias("size"))
+    blocks = sizes.groupBy("block").agg(
         F.count("*").alias("n_files"),
         F.min_by("size", "file_no").alias("first_size"),
         F.max_by("size", "file_no").alias("last_size"),
     )
     first_file_nos = _first_file_nos(sorted(blocks.collect()), room)
-    return _write_numbered(add_block_offsets(packed, "block", "file_no", first_file_nos).drop("block"), framing, folder)
+    return _write_numbered(add_block_offsets(packed, "block", "file_no", first_file_nos).drop("block"), framing, files)
+
+
+def _empty_set(document: Document, folder: PathLike) -> FileSet:
+    """Refuse a used folder, where the last files of a longer export would pass for part of this one."""
+    files = FileSet(document.spark, folder)
+    if files.location.names():
+        raise FileExistsError(f"{files.location} already holds files")
+    return files
 
 
 def _encoded_in_order(document: Document, keys: Sequence[str | Column]) -> DataFrame:
     return document.only_dataset.ordered_rows().select(*keys, document.encoded().alias("data"))
 
 
-def _write_numbered(placed: DataFrame, framing: Framing, folder: PathLike) -> SplitExport:
+def _write_numbered(placed: DataFrame, framing: Framing, files: FileSet) -> SplitExport:
     name = F.concat(F.lpad(F.col("file_no").cast("string"), 12, "0"), F.lit(".csv"))
-    manifest = FileSet(placed.sparkSession, folder).write_encoded(placed, framing, by=["file_no"], name=name)
+    manifest = files.write_encoded(placed, framing, by=["file_no"], name=name)
     return SplitExport(manifest, placed.withColumn("n_bytes", F.length("data").cast("bigint")).drop("data"))
 
 

@@ -6,15 +6,8 @@ out of every export.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
-from rowpress.storage import locate
-
-# Spark makes no scan task for less than this, however many cores are free.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 _ARTICLE = "author_id bigint, title string, body string, published string, created timestamp_ntz"
 
 SCHEMAS = {
@@ -65,16 +58,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def on_all_cores(table: DataFrame, key: str) -> DataFrame:
-    """Spread a table that is too small to give every core a scan task, ahead of costly work per row.
+    """Spread a table whose scan would leave half the cores idle, ahead of costly work per row.
 
     Any larger table is returned as it is, without a shuffle.
     """
-    spark, files = table.sparkSession, table.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
-        return table
-    n_bytes = sum(locate(spark, unquote(file)).size() for file in files)
-    return table.repartition(cores, key) if n_bytes < cores * _SMALLEST_SPLIT_BYTES else table
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if 2 * table.rdd.getNumPartitions() <= cores else table
 
 
 def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:

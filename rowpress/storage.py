@@ -53,10 +53,6 @@ class Location:
         """Whether there is a file or folder here."""
         return self.filesystem.get_file_info(self.path).type != fs.FileType.NotFound
 
-    def size(self) -> int | None:
-        """The bytes of this file; None if there is no such file."""
-        return self.filesystem.get_file_info(self.path).size
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         entries = self.filesystem.get_file_info(fs.FileSelector(self.path, allow_not_found=True))

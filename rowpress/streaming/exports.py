@@ -46,6 +46,11 @@ def catch_up(*writers: DataStreamWriter) -> None:
             query.stop()
 
 
+def has_started(folder: Location) -> bool:
+    """Whether the export in a folder has finished a batch yet. Before that it has no files."""
+    return bool((folder / PROGRESS / "commits").names())
+
+
 def growing_document(
     stream: DataFrame, folder: Location, describe: Describe, key: str, *, once_per_key: bool = False
 ) -> DataStreamWriter:
@@ -157,8 +162,8 @@ def _each_new_key(stream: DataFrame, folder: Location, key: str, handle: Handle)
     def handle_new(batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.select(key, F.lit(batch_id).cast("bigint").alias("first_batch"))
         known = seen.merge(batch_id, arrivals, earliest, _key_partition(key))
-        new_keys = known.where(F.col("first_batch") == batch_id)
-        handle(batch.dropDuplicates([key]).join(new_keys, key, "left_semi").select(batch.columns), batch_id)
+        new_keys = known.where(F.col("first_batch") == batch_id).select(F.col(key).alias("_new_key"))
+        handle(batch.dropDuplicates([key]).join(new_keys, F.equal_null(key, "_new_key"), "left_semi"), batch_id)
 
     return _each_batch(stream, folder, handle_new)
 

@@ -18,6 +18,7 @@ from rowpress import (
     FileSet,
     IncrementalExport,
     InvalidOption,
+    Spread,
     UnmappableText,
     csv_name,
     open_parts,
@@ -183,6 +184,12 @@ def test_split_by_bytes_leaves_no_neighbours_that_would_fit_together(spark, tmp_
     assert all(len(first + second) + 2 > limit for first, second in pairwise(bodies))
 
 
+def test_split_files_never_go_into_a_used_folder(spark, tmp_path):
+    split_by_rows(Document(spark.range(3)), tmp_path, 1)
+    with pytest.raises(FileExistsError):
+        split_by_rows(Document(spark.range(2)), tmp_path, 1)
+
+
 def test_a_limit_must_leave_room_for_data(spark, tmp_path):
     with pytest.raises(InvalidOption, match="max_bytes"):
         split_by_bytes(Document(spark.range(1), header=["heading"]), tmp_path, 8)
@@ -211,11 +218,16 @@ def test_a_crashed_export_resumes(spark, tmp_path):
     assert joined_parts(folder) == numbers(range(900))
 
 
-def test_an_export_is_not_resumed_under_other_options(spark, tmp_path):
-    rows = Dataset(spark.range(100), order_by="id")
-    write_resumable(Document(rows), tmp_path, share=0.5)
-    with pytest.raises(FileExistsError, match="other input files or options"):
-        write_resumable(Document(rows, dialect=Dialect(eol="~")), tmp_path)
+def test_an_export_is_resumed_only_under_the_same_options(spark, tmp_path):
+    def document(pattern: str = "%d", **options) -> Document:
+        fields = [("id", pattern), Spread(F.array("id"))]
+        return Document(Dataset(spark.range(100), fields, "id"), dialect=Dialect(**options))
+
+    write_resumable(document(), tmp_path, share=0.5)
+    for other in (document("%x"), document(eol="~")):
+        with pytest.raises(FileExistsError, match="other input files or options"):
+            write_resumable(other, tmp_path)
+    assert write_resumable(document(), tmp_path)
 
 
 def test_an_instalment_is_appended_once_even_if_its_first_run_stopped(spark, tmp_path, monkeypatch):

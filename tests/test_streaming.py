@@ -68,6 +68,25 @@ def run_with_crash(monkeypatch):
     return run
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (streams.append_changes, ["article_changes"]),
+        (streams.keep_daily_files, ["json_records"]),
+        (streams.keep_article_snapshot, ["article_changes", "authors"]),
+        (streams.feed_legacy_receiver, ["posts"]),
+        (streams.serve_export_requests, ["export_requests", "export_profiles", "articles"]),
+        (streams.keep_hourly_report, ["events"]),
+    ],
+)
+def test_a_job_has_the_same_columns_before_anything_has_arrived(spark, tmp_path, arrive, target, job, tables):
+    fed, *others = tables
+    static = [spark.createDataFrame([], SCHEMAS[name]) for name in others]
+    (tmp_path / "feed").mkdir()
+    before = job(read_feed(spark, tmp_path / "feed", fed), target, *static)
+    assert before.isEmpty() and before.dtypes == job(arrive(fed, []), target, *static).dtypes
+
+
 def test_a_growing_document_takes_each_change_once(arrive, run_with_crash, target):
     streams.append_changes(arrive("article_changes", [change(2, 1, "update", 9)] * 2), target)
     earlier = identities(part_files(target / "document"))
