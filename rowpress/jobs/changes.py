@@ -12,7 +12,7 @@ from rowpress.functions.calendar import month_label
 from rowpress.operators.changes import apply_changes, latest_per_key, net_delta
 from rowpress.sources.tables import read_table
 from rowpress.status import ADDED, CHANGED, KEPT, REMOVED, WRITTEN
-from rowpress.storage import OwnFolder, PathLike, scratch, store_table, target_folder
+from rowpress.storage import Location, OwnFolder, PathLike, scratch, store_table, target_folder
 
 # Each run of the incremental export sees what was received before its cut-off; None is the whole feed.
 RUN_CUT_OFFS = ("2025-01-15 00:00:00", None, None)
@@ -58,20 +58,31 @@ def upsert_and_refresh_files(spark: SparkSession, data_dir: str, target: PathLik
     """Export the articles by month, merge the change feed, and rewrite only the months whose bytes change.
 
     The files go into a fresh folder beneath the target. Having made it, the job may delete the
-    file of a month that has lost its last article.
+    file of a month that has lost its last article. Returns what :func:`refresh_periods` does.
     """
     articles, latest = read_table(spark, data_dir, "articles"), _latest_changes(spark, data_dir)
     folder = target_folder(spark, target)
     own = OwnFolder(folder, "months")
     files = FileSet(spark, own.location)
-    first = export_periods(files, articles)
-    merged = store_table(apply_changes(articles, latest, "id", _is_delete()), folder / "articles.parquet")
+    export_periods(files, articles)
+    outcomes = refresh_periods(files, articles, latest, folder / "articles.parquet")
+    for (name,) in outcomes.where(F.col("outcome") == REMOVED).select(csv_name("period")).collect():
+        own.remove_file(name)
+    return outcomes
+
+
+def refresh_periods(files: FileSet, articles: DataFrame, latest: DataFrame, merged_table: Location) -> DataFrame:
+    """Store the articles with one change per id applied, and bring their monthly files up to date.
+
+    The files may come from any earlier run. Returns each ``period`` with its ``outcome``
+    (``created``, ``rewritten``, ``kept`` or ``removed``), ``n_records`` and ``md5``.
+    """
+    merged = store_table(apply_changes(articles, latest, "id", _is_delete()), merged_table)
+    current = files.manifest().where(F.col("status") != REMOVED)
     is_touched = F.col("period").isin(*touched_periods(articles, latest))
-    refreshed = export_periods(files, merged, only=is_touched, replacing=first.where(is_touched))
-    for emptied in refreshed.where(F.col("status") == REMOVED).select("file_name").collect():
-        own.remove_file(emptied.file_name)
+    refreshed = export_periods(files, merged, only=is_touched, replacing=current.where(is_touched))
+    entries = refreshed.unionByName(current.where(~is_touched).withColumn("status", F.lit(KEPT)))
     outcome = F.when(F.col("status") == WRITTEN, "created").otherwise(F.col("status"))
-    entries = refreshed.unionByName(first.where(~is_touched).withColumn("status", F.lit(KEPT)))
     return entries.select("period", outcome.alias("outcome"), "n_records", "md5")
 
 

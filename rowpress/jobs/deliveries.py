@@ -9,7 +9,7 @@ from rowpress import Dataset, Dialect, Document, FileSet, Spread, csv_name, spli
 from rowpress.functions.calendar import month_label
 from rowpress.functions.downloads import download_name, wants_csv
 from rowpress.sinks.offset_index import write_with_offset_index
-from rowpress.sinks.requests import RequestServer
+from rowpress.sinks.requests import RequestedFiles
 from rowpress.sources.tables import read_table
 from rowpress.storage import PathLike, scratch, target_folder
 
@@ -108,8 +108,8 @@ def export_requested_files(spark: SparkSession, data_dir: str, target: PathLike
     )
     fields = ["id", "title", "created"]
     listing = Document(Dataset(read_table(spark, data_dir, "articles"), fields, order_by="id"), header=fields)
-    server = RequestServer(FileSet(spark, target_folder(spark, target)), {0: listing}, selector="author_id")
-    return server.serve(requests).select("request_id", F.col("download_name").alias("file_name"), "n_records", "md5")
+    downloads = RequestedFiles(FileSet(spark, target_folder(spark, target)), {0: listing}, selector="author_id")
+    return downloads.serve(requests).select("request_id", F.col("download_name").alias("file_name"), "n_records", "md5")
 
 
 def export_split_by_rows(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:

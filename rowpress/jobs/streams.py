@@ -16,7 +16,7 @@ from rowpress import Dataset, Dialect, Document, FileSet, InvalidOption, open_pa
 from rowpress.functions.downloads import download_name
 from rowpress.functions.literals import small_table
 from rowpress.plans.profiles import document_from_options, load_profiles
-from rowpress.sinks.requests import RequestServer
+from rowpress.sinks.requests import RequestedFiles
 from rowpress.status import WRITTEN
 from rowpress.storage import Location, PathLike, locate
 from rowpress.streaming import exports
@@ -107,17 +107,17 @@ def serve_export_requests(requests: DataFrame, target: PathLike, profiles: DataF
             documents[number] = document_from_options(source, options)
         except InvalidOption as error:
             logging.getLogger(__name__).warning("requests for profile %s cannot be served: %s", number, error)
-    server = RequestServer(FileSet(spark, folder / exports.FILES), documents, selector="author_id")
+    downloads = RequestedFiles(FileSet(spark, folder / exports.FILES), documents, selector="author_id")
     with_profile = requests.where(F.isnotnull("profile_id")).select(
         "request_id",
         "author_id",
         F.col("profile_id").alias("style_no"),
         download_name(F.col("url_path"), F.col("download_name")).alias("download_name"),
     )
-    exports.catch_up(exports.served_requests(with_profile, folder, server))
+    exports.catch_up(exports.served_requests(with_profile, folder, downloads))
     if not exports.has_started(folder):
         return small_table(spark, [], "request_id bigint, status string, md5 string")
-    return server.files.manifest().select("request_id", "status", "md5")
+    return downloads.files.manifest().select("request_id", "status", "md5")
 
 
 def keep_hourly_report(events: DataFrame, target: PathLike) -> DataFrame:

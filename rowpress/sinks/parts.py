@@ -148,6 +148,7 @@ def move_once(source: Location, target: Location) -> None:
 def _add_instalment(
     documents: list[Document], folders: list[PartFolder], instalment: int, keys: Sequence, data_only: bool = False
 ) -> None:
+    schemas = [key_schema(document, keys) for document in documents]
     with ExitStack() as on_failure:
         stagings = [on_failure.enter_context(OwnFolder(folder.location, "_staging")) for folder in folders]
         staged = stage_documents(documents, [Staging(own.location, own.location) for own in stagings], keys)
@@ -155,8 +156,8 @@ def _add_instalment(
             if parts is None:
                 raise UnmappableText(document.dialect.encoding)
         on_failure.pop_all()
-    for document, folder, staging, parts in zip(documents, folders, stagings, staged):
-        folder.describe(document.dialect, key_schema(document, keys))
+    for document, schema, folder, staging, parts in zip(documents, schemas, folders, stagings, staged):
+        folder.describe(document.dialect, schema)
         folder.accept(instalment, staging.location, [part for part in parts if part.is_data or not data_only])
         folder.publish(instalment)
         staging.discard()

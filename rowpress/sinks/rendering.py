@@ -16,11 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from rowpress.errors import InvalidOption
 from rowpress.functions.evaluation import in_small_methods
 from rowpress.plans.document import Document
 from rowpress.sinks.staging import StagedFile, batches_of, joined_bytes
 from rowpress.storage import Location
 
+# The columns that locate a record in a written document.
+POSITIONS = ("part_no", "record_no", "byte_offset", "n_bytes")
+
 _REPORT = pa.schema(
     {
         "document": pa.int32(),
@@ -127,7 +131,10 @@ def stage_literals(staging: Staging, records: Sequence[bytes], mark: bytes = b""
 
 def key_schema(document: Document, keys: Sequence[str | Column]) -> StructType:
     """The names and types of the key columns in a document's index."""
-    return document.datasets[0].frame.select(*keys).schema.toNullable() if keys else StructType()
+    schema = document.datasets[0].frame.select(*keys).schema.toNullable() if keys else StructType()
+    if taken := sorted({*POSITIONS, "data", "line"}.intersection(schema.names)):
+        raise InvalidOption("keys", f"the index has its own use for the names {taken}; give these keys an alias")
+    return schema
 
 
 def _render(documents: Sequence[Document], stagings: Sequence[Staging], keys: Sequence) -> dict[int, list]:

@@ -18,7 +18,7 @@ from rowpress.status import INVALID
 from rowpress.storage import scratch
 
 
-class RequestServer:
+class RequestedFiles:
     """Delivers, for each request, the records that have one value of a column, in a chosen style.
 
     Args:

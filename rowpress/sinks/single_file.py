@@ -60,6 +60,7 @@ def write_files_together(
         return {}
     spark = next(iter(documents.values())).spark
     targets = [locate(spark, path) for path in documents]
+    schemas = {path: key_schema(document, keys) for path, document in documents.items()}
     indexes = scratch(spark, "index").location if indexed or keys else None
     written = dict.fromkeys(documents)
     with ExitStack() as cleanup:
@@ -70,9 +71,8 @@ def write_files_together(
             if parts is not None:
                 whole, md5 = next(joined)
                 whole.move_to(target)
-                key_columns = key_schema(document, keys)
                 written[path] = WrittenFile(
-                    spark, target.parent, indexes, parts, document.dialect, key_columns, target.name, md5=md5
+                    spark, target.parent, indexes, parts, document.dialect, schemas[path], target.name, md5=md5
                 )
     return written
 

@@ -21,10 +21,9 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from rowpress.dialect import Dialect
 from rowpress.functions.charsets import decode
 from rowpress.functions.literals import small_table
-from rowpress.sinks.rendering import Part
+from rowpress.sinks.rendering import POSITIONS, Part
 from rowpress.storage import Location
 
-_POSITIONS = ("part_no", "record_no", "byte_offset", "n_bytes")
 _SPAN = "file string, index_file string, start bigint, part_no bigint, record_no bigint, byte_offset bigint"
 _BATCH_BYTES = 32 << 20
 
@@ -89,7 +88,7 @@ class WrittenDocument:
         if self.indexes is None:
             raise ValueError("this document was written without an index")
         folder, indexes, single_file = self.folder, self.indexes, self.single_file
-        fields = [*self.keys, *(StructField(name, LongType()) for name in _POSITIONS)]
+        fields = [*self.keys, *(StructField(name, LongType()) for name in POSITIONS)]
         schema = StructType(fields + [StructField("data", BinaryType())] * with_data)
         arrow_schema = to_arrow_schema(schema)
 

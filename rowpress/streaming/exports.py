@@ -19,7 +19,7 @@ from rowpress.operators.changes import latest_per_key
 from rowpress.plans.document import Document
 from rowpress.sinks.file_set import FileSet, csv_name
 from rowpress.sinks.parts import append_parts
-from rowpress.sinks.requests import RequestServer
+from rowpress.sinks.requests import RequestedFiles
 from rowpress.sinks.single_file import write_file
 from rowpress.storage import Location
 from rowpress.streaming.merged_table import MergedTable
@@ -143,9 +143,9 @@ class HourlySummary:
         write_file(self._describe(hours), self._folder / "summary.csv")
 
 
-def served_requests(requests: DataFrame, folder: Location, server: RequestServer) -> DataStreamWriter:
+def served_requests(requests: DataFrame, folder: Location, downloads: RequestedFiles) -> DataStreamWriter:
     """Serve each ``request_id`` once, however late it is repeated."""
-    return _each_new_key(requests, folder, "request_id", lambda batch, _: server.serve(batch))
+    return _each_new_key(requests, folder, "request_id", lambda batch, _: downloads.serve(batch))
 
 
 def _each_batch(stream: DataFrame, folder: Location, handle: Handle) -> DataStreamWriter:

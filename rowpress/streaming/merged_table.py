@@ -79,8 +79,10 @@ class MergedTable:
     def _retire(self, superseded: dict[str, str]) -> None:
         """Delete the superseded partitions that this run wrote. Those of earlier runs stay."""
         for name, version in superseded.items():
-            if version in self._own_versions:
-                self._own_versions[version].remove_folder(name)
+            if own := self._own_versions.get(version):
+                own.remove_folder(name)
+                if not _partitions(own.location):
+                    self._own_versions.pop(version).discard()
 
     def _read(self, state: dict, names: Iterable[str]) -> DataFrame:
         folders = [(self.location / state["versions"][name] / name).uri for name in names]

@@ -80,6 +80,11 @@ def test_parts_never_go_into_a_used_folder(spark, tmp_path):
     assert delivered(tmp_path) == {"notes.txt": b"mine"}
 
 
+def test_a_key_cannot_shadow_a_column_of_the_index(spark, tmp_path):
+    with pytest.raises(InvalidOption, match="n_bytes"):
+        write_parts(Document(spark.range(1).toDF("n_bytes")), tmp_path, keys=["n_bytes"])
+
+
 def test_a_retried_task_leaves_no_trace(spark, tmp_path):
     flaky = failing_at(700, lambda: TaskContext.get().attemptNumber() == 0)
     document = Document(Dataset(shuffled(spark, 999).withColumn("all", F.lit("x")), [flaky], "id"))
