@@ -59,6 +59,8 @@ class Dialect:
     def __post_init__(self):
         for option in _TEXT_OPTIONS:
             self._require(option, isinstance(getattr(self, option), str), "text")
+        for option in ("bom", "guard_formulas"):
+            self._require(option, isinstance(getattr(self, option), bool), "true or false")
         if self.quote:
             self._require("quote", _is_one_byte(self.quote), "empty or one ASCII character")
             self._require("delimiter", _is_one_byte(self.delimiter), "one ASCII character while quoting is on")

@@ -122,7 +122,7 @@ def _value_of(frame: DataFrame, source: Source) -> Value:
         return resolve_path(frame.schema, source)
     column = source(F.struct(*map(exact_column, frame.columns))) if callable(source) else source
     if not isinstance(column, Column):
-        raise InvalidOption("fields", f"{source!r} is not a path, a Column or a function that returns a Column")
+        raise InvalidOption("fields", f"{source!r} is no path and gives no Column; wrap plain Python in python_cell")
     return Value(column, frame.select(column).schema[0].dataType)
 
 

@@ -1,10 +1,15 @@
-"""Bad options are refused by name before any data is read."""
+"""Options work in any combination, and bad ones are refused by name before any data is read."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from rowpress import Dataset, Dialect, InvalidOption, UnmappableText, export, export_each
+from rowpress.functions.literals import small_table
+from tests import brute_force as brute
+from tests import odd_site
 from tests.helpers import delivered, md5
 
 
@@ -18,6 +23,7 @@ from tests.helpers import delivered, md5
         ("quote", "“"),
         ("escape", "ab"),
         ("eol", None),
+        ("bom", "false"),
         ("encoding", "UTF-9"),
         ("encoding", "base64"),
         ("source_encoding", "idna"),
@@ -59,3 +65,27 @@ def test_one_export_failing_does_not_stop_the_others(spark, tmp_path):
     assert delivered(tmp_path) == {"fine": "é\n".encode()}
     with pytest.raises(UnmappableText):
         export(source, exports["narrow"], tmp_path / "narrow")
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_random_option_sets_match_brute_force(spark, tmp_path, seed):
+    pick = random.Random(seed).choice
+    columns = {"n": [None, -10], "at": odd_site.MOMENTS, "score": odd_site.SCORES, "tip": odd_site.MONEY}
+    rows = [{"text": text} | {name: pick(values) for name, values in columns.items()} for text in odd_site.TEXTS]
+    source = small_table(spark, rows, "text string, n int, at timestamp_ntz, score double, tip decimal(12,2)")
+    choices = {
+        "delimiter": list(",; -.:0E\n\r\\"),
+        "enclosure": ["", *"\"' -.:1N\n\r\\"],
+        "newline": ["", "\n", "\r", "\r\n", '\\"', "$0"],
+        "eol": ["", "\n", "\r\n", "\n\n", "¶"],
+        "null_text": ["", "0", '"\r'],
+        "header": [None, ["a b", None]],
+        "set_separator": [False, True],
+        "bom": [False, True],
+        "csv_encoding": list(brute.CODECS),
+        "transcoding": ["lenient", "lenient", "strict"],
+    }
+    exports = {tmp_path / str(at): {name: pick(values) for name, values in choices.items()} for at in range(12)}
+    for target, outcome in export_each(source.checkpoint(), exports).items():
+        content = target.read_bytes() if target.exists() else None
+        assert (outcome.status, content) == brute.profile_export(exports[target], rows), exports[target]
