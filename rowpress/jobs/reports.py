@@ -44,17 +44,18 @@ def export_subtotal_report(spark: SparkSession, data_dir: str, target: PathLike
     Posts that lead to no author form the last group. Returns ``record_no`` and ``line`` as read back.
     """
     posts = read_table(spark, data_dir, "posts")
-    credits = read_table(spark, data_dir, "articles").select(F.col("id").alias("article_id"), "author_id")
-    tips = posts.join(credits, "article_id", "left")
-    sums = [F.count("*").alias("n_posts"), F.lit(None).alias("blank"), exact_sum("tip", scale=2).alias("amount")]
+    authorship = read_table(spark, data_dir, "articles").select(F.col("id").alias("article_id"), "author_id")
+    sums = [F.count("*").alias("n_posts"), exact_sum("tip", scale=2).alias("amount")]
+    per_article = posts.groupBy("article_id").agg(*sums).join(authorship, "article_id", "left")
+    per_author = per_article.groupBy("author_id").agg(*(F.sum(name).alias(name) for name in ("n_posts", "amount")))
     records = Interleaved(
         [
-            Dataset(tips, ["author_id", "id", "title", "tip"]),
-            Dataset(tips.groupBy("author_id").agg(*sums), [F.lit("Subtotal"), "n_posts", "blank", "amount"]),
+            Dataset(posts.join(authorship, "article_id", "left"), ["author_id", "id", "title", "tip"]),
+            Dataset(per_author, [F.lit("Subtotal"), "n_posts", None, "amount"]),
         ],
         order_by=[F.asc_nulls_last("author_id"), RECORD_TYPE, "id"],
     )
-    total = posts.agg(F.lit("Total"), *sums)
+    total = posts.agg(*sums).select(F.lit("Total"), "n_posts", F.lit(None), "amount")
     return write_parts(Document(records, footer=total), target_folder(spark, target)).lines()
 
 

@@ -1,4 +1,4 @@
-"""Reports whose shape comes from the data: discovered columns, cross-tables and subtotals."""
+"""Reports whose shape comes from the data: discovered columns and cross-tables."""
 
 from __future__ import annotations
 
@@ -16,9 +16,9 @@ from rowpress.plans.fields import Spread
 MAX_COLUMNS = 1_000_000
 
 
-def exact_sum(column: str | Column, scale: int = 0) -> Column:
+def exact_sum(column: str, scale: int = 0) -> Column:
     """A sum that cannot overflow its column's type, and is zero without values."""
-    return F.zeroifnull(F.sum((F.col(column) if isinstance(column, str) else column).cast(f"decimal(38,{scale})")))
+    return F.zeroifnull(F.sum(F.col(column).cast(f"decimal(38,{scale})")))
 
 
 def one_column_per_key(frame: DataFrame, key: str, entries: str, dialect: Dialect = DEFAULT) -> Document:

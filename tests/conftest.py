@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any shift of a wall-clock time shows."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Thousands of tiny jobs finish sooner without the JVM's slower, optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        "spark.driver.memory": "2g",
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
