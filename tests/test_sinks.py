@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
 import zlib
 from itertools import pairwise
 
 import pytest
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
 from rowpress import (
@@ -31,7 +33,9 @@ from rowpress import (
     write_resumable,
 )
 from rowpress.operators.verification import check_files, read_back
-from rowpress.sinks.parts import PartFolder, append_parts
+from rowpress.sinks.parts import PartFolder, append_parts, move_once
+from rowpress.sinks.rendering import PartWriter, Staging
+from rowpress.storage import locate
 from tests.helpers import assert_rows, delivered, identities, joined_parts, md5, part_files
 
 
@@ -94,6 +98,24 @@ def test_a_retried_task_leaves_no_trace(spark, tmp_path):
     assert delivered(tmp_path / "files") == {"x.csv": numbers(range(999))}
 
 
+def test_publishing_twice_is_harmless_but_a_lost_file_is_not(spark, tmp_path):
+    folder = locate(spark, tmp_path)
+    (tmp_path / "staged").write_bytes(b"x")
+    for _ in range(2):
+        move_once(folder / "staged", folder / "final")
+    with pytest.raises(FileNotFoundError):
+        move_once(folder / "staged", folder / "other")
+    assert delivered(tmp_path) == {"final": b"x"}
+
+
+def test_task_code_runs_where_the_package_cannot_be_imported(spark, tmp_path):
+    staging = Staging(locate(spark, tmp_path), None)
+    task = cloudpickle.dumps(lambda: PartWriter(staging, b"mark").close())
+    executor = "import pickle, sys; sys.modules['rowpress'] = None; pickle.load(sys.stdin.buffer)()"
+    subprocess.run([sys.executable, "-c", executor], input=task, check=True, timeout=300)
+    assert list(delivered(tmp_path).values()) == [b"mark"]
+
+
 def test_a_strict_failure_leaves_no_parts(spark, tmp_path):
     rows = spark.range(500).selectExpr("if(id = 321, 'é', 'e')")
     with pytest.raises(UnmappableText):
