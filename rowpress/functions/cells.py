@@ -70,10 +70,16 @@ def replace_line_breaks(text: Column, token: str) -> Column:
     return F.when(_holds(text, "\n") | _holds(text, "\r"), replaced).otherwise(text)
 
 
-def terminate(line: Column, dialect: Dialect) -> Column:
-    """Close a line with the dialect's terminator, which also replaces the LFs inside its cells."""
-    eol = F.lit(dialect.eol)
-    return F.concat(line if dialect.eol == "\n" else F.replace(line, F.lit("\n"), eol), eol)
+def with_eol_breaks(line: Column, dialect: Dialect) -> Column:
+    """Replace the LFs inside a line's cells with the dialect's terminator."""
+    if dialect.eol == "\n":
+        return line
+    return F.replace(line, F.lit("\n"), F.lit(dialect.eol))
+
+
+def terminate(content: Column, dialect: Dialect) -> Column:
+    """Close a record with the dialect's terminator."""
+    return F.concat(content, F.lit(dialect.eol))
 
 
 def looks_like_formula(text: Column) -> Column:

@@ -79,10 +79,10 @@ def line_terminator(spark: SparkSession, data_dir: str, target: PathLike | None
     """
     articles = Dataset(read_table(spark, data_dir, "articles"), ["id", "title", "body"], order_by="id")
     terminators = {"crlf": "\r\n", "tilde": "~", "tag": "<EOL>", "none": ""}
-    dialects = {name: Dialect(eol=eol) for name, eol in terminators.items()}
+    documents = {name: Document(articles, dialect=Dialect(eol=eol)) for name, eol in terminators.items()}
     folder = target_folder(spark, target)
-    write_parts_together({folder / name: Document(articles, dialect=dialect) for name, dialect in dialects.items()})
-    records = (articles.record(dialect).alias(f"record_{name}") for name, dialect in dialects.items())
+    write_parts_together({folder / name: document for name, document in documents.items()})
+    records = (document.record().alias(f"record_{name}") for name, document in documents.items())
     return articles.rows().select("id", *records)
 
 

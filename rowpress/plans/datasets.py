@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowpress.dialect import DEFAULT, Dialect
-from rowpress.functions.cells import terminate
+from rowpress.functions.cells import terminate, with_eol_breaks
 from rowpress.plans.fields import Field, csv_line, has_cells
 
 Order = str | Column | Sequence[str | Column]
@@ -64,9 +64,13 @@ class Dataset:
         """The line of a row, without terminator."""
         return csv_line(self.frame, self.fields, dialect)
 
+    def content(self, dialect: Dialect) -> Column:
+        """What a document holds of a row before its terminator."""
+        return with_eol_breaks(self.line(dialect), dialect)
+
     def record(self, dialect: Dialect) -> Column:
         """The text of a row, with terminator."""
-        return terminate(self.line(dialect), dialect)
+        return terminate(self.content(dialect), dialect)
 
     def lines(self, *keep: str | Column, dialect: Dialect = DEFAULT) -> DataFrame:
         """The ``keep`` columns and the ``line`` of every record, in no order and without a shuffle."""
@@ -107,5 +111,5 @@ class Verbatim(Dataset):
     def line(self, dialect: Dialect) -> Column:
         return F.ifnull(self.text, F.lit(""))
 
-    def record(self, dialect: Dialect) -> Column:
-        return F.concat(self.line(dialect), F.lit(dialect.eol))
+    def content(self, dialect: Dialect) -> Column:
+        return self.line(dialect)

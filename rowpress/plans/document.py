@@ -6,11 +6,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowpress.dialect import DEFAULT, Dialect
 from rowpress.errors import InvalidOption
+from rowpress.functions.cells import terminate
 from rowpress.functions.charsets import encode
 from rowpress.plans.datasets import Dataset, Verbatim
 from rowpress.plans.fields import Field, csv_line
@@ -79,7 +80,7 @@ class Document:
         self.header = _one_record("header", header)
         self.footer = footer if callable(footer) else _one_record("footer", footer)
         self.dialect = dialect
-        self._records = [dataset.record(dialect) for dataset in self.datasets]
+        self._contents = [dataset.content(dialect) for dataset in self.datasets]
 
     @classmethod
     def from_layout(
@@ -100,9 +101,13 @@ class Document:
             raise ValueError(f"this export takes a document of one dataset, not of {len(self.datasets)}")
         return self.datasets[0]
 
+    def content(self, section: int = 0) -> Column:
+        """The text, without terminator, of a row of the dataset at that position."""
+        return self._contents[section]
+
     def record(self, section: int = 0) -> Column:
-        """The text, with terminator, of a row of the dataset at that position."""
-        return self._records[section]
+        """The text of such a row with its terminator."""
+        return terminate(self.content(section), self.dialect)
 
     def encoded(self, section: int = 0) -> Column:
         """The bytes of such a row; null if it does not fit a strict charset."""

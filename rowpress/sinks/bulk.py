@@ -16,7 +16,7 @@ from rowpress.storage import PathLike
 
 def write_bulk(document: Document, folder: PathLike, compression: str | None = None) -> dict[str, int]:
     """Write a UTF-8 document of one dataset into a new folder. Returns ``n_records`` and unpacked ``n_bytes``."""
-    dialect, record = document.dialect, F.col("record")
+    dialect = document.dialect
     if dialect.charset.codec != "utf-8":
         raise InvalidOption("encoding", "a bulk export is always UTF-8")
     if not dialect.eol:
@@ -24,10 +24,8 @@ def write_bulk(document: Document, folder: PathLike, compression: str | None = N
     if document.framing() != Framing():
         raise InvalidOption("header", "a bulk export has no header, footer, separator line or mark")
     totals = Observation()
-    n_bytes = F.zeroifnull(F.sum(F.octet_length(record)))
-    records = document.only_dataset.ordered_rows().select(document.record().alias("record"))
+    n_bytes = F.zeroifnull(F.sum(F.octet_length("content") + len(dialect.eol.encode())))
+    records = document.only_dataset.ordered_rows().select(document.content().alias("content"))
     observed = records.observe(totals, F.count("*").alias("n_records"), n_bytes.alias("n_bytes"))
-    # The writer adds the terminator itself. Cutting bytes is direct, whereas characters must be counted.
-    unterminated = F.substring(record.cast("binary"), 1, F.octet_length(record) - len(dialect.eol.encode()))
-    observed.select(unterminated.cast("string")).write.text(str(folder), compression, lineSep=dialect.eol)
+    observed.write.text(str(folder), compression, lineSep=dialect.eol)
     return totals.get
