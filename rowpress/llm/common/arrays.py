@@ -73,9 +73,9 @@ def runs(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def stable_order(values: np.ndarray) -> np.ndarray:
-    """A stable argsort of non-negative integers. Sorting value and index as one word is three times as fast."""
+    """A stable argsort of integers. Sorting value and index as one word is three times as fast."""
     bits = len(values).bit_length()
-    if int(values.max(initial=0)).bit_length() + bits > 63:
+    if max(int(values.max(initial=0)), -int(values.min(initial=0))).bit_length() + bits > 63:
         return np.argsort(values, kind="stable")
     return np.sort(values << bits | np.arange(len(values))) & (1 << bits) - 1
 

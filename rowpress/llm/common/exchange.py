@@ -82,6 +82,17 @@ def send(records: Fields, shards: np.ndarray, block: int = 0) -> pa.Table:
     return messages([field[order] for field in records], sizes, shards[order[starts]], block)
 
 
+def send_in_lanes(records: Fields, shards: np.ndarray, n_shards: int, sender: int) -> pa.Table:
+    """Like :func:`send`, for records that need not meet each other, such as lookups in a stored table.
+
+    A shard that gets many times its share is split into that many lanes; see :func:`for_each_lane`.
+    """
+    sent = send(records, shards)
+    n_lanes = (sent["size"].to_numpy() - 1) * n_shards // (2 * len(shards) + 1) + 1
+    lanes = arrays.spread(arrays.row_hashes([sent["shard"].to_numpy(), np.full(len(sent), sender)]), n_lanes)
+    return sent.set_column(1, "block", [lanes])
+
+
 def bundle(parts: Fields, block: int) -> pa.Table:
     """Arrays of any lengths as messages that stay with a block. Their shard numbers are negative."""
     return pa.concat_tables(messages([part], [len(part)], -1 - number, block) for number, part in enumerate(parts))
@@ -103,6 +114,16 @@ def for_each(sent: DataFrame, key: str, work: Callable[[int, pa.Table], pa.Table
     return sent.groupBy(key).applyInArrow(lambda received: work(received[key][0].as_py(), received), schema)
 
 
+def for_each_lane(sent: DataFrame, work: Callable[[int, int, pa.Table], pa.Table]) -> DataFrame:
+    """The messages that ``work(shard, sender, messages)`` makes of each lane. ``sender`` numbers the lane."""
+
+    def in_lane(received):
+        shard, lane = received["shard"][0].as_py(), received["block"][0].as_py()
+        return work(shard, (lane << 32) + shard, received)
+
+    return sent.groupBy("shard", "block").applyInArrow(in_lane, MESSAGES)
+
+
 def from_blocks(texts: DataFrame, work: Callable[[int, pa.RecordBatch], pa.Table]) -> DataFrame:
     """The messages that ``work(number, block)`` makes of each block of texts.
 

@@ -56,12 +56,17 @@ def spaced_words(texts: pa.Array) -> Words:
 
 def plain_words(texts: pa.Array) -> Words:
     """Runs of letters, marks and digits of any script, in lower case. Punctuation only separates."""
+    lowered = pc.utf8_lower(well_formed(texts))
+    return _split(pc.replace_substring_regex(lowered, r"[^\x00-\x7f\pL\pM\pN]", " "), _PLAIN)
+
+
+def well_formed(texts: pa.Array) -> pa.Array:
+    """The texts with U+FFFD for any bytes that are not UTF-8, which Spark lets into its strings."""
     try:
         texts.validate(full=True)
+        return texts
     except pa.ArrowInvalid:
-        raw = texts.cast(pa.large_binary()).to_pylist()
-        texts = pa.array([(text or b"").decode(errors="replace") for text in raw], pa.string())
-    return _split(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " "), _PLAIN)
+        return pa.array([(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()])
 
 
 def shingles(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

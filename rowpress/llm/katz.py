@@ -1,0 +1,444 @@
+"""An n-gram language model with Good-Turing discounts and Katz backoff (Katz, 1987).
+
+    P(w | h) = d(c) * c / total(h)          where h is followed by w, c times
+             = weight(h) * P(w | h')        otherwise, with h' being h without its first word
+
+    weight(h) = (1 - sum of P(w | h) over the seen w) / (1 - sum of P(w | h') over the same w)
+
+Every n-gram of the corpus is kept, however rare. What the discounts take from single words goes to
+the unknown word. Where they take nothing from a context, its total is raised by one, so that no text
+is impossible.
+
+Each order is a Parquet table partitioned by a hash of the context, and a task reads just the partition
+that it serves. A very frequent context is spread over all partitions by the word that follows it.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rowpress.llm.common import arrays, exchange
+from rowpress.llm.common.frames import identified_texts, releasing_shuffles, store, text_bytes
+from rowpress.llm.common.words import spaced_words
+from rowpress.storage import Location, PathLike, locate, scratch
+
+# Counts above this are reliable and keep their full value.
+_DISCOUNTED = 5
+_END = arrays.GOLDEN
+_MOST_HOT_CONTEXTS = 100_000
+_BYTES_PER_TOKEN = 6
+_TOKENS_PER_WORD_RECORD = 4
+# Log probabilities are summed as whole multiples of this, so that the order of the terms does not show.
+_LOG_UNIT = 2.0**-28
+_SUM_FIELDS = ("doc_id", "n_tokens", "n_known", "base_score", "score")
+
+
+def good_turing_discounts(frequencies: Counter[int]) -> list[float]:
+    """The factor for the counts 0, 1, …; the last holds for all higher ones.
+
+    ``frequencies[r]`` is the number of n-grams seen r times. Where the corpus is too small for a
+    factor between 0 and 1, the count is not discounted.
+    """
+    discounts = [1.0] * (_DISCOUNTED + 2)
+    share = (_DISCOUNTED + 1) * frequencies[_DISCOUNTED + 1] / frequencies[1] if frequencies[1] else 1
+    for count in range(1, _DISCOUNTED + 1):
+        if frequencies[count] and share < 1:
+            factor = ((count + 1) * frequencies[count + 1] / (count * frequencies[count]) - share) / (1 - share)
+            discounts[count] = factor if 0 < factor < 1 else 1.0
+    return discounts
+
+
+@dataclass(frozen=True)
+class _Summary:
+    """The part of a model that every task gets.
+
+    Word ids are grouped by count: those from ``first_ids[i]`` on were seen ``word_counts[i]`` times.
+    N tokens have fewer than sqrt(2N) different counts. Id 0 is the unknown word. ``discounts`` and
+    ``frequent`` have one entry per order; the latter lists about 100,000 n-grams at most.
+    """
+
+    n_shards: int
+    first_ids: list[int] = field(default_factory=list)
+    word_counts: list[int] = field(default_factory=list)
+    n_tokens: int = 0
+    n_words: int = 0
+    word_total: int = 1
+    unknown_probability: float = 1.0
+    end_id: int = 0
+    discounts: list[list[float]] = field(default_factory=list)
+    frequent: list[list[list[int]]] = field(default_factory=list)
+
+
+@dataclass(frozen=True)
+class KatzModel:
+    """A stored model. Tokens are the words between ASCII white space, with A-Z in lower case, and one end.
+
+    A null or empty text is just the end token. Rows without an id are left out, and rows that repeat an
+    id count once, with the greatest of their texts. Trained on nothing, the model knows no word and gives
+    every text the score 0.
+    """
+
+    location: Location
+    summary: _Summary
+
+    @classmethod
+    def train(
+        cls,
+        docs: DataFrame,
+        path: PathLike,
+        order: int = 3,
+        passes: int = 4,
+        shard_records: int = exchange.SHARD_RECORDS,
+    ) -> KatzModel:
+        """Count all n-grams up to ``order`` into the unused folder ``path``.
+
+        Orders from 3 on are shuffled in ``passes`` parts, which divides the scratch space they need.
+        """
+        spark, texts = docs.sparkSession, identified_texts(docs)
+        location = locate(spark, path)
+        if location.names():
+            raise FileExistsError(f"{location} is not empty")
+        n_shards = exchange.shard_count(text_bytes(texts) // _BYTES_PER_TOKEN, shard_records)
+        model = cls(location, _Summary(n_shards))._with_words(texts, shard_records)
+        with scratch(spark, "tokens") as folder:
+            tokens = store(model._with_ids(texts, _keep_tokens), folder)
+            for width in range(2, order + 1):
+                n_passes = min(passes, n_shards) if width > 2 else 1
+                for number in range(n_passes):
+                    model._write(f"counts/order={width}", model._count(tokens, width, number, n_passes))
+                model = model._with_weights(spark, width, shard_records)
+        (location / "model.json").write_json(asdict(model.summary))
+        return model
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: PathLike) -> KatzModel:
+        """A model that :meth:`train` has finished."""
+        location = locate(spark, path)
+        return cls(location, _Summary(**(location / "model.json").read_json()))
+
+    def score(self, docs: DataFrame, passes: int = 4) -> DataFrame:
+        """Per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+
+        ``score`` is the log10 probability of the whole text. ``base_score`` is that under single words
+        with half a count added to each, for comparison. The documents are taken in ``passes`` parts.
+        """
+
+        def as_rows(_, received):
+            *counts, base, score = _sum_by_document(exchange.records_of(received, len(_SUM_FIELDS)))
+            return pa.table([*counts, base.view(np.float64), score * _LOG_UNIT], names=_SUM_FIELDS)
+
+        texts, parts = identified_texts(docs), []
+        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        passes, order = min(passes, self.summary.n_shards), len(self.summary.discounts)
+        for number in range(passes):
+            flow = self._with_ids(texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == number), self._start)
+            for width in range(order, 1, -1):
+                flow = exchange.for_each_lane(flow, partial(self._evaluate, width))
+            parts.append(store(exchange.for_each(flow, "shard", as_rows, schema)))
+        return reduce(DataFrame.union, parts)
+
+    # Words
+
+    @property
+    def _word_shards(self) -> int:
+        return self.summary.n_shards // _TOKENS_PER_WORD_RECORD + 1
+
+    def _with_words(self, texts: DataFrame, shard_records: int) -> KatzModel:
+        def send_words(_, block):
+            hashes = _tokens(block["text"])[0]
+            first, groups = arrays.distinct([hashes])
+            return exchange.send([hashes[first], np.bincount(groups)], arrays.spread(hashes[first], self._word_shards))
+
+        def count_words(shard, received):
+            hashes, counts = exchange.records_of(received, 2)
+            first, groups = arrays.distinct([hashes])
+            counts = arrays.group_sums(groups, counts, len(first))
+            by_count = arrays.stable_order(counts)
+            return exchange.bundle([hashes[first][by_count], counts[by_count]], shard)
+
+        def count_counts(shard):
+            return pa.table(np.unique(self._read("words", shard, 2)[1], return_counts=True), names=["seen", "words"])
+
+        sent = exchange.from_blocks(texts, send_words)
+        self._write("words", exchange.for_each(sent, "shard", count_words, exchange.MESSAGES))
+        per_shard = _each_shard(texts.sparkSession, self._word_shards, count_counts, "seen long, words long")
+        classes = sorted(per_shard.groupBy("seen").agg(F.sum("words"), F.max("words")).collect(), reverse=True)
+        discounts = good_turing_discounts(Counter({seen: words for seen, words, _ in classes}))
+        counts, n_words, widest = np.array(classes, np.int64).reshape(-1, 3).T
+        n_tokens = int(counts @ n_words)
+        total, left_over = _normalise(n_tokens, (counts - _discounted(counts, discounts)) @ n_words)
+        summary = _Summary(
+            self.summary.n_shards,
+            first_ids=arrays.offsets([1, *widest * self._word_shards])[:-1].tolist(),
+            word_counts=[0, *counts.tolist()],
+            n_tokens=n_tokens,
+            n_words=int(n_words.sum()),
+            word_total=int(total),
+            unknown_probability=float(left_over),
+            discounts=[discounts],
+        )
+        model = replace(self, summary=summary)
+
+        def frequent_words(shard):
+            hashes, counts = model._read("words", shard, 2)
+            hashes = hashes[(counts > model._hot_count(shard_records)) | (hashes.view(np.uint64) == _END)]
+            return pa.table({"is_end": hashes.view(np.uint64) == _END, "id": model._ids(shard, [hashes])[0]})
+
+        found = _each_shard(texts.sparkSession, self._word_shards, frequent_words, "is_end boolean, id long").collect()
+        end_id = next((row.id for row in found if row.is_end), 0)
+        return replace(self, summary=replace(summary, end_id=end_id, frequent=[sorted([row.id] for row in found)]))
+
+    def _ids(self, shard: int, hashes: exchange.Fields) -> list[np.ndarray]:
+        """The ids of word hashes that belong to one shard."""
+        known, counts = self._read("words", shard, 2)
+        starts, lengths = arrays.runs(arrays.changes(counts))
+        first_ids = dict(zip(self.summary.word_counts, self.summary.first_ids))
+        ids = np.repeat(np.array([first_ids[count] for count in counts[starts].tolist()], np.int64), lengths)
+        ids += arrays.ranges(0, lengths) * self._word_shards + shard
+        return [np.append(ids, 0)[arrays.find_rows([known], hashes)]]
+
+    def _with_ids(self, texts: DataFrame, work: Callable[..., pa.Table]) -> DataFrame:
+        """The messages that ``work(number, doc_ids, lengths, token ids)`` makes of each block of texts."""
+
+        def ask_for_ids(number, block):
+            hashes, lengths = _tokens(block["text"])
+            first, groups = arrays.distinct([hashes])
+            memo = [block["doc_id"].to_numpy(), lengths, groups]
+            return exchange.ask([hashes[first]], arrays.spread(hashes[first], self._word_shards), number, memo)
+
+        def use_ids(number, memo, answers):
+            doc_ids, lengths, groups = memo
+            return work(number, doc_ids, lengths, answers[0][groups])
+
+        asked = exchange.from_blocks(texts, ask_for_ids)
+        return exchange.answered(asked, (1, 1), self._ids, use_ids, exchange.MESSAGES)
+
+    def _word_counts(self, ids: np.ndarray) -> np.ndarray:
+        return np.array(self.summary.word_counts)[np.searchsorted(self.summary.first_ids, ids, "right") - 1]
+
+    def _word_probabilities(self, ids: np.ndarray) -> np.ndarray:
+        known = _discounted(self._word_counts(ids), self.summary.discounts[0]) / self.summary.word_total
+        return np.where(ids > 0, known, self.summary.unknown_probability)
+
+    # Longer n-grams
+
+    def _hot_count(self, shard_records: int) -> int:
+        return max(shard_records // 8, self.summary.n_tokens // _MOST_HOT_CONTEXTS)
+
+    def _hot_contexts(self, width: int) -> np.ndarray:
+        """The contexts of an order that are spread out. Every partition of its tables starts with them."""
+        return np.array(self.summary.frequent[width - 2], np.int64).reshape(-1, width - 1).T.copy()
+
+    def _shards_of(self, grams: np.ndarray) -> np.ndarray:
+        hashes = arrays.row_hashes(grams[:-1])
+        hot = arrays.find_sorted(np.sort(arrays.row_hashes(self._hot_contexts(len(grams)))), hashes) >= 0
+        hashes[hot] = arrays.row_hashes([hashes[hot], grams[-1][hot]])
+        return arrays.spread(hashes, self.summary.n_shards)
+
+    def _grams(self, ids: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+        """Each token after those before it. End tokens stand in for what precedes a text."""
+        grams = np.empty((width, len(ids)), np.int64)
+        grams[-1] = ids
+        for row in range(width - 2, -1, -1):
+            grams[row, 1:] = grams[row + 1, :-1]
+            grams[row, arrays.offsets(lengths)[:-1]] = self.summary.end_id
+        return grams
+
+    def _count(self, tokens: DataFrame, width: int, number: int, passes: int) -> DataFrame:
+        """One pass's partitions of an order. Each n-gram picks up its probability one order down on the way."""
+
+        def to_context(grams, counts, lower):
+            return exchange.send([*grams, counts, lower], self._shards_of(grams))
+
+        def send_grams(block, received):
+            grams = self._grams(*exchange.unbundle(received), width)
+            grams = grams.compress(self._shards_of(grams) % passes == number, axis=1)
+            first, groups = arrays.distinct(grams)
+            grams, counts = grams.take(first, axis=1), np.bincount(groups)
+            if width == 2:
+                return to_context(grams, counts, self._word_probabilities(grams[1]))
+            return exchange.send_in_lanes([*grams, counts], self._shards_of(grams[1:]), self.summary.n_shards, block)
+
+        def add_lower(shard, _, received):
+            records = exchange.records_of(received, width + 1)
+            return to_context(records[:-1], records[-1], self._look_up(shard, records[1:-1])[0])
+
+        def count_grams(shard, received):
+            records, hot = exchange.records_of(received, width + 2), self._hot_contexts(width)
+            *history, words, counts, lower = records.take(arrays.stable_order(records[0]), axis=1)
+            history = np.concatenate([hot, history], axis=1)
+            contexts, context = arrays.distinct(history)
+            context = context[hot.shape[1] :]
+            first, groups = arrays.distinct([context, words])
+            by_context = arrays.stable_order(context[first])
+            counts, first = arrays.group_sums(groups, counts, len(first))[by_context], first[by_context]
+            n_followers = np.bincount(context[first], minlength=len(contexts))
+            log_unseen = np.log1p(-arrays.list_sums(lower[first].view(np.float64), n_followers))
+            return exchange.bundle([n_followers, words[first], counts, _bits(log_unseen), *history[:, contexts]], shard)
+
+        sent = exchange.for_each(tokens, "block", send_grams, exchange.MESSAGES)
+        if width > 2:
+            sent = exchange.for_each_lane(sent, add_lower)
+        return exchange.for_each(sent, "shard", count_grams, exchange.MESSAGES)
+
+    def _with_weights(self, spark: SparkSession, width: int, shard_records: int) -> KatzModel:
+        """Derive an order's discounts, and store each context's total and backoff weight."""
+        n_hot, table = self._hot_contexts(width).shape[1], f"counts/order={width}"
+
+        def survey(shard):
+            n_followers, words, counts, log_unseen, *history = self._read(table, shard, width + 3)
+            context = arrays.owners(n_followers)
+            frequencies = np.bincount(counts[counts <= _DISCOUNTED + 1])
+            frequent = np.flatnonzero(counts > self._hot_count(shard_records))
+            grams = np.stack([*(ids[context[frequent]] for ids in history), words[frequent]], axis=1)
+            # Per hot context: its followers' probability one order down, then its tokens by their n-gram's count.
+            sums, hot = np.zeros((n_hot, _DISCOUNTED + 2)), context < n_hot
+            np.add.at(sums, (context[hot], np.minimum(counts[hot], _DISCOUNTED + 1)), counts[hot])
+            sums[: len(log_unseen), 0] = -np.expm1(_floats(log_unseen[:n_hot]))
+            rows = [("frequency", [count], n) for count, n in enumerate(frequencies.tolist())]
+            rows += [("frequent", gram, 0) for gram in grams.tolist()]
+            rows += [("hot", cell, sums[*cell]) for cell in np.argwhere(sums).tolist()]
+            kinds = pa.struct({"kind": pa.string(), "key": pa.list_(pa.int64()), "value": pa.float64()})
+            return pa.Table.from_struct_array(pa.array(rows, kinds))
+
+        facts = _each_shard(spark, self.summary.n_shards, survey, "kind string, key array<long>, value double")
+        frequencies, frequent, hot_sums = Counter(), {(self.summary.end_id,) * width}, np.zeros((n_hot, _DISCOUNTED + 2))
+        for kind, key, value in facts.groupBy("kind", "key").sum("value").collect():
+            if kind == "frequency":
+                frequencies[key[0]] = int(value)
+            elif kind == "frequent":
+                frequent.add(tuple(key))
+            else:
+                hot_sums[*key] = value
+        discounts = good_turing_discounts(frequencies)
+
+        def weigh(shard):
+            n_followers, _, counts, log_unseen = self._read(table, shard, 4)
+            totals = arrays.list_sums(counts, n_followers)[n_hot:]
+            taken = arrays.list_sums(counts - _discounted(counts, discounts), n_followers)[n_hot:]
+            totals, left_over = _normalise(
+                np.append(hot_sums[:, 1:].sum(axis=1).astype(np.int64), totals),
+                np.append(hot_sums @ (1 - np.array(discounts)), taken),
+            )
+            log_unseen = np.append(np.log1p(-hot_sums[:, 0]), _floats(log_unseen[n_hot:]))
+            return exchange.bundle([totals, _bits(np.log(left_over) - log_unseen)], shard)
+
+        self._write(f"weights/order={width}", _each_shard(spark, self.summary.n_shards, weigh, exchange.MESSAGES))
+        grown = {
+            "discounts": [*self.summary.discounts, discounts],
+            "frequent": [*self.summary.frequent, sorted(map(list, frequent))],
+        }
+        return replace(self, summary=replace(self.summary, **grown))
+
+    def _look_up(self, shard: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's probability, or its context's backoff weight if it is unseen, and whether it is."""
+        width = len(grams)
+        n_followers, words, counts, _, *history = self._read(f"counts/order={width}", shard, width + 3)
+        totals, log_weights = self._read(f"weights/order={width}", shard, 2)
+        context = arrays.find_rows(history if len(n_followers) else self._hot_contexts(width), grams[:-1])
+        asked = np.zeros(len(totals) + 1, bool)
+        asked[context] = True
+        owner = arrays.owners(n_followers)
+        rows = np.flatnonzero(asked[owner])
+        found = arrays.find_rows([owner[rows], words[rows]], [context, grams[-1]])
+        seen = found >= 0
+        factors = np.exp(_floats(np.append(log_weights, 0)[context]))
+        factors[seen] = _discounted(counts[rows[found[seen]]], self.summary.discounts[width - 1]) / totals[context[seen]]
+        return factors, ~seen
+
+    # Scoring. Tokens travel down the orders, and their documents' sums travel along under negative shard numbers.
+
+    def _start(self, block: int, doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> pa.Table:
+        summary, counts = self.summary, self._word_counts(ids)
+        base = np.log10((counts + 0.5) / (summary.n_tokens + 0.5 * (summary.n_words + 1)))
+        facts = [doc_ids, lengths, arrays.list_sums(counts > 0, lengths), arrays.list_sums(base, lengths), 0 * lengths]
+        onward = self._descend(self._grams(ids, lengths, len(summary.discounts)), np.repeat(doc_ids, lengths), block)
+        return pa.concat_tables([self._to_sums(facts), onward])
+
+    def _evaluate(self, width: int, shard: int, sender: int, received: pa.Table) -> pa.Table:
+        """One step of the recursion: settle the seen n-grams, and back off with the others."""
+        if shard < 0:
+            return self._to_sums(_sum_by_document(exchange.records_of(received, len(_SUM_FIELDS))))
+        records = exchange.records_of(received, width + 1)
+        factors, unseen = self._look_up(shard, records[:-1])
+        rest = records[1:].compress(unseen, axis=1)
+        return pa.concat_tables([self._multiply(records[-1], factors), self._descend(rest[:-1], rest[-1], sender)])
+
+    def _descend(self, grams: np.ndarray, doc_ids: np.ndarray, sender: int) -> pa.Table:
+        if len(grams) == 1:
+            return self._multiply(doc_ids, self._word_probabilities(grams[0]))
+        return exchange.send_in_lanes([*grams, doc_ids], self._shards_of(grams), self.summary.n_shards, sender)
+
+    def _multiply(self, doc_ids: np.ndarray, factors: np.ndarray) -> pa.Table:
+        doc_ids, logs = _sum_by_document([doc_ids, np.rint(np.log10(factors) / _LOG_UNIT).astype(np.int64)])
+        return self._to_sums([doc_ids, *np.zeros((3, len(logs)), np.int64), logs])
+
+    def _to_sums(self, sums: exchange.Fields) -> pa.Table:
+        return exchange.send(sums, -1 - arrays.spread(arrays.mix(sums[0]), self._word_shards))
+
+    # Tables
+
+    def _write(self, table: str, partitions: DataFrame) -> None:
+        with releasing_shuffles(partitions.sparkSession):
+            partitions.write.mode("append").partitionBy("block").parquet((self.location / table).uri)
+
+    def _read(self, table: str, shard: int, n_arrays: int) -> list[np.ndarray]:
+        """The first arrays of one partition, which are empty if nothing fell into it."""
+        folder = self.location / f"{table}/block={shard}"
+        files = [folder / name for name in folder.names() if name.startswith("part-")]
+        if not files:
+            return list(np.zeros((n_arrays, 0), np.int64))
+        stored = pa.concat_tables(pq.ParquetFile(file.open_read()).read(use_threads=False) for file in files)
+        return exchange.unbundle(stored)[:n_arrays]
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words, with an end after each text, and their number per text."""
+    words = spaced_words(texts)
+    return np.insert(words.hashes, np.cumsum(words.counts), _END), words.counts + 1
+
+
+def _keep_tokens(block: int, _: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> pa.Table:
+    return exchange.bundle([ids, lengths], block)
+
+
+def _discounted(counts: np.ndarray, discounts: list[float]) -> np.ndarray:
+    return counts * np.array(discounts)[np.minimum(counts, _DISCOUNTED + 1)]
+
+
+def _normalise(totals: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each context's denominator and the probability left for unseen words, given what the discounts took."""
+    raised = taken == 0
+    return totals + raised, (taken + raised) / (totals + raised)
+
+
+def _sum_by_document(records: exchange.Fields) -> list[np.ndarray]:
+    first, groups = arrays.distinct(records[:1])
+    return [records[0][first], *(arrays.group_sums(groups, values, len(first)) for values in records[1:])]
+
+
+def _each_shard(spark: SparkSession, n_shards: int, work: Callable[[int], pa.Table], schema: str) -> DataFrame:
+    def in_turn(batches: Iterable[pa.RecordBatch]):
+        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+            yield from work(shard).to_batches()
+
+    n_tasks = min(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return spark.range(0, n_shards, 1, n_tasks).mapInArrow(in_turn, schema)
+
+
+def _bits(logs: np.ndarray) -> np.ndarray:
+    """Logarithms are stored in single precision, as is usual for such models."""
+    return logs.astype(np.float32).view(np.uint32)
+
+
+def _floats(bits: np.ndarray) -> np.ndarray:
+    return bits.astype(np.uint32).view(np.float32).astype(np.float64)
