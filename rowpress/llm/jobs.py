@@ -21,8 +21,10 @@ from rowpress.llm.pseudonyms import pseudonymise
 from rowpress.llm.repeats import remove_repeats
 from rowpress.llm.spot_signatures import SpotSignatures
 from rowpress.llm.token_files import read_tokens, write_tokens
+from rowpress.llm.toxicity import ToxicityModel
 from rowpress.storage import PathLike, target_folder
 
+TOXIC_FROM = 0.7
 END_ID = 2
 
 _TOKENIZER = "word_bpe_49k.json"
@@ -106,6 +108,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.sizes.drop("source").join(used, "doc_id", "left").fillna(0, "taken")
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A classifier fitted to the documents that the ``labels`` table covers, less a held-out third."""
+    labels = read_table(docs.sparkSession, data_dir, "labels").filter(~held_out(3))
+    return ToxicityModel.train(docs.select("doc_id", "text").join(labels.withColumnRenamed("toxic", "label"), "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; ``predicted`` is 1 for those to reject."""
+    docs = read_table(spark, data_dir, "documents")
+    score = toxicity_model(docs, data_dir).score("text")
+    scored = docs.select("doc_id", held_out(3).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def token_checksums(docs: DataFrame, target: PathLike | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files, and from them return each document's ``start``, ``n_tokens`` and ``ids_crc32``.
 
