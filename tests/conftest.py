@@ -1,12 +1,10 @@
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 
 from rowpress.session import build_session
 from tests import odd_site
+from tests.helpers import sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +29,7 @@ def spark(tmp_path_factory):
 def data_dir(request, spark, tmp_path_factory) -> str:
     """The site's tables: awkward hand-made rows, no rows at all, and the generated sample."""
     if request.param == "sample":
-        return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+        return sample_dir("sf0.001")
     folder = tmp_path_factory.mktemp(request.param)
     odd_site.write_tables(folder, odd_site.tables() if request.param == "odd" else {})
     return str(folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -10,11 +11,19 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from rowpress.sources.tables import SCHEMAS
 
 
+def sample_dir(name: str) -> str:
+    """The folder of the generated sample with that name, such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     """The distinct rows of a table by its first column, in that column's order."""
     table = pq.read_table(f"{data_dir}/{name}.parquet")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from rowpress import __main__ as command_line
-from tests.helpers import joined_parts
+from tests.helpers import joined_parts, sample_dir
 
 
 @pytest.fixture
@@ -25,7 +23,7 @@ def test_export_writes_parts_or_one_file(spark, run, tmp_path):
 
 
 def test_a_job_delivers_to_its_target(spark, run, tmp_path):
-    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    data_dir = sample_dir("sf0.001")
     run("run", "write_named_file", data_dir, "--target", tmp_path, "--save-result", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).first().n_bytes == (tmp_path / "articles.csv").stat().st_size
 

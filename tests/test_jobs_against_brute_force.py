@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import groupby
@@ -12,7 +11,7 @@ from operator import itemgetter
 from rowpress.jobs import audits, charsets, deliveries, dialects, documents, fields, json_feeds
 from tests import brute_force as brute
 from tests.brute_force import CODECS, MALFORMED
-from tests.helpers import assert_rows, delivered, joined_parts, md5, table_rows
+from tests.helpers import assert_rows, delivered, joined_parts, md5, sample_dir, table_rows
 
 LEGACY_CODECS = {"utf-8": "utf-8", "iso-8859-1": "latin-1", "sjis": "shift_jis", "windows-1251": "cp1251"}
 
@@ -153,7 +152,7 @@ def test_guess_source_charset_answers_for_every_row(spark, data_dir):
 
 
 def test_guess_source_charset_is_accurate_on_held_out_rows(spark):
-    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    data_dir = sample_dir("sf0.01")
     rows = table_rows(data_dir, "legacy_articles")
     telling = {row["id"] for row in rows if not ((row["title"] or b"") + (row["body"] or b"")).isascii()}
     guesses = charsets.guess_source_charset(spark, data_dir).collect()
