@@ -87,8 +87,9 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], volume: float
     """Share out the volume by weight. What exceeds a source's cap goes to the others, again by weight."""
     if len(weights) != len(sizes) or min([volume, max_epochs, *weights]) < 0:
         raise ValueError("each source needs a weight, and weights, volume and max_epochs must not be negative")
-    caps, weights = [Fraction(max_epochs) * size for size in sizes], list(map(Fraction, weights))
-    left, weight_left, targets = Fraction(volume) * sum(sizes), sum(weights), [Fraction(0)] * len(sizes)
+    volume, max_epochs, *weights = (Fraction(str(number)) for number in (volume, max_epochs, *weights))
+    caps = [max_epochs * size for size in sizes]
+    left, weight_left, targets = volume * sum(sizes), sum(weights), [Fraction(0)] * len(sizes)
     for source in sorted((n for n, weight in enumerate(weights) if weight), key=lambda n: caps[n] / weights[n]):
         targets[source] = min(caps[source], left * weights[source] / weight_left)
         left, weight_left = left - targets[source], weight_left - weights[source]
