@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 MEDIA_TYPE = "text/csv"
 EXTENSION = ".csv"
 
-# File systems allow 255 bytes in a name, and a character takes up to four.
+# File systems allow 255 bytes in a name.
 _MAX_NAME_BYTES = 255
-_MAX_NAME_CHARACTERS = _MAX_NAME_BYTES // 4
 
 
 def wants_csv(url_path: Column, accept: Column) -> Column:
@@ -26,6 +25,12 @@ def download_name(url_path: Column, chosen: Column) -> Column:
 
 
 def storable_name(name: Column) -> Column:
-    """A name as one visible path segment: separators, controls and leading dots become ``-``."""
+    """A name as one visible path segment: separators, controls and leading dots become ``-``.
+
+    A name too long for a file system loses as few characters as it must, just before its extension.
+    """
     safe = F.regexp_replace(name, r"^[._]+|[/\\:\p{Cntrl}]", "-")
-    return F.when(F.octet_length(safe) <= _MAX_NAME_BYTES, safe).otherwise(F.left(safe, F.lit(_MAX_NAME_CHARACTERS)))
+    extension = F.regexp_extract(safe, r"(\.\w{1,16}){1,2}\z", 0)
+    stem_bytes = F.substring(safe.cast("binary"), 1, _MAX_NAME_BYTES - F.length(extension))
+    stem = F.regexp_replace(F.make_valid_utf8(stem_bytes.cast("string")), r"\uFFFD\z", "")
+    return F.when(F.octet_length(safe) <= _MAX_NAME_BYTES, safe).otherwise(F.concat(stem, extension))

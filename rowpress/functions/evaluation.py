@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A function call compiles to up to 100 bytes, and the JVM optimises no method beyond 8000.
-_MAX_CALLS = 80
-
 
 def apply_lambdas(value: Column, *lambdas: str) -> Column:
     """Pass a value through SQL lambdas such as ``x -> x * x``, computing each argument once per row."""
@@ -15,16 +12,3 @@ def apply_lambdas(value: Column, *lambdas: str) -> Column:
     for function in lambdas:
         values = F.call_function("transform", values, F.expr(function))
     return F.get(values, 0)
-
-
-def in_small_methods(*columns: Column) -> list[Column]:
-    """The same text or binary columns, arranged so that the JVM compiles a projection of them all.
-
-    Whole-stage code generation puts a projection into one method, and the JVM only interprets a
-    method that is very long, at a third of the speed. Spark generates many small methods instead
-    for a projection that holds a higher-order function, so a large one is given a trivial one.
-    """
-    if sum(str(column).count("(") for column in columns) <= _MAX_CALLS:
-        return list(columns)
-    first_position = apply_lambdas(F.lit(1), "same -> same")
-    return [F.substr(columns[0], first_position), *columns[1:]]

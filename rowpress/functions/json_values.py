@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowpress.functions.evaluation import apply_lambdas
+from rowpress.functions.json_text import FLAT_MARK, NUMBER_MARK, STEP_MARK, parsable
 from rowpress.functions.literals import quoted
+from rowpress.functions.numbers import plain_decimal
 
 # The kind of a JSON value by the start of its variant type. Every other type is a number.
 _KINDS = "OBJE:object,ARRA:array,STRI:string,BOOL:boolean,VOID:null"
 
-_TYPED = "value -> named_struct('value', value, 'type', schema_of_variant(value))"
-
-# A variant holds a JSON number as a double only if it has an exponent or more than 38 digits.
-_SCALAR_TEXT = """it -> CASE
-    WHEN it.type = 'BOOLEAN' THEN if(boolean(it.value), '1', '')
-    WHEN it.type = 'DOUBLE' THEN format_number(double(it.value), '0.' || repeat('#', 340))
-    WHEN it.type = 'BIGINT' OR startswith(it.type, 'DECIMAL') THEN to_json(it.value)
-    WHEN NOT endswith(it.type, '>') THEN string(it.value)
-END"""
-
 _NODES = "array<struct<path:string,reachable:boolean,value:variant>>"
 
 
@@ -29,10 +22,11 @@ def with_parsed(frame: DataFrame, payload: str, name: str) -> DataFrame:
 
     Spark's parser ignores whatever follows the first value. Parsing the text as the first element
     of a pair, with its own hash as the second, shows whether anything did. The value comes out of
-    a generator so that later filters use it and do not parse the text again.
+    a generator so that later filters use it and do not parse the text again. The text that was
+    parsed, see :mod:`rowpress.functions.json_text`, is added as ``<name>_json``.
     """
-    seal = F.xxhash64(payload)
-    sealed = F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]"))
+    frame, seal = frame.withColumn(f"{name}_json", parsable(F.col(payload))), F.xxhash64(payload)
+    sealed = F.concat(F.lit("["), f"{name}_json", F.lit(","), seal.cast("string"), F.lit("]"))
 
     def unsealed(pair: Column) -> Column:
         return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
@@ -48,7 +42,13 @@ def opens_object(payload: str) -> Column:
 def kind_of(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number`` or ``boolean``; ``null`` for JSON null and for no value."""
     variant_type = F.substring(F.ifnull(F.schema_of_variant(value), F.lit("VOID")), 1, 4)
-    return F.ifnull(F.try_element_at(F.str_to_map(F.lit(_KINDS)), variant_type), F.lit("number"))
+    named = F.ifnull(F.try_element_at(F.str_to_map(F.lit(_KINDS)), variant_type), F.lit("number"))
+    return _once(named, lambda kind: F.when((kind == "string") & _is_marked_number(value), "number").otherwise(kind))
+
+
+def is_integer(value: Column) -> Column:
+    """Whether a parsed value is a number that was written without fraction and exponent."""
+    return (F.schema_of_variant(value) == "BIGINT") | value.try_cast("string").rlike(f"^{NUMBER_MARK}-?[0-9]+$")
 
 
 def member(value: Column, step: str) -> Column:
@@ -76,7 +76,18 @@ def scalar_text(value: Column) -> Column:
     Strings are unescaped, numbers are plain decimals without trailing fraction zeros, true is
     ``1`` and false is empty.
     """
-    return apply_lambdas(value, _TYPED, _SCALAR_TEXT)
+
+    def text_of(value: Column, variant_type: Column) -> Column:
+        text = value.cast("string")
+        return (
+            F.when(variant_type == "BOOLEAN", F.when(value.cast("boolean"), "1").otherwise(""))
+            .when((variant_type == "BIGINT") | variant_type.startswith("DECIMAL"), F.to_json(value))
+            .when(variant_type.endswith(">"), None)
+            .when((variant_type == "DOUBLE") | _is_marked_number(value), plain_decimal(F.replace(text, F.lit(NUMBER_MARK))))
+            .otherwise(text)
+        )
+
+    return _once(value, lambda value: _once(F.schema_of_variant(value), lambda found: text_of(value, found)))
 
 
 def leaves(payload: Column, value: Column) -> Column:
@@ -106,16 +117,26 @@ def _children(node: Column) -> Column:
     positions = F.transform(
         _as_array(node["value"]), lambda item, at: F.struct(at.cast("string").alias("key"), item.alias("value"))
     )
+    flattened = F.try_variant_get(node["value"], f"$['{FLAT_MARK}']", "array<struct<key:string,value:variant>>")
     return F.transform(
-        F.ifnull(F.map_entries(_as_map(node["value"])), positions),
+        F.coalesce(flattened, F.map_entries(_as_map(node["value"])), positions),
         lambda entry: F.struct(
-            F.concat_ws(".", node["path"], entry["key"]).alias("path"),
+            F.concat_ws(".", node["path"], F.replace(entry["key"], F.lit(STEP_MARK), F.lit("."))).alias("path"),
             (node["reachable"] & ~entry["key"].contains(".")).alias("reachable"),
             entry["value"].alias("value"),
         ),
     )
 
 
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` names it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _is_marked_number(value: Column) -> Column:
+    return value.cast("string").startswith(NUMBER_MARK)
+
+
 def _as_array(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 

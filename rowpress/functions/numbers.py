@@ -29,6 +29,26 @@ _WHOLE_PART = """part -> CAST(
     part.sign || '0' || rpad(part.digits, int(greatest(least(length(part.digits) + part.shift, 20), 0)), '0')
     AS DECIMAL(20, 0))"""
 
+# Eleven characters of exponent could ask for a gigabyte of zeros.
+_MOST_ZEROS = 1_000_000
+
+_PLAIN_DECIMAL = f"""part -> CASE
+    WHEN part.digits = '' THEN '0'
+    WHEN greatest(part.shift, -part.shift - length(part.digits)) > {_MOST_ZEROS} THEN NULL
+    WHEN part.shift >= 0 THEN part.sign || part.digits || repeat('0', int(part.shift))
+    ELSE part.sign || trim(TRAILING '.' FROM trim(TRAILING '0' FROM
+        ifnull(nullif(left(part.digits, length(part.digits) + int(part.shift)), ''), '0') || '.'
+        || lpad(right(part.digits, int(-part.shift)), int(-part.shift), '0')))
+END"""
+
+
+def plain_decimal(number: Column) -> Column:
+    """A number's text without exponent and trailing fraction zeros. The point is moved as text, so no digit is lost.
+
+    A number that would need over a million zeros, and a text that is no number, stay as they are.
+    """
+    return F.ifnull(F.when(number.rlike("[0-9]$"), apply_lambdas(number, _NUMBER_PARTS, _PLAIN_DECIMAL)), number)
+
 
 def is_finite(value: Column) -> Column:
     """Whether a double is neither infinite nor NaN, which Spark orders above infinity."""

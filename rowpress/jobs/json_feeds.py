@@ -9,7 +9,7 @@ from rowpress import Dataset, Dialect, Spread, csv_line
 from rowpress.functions.json_values import opens_object, with_parsed
 from rowpress.operators import schemaless
 from rowpress.sinks.quarantine import write_with_quarantine
-from rowpress.sources.tables import on_all_cores, read_table
+from rowpress.sources.tables import read_table
 from rowpress.status import OK
 from rowpress.storage import PathLike, target_folder
 
@@ -61,4 +61,4 @@ def discover_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read_table(spark, data_dir, "json_records"), "record_id").select("record_id", "payload")
+    return read_table(spark, data_dir, "json_records").select("record_id", "payload")

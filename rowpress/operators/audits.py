@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from rowpress.charset import Charset
 from rowpress.dialect import DEFAULT, Dialect
 from rowpress.functions.charsets import encode
-from rowpress.functions.evaluation import in_small_methods
 from rowpress.functions.literals import regex_set
 from rowpress.plans.datasets import Dataset
 
@@ -136,7 +135,7 @@ def dialect_costs(dataset: Dataset, dialects: Mapping[str, Dialect]) -> DataFram
     Such a record holds the terminator before its end. All dialects are measured in one pass.
     """
     columns = {f"record_{at}": dialect for at, dialect in enumerate(dialects.values())}
-    texts = in_small_methods(*map(dataset.record, dialects.values()))
+    texts = [dataset.record(dialect) for dialect in dialects.values()]
     records = dataset.rows().select(*(text.alias(column) for column, text in zip(columns, texts)))
 
     def measures(name: str, column: str) -> Column:

@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowpress.errors import InvalidOption
-from rowpress.functions.json_values import kind_of, leaves, member, members_as_written, opens_object, with_parsed
+from rowpress.functions.json_values import (
+    is_integer,
+    kind_of,
+    leaves,
+    member,
+    members_as_written,
+    opens_object,
+    with_parsed,
+)
 from rowpress.status import OK
 
 _DECLARABLE = ("integer", "number", "boolean", "string")
@@ -25,14 +33,14 @@ def validate(frame: DataFrame, payload: str, declared: Mapping[str, str]) -> Dat
     ``not_object``, ``bad_type`` or ``ok``.
     """
     record = F.col("record")
-    checks = (_has_type(payload, record, key, expected) for key, expected in declared.items())
+    checks = (_has_type(record, key, expected) for key, expected in declared.items())
     status = (
         F.when(record.isNull(), "malformed")
         .when(~opens_object(payload), "not_object")
         .when(reduce(and_, checks, F.lit(True)), OK)
         .otherwise("bad_type")
     )
-    return with_parsed(frame, payload, "record").withColumn("status", status)
+    return with_parsed(frame, payload, "record").withColumn("status", status).drop("record_json")
 
 
 def own_values(frame: DataFrame, payload: str) -> DataFrame:
@@ -50,8 +58,8 @@ def own_values(frame: DataFrame, payload: str) -> DataFrame:
         .otherwise(OK)
     )
     parsed = with_parsed(frame, payload, "record")
-    listed = parsed.withColumn("values", members_as_written(F.col(payload), record))
-    return listed.withColumn("status", status).drop("record")
+    listed = parsed.withColumn("values", members_as_written(F.col("record_json"), record))
+    return listed.withColumn("status", status).drop("record", "record_json")
 
 
 def path_coverage(frame: DataFrame, key: str, payload: str) -> DataFrame:
@@ -82,13 +90,9 @@ def path_coverage(frame: DataFrame, key: str, payload: str) -> DataFrame:
     )
 
 
-def _has_type(payload: str, record: Column, key: str, expected: str) -> Column:
+def _has_type(record: Column, key: str, expected: str) -> Column:
     if expected not in _DECLARABLE:
         raise InvalidOption("declared", f"the type {expected!r} of {key!r} must be one of {', '.join(_DECLARABLE)}")
     value = member(record, key)
     kind = kind_of(value)
-    if expected != "integer":
-        return kind.isin("null", expected)
-    # A variant stores 17.0 and integers beyond 64 bits alike, so for those the text decides.
-    is_integer = (F.schema_of_variant(value) == "BIGINT") | F.get_json_object(payload, f"$['{key}']").rlike(r"^-?\d+$")
-    return (kind == "null") | ((kind == "number") & is_integer)
+    return (kind == "null") | is_integer(value) if expected == "integer" else kind.isin("null", expected)

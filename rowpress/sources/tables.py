@@ -57,15 +57,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def on_all_cores(table: DataFrame, key: str) -> DataFrame:
-    """Spread a table whose scan would leave half the cores idle, ahead of costly work per row.
-
-    Any larger table is returned as it is, without a shuffle.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if 2 * table.rdd.getNumPartitions() <= cores else table
-
-
 def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read the Parquet files that arrive beneath a folder as a stream of the table ``name``."""
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}

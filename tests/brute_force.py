@@ -90,7 +90,10 @@ def parse_json(payload: str | None):
 def json_cell(value):
     if isinstance(value, (dict, list)):
         return None
-    return f"{value.normalize() + 0:f}" if isinstance(value, Decimal) else value
+    if not isinstance(value, Decimal):
+        return value
+    whole, _, fraction = f"{value or Decimal(0):f}".partition(".")
+    return f"{whole}.{fraction.rstrip('0')}".rstrip(".")
 
 
 def profile_export(profile: dict, articles: list[dict]) -> tuple[str, bytes | None]:

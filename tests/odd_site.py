@@ -65,6 +65,13 @@ PAYLOADS = [
     '{"account":"flat","Item":{"name":"x"},"tags":{"2":2.50,"0":null}}',
     '{"a.b":1,"a":{"b":2,"c.d":"x"},"a.c":{"d":"y"},"":{"":true}," k ":"[{"}',
     '{"deep":' * 150 + "1" + "}" * 150,
+    *(f'{{"price":{number}}}' for number in ["1e23", "9007199254740993e0", "1e400", "1e-400", "-0e5", "-12.50E+1"]),
+    *(f'{{"qty":{number}}}' for number in ["1234567890" * 4, "-9223372036854775809", "7" * 1500, "1" * 30 + ".0"]),
+    '[0.1234567890123456789012345678901234567890120, -100e-2, "1e5", "\\"1e5\\\\", 5E-1]',
+    *['{1e5:2}', '{"price":01e5}', '{"price":1e}', '{"price":1e5e5}', '{"price":1.e5}', '{"price":--1e5}', "1e400"],
+    *('{"qty":1,"price":2e1,"k":' + '{"k":' * depth + "1" + "}" * (depth + 1) for depth in (990, 998, 999, 1000)),
+    '{"qty":' + "1" * 25 + ',"tags":' + '[{"a":' * 700 + '[1e2,{"x.y":null,"z":[[],"]"]},{}]' + "}]" * 700 + "}",
+    *["[" * 1500 + "]" * 1500, "[" * 1500 + "]" * 1499, "[" * 1500 + "1,]" + "]" * 1499, "[" * 1500 + "]" * 1500 + "1"],
 ]
 
 LEGACY = [

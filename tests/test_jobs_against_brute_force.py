@@ -216,18 +216,17 @@ def test_discover_paths(spark, data_dir):
     kinds = {str: "string", int: "number", Decimal: "number", bool: "boolean", type(None): "null"}
     holders, reachable = defaultdict(set), set()
 
-    def walk(number: int, value, steps: list[str]) -> None:
+    waiting = [(number, value, []) for number, _, value in parsed_records(data_dir)]
+    while waiting:
+        number, value, steps = waiting.pop()
         if isinstance(value, (dict, list)):
-            for step, member in value.items() if isinstance(value, dict) else enumerate(value):
-                walk(number, member, [*steps, str(step)])
+            members = value.items() if isinstance(value, dict) else enumerate(value)
+            waiting += [(number, member, [*steps, str(step)]) for step, member in members]
         elif steps:
             place = (".".join(steps), kinds[type(value)])
             holders[place].add(number)
             if "." not in "".join(steps):
                 reachable.add(place)
-
-    for number, _, value in parsed_records(data_dir):
-        walk(number, value, [])
     expected = [(*place, len(numbers), min(numbers), place in reachable) for place, numbers in holders.items()]
     assert_rows(json_feeds.discover_paths(spark, data_dir), expected)
 

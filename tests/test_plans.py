@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowpress import Dataset, Dialect, Document, csv_line, python_cell, with_children, with_parent
 from rowpress.functions.json_values import with_parsed
 from rowpress.operators.changes import latest_per_key
-from rowpress.sources.tables import on_all_cores, read_table
+from rowpress.sources.tables import read_table
 from tests import odd_site
 from tests.helpers import executed_plan, settings
 
@@ -53,20 +53,15 @@ def test_only_the_addressed_fields_of_a_parent_are_read(table):
     assert schemas == ["struct<article_id:bigint>", "struct<id:bigint,title:string>"]
 
 
-def test_only_a_table_with_few_scan_tasks_is_spread(spark):
-    assert "Exchange" in executed_plan(on_all_cores(spark.range(99, numPartitions=1), "id"))
-    assert "Exchange" not in executed_plan(on_all_cores(spark.range(99, numPartitions=9), "id"))
-
-
 def test_json_is_parsed_once_under_a_filter(table):
     parsed = with_parsed(table("json_records"), "payload", "record").where(F.isnotnull("record"))
     assert executed_plan(Dataset(parsed, ["record.qty", "record.note"]).lines()).count("parseJson") == 1
 
 
-def test_a_wide_line_is_not_generated_as_one_huge_method(one_hot_key):
+def test_narrow_and_wide_lines_have_the_same_plan(one_hot_key):
     wide = one_hot_key.limit(1).select(*(F.substring("text", at, 3).alias(f"c{at}") for at in range(12))).checkpoint()
-    assert executed_plan(wide.select(csv_line(wide, wide.columns[:3]))).startswith("*")
-    assert executed_plan(wide.select(csv_line(wide))).startswith("Project")
+    for fields in (wide.columns[:3], wide.columns):
+        assert executed_plan(wide.select(csv_line(wide, fields))).startswith("*")
 
 
 def test_a_hot_file_is_shared_between_tasks(spark, one_hot_key):
