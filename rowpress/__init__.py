@@ -10,6 +10,7 @@ from rowpress.operators.associations import with_children, with_parent
 from rowpress.plans.datasets import RECORD_TYPE, Dataset, Interleaved, Verbatim
 from rowpress.plans.document import Document
 from rowpress.plans.fields import MissingFieldWarning, Spread, csv_line, python_cell
+from rowpress.plans.nested_tables import linked_documents
 from rowpress.sinks.bulk import write_bulk
 from rowpress.sinks.file_set import FileSet, csv_name
 from rowpress.sinks.incremental import IncrementalExport
@@ -37,6 +38,7 @@ __all__ = [
     "csv_name",
     "export",
     "export_each",
+    "linked_documents",
     "open_parts",
     "python_cell",
     "split_by_bytes",

@@ -7,7 +7,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 
-from rowpress import Dataset, InvalidOption, UnmappableText, write_file, write_parts
+from rowpress import Dataset, InvalidOption, UnmappableText, export
 from rowpress.jobs import (
     associations,
     audits,
@@ -20,7 +20,6 @@ from rowpress.jobs import (
     json_feeds,
     reports,
 )
-from rowpress.plans.profiles import document_from_options
 from rowpress.session import build_session
 
 
@@ -52,14 +51,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default the one that Spark is configured with")
     commands = parser.add_subparsers(required=True)
 
-    export = commands.add_parser("export", help="export a table as one CSV document")
-    export.add_argument("source", help="path of the table")
-    export.add_argument("target", help="folder for the part files, or the file's path with --single-file")
-    export.add_argument("--format", default="parquet", help="Spark's name for the source's format")
-    export.add_argument("--order-by", nargs="+", default=[], metavar="COLUMN")
-    export.add_argument("--options", type=json.loads, default={}, help='option set as JSON, such as {"bom": true}')
-    export.add_argument("--single-file", action="store_true")
-    export.set_defaults(command=_export)
+    table = commands.add_parser("export", help="export a table as one CSV document")
+    table.add_argument("source", help="path of the table")
+    table.add_argument("target", help="folder for the part files, or the file's path with --single-file")
+    table.add_argument("--format", default="parquet", help="Spark's name for the source's format")
+    table.add_argument("--order-by", nargs="+", default=[], metavar="COLUMN")
+    table.add_argument("--options", type=json.loads, default={}, help='option set as JSON, such as {"bom": true}')
+    table.add_argument("--single-file", action="store_true")
+    table.set_defaults(command=_export)
 
     run = commands.add_parser("run", help="run one of the site's jobs and show the start of its result")
     run.add_argument("job", choices=batch_jobs(), metavar="job")
@@ -74,8 +73,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _export(options: argparse.Namespace) -> None:
     table = build_session(options.master).read.format(options.format).load(options.source)
-    document = document_from_options(Dataset(table, order_by=options.order_by), options.options)
-    written = (write_file if options.single_file else write_parts)(document, options.target)
+    source = Dataset(table, order_by=options.order_by)
+    written = export(source, options.options, options.target, single_file=options.single_file)
     print(f"wrote {written.n_records} records in {written.n_bytes} bytes to {options.target}")
 
 

@@ -57,17 +57,25 @@ def export_net_delta(spark: SparkSession, data_dir: str, target: PathLike | None
 def upsert_and_refresh_files(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
     """Export the articles by month, merge the change feed, and rewrite only the months whose bytes change.
 
-    The files go into a fresh folder beneath the target. Having made it, the job may delete the
-    file of a month that has lost its last article. Returns what :func:`refresh_periods` does.
+    The files lie in ``months`` and the merged table in numbered versions under ``articles``. A later run on
+    the same target starts from the last version whose files were brought up to date. The file of a month
+    that has lost its last article is deleted by the run that wrote it, and otherwise left to the folder's
+    owner. Returns what :func:`refresh_periods` does.
     """
     articles, latest = read_table(spark, data_dir, "articles"), _latest_changes(spark, data_dir)
     folder = target_folder(spark, target)
-    own = OwnFolder(folder, "months")
-    files = FileSet(spark, own.location)
-    export_periods(files, articles)
-    outcomes = refresh_periods(files, articles, latest, folder / "articles.parquet")
-    for (name,) in outcomes.where(F.col("outcome") == REMOVED).select(csv_name("period")).collect():
-        own.remove_file(name)
+    files, versions, progress = FileSet(spark, folder / "months"), folder / "articles", folder / "current.json"
+    own = None if files.location.exists() else OwnFolder(folder, files.location.name, exact_name=True)
+    if progress.exists():
+        articles = spark.read.schema(articles.schema).parquet((versions / progress.read_json()["articles"]).uri)
+    if not files.has_manifest:
+        export_periods(files, articles)
+    version = versions.next_numbered()
+    outcomes = refresh_periods(files, articles, latest, version)
+    progress.write_json({"articles": version.name})
+    if own:
+        for (name,) in outcomes.where(F.col("outcome") == REMOVED).select(csv_name("period")).collect():
+            own.remove_file(name)
     return outcomes
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,16 @@ from rowpress import (
 from rowpress.charset import Charset
 from rowpress.functions.charsets import count_replaced, encode, first_unmappable
 from rowpress.operators.legacy_text import CharsetModel, decode_declared, known_encoding
+from rowpress.plans.profiles import document_from_options
 from rowpress.sinks.quarantine import write_with_quarantine
+from rowpress.sinks.written import WrittenDocument
 from rowpress.sources.tables import read_table
 from rowpress.status import FAILED, WRITTEN
 from rowpress.storage import PathLike, target_folder
 
 LEGACY_ENCODINGS = ("UTF-8", "ISO-8859-1", "SJIS", "WINDOWS-1251")
 NARROW_ENCODINGS = ("US-ASCII", "ISO-8859-1", "Windows-1252")
+REGIONAL_ENCODINGS = ("EUC-JP", "Shift_JIS", "Windows-1251", "iso-8859-2")
 MARKED_ENCODINGS = ("UTF-8", "utf-16le", "UTF-16BE", "UTF-32LE", "UTF-32BE", "ISO-8859-1")
 
 
@@ -42,11 +46,21 @@ def byte_order_mark(spark: SparkSession, data_dir: str, target: PathLike | None
         folder / name: Document(authors, dialect=Dialect(encoding=name, bom=True, transcoding="lenient"))
         for name in MARKED_ENCODINGS
     }
-    dumps = (
-        written.hex_dump().select(F.lit(written.dialect.encoding).alias("csv_encoding"), "*")
-        for written in write_parts_together(documents).values()
-    )
-    return reduce(DataFrame.union, dumps)
+    return _hex_dumps(write_parts_together(documents).values())
+
+
+def export_any_charset(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
+    """Export the articles under option sets that name regional charsets, which no saved profile may.
+
+    Each charset gets its own folder, and a ``?`` for every character that it lacks. Returns ``csv_encoding``,
+    ``record_no`` and ``bytes_hex`` as read back.
+    """
+    articles, folder = Dataset(read_table(spark, data_dir, "articles"), order_by="id"), target_folder(spark, target)
+    options = {"paths": ["id", "title", "body"], "header": ["№", "title", "body"], "transcoding": "lenient"}
+    documents = {
+        folder / name: document_from_options(articles, options | {"csv_encoding": name}) for name in REGIONAL_ENCODINGS
+    }
+    return _hex_dumps(write_parts_together(documents).values())
 
 
 def export_shift_jis(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
@@ -71,7 +85,7 @@ def transcode_strict(spark: SparkSession, data_dir: str, target: PathLike | None
     dialect = Dialect(encoding="ISO-8859-1", transcoding="strict")
     articles = read_table(spark, data_dir, "articles").where(F.isnotnull("author_id"))
     document = Document(Dataset(articles, ["id", "title"], order_by="id"), dialect=dialect)
-    manifest = FileSet(spark, target_folder(spark, target)).write(
+    manifest = FileSet.create(spark, target_folder(spark, target)).write(
         document, by=["author_id"], name=csv_name("author_id")
     )
     obstacles = (
@@ -129,3 +143,8 @@ def guess_source_charset(spark: SparkSession, data_dir: str) -> DataFrame:
     data = F.concat(F.ifnull("title", F.lit(b"")), F.lit(b" "), F.ifnull("body", F.lit(b"")))
     model = CharsetModel.train(articles.where(F.col("subset") == "train"), "declared", data, LEGACY_ENCODINGS)
     return model.with_guess(articles, data).select("id", "declared", "subset", "guess")
+
+
+def _hex_dumps(documents: Iterable[WrittenDocument]) -> DataFrame:
+    dumps = (one.hex_dump().select(F.lit(one.dialect.encoding).alias("csv_encoding"), "*") for one in documents)
+    return reduce(DataFrame.union, dumps)

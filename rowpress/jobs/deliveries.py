@@ -15,6 +15,7 @@ from rowpress.storage import PathLike, scratch, target_folder
 
 MAX_FILE_RECORDS = 1000
 MAX_FILE_BYTES = 256 * 1024
+MAX_BUNDLE_RECORDS = 200
 
 
 def export_files_per_author(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
@@ -26,7 +27,7 @@ def export_files_per_author(spark: SparkSession, data_dir: str, target: PathLike
     owners = read_table(spark, data_dir, "authors").select(F.col("id").alias("owner"))
     articles = read_table(spark, data_dir, "articles").join(owners, F.col("author_id") == F.col("owner"), "left")
     fields = ["id", "title", "body"]
-    manifest = FileSet(spark, target_folder(spark, target)).write(
+    manifest = FileSet.create(spark, target_folder(spark, target)).write(
         Document(Dataset(articles, fields, order_by="id"), header=fields),
         by=["owner"],
         name=csv_name(F.ifnull(F.col("owner").cast("string"), F.lit("unassigned"))),
@@ -43,7 +44,7 @@ def export_monthly_archive(spark: SparkSession, data_dir: str, target: PathLike
     """
     posts = read_table(spark, data_dir, "posts").withColumn("period", month_label("created"))
     fields = ["id", "article_id", "title", "created"]
-    manifest = FileSet(spark, target_folder(spark, target)).write(
+    manifest = FileSet.create(spark, target_folder(spark, target)).write(
         Document(Dataset(posts, fields, order_by="id"), header=fields),
         by=["period"],
         name=F.concat("period", F.lit("/posts.csv.gz")),
@@ -63,7 +64,7 @@ def concat_all_datasets(spark: SparkSession, data_dir: str, target: PathLike | N
     reports = scratch(spark, "reports").table(registry.groupBy("report_id").agg(first_scalar.alias("scalar")))
     accepted = reports.where(F.isnull("scalar")).select("report_id")
     rows = read_table(spark, data_dir, "dataset_rows").join(registry.join(accepted, "report_id"), "dataset_id")
-    written = FileSet(spark, target_folder(spark, target)).write(
+    written = FileSet.create(spark, target_folder(spark, target)).write(
         Document(Dataset(rows, [Spread("cells")], order_by=["dataset_id", "row_id"])),
         by=["report_id"],
         name=csv_name("report_id"),
@@ -84,7 +85,7 @@ def separator_hint(spark: SparkSession, data_dir: str, target: PathLike | None =
     datasets = read_table(spark, data_dir, "datasets").where(F.isnull("scalar_value")).select("dataset_id")
     rows = read_table(spark, data_dir, "dataset_rows").join(datasets, "dataset_id", "left_semi")
     dialect = Dialect(delimiter=";", bom=True, separator_hint=True)
-    manifest = FileSet(spark, target_folder(spark, target)).write(
+    manifest = FileSet.create(spark, target_folder(spark, target)).write(
         Document(Dataset(rows, [Spread("cells")], order_by="row_id"), dialect=dialect),
         by=["dataset_id"],
         name=csv_name("dataset_id"),
@@ -108,7 +109,8 @@ def export_requested_files(spark: SparkSession, data_dir: str, target: PathLike
     )
     fields = ["id", "title", "created"]
     listing = Document(Dataset(read_table(spark, data_dir, "articles"), fields, order_by="id"), header=fields)
-    downloads = RequestedFiles(FileSet(spark, target_folder(spark, target)), {0: listing}, selector="author_id")
+    files = FileSet.create(spark, target_folder(spark, target))
+    downloads = RequestedFiles(files, lambda _: [{0: listing}], selector="author_id")
     return downloads.serve(requests).select("request_id", F.col("download_name").alias("file_name"), "n_records", "md5")
 
 
@@ -128,6 +130,25 @@ def export_split_by_rows(spark: SparkSession, data_dir: str, target: PathLike |
     return spans.join(split.manifest.select("file_no", "n_records", "md5"), "file_no")
 
 
+def export_author_bundles(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
+    """Hand every author their own record, their articles and the posts on those, in files of 200 records.
+
+    Each author gets a folder, and each record starts with its kind. Returns ``author_id``, ``file_no``,
+    ``n_records`` and ``md5``.
+    """
+    authors = read_table(spark, data_dir, "authors").withColumn("author_id", F.col("id"))
+    articles = read_table(spark, data_dir, "articles").join(authors, "author_id", "left_semi")
+    posts = read_table(spark, data_dir, "posts").join(articles.selectExpr("id AS article_id", "author_id"), "article_id")
+    datasets = {
+        "author": Dataset(authors, [F.lit("author"), "id", "name"], order_by="id"),
+        "articles": Dataset(articles, [F.lit("article"), "id", "title", "body"], order_by="id"),
+        "posts": Dataset(posts, [F.lit("post"), "id", "title", "article_id", "hits"], order_by="id"),
+    }
+    document = Document(datasets, header=["kind", "id", "text"])
+    split = split_by_rows(document, target_folder(spark, target), MAX_BUNDLE_RECORDS, by=["author_id"])
+    return split.manifest.select("author_id", "file_no", "n_records", "md5")
+
+
 def export_split_by_bytes(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
     """Cut the articles into files of at most 256 KiB, and report which file holds each article.
 

@@ -70,6 +70,20 @@ THOUSAND_RECORD_FILES = f"""
     GROUP BY file_no
 """
 
+AUTHOR_BUNDLES = f"""
+    WITH records AS (
+        SELECT id AS author_id, 1 AS kind, id, {line("'author'", "id", "name")} AS line FROM authors
+        UNION ALL SELECT author_id, 2, id, {line("'article'", "id", "title", "body")} FROM articles
+        UNION ALL SELECT author_id, 3, posts.id, {line("'post'", "posts.id", "posts.title", "article_id", "hits")}
+        FROM posts JOIN articles ON articles.id = article_id
+    )
+    SELECT author_id, (place - 1) // 200 + 1 AS file_no, count(*) AS n_records,
+           md5({content("line", "place", "kind,id,text")}) AS md5
+    FROM (SELECT *, row_number() OVER (PARTITION BY author_id ORDER BY kind, id) AS place FROM records)
+    WHERE author_id IN (SELECT id FROM authors)
+    GROUP BY author_id, file_no
+"""
+
 RECORD_OFFSETS = f"""
     SELECT id, (strlen({MARK} || 'id,title,body' || {LF}) + sum(n_bytes) OVER so_far - n_bytes)::BIGINT AS byte_offset,
            n_bytes, (2 + sum(n_lines) OVER so_far - n_lines)::BIGINT AS first_line

@@ -11,7 +11,7 @@ from rowpress import Dataset, Dialect, Document, export_each, write_file, write_
 from rowpress.dialect import RFC_4180_QUOTING
 from rowpress.functions.cells import looks_like_formula
 from rowpress.functions.literals import small_table
-from rowpress.plans.profiles import load_profiles
+from rowpress.plans.profiles import PROFILE_ENCODINGS, profile_groups
 from rowpress.sources.tables import read_table
 from rowpress.storage import PathLike, target_folder
 
@@ -130,13 +130,14 @@ def export_by_profile(spark: SparkSession, data_dir: str, target: PathLike | Non
     """Export the articles once per saved profile, from one sort, and report how each export ended.
 
     Profiles let receivers be configured without code. Returns ``profile_id``, a ``status`` of ``written``,
-    ``failed`` or ``invalid``, and the ``n_bytes`` and ``md5`` of each ``<profile_id>.csv``.
+    ``failed`` or ``invalid``, and the ``n_bytes`` and ``md5`` of the document in each folder ``<profile_id>``.
     """
-    profiles = load_profiles(read_table(spark, data_dir, "export_profiles"))
     articles = Dataset(read_table(spark, data_dir, "articles"), order_by="id")
-    folder = target_folder(spark, target)
-    outcomes = export_each(articles, {folder / f"{number}.csv": options for number, options in profiles.items()})
-    report = [{"profile_id": number, **outcome._asdict()} for number, outcome in zip(profiles, outcomes.values())]
+    folder, report = target_folder(spark, target).require_unused(), []
+    for profiles in profile_groups(read_table(spark, data_dir, "export_profiles")):
+        exports = {folder / str(number): options for number, options in profiles.items()}
+        outcomes = export_each(articles, exports, PROFILE_ENCODINGS).values()
+        report += [{"profile_id": number, **outcome._asdict()} for number, outcome in zip(profiles, outcomes)]
     return small_table(spark, report, "profile_id bigint, status string, n_bytes bigint, md5 string")
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowpress import Dataset, Dialect, Document, Spread, python_cell, write_parts
+from rowpress import Dataset, Dialect, Document, Spread, linked_documents, python_cell, write_parts, write_parts_together
 from rowpress.functions.cells import replace_line_breaks
 from rowpress.sources.tables import read_table
 from rowpress.storage import PathLike, target_folder
@@ -39,6 +39,29 @@ def export_nested_records(spark: SparkSession, data_dir: str, target: PathLike |
     return write_parts(Document(items), target_folder(spark, target)).lines()
 
 
+def export_nested_tables(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
+    """Export all of the shop's nested records for a relational loader, without naming any field.
+
+    Their scalars form the document ``user_items``, and each list or map a document linked to it by ``record_id``.
+    Returns ``document``, ``record_no`` and ``line`` as read back.
+    """
+    documents = linked_documents(read_table(spark, data_dir, "user_items"), "user_items", key="record_id")
+    folder = target_folder(spark, target)
+    written = write_parts_together({folder / name: document for name, document in documents.items()}).values()
+    lines = (one.lines().select(F.lit(name).alias("document"), "*") for name, one in zip(documents, written))
+    return reduce(DataFrame.union, lines)
+
+
+def export_map_records(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
+    """Export each item's map of attributes as one record of its own values, in its own order.
+
+    Keys are neither written nor aligned, and an item without attributes is skipped. Returns ``record_no`` and
+    ``line`` as read back.
+    """
+    attributes = Dataset(read_table(spark, data_dir, "user_items"), [Spread("attrs")], order_by="record_id")
+    return write_parts(Document(attributes), target_folder(spark, target)).lines()
+
+
 def flatten_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read values out of structs, lists and maps by dotted path; one that leads nowhere gives null.
 

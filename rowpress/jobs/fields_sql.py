@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of :mod:`rowpress.jobs.fields`."""
 
-from rowpress.jobs.sql_fragments import document, line, list_line, section, stamp
+from rowpress.jobs.sql_fragments import document, line, list_line, section, stamp, text
 
 ONE_FIELD_LIST = f"""
     SELECT 'authors' AS dataset, id, {line("NULL", "id", "name", "id", "NULL")} AS line FROM authors
@@ -16,6 +16,32 @@ FLAT_SHOP_RECORDS = document(
     )
 )
 
+ATTRIBUTE_VALUES = document(
+    section(list_line("map_values(attrs)"), "user_items WHERE cardinality(attrs) > 0", "record_id")
+)
+
+_SCALARS = """record_id account.id account.username account.created account.address.city account.address.zip
+    item.name item.type item.price""".split()
+
+
+def _headed(name: str, header: str, records: str) -> str:
+    return f"SELECT {text(name)} AS document, * FROM ({document(section(text(header)), records)})"
+
+
+def _elements(values: str, *cells: str) -> str:
+    source = f"(SELECT record_id, unnest({values}) AS one, unnest(range(len({values}))) AS number FROM user_items)"
+    return section(line("record_id", "number", *cells), source, "record_id, number")
+
+
+_SCALAR_LINE = line(*(stamp(path) if path.endswith("created") else path for path in _SCALARS))
+
+LINKED_SHOP_DOCUMENTS = f"""
+    {_headed("user_items", ",".join(_SCALARS), section(_SCALAR_LINE, "user_items", "record_id"))}
+    UNION ALL {_headed("tags", "record_id,position,value", _elements("tags", "one"))}
+    UNION ALL {_headed("parcels", "record_id,position,sku,qty", _elements("parcels", "one.sku", "one.qty"))}
+    UNION ALL {_headed("attrs", "record_id,position,key,value", _elements("map_entries(attrs)", "one.key", "one.value"))}
+"""
+
 _REACHED = line(
     "account.address.city",
     "account.address.zip",

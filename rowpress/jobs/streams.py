@@ -8,6 +8,7 @@ target, and returns the state of its export. Run them on a schedule, or use the
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,11 @@ from pyspark.sql import functions as F
 from rowpress import Dataset, Dialect, Document, FileSet, InvalidOption, open_parts, with_parent, write_parts
 from rowpress.functions.downloads import download_name
 from rowpress.functions.literals import small_table
-from rowpress.plans.profiles import document_from_options, load_profiles
+from rowpress.plans.profiles import PROFILE_ENCODINGS, document_from_options, profile_groups
 from rowpress.sinks.requests import RequestedFiles
 from rowpress.status import WRITTEN
 from rowpress.storage import Location, PathLike, locate
 from rowpress.streaming import exports
-from rowpress.streaming.merged_table import MergedTable
 
 
 def append_changes(changes: DataFrame, target: PathLike) -> DataFrame:
@@ -64,10 +64,11 @@ def keep_article_snapshot(changes: DataFrame, target: PathLike, authors: DataFra
     """
     spark, folder = _place(changes, target)
     tracked = changes.select("article_id", "change_id", "changed_at", "op", "author_id", "title", "published")
-    exports.catch_up(exports.latest_snapshot(tracked, folder, key="article_id", version=["changed_at", "change_id"]))
+    key, version = "article_id", ["changed_at", "change_id"]
+    exports.catch_up(exports.latest_snapshot(tracked, folder, key, version))
     if not exports.has_started(folder):
         return small_table(spark, [], "article_id bigint, change_id bigint, line string")
-    remaining = MergedTable(spark, folder / exports.STATE).read().where(F.col("op") != "delete")
+    remaining = exports.snapshot(spark, folder, key, version).read().where(F.col("op") != "delete")
     credited = with_parent(remaining, authors, foreign_key="author_id", name="author")
     document = Document(Dataset(credited, ["article_id", "title", "published", "author.name"], order_by="article_id"))
     edition = (folder / exports.DOCUMENT).next_numbered()
@@ -101,13 +102,19 @@ def serve_export_requests(requests: DataFrame, target: PathLike, profiles: DataF
     Returns each ``request_id`` with a ``status`` of ``written``, ``failed`` or ``invalid``, and the file's ``md5``.
     """
     spark, folder = _place(requests, target)
-    source, documents = Dataset(articles, order_by="id"), {}
-    for number, options in load_profiles(profiles).items():
-        try:
-            documents[number] = document_from_options(source, options)
-        except InvalidOption as error:
-            logging.getLogger(__name__).warning("requests for profile %s cannot be served: %s", number, error)
-    downloads = RequestedFiles(FileSet(spark, folder / exports.FILES), documents, selector="author_id")
+    source = Dataset(articles, order_by="id")
+
+    def styles(wanted: DataFrame) -> Iterator[dict[int, Document]]:
+        for group in profile_groups(profiles.join(wanted, F.col("profile_id") == F.col("style_no"), "left_semi")):
+            documents = {}
+            for number, options in group.items():
+                try:
+                    documents[number] = document_from_options(source, options, PROFILE_ENCODINGS)
+                except InvalidOption as error:
+                    logging.getLogger(__name__).warning("requests for profile %s cannot be served: %s", number, error)
+            yield documents
+
+    downloads = RequestedFiles(FileSet(spark, folder / exports.FILES), styles, selector="author_id")
     with_profile = requests.where(F.isnotnull("profile_id")).select(
         "request_id",
         "author_id",

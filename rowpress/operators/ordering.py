@@ -25,7 +25,7 @@ def number_in_order(ordered: DataFrame, name: str) -> DataFrame:
         {"_block": F.shiftright(name, _POSITION_BITS), name: F.col(name).bitwiseAND(2**_POSITION_BITS - 1)}
     )
     offsets = _totals_before(local, "_block", F.count("*"))
-    return add_block_offsets(local, "_block", name, offsets).drop("_block")
+    return _add_block_offsets(local, "_block", name, offsets).drop("_block")
 
 
 def total_before(frame: DataFrame, amount: str, name: str, *, block: str, order_by: str) -> DataFrame:
@@ -35,10 +35,10 @@ def total_before(frame: DataFrame, amount: str, name: str, *, block: str, order_
     """
     earlier = Window.partitionBy(block).orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
     local = frame.withColumn(name, F.zeroifnull(F.sum(amount).over(earlier)))
-    return add_block_offsets(local, block, name, _totals_before(frame, block, F.zeroifnull(F.sum(amount))))
+    return _add_block_offsets(local, block, name, _totals_before(frame, block, F.zeroifnull(F.sum(amount))))
 
 
-def add_block_offsets(frame: DataFrame, block: str, column: str, offsets: Mapping[int, int]) -> DataFrame:
+def _add_block_offsets(frame: DataFrame, block: str, column: str, offsets: Mapping[int, int]) -> DataFrame:
     """Raise a column that counts within blocks by each block's offset: one number per task."""
     by_block = array_literal((offsets.get(number) for number in range(max(offsets, default=0) + 1)), "bigint")
     return frame.withColumn(column, F.col(column) + F.get(by_block, F.col(block).cast("int")))

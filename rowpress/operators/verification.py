@@ -2,48 +2,47 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rowpress.errors import BrokenDelivery
 from rowpress.sinks.file_set import FileSet
+from rowpress.sinks.staging import batches_of, md5_of, rows_of
 from rowpress.sinks.written import WrittenDocument
 from rowpress.sources.csv_files import read_csv
 from rowpress.storage import scratch
 
-_CHUNK_BYTES = 1 << 20
-
 
 def check_files(files: FileSet) -> DataFrame:
-    """The manifest entries of a set's current files with a ``finding``: ``intact``, ``missing`` or ``altered``.
+    """Every file that a set's manifest lists as current or that its folder holds, with a ``finding``.
 
-    Tasks read the stored files again in small chunks, unpacking those whose name ends in ``.gz``.
+    That is ``intact``, ``missing``, ``altered`` or ``unlisted``; the last has no manifest columns. Tasks list
+    the folder and read the stored files again in chunks, unpacking those whose name ends in ``.gz``.
     """
     folder = files.location
 
-    def examine(name: str, expected_md5: str) -> str:
-        file, digest = folder / name, hashlib.md5(usedforsecurity=False)
-        if not file.exists():
-            return "missing"
-        with pa.input_stream(file.open_read(), compression="gzip" if name.endswith(".gz") else None) as content:
-            try:
-                while chunk := content.read(_CHUNK_BYTES):
-                    digest.update(chunk)
-            except OSError:
-                return "altered"
-        return "intact" if digest.hexdigest() == expected_md5 else "altered"
+    def examine(name: str, expected_md5: str | None, is_stored: bool | None) -> str:
+        if not is_stored or expected_md5 is None:
+            return "unlisted" if is_stored else "missing"
+        try:
+            md5 = md5_of([folder / name], "gzip" if name.endswith(".gz") else None)
+        except OSError:
+            return "altered"
+        return "intact" if md5 == expected_md5 else "altered"
 
     @F.arrow_udf("string")
-    def finding(names: pa.Array, md5s: pa.Array) -> pa.Array:
-        return pa.array(map(examine, names.to_pylist(), md5s.to_pylist()), pa.string())
+    def finding(names: pa.Array, md5s: pa.Array, are_stored: pa.Array) -> pa.Array:
+        return pa.array(map(examine, names.to_pylist(), md5s.to_pylist(), are_stored.to_pylist()), pa.string())
 
-    current = files.share_out(files.manifest().where(F.isnotnull("md5")))
-    return current.withColumn("finding", finding.asNondeterministic()("file_name", "md5"))
+    stored = _stored_files(files).withColumn("_is_stored", F.lit(True))
+    everything = files.share_out(files.manifest().where(F.isnotnull("md5")).join(stored, "file_name", "full"))
+    findings = finding.asNondeterministic()("file_name", "md5", "_is_stored")
+    return everything.withColumn("finding", findings).drop("_is_stored")
 
 
 def read_back(written: WrittenDocument, source: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
@@ -79,3 +78,25 @@ def read_back(written: WrittenDocument, source: DataFrame, key: str, texts: Sequ
     if any(faults.get.values()):
         raise BrokenDelivery(f"{written.folder} does not match its source: {faults.get}")
     return result
+
+
+def _stored_files(files: FileSet) -> DataFrame:
+    """The ``file_name`` of everything beneath a set's folder but its manifest. Subfolders are listed in parallel."""
+    folder = files.location
+
+    def top_level(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (info for _ in batches for info in folder.filesystem.get_file_info(fs.FileSelector(folder.path)))
+        rows = ({"file_name": info.base_name, "is_file": info.is_file} for info in found)
+        return batches_of(rows, pa.schema({"file_name": pa.string(), "is_file": pa.bool_()}))
+
+    def beneath(name: str) -> list[str]:
+        found = folder.filesystem.get_file_info(fs.FileSelector((folder / name).path, recursive=True))
+        return [info.path.removeprefix(f"{folder.path}/") for info in found if info.is_file]
+
+    def all_levels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = ([row["file_name"]] if row["is_file"] else beneath(row["file_name"]) for row in rows_of(batches))
+        rows = ({"file_name": name} for names in groups for name in names)
+        return batches_of(rows, pa.schema({"file_name": pa.string()}))
+
+    top = files.spark.range(1, numPartitions=1).mapInArrow(top_level, "file_name string, is_file boolean")
+    return files.share_out(top.where(F.col("file_name") != "_manifest")).mapInArrow(all_levels, "file_name string")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowpress.dialect import DEFAULT, Dialect
+from rowpress.errors import InvalidOption
 from rowpress.functions.cells import terminate, with_eol_breaks
 from rowpress.plans.fields import Field, csv_line, has_cells
 
@@ -26,7 +27,7 @@ class Dataset:
         fields: The cells of a record, see :mod:`rowpress.plans.fields`. By default all columns.
         order_by: The order of the records in a document. Rows that tie on it cannot be shared
             between tasks and come in any order, so end it with a unique column. Without it the
-            frame's own order is kept and nothing is shuffled.
+            frame's own order is kept, and a single document needs no shuffle.
     """
 
     def __init__(self, frame: DataFrame, fields: Sequence[Field] | None = None, order_by: Order = ()):
@@ -57,6 +58,8 @@ class Dataset:
         Lines are rendered after this sort. Spark reads a sort's input twice, once to choose the
         ranges, so rendering first would do the costly part twice.
         """
+        if leading and not self.order_by:
+            raise InvalidOption("order_by", f"grouping by {leading} would lose the frame's own order")
         order = [*leading, *self.order_by]
         return self.rows().orderBy(*order) if order else self.rows()
 

@@ -7,7 +7,7 @@ A field is one of:
 * a function from the whole record, given as a struct column, to a ``Column``. A Spark UDF is such
   a function, and :func:`python_cell` makes one from plain Python;
 * a pair of one of those and a printf-style pattern, such as ``("id", "%08d")``;
-* :class:`Spread`, for a list whose elements are cells;
+* :class:`Spread`, for a list whose elements are cells, or a map whose values are;
 * ``None``, for a null cell.
 """
 
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from rowpress.dialect import DEFAULT, Dialect
 from rowpress.errors import InvalidOption
@@ -38,7 +38,7 @@ Source = str | Column | Callable[[Column], Column] | None
 
 @dataclass(frozen=True, eq=False)
 class Spread:
-    """A list whose elements each become a cell. A null or empty list gives no cells."""
+    """A list or map whose values each become a cell, in stored order. A null or empty one gives no cells."""
 
     source: Source
 
@@ -127,8 +127,10 @@ def _value_of(frame: DataFrame, source: Source) -> Value:
 
 def _list_of(frame: DataFrame, field: Spread) -> Value:
     value = _value_of(frame, field.source)
+    if isinstance(value.dtype, MapType):
+        return Value(F.map_values(value.column), ArrayType(value.dtype.valueType))
     if not isinstance(value.dtype, ArrayType):
-        raise InvalidOption("fields", f"{field.source!r} is not a list, so it cannot be spread over cells")
+        raise InvalidOption("fields", f"{field.source!r} is no list or map, so it cannot be spread over cells")
     return value
 
 

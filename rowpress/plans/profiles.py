@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,8 @@ from rowpress.errors import InvalidOption
 from rowpress.plans.datasets import Dataset
 from rowpress.plans.document import Document
 
-MAX_PROFILES = 10_000
+# Each profile of a group adds a column to one plan, and an open file to each of its tasks.
+PROFILES_PER_GROUP = 64
 
 # The charsets that a saved profile may name, in any case.
 PROFILE_ENCODINGS = (
@@ -44,9 +46,12 @@ _DIALECT_OPTIONS = {
 _SAVED_NAMES = _DOCUMENT_OPTIONS | _DIALECT_OPTIONS
 
 
-def document_from_options(source: Dataset | DataFrame, options: Mapping[str, Any]) -> Document:
-    """The document that a saved option set makes of a source. A null option means its default.
+def document_from_options(
+    source: Dataset | DataFrame, options: Mapping[str, Any], encodings: Collection[str] | None = None
+) -> Document:
+    """The document that an option set makes of a source. A null option means its default.
 
+    Any standard charset may be named, unless ``encodings`` lists the allowed names in upper case.
     Raises ``InvalidOption``, under the option's saved name, before any data is read.
     """
     for option in options:
@@ -58,21 +63,18 @@ def document_from_options(source: Dataset | DataFrame, options: Mapping[str, Any
 
     try:
         dialect = Dialect(**chosen(_DIALECT_OPTIONS))
-        if dialect.encoding.upper() not in PROFILE_ENCODINGS:
-            raise InvalidOption("encoding", f"{dialect.encoding!r} must be one of {', '.join(PROFILE_ENCODINGS)}")
+        if encodings is not None and dialect.encoding.upper() not in encodings:
+            raise InvalidOption("encoding", f"{dialect.encoding!r} must be one of {', '.join(encodings)}")
         return Document(source, dialect=dialect, **chosen(_DOCUMENT_OPTIONS))
     except InvalidOption as error:
         raise InvalidOption(_SAVED_NAMES[error.option], error.problem) from None
 
 
-def load_profiles(profiles: DataFrame, key: str = "profile_id") -> dict[Any, dict[str, Any]]:
-    """The option sets of a profile table, by key.
+def profile_groups(profiles: DataFrame, key: str = "profile_id") -> Iterator[dict[Any, dict[str, Any]]]:
+    """The option sets of a profile table by key, in groups small enough for one plan each.
 
-    Options shape the plan, so they are read before it is built. That suits a table of settings
-    and not one that grows with the data, so its size is checked.
+    Options shape the plan, so they are read before it is built, one partition at a time.
     """
     saved = [name for name in _SAVED_NAMES.values() if name in profiles.columns]
-    rows = profiles.select(key, *saved).take(MAX_PROFILES + 1)
-    if len(rows) > MAX_PROFILES:
-        raise ValueError(f"more than {MAX_PROFILES} export profiles; run them in several groups")
-    return {row[key]: {name: row[name] for name in saved} for row in rows}
+    for rows in batched(profiles.select(key, *saved).toLocalIterator(), PROFILES_PER_GROUP):
+        yield {row[key]: {name: row[name] for name in saved} for row in rows}

@@ -6,7 +6,9 @@ output committer and compression codecs apply, which suits object stores.
 
 from __future__ import annotations
 
-from pyspark.sql import Observation
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowpress.errors import InvalidOption
@@ -15,7 +17,7 @@ from rowpress.storage import PathLike
 
 
 def write_bulk(document: Document, folder: PathLike, compression: str | None = None) -> dict[str, int]:
-    """Write a UTF-8 document of one dataset into a new folder. Returns ``n_records`` and unpacked ``n_bytes``."""
+    """Write a UTF-8 document into a new folder. Returns ``n_records`` and unpacked ``n_bytes``."""
     dialect = document.dialect
     if dialect.charset.codec != "utf-8":
         raise InvalidOption("encoding", "a bulk export is always UTF-8")
@@ -25,7 +27,13 @@ def write_bulk(document: Document, folder: PathLike, compression: str | None = N
         raise InvalidOption("header", "a bulk export has no header, footer, separator line or mark")
     totals = Observation()
     n_bytes = F.zeroifnull(F.sum(F.octet_length("content") + len(dialect.eol.encode())))
-    records = document.only_dataset.ordered_rows().select(document.content().alias("content"))
+    sections = [
+        dataset.ordered_rows().select(document.content(number).alias("content"))
+        for number, dataset in enumerate(document.datasets)
+    ]
+    if not sections:
+        raise InvalidOption("include", "a bulk export needs at least one dataset")
+    records = reduce(DataFrame.union, sections)
     observed = records.observe(totals, F.count("*").alias("n_records"), n_bytes.alias("n_bytes"))
     observed.write.text(str(folder), compression, lineSep=dialect.eol)
     return totals.get

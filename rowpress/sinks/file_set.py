@@ -11,22 +11,23 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rowpress.errors import InvalidOption
 from rowpress.functions.charsets import encode
 from rowpress.plans.document import Document, Framing
 from rowpress.sinks.parts import move_once
-from rowpress.sinks.staging import StagedFile, StagedGzip, batches_of, joined_bytes, rows_of
+from rowpress.sinks.staging import StagedFile, StagedGzip, batches_of, joined_bytes, md5_of, rows_of
 from rowpress.status import FAILED, KEPT, REMOVED, REWRITTEN, WRITTEN
 from rowpress.storage import Location, OwnFolder, PathLike, locate, store_table
 
@@ -49,6 +50,11 @@ class FileSet:
         self.spark = spark
         self.location = locate(spark, folder)
 
+    @classmethod
+    def create(cls, spark: SparkSession, folder: PathLike) -> FileSet:
+        """A set for a full export. A used folder is refused, since its old files would pass for current."""
+        return cls(spark, locate(spark, folder).require_unused())
+
     def write(
         self,
         document: Document,
@@ -62,19 +68,21 @@ class FileSet:
         """Write one file per key, each with the document's mark, header and footer.
 
         Args:
-            document: A document of one dataset, whose ``order_by`` orders the records of each file.
+            document: Each file gets its rows of every dataset in turn, in that dataset's order.
             by: The columns that say which file a row belongs to.
-            name: The path of a key's file within the folder, computed from those columns.
+            name: The path of a key's file within the folder, computed from those columns. Two keys
+                with one name fail the write.
             expected: Keys that get a file even without rows.
             replacing: Manifest entries of files that this write supersedes. One whose bytes stay
                 the same is ``kept`` untouched and any other is ``rewritten``. One that is left
                 without rows is entered as ``removed``, for the folder's owner to delete.
             gzip: Compress the files.
         """
-        records = document.only_dataset.ordered_rows(*by).select(*by, document.encoded().alias("data"))
-        return self.write_encoded(
-            records, document.framing(), by=by, name=name, expected=expected, replacing=replacing, gzip=gzip
-        )
+        columns, file_type = _file_columns(by, name, F.lit(0)), StagedGzip if gzip else StagedFile
+        with OwnFolder(self.location, "_staging") as staging:
+            writer = _PieceWriter(self.location, staging.location, {0: document.framing()}, file_type)
+            pieces = writer.stage_all(sorted_records(document, by, (), staging), columns)
+            return self._deliver(writer, pieces, columns, expected, replacing)
 
     def write_in_styles(
         self,
@@ -102,27 +110,26 @@ class FileSet:
         data = F.coalesce(*candidates, F.lit(None).cast("binary"))
         records = rows.orderBy(*by, *order_by).select(*by, data.alias("data"))
         framings = {number: style.framing() for number, style in styles.items()}
-        return self._write(records, framings, _file_columns(by, name, choice), expected, None, StagedFile)
+        columns = _file_columns(by, name, choice)
+        with OwnFolder(self.location, "_staging") as staging:
+            writer = _PieceWriter(self.location, staging.location, framings, StagedFile)
+            return self._deliver(writer, writer.stage_all([records], columns), columns, expected)
 
-    def write_encoded(
-        self,
-        records: DataFrame,
-        framing: Framing,
-        *,
-        by: Sequence[str],
-        name: Column,
-        expected: DataFrame | None = None,
-        replacing: DataFrame | None = None,
-        gzip: bool = False,
+    def assemble(
+        self, stretches: DataFrame, staging: Location, framing: Framing, *, by: Sequence[str], name: Column
     ) -> DataFrame:
-        """Like :meth:`write`, for rows that are in order and hold their bytes in the column ``data``."""
-        columns = _file_columns(by, name, F.lit(0))
-        return self._write(records, {0: framing}, columns, expected, replacing, StagedGzip if gzip else StagedFile)
+        """Make each key's file of stretches of records that are staged already, in the order of ``position``.
+
+        A stretch is the bytes from ``start`` to ``end`` of the file ``staged``, and has ``n_records`` and ``n_unfit``.
+        """
+        columns, place = _file_columns(by, name, F.lit(0)), StructType.fromDDL(_PLACE).names
+        writer = _PieceWriter(self.location, staging, {0: framing}, StagedFile)
+        return self._deliver(writer, stretches.select(*columns, *place, "n_records", "n_unfit"), columns)
 
     def copy_from(self, source: FileSet, entries: DataFrame) -> DataFrame:
         """Copy each entry's ``source_name`` in another set to its ``file_name`` in this one.
 
-        Entries that are not ``written`` get no file, and a file that is there already stays.
+        Entries that are not ``written`` get no file, and a file that has the right bytes already stays.
         """
         origin, folder = source.location, self.location
         with OwnFolder(folder, "_staging") as own:
@@ -130,15 +137,22 @@ class FileSet:
 
             def copy_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for batch in batches:
-                    for entry in batch.select(["source_name", "file_name", "status", "stored_bytes"]).to_pylist():
-                        if entry["status"] == WRITTEN and not (folder / entry["file_name"]).exists():
+                    for entry in batch.to_pylist():
+                        target = folder / entry["file_name"]
+                        if entry["status"] == WRITTEN and not (target.exists() and md5_of([target]) == entry["md5"]):
                             with StagedFile(staging) as copy:
                                 copy.copy(origin / entry["source_name"], 0, entry["stored_bytes"])
-                            copy.location.move_to(folder / entry["file_name"])
+                            copy.location.move_to(target)
                     yield batch
 
             return self._enter(self.share_out(entries).mapInArrow(copy_files, entries.schema).drop("source_name"))
 
+    @property
+    def has_manifest(self) -> bool:
+        """Whether any write has been completed."""
+        generations = self.location / "_manifest"
+        return any((generations / name / "_SUCCESS").exists() for name in generations.names())
+
     def manifest(self) -> DataFrame:
         """The latest entry of every file over all writes."""
         generations = self.location / "_manifest"
@@ -147,30 +161,26 @@ class FileSet:
         return entries.groupBy("file_name").agg(latest.alias("entry")).select("entry.*")
 
     def share_out(self, files: DataFrame) -> DataFrame:
-        """Spread rows that stand for files over all cores. By their size Spark would use one task."""
-        return files.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
+        """Spread rows that stand for files over the shuffle partitions. By their size Spark would use one task."""
+        return files.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), "file_name")
 
-    def _write(
+    def _deliver(
         self,
-        records: DataFrame,
-        framings: Mapping[int, Framing],
+        writer: _PieceWriter,
+        pieces: DataFrame,
         file_columns: Sequence[Column],
-        expected: DataFrame | None,
-        replacing: DataFrame | None,
-        file_type: type[StagedFile],
+        expected: DataFrame | None = None,
+        replacing: DataFrame | None = None,
     ) -> DataFrame:
-        with OwnFolder(self.location, "_staging") as staging:
-            writer = _PieceWriter(self.location, staging.location, framings, file_type)
-            pieces = _map_to_rows(records.select(*file_columns, "data"), writer.stage, _PIECE)
-            if expected is not None:
-                placeholders = expected.select(*file_columns, F.lit(True).alias("is_expected"))
-                pieces = pieces.unionByName(placeholders, allowMissingColumns=True)
-            if replacing is not None:
-                superseded = replacing.select(*file_columns, F.col("md5").alias("old_md5"))
-                pieces = pieces.unionByName(superseded, allowMissingColumns=True)
-            by_file = self.share_out(pieces).sortWithinPartitions("file_name", "position")
-            entries = _map_to_rows(by_file, writer.deliver, _ENTRY)
-            return self._enter(entries.select("key.*", *entries.columns[1:]))
+        if expected is not None:
+            placeholders = expected.select(*file_columns, F.lit(True).alias("is_expected"))
+            pieces = pieces.unionByName(placeholders, allowMissingColumns=True)
+        if replacing is not None:
+            superseded = replacing.select(*file_columns, F.col("md5").alias("old_md5"))
+            pieces = pieces.unionByName(superseded, allowMissingColumns=True)
+        by_file = self.share_out(pieces).sortWithinPartitions("file_name", "position")
+        entries = _map_to_rows(by_file, writer.deliver, _ENTRY)
+        return self._enter(entries.select("key.*", *entries.columns[1:]))
 
     def _enter(self, entries: DataFrame) -> DataFrame:
         return store_table(entries, (self.location / "_manifest").next_numbered())
@@ -181,6 +191,32 @@ def csv_name(*keys: str | Column) -> Column:
     return F.concat(F.concat_ws("-", *keys), F.lit(".csv"))
 
 
+def sorted_records(
+    document: Document, by: Sequence[str], keys: Sequence[str | Column], staging: OwnFolder
+) -> list[DataFrame]:
+    """Per dataset: ``by``, ``keys`` and each record's bytes as ``data``, grouped by ``by`` and then in order.
+
+    To be grouped, a dataset without ``order_by`` has its own order numbered and stored first. The number
+    keeps that order through the sort, and lets the sort split a large group.
+    """
+    sections = []
+    for number, dataset in enumerate(document.datasets):
+        columns = *by, *keys, document.encoded(number).alias("data")
+        if by and not dataset.order_by:
+            placed = staging.table(dataset.rows().select(*columns, F.monotonically_increasing_id().alias("_place")))
+            sections.append(placed.orderBy(*by, "_place").drop("_place"))
+        else:
+            sections.append(dataset.ordered_rows(*by).select(*columns))
+    if not sections:
+        raise InvalidOption("include", "files per key need at least one dataset")
+    return sections
+
+
+def first_position(section: int) -> int:
+    """Where the running task starts to count, so that positions follow the datasets and their partitions."""
+    return (section << 22 | TaskContext.get().partitionId()) << 32
+
+
 def _file_columns(by: Sequence[str], name: Column, style: Column) -> list[Column]:
     return [F.struct(*by).alias("key"), name.alias("file_name"), style.cast("bigint").alias("style")]
 
@@ -201,11 +237,20 @@ class _PieceWriter:
     framings: Mapping[int, Framing]
     file_type: type[StagedFile]
 
-    def stage(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        """Write each file's run of records as if it were the whole file, which it mostly is."""
+    def stage_all(self, sections: Sequence[DataFrame], file_columns: Sequence[Column]) -> DataFrame:
+        """One report for each piece of the sorted records."""
+        reports = []
+        for number, records in enumerate(sections):
+            labelled = records.select(*file_columns, "data")
+            keys = [F.col("key")[name] for name in labelled.schema["key"].dataType.names]
+            labelled = labelled.withColumn("key_hash", F.xxhash64(*keys, *map(F.isnull, keys)))
+            reports.append(_map_to_rows(labelled, partial(self._stage, number), _PIECE))
+        return reduce(DataFrame.union, reports)
+
+    def _stage(self, section: int, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        """Write each key's run of records as if it were the whole file, which it mostly is."""
         task_folder = (self.staging / uuid.uuid4().hex).make_folder()
-        first_position = TaskContext.get().partitionId() << 32
-        for position, (file, runs) in enumerate(groupby(_runs(batches), itemgetter(0)), first_position):
+        for position, (file, runs) in enumerate(groupby(_runs(batches), itemgetter(0)), first_position(section)):
             framing, n_records, n_unfit = self.framings[file["style"]], 0, 0
             with self.file_type(task_folder) as piece:
                 piece.write(framing.opening)
@@ -220,9 +265,11 @@ class _PieceWriter:
             yield file | place | _measures(piece, n_records) | {"n_unfit": n_unfit}
 
     def deliver(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        """Publish each file. It has at most one piece per task of the first stage."""
+        """Publish each file. It has at most one piece per dataset and task of the first stage."""
         for name, reports in groupby(rows_of(batches), itemgetter("file_name")):
             reports = list(reports)
+            if len(keys := sorted({repr(report["key"]) for report in reports})) > 1:
+                raise ValueError(f"the keys {keys[0]} and {keys[1]} would both be written to {name!r}")
             yield {"key": reports[0]["key"], "file_name": name} | self._deliver(self.folder / name, reports)
 
     def _deliver(self, target: Location, reports: list[dict]) -> dict:
@@ -234,7 +281,7 @@ class _PieceWriter:
         framing = self.framings[reports[0]["style"]].around(n_records)
         if not framing.fits or any(piece["n_unfit"] for piece in pieces):
             return {"status": FAILED}
-        if len(pieces) == 1:
+        if len(pieces) == 1 and "md5" in pieces[0]:
             staged, entry = self.staging / pieces[0]["staged"], pieces[0]
         else:
             with self.file_type(self.staging) as whole:
@@ -250,11 +297,9 @@ class _PieceWriter:
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Array]]:
-    """Cut batches where the file changes, giving the file's columns and its slice of the records."""
+    """Cut batches where the key changes, giving the file's columns and its slice of the records."""
     for batch in filter(len, batches):
-        names = pc.fill_null(batch["file_name"], "")
-        changes = pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)
-        starts = [0, *(np.flatnonzero(changes) + 1).tolist()]
+        starts = [0, *(np.flatnonzero(np.diff(batch["key_hash"].to_numpy())) + 1).tolist()]
         files = batch.drop_columns("data").take(starts).to_pylist()
         records = batch["data"]
         for file, start, stop in zip(files, starts, [*starts[1:], len(batch)]):

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowpress.plans.document import Document
 from rowpress.sinks.parts import PartFolder, append_parts
 from rowpress.sinks.written import WrittenDocument
-from rowpress.storage import PathLike, locate
+from rowpress.storage import OwnFolder, PathLike, locate, scratch
 
 _RUN_PREFIX = "run-"
 
@@ -39,15 +40,23 @@ class IncrementalExport:
         publishing its document, this one completes that document.
         """
         earlier = self.documents()
-        fresh = feed.dropDuplicates([self.key])
         index_files = [file for document in earlier.values() for file in document.index_files()]
-        if index_files:
-            exported = self.spark.read.schema(feed.select(self.key).schema).parquet(*index_files)
-            fresh = fresh.join(exported, fresh[self.key].eqNullSafe(exported[self.key]), "left_anti")
         folder = self._folder(max(earlier, default=0) + 1)
-        append_parts(describe(fresh), folder.location, 0, keys=[self.key])
+        with scratch(self.spark, "new-keys") as own:
+            fresh = self._unexported(feed, index_files, own) if index_files else feed
+            append_parts(describe(fresh.dropDuplicates([self.key])), folder.location, 0, keys=[self.key])
         folder.mark_complete()
         return folder.open(self.spark)
 
+    def _unexported(self, feed: DataFrame, index_files: list[str], own: OwnFolder) -> DataFrame:
+        """Find the new keys from the keys alone. Their range then reaches the scan that fetches their rows."""
+        keys, key = feed.select(self.key), F.col(self.key)
+        exported = self.spark.read.schema(keys.schema).parquet(*index_files).toDF("_other")
+        is_listed = F.equal_null(key, "_other")
+        new_keys = own.table(keys.join(exported, is_listed, "left_anti").toDF("_other"))
+        least, greatest, n_null = new_keys.agg(F.min("_other"), F.max("_other"), F.count_if(F.isnull("_other"))).first()
+        in_range = key.between(F.lit(least), F.lit(greatest)) | (key.isNull() & F.lit(n_null > 0))
+        return feed.where(in_range).join(new_keys, is_listed, "left_semi")
+
     def _folder(self, number: int) -> PartFolder:
         return PartFolder(self.location / f"{_RUN_PREFIX}{number:06d}")

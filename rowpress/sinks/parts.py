@@ -44,10 +44,12 @@ class PartFolder:
         """Tell readers that the document is whole."""
         (self.location / "_SUCCESS").open_write().close()
 
-    def require_unused(self) -> None:
-        """Refuse a folder that holds anything but the staging leftovers of a failed run."""
-        if any(not name.startswith(("_staging", ".")) for name in self.location.names()):
-            raise FileExistsError(f"{self.location} already holds files")
+    def has_started(self) -> bool:
+        """Whether any part has been published. The answer is noted, so a growing folder is not listed again."""
+        note = self.meta / "started"
+        if not note.exists() and any(name.startswith("part-") for name in self.location.names()):
+            note.open_write().close()
+        return note.exists()
 
     def describe(self, dialect: Dialect, keys: StructType) -> None:
         """Store what a reader of the document needs to know."""
@@ -63,13 +65,16 @@ class PartFolder:
         return self._receipt(instalment).exists()
 
     def accept(self, instalment: int, staging: Location, parts: Sequence[Part]) -> None:
-        """Store the receipt of parts that are staged in a child of this folder."""
+        """Store the receipt of staged parts."""
         self._receipt(instalment).write_json({"staging": staging.name, "parts": [part._asdict() for part in parts]})
 
-    def publish(self, instalment: int) -> None:
-        """Move the files of an accepted instalment to their names. Repeating this is harmless."""
+    def publish(self, instalment: int, staging: Location | None = None) -> None:
+        """Move the files of an accepted instalment to their names. Repeating this is harmless.
+
+        They are taken from ``staging``, by default the child of this folder that the receipt names.
+        """
         receipt = self._receipt(instalment).read_json()
-        staging, moves = self.location / receipt["staging"], []
+        staging, moves = staging or self.location / receipt["staging"], []
         for number, staged in enumerate(receipt["parts"]):
             final = _named(Part(**staged), instalment, number)
             moves.append((staging / staged["index_file"], self.indexes / final.index_file))
@@ -105,15 +110,32 @@ def write_parts_together(
     documents: Mapping[PathLike, Document], keys: Sequence[str | Column] = ()
 ) -> dict[PathLike, WrittenDocument]:
     """Write several documents, each into its folder, reading and sorting shared datasets once."""
-    folders = [PartFolder(locate(document.spark, path)) for path, document in documents.items()]
-    for folder in folders:
-        folder.require_unused()
+    folders = _unused_folders(documents)
     _add_instalment(list(documents.values()), folders, 0, keys)
     for folder in folders:
         folder.mark_complete()
     return {path: folder.open(document.spark) for (path, document), folder in zip(documents.items(), folders)}
 
 
+def write_parts_that_fit(documents: Mapping[PathLike, Document]) -> dict[PathLike, WrittenDocument]:
+    """Like :func:`write_parts_together`, but one that does not fit its strict charset is just left out.
+
+    The parts are staged beside the folders, so such a document leaves not even a folder.
+    """
+    folders, written = _unused_folders(documents), {}
+    with ExitStack() as cleanup:
+        stagings = [cleanup.enter_context(OwnFolder(one.location.parent, "_staging")).location for one in folders]
+        staged = stage_documents(list(documents.values()), [Staging(staging, staging) for staging in stagings])
+        for (path, document), folder, staging, parts in zip(documents.items(), folders, stagings, staged):
+            if parts is not None:
+                folder.describe(document.dialect, StructType())
+                folder.accept(0, staging, parts)
+                folder.publish(0, staging)
+                folder.mark_complete()
+                written[path] = folder.open(document.spark)
+    return written
+
+
 def append_parts(document: Document, folder: PathLike, instalment: int, keys: Sequence[str | Column] = ()) -> bool:
     """Add a numbered instalment to a growing document, once however often the call is repeated.
 
@@ -126,8 +148,7 @@ def append_parts(document: Document, folder: PathLike, instalment: int, keys: Se
     if target.has(instalment):
         target.publish(instalment)
         return False
-    has_started = any(name.startswith("part-") for name in target.location.names())
-    _add_instalment([document], [target], instalment, keys, data_only=has_started)
+    _add_instalment([document], [target], instalment, keys, data_only=target.has_started())
     return True
 
 
@@ -145,6 +166,10 @@ def move_once(source: Location, target: Location) -> None:
             raise
 
 
+def _unused_folders(documents: Mapping[PathLike, Document]) -> list[PartFolder]:
+    return [PartFolder(locate(document.spark, path).require_unused()) for path, document in documents.items()]
+
+
 def _add_instalment(
     documents: list[Document], folders: list[PartFolder], instalment: int, keys: Sequence, data_only: bool = False
 ) -> None:

@@ -6,31 +6,36 @@ are copied, so requests are never joined with the records that they ask for.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowpress.errors import InvalidOption
 from rowpress.functions.downloads import storable_name
 from rowpress.plans.document import Document
 from rowpress.sinks.file_set import FileSet, csv_name
 from rowpress.status import INVALID
 from rowpress.storage import scratch
 
+Styles = Mapping[int, Document]
+
 
 class RequestedFiles:
     """Delivers, for each request, the records that have one value of a column, in a chosen style.
 
     Args:
         files: Receives ``<request_id>/<download name>``, whatever that name holds.
-        documents: The styles by number, as documents of one and the same dataset.
+        styles: Given the ``style_no`` values that are wanted, the styles by number, in groups. A group
+            is rendered in one pass, and its documents have one and the same ordered dataset.
         selector: The column, of the dataset and of the requests, that picks a request's records.
     """
 
-    def __init__(self, files: FileSet, documents: Mapping[int, Document], selector: str):
+    def __init__(self, files: FileSet, styles: Callable[[DataFrame], Iterable[Styles]], selector: str):
         self.files = files
         self.selector = selector
-        self._documents = documents
+        self._styles = styles
 
     def serve(self, requests: DataFrame) -> DataFrame:
         """Write the files of distinct requests and return their manifest entries.
@@ -40,16 +45,20 @@ class RequestedFiles:
         """
         with scratch(self.files.spark, "requests") as own:
             requests = own.table(requests.select("request_id", "download_name", "style_no", self.selector))
-            servable = requests.where(F.col("style_no").isin(*self._documents))
-            wanted = own.table(servable.select("style_no", self.selector).distinct())
+            wanted = own.table(requests.select("style_no", self.selector).distinct())
             originals = FileSet(self.files.spark, own.location / "documents")
-            return self.files.copy_from(originals, self._entries(requests, self._render(originals, wanted)))
+            rendered = [self._render(originals, wanted, group) for group in self._styles(wanted.select("style_no"))]
+            documents = reduce(DataFrame.union, rendered or [self._render(originals, wanted, {})])
+            return self.files.copy_from(originals, self._entries(requests, documents))
 
-    def _render(self, originals: FileSet, wanted: DataFrame) -> DataFrame:
-        dataset = next((document.only_dataset for document in self._documents.values()), None)
+    def _render(self, originals: FileSet, wanted: DataFrame, styles: Styles) -> DataFrame:
+        dataset = next((document.only_dataset for document in styles.values()), None)
+        if dataset and not dataset.order_by:
+            raise InvalidOption("order_by", "records are joined with their requests, which keeps no order by itself")
+        wanted = wanted.where(F.col("style_no").isin(*styles))
         return originals.write_in_styles(
             dataset.frame.join(wanted, self.selector) if dataset else wanted,
-            self._documents,
+            styles,
             style_by="style_no",
             by=[self.selector, "style_no"],
             order_by=dataset.order_by if dataset else [],

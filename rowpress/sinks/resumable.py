@@ -6,10 +6,12 @@ import hashlib
 import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
@@ -30,31 +32,31 @@ def write_resumable(
 ) -> bool:
     """Start or continue writing a document as part files, and tell whether it is now complete.
 
-    The first run cuts the order into ranges of its first column, which must be an integer, and
-    stores the cuts. Each task writes one range and stores its receipt. A later run with the same
+    The first run cuts each dataset's order into ranges of its first column, which must be an integer,
+    and stores the cuts. Each task writes one range and stores its receipt. A later run with the same
     arguments reads, sorts and writes only the ranges without one.
 
     Args:
-        document: A document of one ordered dataset, which must not change between the runs.
+        document: Its datasets must be ordered. Another query, other options or changed input files are refused.
         folder: A new or empty folder, or the one of the export to continue.
         records_per_part: The size to aim at. Parts are smaller where cores would stand idle.
         share: Stop after this share of all parts, to fit a long export into several time slots.
     """
-    dataset, target = document.only_dataset, PartFolder(locate(document.spark, folder))
-    framing = document.framing()
+    target, framing = PartFolder(locate(document.spark, folder)), document.framing()
     if not framing.fits:
         raise UnmappableText(document.dialect.encoding)
-    cuts = _stored_cuts(target, dataset, _fingerprint(document, framing), records_per_part)
+    cuts = _stored_cuts(target, document, _fingerprint(document, framing), records_per_part)
     if target.is_complete:
         return True
-    n_ranges = len(cuts) + 1
+    *ranges_before, n_ranges = accumulate((len(own) + 1 for own in cuts), initial=0)
     finished = set(target.instalments())
     pending = [number for number in range(1, n_ranges + 1) if number not in finished]
     chosen = pending[: math.ceil(share * n_ranges)]
     target.describe(document.dialect, StructType())
     staging = OwnFolder(target.location, "_staging")
-    if chosen:
-        _write_ranges(document, target, staging.location, cuts, chosen)
+    for section, (own_cuts, before) in enumerate(zip(cuts, ranges_before)):
+        if own := [number - before for number in chosen if 0 < number - before <= len(own_cuts) + 1]:
+            _write_ranges(document, section, target, staging.location, own_cuts, own, before)
     if chosen == pending:
         _complete(target, staging.location, framing.around(target.open(document.spark).n_records), n_ranges)
     staging.discard()
@@ -71,14 +73,15 @@ def _complete(target: PartFolder, staging: Location, framing: Framing, n_ranges:
     target.mark_complete()
 
 
-def _stored_cuts(target: PartFolder, dataset: Dataset, fingerprint: str, records_per_part: int) -> list[int]:
+def _stored_cuts(target: PartFolder, document: Document, fingerprint: str, records_per_part: int) -> list[list[int]]:
     stored = target.meta / "ranges.json"
     if not stored.exists():
-        target.require_unused()
-        stored.write_json({"fingerprint": fingerprint, "cuts": _choose_cuts(dataset, records_per_part)})
+        target.location.require_unused()
+        cuts = [_choose_cuts(dataset, records_per_part) for dataset in document.datasets]
+        stored.write_json({"fingerprint": fingerprint, "cuts": cuts})
     ranges = stored.read_json()
     if ranges["fingerprint"] != fingerprint:
-        raise FileExistsError(f"{target.location} holds an export of other input files or options")
+        raise FileExistsError(f"{target.location} holds an export of another query, other input files or options")
     return ranges["cuts"]
 
 
@@ -98,18 +101,39 @@ def _range_key(dataset: Dataset) -> Column:
 
 
 def _fingerprint(document: Document, framing: Framing) -> str:
-    """Identify the input and the options. PySpark numbers lambda variables anew in every run."""
-    dataset = document.only_dataset
-    expressions = re.sub(r"\b([xyz])_\d+", r"\1", str([document.record(), *dataset.order_by]))
-    facts = (sorted(dataset.frame.inputFiles()), dataset.frame.dtypes, expressions, document.dialect, framing)
+    """Identify the queries, their input and the options. PySpark numbers lambda variables anew in every run."""
+    facts = [document.dialect, framing]
+    for section, dataset in enumerate(document.datasets):
+        expressions = re.sub(r"\b([xyz])_\d+", r"\1", str([document.record(section), *dataset.order_by]))
+        facts += expressions, dataset.frame.dtypes, _query_text(dataset.frame), _input_stamp(dataset.frame)
     return hashlib.sha256(repr(facts).encode()).hexdigest()
 
 
+def _query_text(frame: DataFrame) -> str:
+    """The whole logical plan, without what differs between sessions."""
+    return re.sub(r'"jvmId":"[^"]*"', "", frame._jdf.queryExecution().analyzed().canonicalized().toJSON())
+
+
+def _input_stamp(frame: DataFrame) -> int | None:
+    """A hash of the names, sizes and times of the files that a frame reads."""
+    paths = [re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", unquote(uri)) for uri in frame.inputFiles()]
+    if not paths:
+        return None
+    files = frame.sparkSession.read.format("binaryFile").load(paths)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def _write_ranges(
-    document: Document, target: PartFolder, staging: Location, cuts: list[int], chosen: Sequence[int]
+    document: Document,
+    section: int,
+    target: PartFolder,
+    staging: Location,
+    cuts: list[int],
+    chosen: Sequence[int],
+    ranges_before: int,
 ) -> None:
-    """Write the chosen ranges, numbered from 1, with one task for each."""
-    dataset, encoding = document.only_dataset, document.dialect.encoding
+    """Write the chosen ranges of one dataset, numbered from 1, with one task for each."""
+    dataset, encoding = document.datasets[section], document.dialect.encoding
 
     def write_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = None
@@ -118,7 +142,7 @@ def _write_ranges(
             writer.write(batch["data"], {})
             if writer.n_unfit:
                 raise UnmappableText(encoding)
-        number = chosen[TaskContext.get().partitionId()]
+        number = ranges_before + chosen[TaskContext.get().partitionId()]
         target.accept(number, staging, [writer.close()] if writer else [])
         target.publish(number)
         yield pa.record_batch({"number": [number]})
@@ -133,4 +157,4 @@ def _write_ranges(
     task_of_range = array_literal((tasks.get(number) for number in range(1, len(cuts) + 2)), "int")
     task = F.get(task_of_range, range_number(key, cuts))
     ordered = rows.where(task.isNotNull()).repartitionById(len(chosen), task).sortWithinPartitions(*dataset.order_by)
-    ordered.select(document.encoded().alias("data")).mapInArrow(write_range, "number bigint").collect()
+    ordered.select(document.encoded(section).alias("data")).mapInArrow(write_range, "number bigint").collect()

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rowpress.errors import InvalidOption, UnmappableText
 from rowpress.plans.datasets import Dataset
 from rowpress.plans.profiles import document_from_options
-from rowpress.sinks.single_file import WrittenFile, write_file, write_files_together
+from rowpress.sinks.parts import write_parts, write_parts_that_fit
+from rowpress.sinks.single_file import write_file
+from rowpress.sinks.staging import md5_of, rows_of
+from rowpress.sinks.written import WrittenDocument
 from rowpress.status import FAILED, INVALID, WRITTEN
-from rowpress.storage import PathLike
+from rowpress.storage import PathLike, locate
 
 
 class Outcome(NamedTuple):
@@ -24,25 +28,46 @@ class Outcome(NamedTuple):
     problem: str | None = None
 
 
-def export(source: Dataset | DataFrame, options: Mapping[str, Any], target: PathLike) -> WrittenFile:
-    """Write a source as one file under a saved option set, which is validated before any data is read."""
-    return write_file(document_from_options(source, options), target)
+def export(
+    source: Dataset | DataFrame, options: Mapping[str, Any], target: PathLike, *, single_file: bool = True
+) -> WrittenDocument:
+    """Write a source as one file, or as part files, under an option set that is validated before any data is read."""
+    return (write_file if single_file else write_parts)(document_from_options(source, options), target)
 
 
-def export_each(source: Dataset | DataFrame, exports: Mapping[PathLike, Mapping[str, Any]]) -> dict[PathLike, Outcome]:
-    """Write a source to several targets, each under its own option set, in one pass over it.
+def export_each(
+    source: Dataset | DataFrame,
+    exports: Mapping[PathLike, Mapping[str, Any]],
+    encodings: Collection[str] | None = None,
+) -> dict[PathLike, Outcome]:
+    """Write a source as part files into several unused folders, each under its own option set, in one pass.
 
-    An export that is ``invalid`` or has ``failed`` leaves no file and does not affect the others.
+    An export that is ``invalid`` or has ``failed`` leaves nothing and does not affect the others.
+    ``encodings`` restricts the charset names, as in :func:`document_from_options`.
     """
-    outcomes, documents = {}, {}
+    spark, outcomes, documents = (source.frame if isinstance(source, Dataset) else source).sparkSession, {}, {}
     for target, options in exports.items():
+        locate(spark, target).require_unused()
         try:
-            documents[target] = document_from_options(source, options)
+            documents[target] = document_from_options(source, options, encodings)
+            outcomes[target] = Outcome(FAILED, problem=str(UnmappableText(documents[target].dialect.encoding)))
         except InvalidOption as error:
             outcomes[target] = Outcome(INVALID, problem=str(error))
-    for target, written in write_files_together(documents).items():
-        if written is None:
-            outcomes[target] = Outcome(FAILED, problem=str(UnmappableText(documents[target].dialect.encoding)))
-        else:
-            outcomes[target] = Outcome(WRITTEN, written.n_bytes, written.md5)
-    return {target: outcomes[target] for target in exports}
+    written = write_parts_that_fit(documents)
+    for (target, document), md5 in zip(written.items(), _checksums(list(written.values()))):
+        outcomes[target] = Outcome(WRITTEN, document.n_bytes, md5)
+    return outcomes
+
+
+def _checksums(documents: Sequence[WrittenDocument]) -> list[str]:
+    """The MD5 of each document. That is serial by definition, so one task reads through each."""
+    files = [[document.folder / part.file for part in document.parts] for document in documents]
+
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            yield pa.record_batch({"id": [row["id"]], "md5": [md5_of(files[row["id"]])]})
+
+    if not documents:
+        return []
+    tasks = documents[0].spark.range(len(files), numPartitions=len(files))
+    return [row.md5 for row in sorted(tasks.mapInArrow(digest, "id bigint, md5 string").collect())]

@@ -1,108 +1,164 @@
-"""Cut one ordered export into numbered files that respect a receiver's row or size limit."""
+"""Cut an ordered export into numbered files that respect a receiver's row or size limit.
+
+Each task streams its sorted records into one staged file and reports only their keys and sizes.
+The cuts are planned on those reports, each file is copied together from its byte ranges, and the
+staged files are removed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowpress.errors import InvalidOption
-from rowpress.operators.ordering import add_block_offsets, number_in_order
+from rowpress.functions.literals import small_table
 from rowpress.plans.document import Document, Framing
-from rowpress.sinks.file_set import FileSet
-from rowpress.storage import PathLike, checkpoint
+from rowpress.sinks.file_set import FileSet, first_position, sorted_records
+from rowpress.sinks.staging import joined_bytes
+from rowpress.storage import Location, OwnFolder, PathLike, scratch
+
+_REPORT = "block bigint, position bigint, staged string, start bigint, n_bytes bigint, file_no bigint"
 
 
 class SplitExport(NamedTuple):
-    """The ``manifest`` of the files, and the ``placement`` of each record: keys, size and ``file_no``."""
+    """The ``manifest`` of the files, and the ``placement`` of each record: keys, ``n_bytes`` and ``file_no``."""
 
     manifest: DataFrame
     placement: DataFrame
 
 
 def split_by_rows(
-    document: Document, folder: PathLike, max_records: int, keys: Sequence[str | Column] = ()
+    document: Document,
+    folder: PathLike,
+    max_records: int,
+    keys: Sequence[str | Column] = (),
+    *,
+    by: Sequence[str] = (),
 ) -> SplitExport:
-    """Write files of exactly ``max_records`` data records; only the last may hold fewer.
+    """Write files of exactly ``max_records`` data records into an unused folder; only the last may hold fewer.
 
-    The placement also has each record's ``row_no`` in the whole export, from 0.
+    Cuts run across the borders of datasets. With ``by``, each value of those columns gets a subfolder
+    with a series of its own. The placement also has each record's ``row_no`` in its series, from 0.
     """
     if max_records < 1:
         raise InvalidOption("max_records", f"{max_records} must be positive")
-    files = _empty_set(document, folder)
-    numbered = number_in_order(_encoded_in_order(document, keys), "row_no")
-    placed = numbered.withColumn("file_no", F.expr(f"row_no div {max_records:d}") + 1)
-    return _write_numbered(placed, document.framing(), files)
+    files = FileSet.create(document.spark, folder)
+    with OwnFolder(files.location, "_staging") as staging:
+        reports = _stage(document, by, keys, staging).withColumn("series", F.struct(F.lit(0), *by))
+        runs = reports.groupBy("series", "block").agg(F.count("*").alias("n"), F.min("position").alias("first"))
+        earlier = F.sum("n").over(Window.partitionBy("series").orderBy("block")) - F.col("n")
+        shifts = runs.select("series", "block", (earlier - F.col("first")).alias("shift"))
+        placed = reports.join(shifts, ["series", "block"]).withColumn("row_no", F.col("position") + F.col("shift"))
+        placed = placed.withColumn("file_no", F.expr(f"row_no div {max_records:d}") + 1).drop("series", "shift")
+        return _write_numbered(placed, by, document.framing(), files, staging.location)
 
 
 def split_by_bytes(
     document: Document, folder: PathLike, max_bytes: int, keys: Sequence[str | Column] = ()
 ) -> SplitExport:
-    """Write files of at most ``max_bytes``, header and footer included, without cutting a record.
+    """Write files of at most ``max_bytes``, header and footer included, into an unused folder.
 
-    A record that exceeds the limit gets a file of its own. Each task fills files from its own
-    range of the order, and the last file of one range takes in the first of the next where both
-    fit. No two neighbours would then fit in one file, so there are fewer than twice as many
-    files as the best serial packing gives.
+    No record is cut, and one that exceeds the limit gets a file of its own. Each task fills files from
+    its own range of the order, and the last file of one range takes in the first of the next where both
+    fit. No two neighbours would then fit in one file, so there are fewer than twice as many files as
+    the best serial packing gives.
     """
     framing = document.framing()
     room = max_bytes - len(framing.opening) - len(framing.closing)
     if room < 1:
         raise InvalidOption("max_bytes", f"{max_bytes} leaves no room beside header and footer")
-    files, records = _empty_set(document, folder), _encoded_in_order(document, keys)
-    schema = StructType([*records.schema, *StructType.fromDDL("block bigint, file_no bigint")])
-    packed = checkpoint(records.mapInArrow(lambda batches: _fill_files(batches, room), schema))
-    sizes = packed.groupBy("block", "file_no").agg(F.sum(F.zeroifnull(F.length("data"))).alias("size"))
-    blocks = sizes.groupBy("block").agg(
-        F.count("*").alias("n_files"),
-        F.min_by("size", "file_no").alias("first_size"),
-        F.max_by("size", "file_no").alias("last_size"),
+    files = FileSet.create(document.spark, folder)
+    with OwnFolder(files.location, "_staging") as staging:
+        reports = _stage(document, (), keys, staging, room)
+        sizes = reports.groupBy("block", "file_no").agg(F.sum(F.zeroifnull("n_bytes")).alias("size"))
+        blocks = sizes.groupBy("block").agg(
+            F.count("*").alias("n_files"),
+            F.min_by("size", "file_no").alias("first_size"),
+            F.max_by("size", "file_no").alias("last_size"),
+        )
+        shifts = [{"block": block, "shift": no} for block, no in _first_file_nos(sorted(blocks.collect()), room).items()]
+        placed = reports.join(small_table(document.spark, shifts, "block bigint, shift bigint"), "block")
+        placed = placed.withColumn("file_no", F.col("file_no") + F.col("shift")).drop("shift")
+        return _write_numbered(placed, (), framing, files, staging.location)
+
+
+def _stage(
+    document: Document, by: Sequence[str], keys: Sequence[str | Column], staging: OwnFolder, room: int | None = None
+) -> DataFrame:
+    """Stage all records, and store a report on each. Given ``room``, ``file_no`` counts within each task."""
+    reports = []
+    for section, records in enumerate(sorted_records(document, by, keys, staging)):
+        schema = StructType([*records.drop("data").schema, *StructType.fromDDL(_REPORT)])
+        if len({*schema.names, "series", "shift", "row_no"}) < len(schema) + 3:
+            raise InvalidOption("keys", f"give an alias to the one that is named like a column of {_REPORT!r}")
+        reports.append(records.mapInArrow(partial(_stage_partition, staging.location, section, room), schema))
+    return staging.table(reduce(DataFrame.union, reports))
+
+
+def _stage_partition(
+    folder: Location, section: int, room: int | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    block = position = first_position(section)
+    staged, number_files = uuid.uuid4().hex, _file_filler(room) if room else np.zeros_like
+    with (folder / staged).open_write() as stream:
+        for batch in filter(len, batches):
+            n_bytes = pc.binary_length(batch["data"]).cast(pa.int64())
+            sizes = n_bytes.fill_null(0).to_numpy()
+            report = {
+                "block": np.full(len(batch), block),
+                "position": position + np.arange(len(batch)),
+                "staged": pa.repeat(staged, len(batch)),
+                "start": stream.tell() + np.cumsum(sizes) - sizes,
+                "n_bytes": n_bytes,
+                "file_no": number_files(sizes),
+            }
+            stream.write(joined_bytes(batch["data"].drop_null()))
+            position += len(batch)
+            yield pa.record_batch(dict(zip(batch.schema.names[:-1], batch.columns)) | report)
+
+
+def _write_numbered(
+    placed: DataFrame, by: Sequence[str], framing: Framing, files: FileSet, staging: Location
+) -> SplitExport:
+    stretches = placed.groupBy(*by, "file_no", "staged").agg(
+        F.min("position").alias("position"),
+        F.min("start").alias("start"),
+        F.max(F.col("start") + F.col("n_bytes")).alias("end"),
+        F.count("*").alias("n_records"),
+        F.count_if(F.isnull("n_bytes")).alias("n_unfit"),
     )
-    first_file_nos = _first_file_nos(sorted(blocks.collect()), room)
-    return _write_numbered(add_block_offsets(packed, "block", "file_no", first_file_nos).drop("block"), framing, files)
-
-
-def _empty_set(document: Document, folder: PathLike) -> FileSet:
-    """Refuse a used folder, where the last files of a longer export would pass for part of this one."""
-    files = FileSet(document.spark, folder)
-    if files.location.names():
-        raise FileExistsError(f"{files.location} already holds files")
-    return files
+    name = F.concat_ws("/", *by, F.format_string("%012d.csv", "file_no"))
+    manifest = files.assemble(stretches, staging, framing, by=[*by, "file_no"], name=name)
+    placement = placed.drop("block", "position", "staged", "start")
+    return SplitExport(manifest, scratch(files.spark, "placement").table(placement))
 
 
-def _encoded_in_order(document: Document, keys: Sequence[str | Column]) -> DataFrame:
-    return document.only_dataset.ordered_rows().select(*keys, document.encoded().alias("data"))
+def _file_filler(room: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that numbers the files of successive record sizes from 0, starting the next when one does not fit."""
+    file_no = free = -1
 
-
-def _write_numbered(placed: DataFrame, framing: Framing, files: FileSet) -> SplitExport:
-    name = F.concat(F.lpad(F.col("file_no").cast("string"), 12, "0"), F.lit(".csv"))
-    manifest = files.write_encoded(placed, framing, by=["file_no"], name=name)
-    return SplitExport(manifest, placed.withColumn("n_bytes", F.length("data").cast("bigint")).drop("data"))
-
-
-def _fill_files(batches: Iterable[pa.RecordBatch], room: int) -> Iterator[pa.RecordBatch]:
-    """Number the files of one partition from 0, starting the next when a record does not fit."""
-    block, file_no, free = TaskContext.get().partitionId(), -1, -1
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch["data"]), 0).to_numpy()
-        ends = np.cumsum(sizes, dtype=np.int64)
-        file_nos, first = np.empty(len(batch), np.int64), 0
-        while first < len(batch):
+    def number_files(sizes: np.ndarray) -> np.ndarray:
+        nonlocal file_no, free
+        ends, file_nos, first = np.cumsum(sizes), np.empty_like(sizes), 0
+        while first < len(sizes):
             if sizes[first] > free:
                 file_no, free = file_no + 1, room
             before = int(ends[first] - sizes[first])
             stop = max(first + 1, np.searchsorted(ends, before + free, side="right"))
             file_nos[first:stop] = file_no
             first, free = stop, free - (int(ends[stop - 1]) - before)
-        blocks = pa.array(np.full(len(batch), block))
-        yield batch.append_column("block", blocks).append_column("file_no", pa.array(file_nos))
+        return file_nos
+
+    return number_files
 
 
 def _first_file_nos(blocks: Sequence[Row], room: int) -> dict[int, int]:

@@ -122,6 +122,16 @@ def joined_bytes(records: pa.Array) -> bytes | pa.Buffer:
     return data[offsets[records.offset] : offsets[records.offset + len(records)]]
 
 
+def md5_of(files: Iterable[Location], compression: str | None = None) -> str:
+    """The MD5 of what some stored files hold, end to end. They are read in chunks."""
+    digest = hashlib.md5(usedforsecurity=False)
+    for file in files:
+        with pa.input_stream(file.open_read(), compression=compression) as content:
+            while chunk := content.read(_COPY_BYTES):
+                digest.update(chunk)
+    return digest.hexdigest()
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of some batches as dicts. This is for rows that stand for files, never for records."""
     for batch in batches:

@@ -58,6 +58,12 @@ class Location:
         entries = self.filesystem.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
         return sorted(entry.base_name for entry in entries)
 
+    def require_unused(self) -> Location:
+        """Refuse a folder that holds anything but the staging leftovers of a failed run."""
+        if any(not name.startswith(("_staging", ".")) for name in self.names()):
+            raise FileExistsError(f"{self} already holds files")
+        return self
+
     def next_numbered(self) -> Location:
         """The next free name in a folder of numbered editions, which sort in the order they were made."""
         return self / f"{max(map(int, filter(str.isdecimal, self.names())), default=0) + 1:09d}"
@@ -124,8 +130,11 @@ class OwnFolder:
     Used as a context manager, the folder is discarded on exit.
     """
 
-    def __init__(self, parent: Location, label: str):
-        self.location = (parent / f"{label}-{uuid.uuid4().hex}").make_folder()
+    def __init__(self, parent: Location, label: str, *, exact_name: bool = False):
+        self.location = parent / (label if exact_name else f"{label}-{uuid.uuid4().hex}")
+        if self.location.exists():
+            raise FileExistsError(f"{self.location} exists already")
+        self.location.make_folder()
 
     def __enter__(self) -> OwnFolder:
         return self

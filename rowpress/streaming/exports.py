@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -86,27 +86,39 @@ def document_with_quarantine(
 
 def daily_files(stream: DataFrame, folder: Location, describe: Describe, key: str, timestamp: str) -> DataStreamWriter:
     """Keep one file per day in ``files``, each key once. A batch rewrites only the days of its rows."""
-    records = MergedTable(stream.sparkSession, folder / STATE)
+    records = daily_records(stream.sparkSession, folder, key)
     files = FileSet(stream.sparkSession, folder / FILES)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched = records.merge(batch_id, batch, lambda rows: rows.dropDuplicates([key]), day_number("day"))
-        files.write(describe(touched), by=["day"], name=csv_name("day"))
+        records.append(batch_id, batch)
+        files.write(describe(records.last_touched()), by=["day"], name=csv_name("day"))
 
     return _each_batch(stream.withColumn("day", day_label(timestamp)), folder, refresh)
 
 
+def daily_records(spark: SparkSession, folder: Location, key: str) -> MergedTable:
+    """The state of :func:`daily_files`."""
+    return MergedTable(spark, folder / STATE, lambda rows: rows.dropDuplicates([key]), day_number("day"))
+
+
 def latest_snapshot(stream: DataFrame, folder: Location, key: str, version: Sequence[str]) -> DataStreamWriter:
-    """Keep the change with the greatest ``version`` of each integer key in the table ``state``.
+    """Keep the change with the greatest ``version`` of each key in :func:`snapshot`. A batch stores just its winners.
 
     Deletes are kept like any other change, so that an older one arriving later cannot win.
     """
-    snapshot = MergedTable(stream.sparkSession, folder / STATE)
+    table = snapshot(stream.sparkSession, folder, key, version)
+    return _each_batch(stream, folder, lambda batch, batch_id: table.append(batch_id, batch))
+
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        snapshot.merge(batch_id, batch, lambda changes: latest_per_key(changes, key, version), _key_partition(key))
+def snapshot(spark: SparkSession, folder: Location, key: str, version: Sequence[str]) -> MergedTable:
+    """The state of :func:`latest_snapshot`."""
+    return MergedTable(spark, folder / STATE, lambda changes: latest_per_key(changes, key, version))
 
-    return _each_batch(stream, folder, merge)
+
+def seen_keys(spark: SparkSession, folder: Location, key: str) -> MergedTable:
+    """The state of the exports that take each integer key once."""
+    runs = F.pmod(F.shiftright(key, _KEY_RUN_BITS), F.lit(_KEY_PARTITIONS))
+    return MergedTable(spark, folder / STATE, partition=runs)
 
 
 class HourlySummary:
@@ -118,8 +130,10 @@ class HourlySummary:
 
     def __init__(self, stream: DataFrame, folder: Location, describe: Describe):
         self._stream, self._folder, self._describe = stream, folder, describe
-        self._visits = MergedTable(stream.sparkSession, folder / STATE / "visits")
-        self.hours = MergedTable(stream.sparkSession, folder / STATE / "hours")
+        spark, state = stream.sparkSession, folder / STATE
+        self._sums = [F.sum(name).alias(name) for name in ("n_rows", "n_flagged")]
+        self.visits = MergedTable(spark, state / "visits", self._by_visitor, day_number("hour_start"))
+        self.hours = MergedTable(spark, state / "hours", lambda lines: latest_per_key(lines, "hour_start", ["as_of"]))
 
     def writer(self, timestamp: str, visitor: str, is_flagged: Column) -> DataStreamWriter:
         """The table ``hours`` gets ``hour_start``, ``n_rows``, ``n_visitors`` and ``n_flagged``."""
@@ -131,16 +145,14 @@ class HourlySummary:
         )
         return _each_batch(visits, self._folder, self._update)
 
+    def _by_visitor(self, visits: DataFrame) -> DataFrame:
+        return visits.groupBy("hour_start", "visitor").agg(*self._sums)
+
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        sums = [F.sum(name).alias(name) for name in ("n_rows", "n_flagged")]
-        touched = self._visits.merge(
-            batch_id, batch, lambda visits: visits.groupBy("hour_start", "visitor").agg(*sums), day_number("hour_start")
-        )
-        recounted = touched.groupBy("hour_start").agg(
-            *sums, F.count("visitor").alias("n_visitors"), F.lit(batch_id).cast("bigint").alias("as_of")
-        )
-        hours = self.hours.merge(batch_id, recounted, lambda lines: latest_per_key(lines, "hour_start", ["as_of"]))
-        write_file(self._describe(hours), self._folder / "summary.csv")
+        self.visits.append(batch_id, batch)
+        counts = *self._sums, F.count("visitor").alias("n_visitors"), F.lit(batch_id).cast("bigint").alias("as_of")
+        self.hours.append(batch_id, self.visits.last_touched().groupBy("hour_start").agg(*counts))
+        write_file(self._describe(self.hours.read()), self._folder / "summary.csv")
 
 
 def served_requests(requests: DataFrame, folder: Location, downloads: RequestedFiles) -> DataStreamWriter:
@@ -154,19 +166,11 @@ def _each_batch(stream: DataFrame, folder: Location, handle: Handle) -> DataStre
 
 def _each_new_key(stream: DataFrame, folder: Location, key: str, handle: Handle) -> DataStreamWriter:
     """Hand on one row for each key that first came in the batch. A repeated batch gets the same rows."""
-    seen = MergedTable(stream.sparkSession, folder / STATE)
-
-    def earliest(arrivals: DataFrame) -> DataFrame:
-        return arrivals.groupBy(key).agg(F.min("first_batch").alias("first_batch"))
+    seen = seen_keys(stream.sparkSession, folder, key)
 
     def handle_new(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.select(key, F.lit(batch_id).cast("bigint").alias("first_batch"))
-        known = seen.merge(batch_id, arrivals, earliest, _key_partition(key))
-        new_keys = known.where(F.col("first_batch") == batch_id).select(F.col(key).alias("_new_key"))
-        handle(batch.dropDuplicates([key]).join(new_keys, F.equal_null(key, "_new_key"), "left_semi"), batch_id)
+        arrivals, is_listed = batch.select(key).distinct(), F.equal_null(key, "_listed")
+        seen.append(batch_id, arrivals.join(seen.beside(arrivals).toDF("_listed"), is_listed, "left_anti"))
+        handle(batch.join(seen.last_batch().toDF("_listed"), is_listed, "left_semi").dropDuplicates([key]), batch_id)
 
     return _each_batch(stream, folder, handle_new)
-
-
-def _key_partition(key: str) -> Column:
-    return F.pmod(F.shiftright(key, _KEY_RUN_BITS), F.lit(_KEY_PARTITIONS))

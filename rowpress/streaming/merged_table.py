@@ -1,7 +1,8 @@
-"""A Parquet table that micro-batches are merged into.
+"""A Parquet table that micro-batches are appended to, and that is merged when it is read.
 
 Feeds whose rows may come at any lateness allow no watermark, so their state would stay on the
-executors for ever. Here it rests in storage, and a batch reads only the partitions that it touches.
+executors for ever. Here it rests in storage. A batch writes only its own rows, and reads only the
+partitions that it touches.
 """
 
 from __future__ import annotations
@@ -18,76 +19,82 @@ _NULL_PARTITION = -(2**63)
 
 
 class MergedTable:
-    """Each merge writes the partitions that it changes anew, then switches ``current.json`` to them."""
-
-    def __init__(self, spark: SparkSession, location: Location):
+    """Each batch is a folder of its own, and counts once ``current.json`` lists it.
+
+    Args:
+        combine: Reduces the rows of any number of batches to the rows that count.
+        partition: A coarse integer, such as a day number, that is equal for rows that combine.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: Location,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partition: Column | None = None,
+    ):
         self.spark = spark
         self.location = location
+        self._combine = combine
+        self._number = F.lit(0) if partition is None else F.ifnull(partition.cast("bigint"), F.lit(_NULL_PARTITION))
         self._current = location / "current.json"
-        self._own_versions: dict[str, OwnFolder] = {}
-
-    def read(self) -> DataFrame:
-        """The table as of its last merge."""
-        state = self._current.read_json()
-        return self._read(state, state["versions"])
 
-    def leftovers(self) -> list[Location]:
-        """The folders that the table no longer uses, for its owner to delete while no merge is running."""
-        in_use = self._current.read_json()["versions"]
-        versions = [self.location / name for name in self.location.names() if name.startswith("batch-")]
-        return [
-            version / name for version in versions for name in _partitions(version) if in_use.get(name) != version.name
-        ]
-
-    def merge(
-        self, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], partition: Column | None = None
-    ) -> DataFrame:
-        """Merge a batch, unless it is merged already, and return the partitions that it touches.
-
-        Args:
-            batch_id: The stream's number for the batch.
-            rows: The new rows, with the table's columns.
-            combine: Reduces stored and new rows together to the rows to store.
-            partition: A coarse integer, such as a day number, that is equal for rows that combine.
-        """
-        state = self._current.read_json() if self._current.exists() else {"batch_id": -1, "versions": {}}
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch's rows, combined among themselves, unless that batch is stored already."""
+        state = self._state()
         if batch_id < state["batch_id"]:
             raise RuntimeError(f"{self.location} is ahead of the stream, whose saved progress must have been lost")
         if batch_id > state["batch_id"]:
-            state = self._write(state, batch_id, rows, combine, partition)
-        return self._read(state, state["touched"])
-
-    def _write(self, state: dict, batch_id: int, rows: DataFrame, combine: Callable, partition: Column | None) -> dict:
-        number = F.lit(0) if partition is None else F.ifnull(partition.cast("bigint"), F.lit(_NULL_PARTITION))
-        superseded = state["versions"]
-        if superseded and partition is not None:
-            names = {f"partition={row[0]}" for row in rows.select(number).distinct().collect()}
-            superseded = {name: version for name, version in superseded.items() if name in names}
-        merged = combine(rows.unionByName(self._read(state, superseded)) if superseded else rows)
-        version = OwnFolder(self.location, f"batch-{batch_id}")
-        files = merged.withColumn("partition", number).hint("rebalance", "partition")
-        files.write.partitionBy("partition").parquet(version.location.uri, mode="append")
-        touched = _partitions(version.location)
-        kept = {name: earlier for name, earlier in state["versions"].items() if name not in superseded}
-        versions = kept | dict.fromkeys(touched, version.location.name)
-        state = {"batch_id": batch_id, "schema": merged.schema.jsonValue(), "versions": versions, "touched": touched}
-        self._current.write_json(state)
-        self._own_versions[version.location.name] = version
-        self._retire(superseded)
-        return state
-
-    def _retire(self, superseded: dict[str, str]) -> None:
-        """Delete the superseded partitions that this run wrote. Those of earlier runs stay."""
-        for name, version in superseded.items():
-            if own := self._own_versions.get(version):
-                own.remove_folder(name)
-                if not _partitions(own.location):
-                    self._own_versions.pop(version).discard()
-
-    def _read(self, state: dict, names: Iterable[str]) -> DataFrame:
-        folders = [(self.location / state["versions"][name] / name).uri for name in names]
-        return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*folders)
-
-
-def _partitions(version: Location) -> list[str]:
-    return [name for name in version.names() if name.startswith("partition=")]
+            rows, folders = self._combine(rows), state["folders"]
+            added = self._write(rows, f"batch-{batch_id}")
+            folders |= {name: folders.get(name, []) + own for name, own in added.items()}
+            schema = rows.schema.jsonValue()
+            self._current.write_json({"batch_id": batch_id, "schema": schema, "folders": folders, "last": added})
+
+    def read(self) -> DataFrame:
+        """The rows that count."""
+        return self._merged(self._state()["folders"])
+
+    def last_batch(self) -> DataFrame:
+        """The rows that the last batch added."""
+        return self._read(self._state()["last"].values())
+
+    def last_touched(self) -> DataFrame:
+        """The rows that count in the partitions that the last batch added to."""
+        return self._merged(self._state()["last"])
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The rows that count in the partitions that these rows belong to."""
+        if not self._state()["folders"]:
+            return rows.limit(0)
+        return self._merged(f"partition={number}" for (number,) in rows.select(self._number).distinct().collect())
+
+    def compact(self) -> None:
+        """Store the rows that count as one folder, which makes reads cheaper. Run it while the stream is stopped."""
+        state = self._state()
+        if state["folders"]:
+            self._current.write_json(state | {"folders": self._write(self.read(), f"batch-{state['batch_id']}")})
+
+    def leftovers(self) -> list[Location]:
+        """The folders that compaction or a crash has left unused, for the owner to delete while the stream is stopped."""
+        state = self._state()
+        in_use = {path.split("/")[0] for paths in (*state["folders"].values(), *state["last"].values()) for path in paths}
+        return [self.location / name for name in self.location.names() if name.startswith("batch-") and name not in in_use]
+
+    def _state(self) -> dict:
+        return self._current.read_json() if self._current.exists() else {"batch_id": -1, "folders": {}, "last": {}}
+
+    def _write(self, rows: DataFrame, label: str) -> dict[str, list[str]]:
+        """Store rows in a new folder, and return its subfolder for each partition."""
+        folder = OwnFolder(self.location, label).location
+        files = rows.withColumn("partition", self._number).hint("rebalance", "partition")
+        files.write.partitionBy("partition").parquet(folder.uri, mode="append")
+        return {name: [f"{folder.name}/{name}"] for name in folder.names() if name.startswith("partition=")}
+
+    def _merged(self, partitions: Iterable[str]) -> DataFrame:
+        folders = self._state()["folders"]
+        return self._combine(self._read(folders.get(name, []) for name in partitions))
+
+    def _read(self, groups: Iterable[list[str]]) -> DataFrame:
+        paths = [(self.location / path).uri for paths in groups for path in paths]
+        return self.spark.read.schema(StructType.fromJson(self._state()["schema"])).parquet(*paths)

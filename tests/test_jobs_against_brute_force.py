@@ -71,8 +71,8 @@ def test_export_by_profile(spark, data_dir, tmp_path):
         for number, (status, content) in exports.items()
     ]
     assert_rows(dialects.export_by_profile(spark, data_dir, tmp_path), expected)
-    assert delivered(tmp_path) == {
-        f"{number}.csv": content for number, (_, content) in exports.items() if content is not None
+    assert {folder.name: joined_parts(folder) for folder in tmp_path.iterdir()} == {
+        str(number): content for number, (_, content) in exports.items() if content is not None
     }
 
 
@@ -87,6 +87,16 @@ def test_byte_order_mark(spark, data_dir, tmp_path):
     assert_rows(result, expected)
 
 
+def test_export_any_charset(spark, data_dir, tmp_path):
+    lines = ["№,title,body", *map(article_line, table_rows(data_dir, "articles"))]
+    result, expected = charsets.export_any_charset(spark, data_dir, tmp_path), []
+    for name in charsets.REGIONAL_ENCODINGS:
+        records = [brute.encode(line + "\n", name, lenient=True) for line in lines]
+        expected += [(name, *row) for row in hex_dump(records)]
+        assert joined_parts(tmp_path / name) == b"".join(records)
+    assert_rows(result, expected)
+
+
 def test_export_shift_jis(spark, data_dir):
     names = {author["id"]: author["name"] for author in table_rows(data_dir, "authors")}
     lines = [

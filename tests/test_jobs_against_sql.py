@@ -37,6 +37,8 @@ STATED = {
     documents.resume_stopped_export: documents_sql.FRAMED_ARTICLES,
     fields.select_columns: fields_sql.ONE_FIELD_LIST,
     fields.export_nested_records: fields_sql.FLAT_SHOP_RECORDS,
+    fields.export_nested_tables: fields_sql.LINKED_SHOP_DOCUMENTS,
+    fields.export_map_records: fields_sql.ATTRIBUTE_VALUES,
     fields.flatten_paths: fields_sql.VALUES_AT_PATHS,
     fields.skip_empty_rows: fields_sql.POSITIONAL_RECORDS,
     fields.format_columns: fields_sql.PATTERNED_POSTS,
@@ -65,6 +67,7 @@ STATED = {
     deliveries.separator_hint: deliveries_sql.FILES_PER_DATASET,
     deliveries.export_requested_files: deliveries_sql.FILES_PER_REQUEST,
     deliveries.export_split_by_rows: deliveries_sql.THOUSAND_RECORD_FILES,
+    deliveries.export_author_bundles: deliveries_sql.AUTHOR_BUNDLES,
     deliveries.export_offset_index: deliveries_sql.RECORD_OFFSETS,
     changes.export_incremental_changes: changes_sql.CHANGES_BY_RUN,
     changes.export_net_delta: changes_sql.NET_DELTA,

@@ -8,9 +8,10 @@ import pytest
 
 from rowpress import Dataset, Dialect, InvalidOption, UnmappableText, export, export_each
 from rowpress.functions.literals import small_table
+from rowpress.plans import profiles
 from tests import brute_force as brute
 from tests import odd_site
-from tests.helpers import delivered, md5
+from tests.helpers import delivered, joined_parts, md5
 
 
 @pytest.mark.parametrize(
@@ -39,7 +40,7 @@ def test_a_dialect_names_its_bad_option(option, value):
 
 @pytest.mark.parametrize(
     ("option", "value"),
-    [("enclosure", "ab"), ("csv_encoding", "KOI8-R"), ("header", "id"), ("paths", "id"), ("colour", "red")],
+    [("enclosure", "ab"), ("csv_encoding", "KOI9-R"), ("header", "id"), ("paths", "id"), ("colour", "red")],
 )
 def test_a_saved_option_set_names_its_bad_option(spark, tmp_path, option, value):
     unreadable = spark.range(1).selectExpr("string(raise_error('the data was read')) AS id")
@@ -55,6 +56,21 @@ def test_unset_options_take_their_defaults(spark, tmp_path):
     assert (written.n_records, written.n_bytes, written.md5) == (2, 11, md5(b"No.\r\n0\r\n1\r\n"))
 
 
+def test_an_option_set_may_name_any_charset_but_a_saved_profile_only_its_nine(spark, tmp_path):
+    source, options = spark.createDataFrame([("あｱé",)], "a string"), {"csv_encoding": "euc-jp"}
+    export(source, options, tmp_path / "out.csv")
+    export(source, {"csv_encoding": "EUCJP"}, tmp_path / "parts", single_file=False)
+    assert (tmp_path / "out.csv").read_bytes() == joined_parts(tmp_path / "parts") == bytes.fromhex("A4A2 8EB1 8FABB1 0A")
+    (outcome,) = export_each(source, {tmp_path / "saved": options}, profiles.PROFILE_ENCODINGS).values()
+    assert outcome.status == "invalid" and "csv_encoding" in outcome.problem
+
+
+def test_any_number_of_profiles_comes_in_small_groups(spark):
+    groups = list(profiles.profile_groups(spark.range(10_500).toDF("profile_id")))
+    assert [number for group in groups for number in group] == list(range(10_500))
+    assert max(map(len, groups)) == profiles.PROFILES_PER_GROUP
+
+
 def test_one_export_failing_does_not_stop_the_others(spark, tmp_path):
     source = Dataset(spark.createDataFrame([("é",)], "a string"))
     exports = {
@@ -62,7 +78,7 @@ def test_one_export_failing_does_not_stop_the_others(spark, tmp_path):
     }
     outcomes = export_each(source, {tmp_path / name: options for name, options in exports.items()})
     assert [outcome.status for outcome in outcomes.values()] == ["invalid", "failed", "invalid", "written"]
-    assert delivered(tmp_path) == {"fine": "é\n".encode()}
+    assert {folder.name: joined_parts(folder) for folder in tmp_path.iterdir()} == {"fine": "é\n".encode()}
     with pytest.raises(UnmappableText):
         export(source, exports["narrow"], tmp_path / "narrow")
 
@@ -87,5 +103,5 @@ def test_random_option_sets_match_brute_force(spark, tmp_path, seed):
     }
     exports = {tmp_path / str(at): {name: pick(values) for name, values in choices.items()} for at in range(12)}
     for target, outcome in export_each(source.checkpoint(), exports).items():
-        content = target.read_bytes() if target.exists() else None
+        content = joined_parts(target) if target.exists() else None
         assert (outcome.status, content) == brute.profile_export(exports[target], rows), exports[target]

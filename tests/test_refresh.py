@@ -2,25 +2,44 @@
 
 from __future__ import annotations
 
-from rowpress import FileSet
-from rowpress.jobs.changes import refresh_periods, upsert_and_refresh_files
-from rowpress.operators.changes import latest_per_key
-from rowpress.sources.tables import read_table
-from rowpress.storage import locate
+from datetime import datetime
+
+import pytest
+
+from rowpress.jobs import changes
+from tests import odd_site
 from tests.helpers import assert_rows, delivered, identities, md5
 
 
-def test_the_files_match_the_report_and_a_second_merge_changes_nothing(spark, data_dir, tmp_path):
-    outcomes = upsert_and_refresh_files(spark, data_dir, tmp_path).collect()
-    (months,) = tmp_path.glob("months-*")
+def test_the_files_match_the_report_and_a_second_run_changes_nothing(spark, data_dir, tmp_path):
+    months, outcomes = tmp_path / "months", changes.upsert_and_refresh_files(spark, data_dir, tmp_path).collect()
     remaining = [row for row in outcomes if row.outcome != "removed"]
     digests = {name: md5(content) for name, content in delivered(months).items()}
     assert digests == {f"{row.period}.csv": row.md5 for row in remaining}
 
-    before, merged = identities(months.glob("*.csv")), read_table(spark, str(tmp_path), "articles")
-    changes = read_table(spark, data_dir, "article_changes").withColumnRenamed("article_id", "id")
-    latest = latest_per_key(changes, "id", ["changed_at", "change_id"])
-    again = refresh_periods(FileSet(spark, months), merged, latest, locate(spark, tmp_path / "again"))
+    before = identities(months.glob("*.csv"))
+    again = changes.upsert_and_refresh_files(spark, data_dir, tmp_path)
     assert_rows(again, [(row.period, "kept", row.n_records, row.md5) for row in remaining])
-    assert_rows(spark.read.parquet(str(tmp_path / "again")), merged.collect())
+    first, second = (spark.read.parquet(str(version)) for version in (tmp_path / "articles").iterdir())
+    assert_rows(second, first.collect())
     assert identities(months.glob("*.csv")) == before
+
+
+def test_a_longer_feed_reaches_the_files_even_after_a_crash(spark, tmp_path, monkeypatch):
+    def run(*titles: str):
+        may, june = datetime(2024, 5, 1), datetime(2024, 6, 1)
+        edit = {"article_id": 1, "op": "update", "changed_at": june, "created": may}
+        feed = [edit | {"change_id": number, "title": title} for number, title in enumerate(titles)]
+        articles = [{"id": 1, "created": may}, {"id": 2, "created": june}]
+        odd_site.write_tables(tmp_path, {"articles": articles, "article_changes": feed})
+        return changes.upsert_and_refresh_files(spark, str(tmp_path), tmp_path / "out")
+
+    def crash(*_, **__):
+        raise RuntimeError("made-up crash")
+
+    run("first")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr(changes, "export_periods", crash)
+        run("first", "second")
+    assert_rows(run("first", "second").select("period", "outcome"), [("2024-05", "rewritten"), ("2024-06", "kept")])
+    assert delivered(tmp_path / "out" / "months") == {"2024-05.csv": b"1,second,\n", "2024-06.csv": b"2,,\n"}

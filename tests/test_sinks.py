@@ -7,7 +7,10 @@ import subprocess
 import sys
 import zlib
 from itertools import pairwise
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ from rowpress import (
     Spread,
     UnmappableText,
     csv_name,
+    linked_documents,
     open_parts,
     python_cell,
     split_by_bytes,
@@ -30,13 +34,16 @@ from rowpress import (
     write_bulk,
     write_file,
     write_parts,
+    write_parts_together,
     write_resumable,
 )
 from rowpress.operators.verification import check_files, read_back
+from rowpress.sinks.file_set import sorted_records
 from rowpress.sinks.parts import PartFolder, append_parts, move_once
 from rowpress.sinks.rendering import PartWriter, Staging
-from rowpress.storage import locate
-from tests.helpers import assert_rows, delivered, identities, joined_parts, md5, part_files
+from rowpress.sinks.requests import RequestedFiles
+from rowpress.storage import locate, scratch, shared_root
+from tests.helpers import assert_rows, delivered, executed_plan, identities, joined_parts, md5, part_files, settings
 
 
 def numbers(values) -> bytes:
@@ -173,14 +180,77 @@ def test_a_refresh_touches_only_changed_files_and_deletes_nothing(spark, tmp_pat
     assert delivered(tmp_path) == {"same.csv": b"1\n", "changed.csv": b"4\n", "emptied.csv": b"3\n", "new.csv": b"5\n"}
 
 
-def test_a_check_finds_missing_and_altered_files(spark, tmp_path):
+def test_a_check_finds_missing_altered_and_unlisted_files(spark, tmp_path):
     files = FileSet(spark, tmp_path)
     files.write(Document(spark.range(4)), by=["id"], name=F.concat(csv_name("id"), F.lit(".gz")), gzip=True)
     # The files are deliberately damaged for the test.
     (tmp_path / "1.csv.gz").replace(tmp_path / "2.csv.gz")
     (tmp_path / "3.csv.gz").write_bytes(b"not gzip")
-    findings = [(0, "intact"), (1, "missing"), (2, "altered"), (3, "altered")]
-    assert_rows(check_files(files).select("id", "finding"), findings)
+    (tmp_path / "old" / "older").mkdir(parents=True)
+    strays = ["stray.csv", "old/older/.empty"]
+    for name in strays:
+        (tmp_path / name).touch()
+    findings = {f"{n}.csv.gz": finding for n, finding in enumerate(["intact", "missing", "altered", "altered"])}
+    assert_rows(check_files(files).select("file_name", "finding"), (findings | dict.fromkeys(strays, "unlisted")).items())
+
+
+def test_files_keep_the_order_of_a_sorted_query_and_share_a_hot_key(spark, tmp_path):
+    rows = shuffled(spark, 3000).selectExpr("id", "if(id % 10 = 0, id % 100, 7) AS owner").orderBy(F.desc("id"))
+    document = Document(rows, fields=["id"])
+    FileSet(spark, tmp_path).write(document, by=["owner"], name=csv_name("owner"))
+    assert delivered(tmp_path)["7.csv"] == numbers(n for n in reversed(range(3000)) if n % 10)
+    with scratch(spark) as staging:
+        (records,) = sorted_records(document, ["owner"], (), staging)
+        assert records.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0] < 1600
+
+
+@pytest.mark.parametrize("keys", [[("a-b", "c"), ("a", "b-c")], [("x", None), (None, "x")]])
+def test_two_keys_never_share_a_file(spark, tmp_path, keys):
+    document = Document(Dataset(spark.createDataFrame(keys, "one string, two string").coalesce(1), order_by="one"))
+    with pytest.raises(Exception, match="would both be written") as failure:
+        FileSet(spark, tmp_path).write(document, by=["one", "two"], name=csv_name("one", "two"))
+    assert all(str({"one": one, "two": two}) in str(failure.value) for one, two in keys)
+    assert not list(tmp_path.glob("*.csv"))
+
+
+def test_a_request_served_again_gets_the_bytes_that_are_reported(spark, tmp_path):
+    requests = spark.sql("SELECT 1 AS request_id, repeat('é', 200) || '.csv.gz' AS download_name, 0 AS style_no, 0 AS id")
+    for title in ("old", "new"):
+        document = Document(Dataset(spark.range(1), [F.lit(title)], "id"))
+        (entry,) = RequestedFiles(FileSet(spark, tmp_path), lambda _: [{0: document}], "id").serve(requests).collect()
+    assert delivered(tmp_path) == {f"1/{'é' * 124}.csv.gz": b"new\n"}
+    assert (entry.md5, len(entry.download_name)) == (md5(b"new\n"), 207)
+
+
+def test_every_writer_takes_several_datasets(spark, tmp_path):
+    first, second = (shuffled(spark, count).withColumn("owner", F.col("id") % 2) for count in (50, 30))
+    datasets = {"first": Dataset(first, ["id"], "id"), "second": Dataset(second, ["id", "id"], "id")}
+    lines, headed = [*range(50), *(f"{n},{n}" for n in range(30))], Document(datasets, header=["n"])
+    FileSet(spark, tmp_path / "set").write(headed, by=["owner"], name=csv_name("owner"))
+    assert delivered(tmp_path / "set") == {f"{owner}.csv": numbers(["n", *lines[owner::2]]) for owner in (0, 1)}
+    split_by_rows(headed, tmp_path / "rows", 30)
+    assert list(delivered(tmp_path / "rows").values()) == [numbers(["n", *lines[at : at + 30]]) for at in (0, 30, 60)]
+    split_by_bytes(headed, tmp_path / "bytes", 100)
+    assert b"".join(content[2:] for content in delivered(tmp_path / "bytes").values()) == numbers(lines)
+    assert not write_resumable(headed, tmp_path / "resumed", share=0.7) and write_resumable(headed, tmp_path / "resumed")
+    assert joined_parts(tmp_path / "resumed") == numbers(["n", *lines])
+    write_bulk(Document(datasets), tmp_path / "bulk")
+    assert joined_parts(tmp_path / "bulk") == numbers(lines)
+
+
+def test_lists_inside_lists_get_documents_linked_by_every_position(spark, tmp_path):
+    table = spark.sql("SELECT 7 AS id, named_struct('n', 1, 'boxes', array(map('a', array(5, 6)), NULL)) AS shop")
+    write_parts_together({tmp_path / name: one for name, one in linked_documents(table, "shops", "id").items()})
+    assert {folder.name: joined_parts(folder).decode().split() for folder in tmp_path.iterdir()} == {
+        "shops": ["id,shop.n", "7,1"],
+        "shop.boxes": ["id,position", "7,0", "7,1"],
+        "shop.boxes.value": ["id,shop.boxes.position,position,key", "7,0,0,a"],
+        "shop.boxes.value.value": [
+            "id,shop.boxes.position,shop.boxes.value.position,position,value",
+            "7,0,0,0,5",
+            "7,0,0,1,6",
+        ],
+    }
 
 
 def test_a_bulk_export_takes_any_terminator_and_codec_but_no_framing(spark, tmp_path):
@@ -211,6 +281,23 @@ def test_split_by_bytes_leaves_no_neighbours_that_would_fit_together(spark, tmp_
     assert all(len(first + second) + 2 > limit for first, second in pairwise(bodies))
 
 
+def test_splitting_keeps_no_copy_of_the_records(spark, tmp_path):
+    shared = Path(shared_root(spark).path)
+    before = set(shared.rglob("*"))
+    texts = spark.range(400).selectExpr("id", "array_join(transform(sequence(1, 99), n -> sha(id || n)), '') AS text")
+    split_by_rows(Document(Dataset(texts, order_by="id")), tmp_path / "rows", 100, keys=["id"])
+    split_by_bytes(Document(Dataset(texts, order_by="id")), tmp_path / "bytes", 300_000, keys=["id"])
+    assert sum(path.stat().st_size for path in set(shared.rglob("*")) - before if path.is_file()) < 50_000
+    assert not list(tmp_path.rglob("_staging*"))
+
+
+def test_only_the_split_file_that_does_not_fit_its_charset_fails(spark, tmp_path):
+    rows = Dataset(spark.range(6), [F.when(F.col("id") == 3, "é").otherwise("e")], "id")
+    manifest = split_by_rows(Document(rows, dialect=Dialect(encoding="ascii")), tmp_path, 2).manifest
+    assert_rows(manifest.select("file_no", "status"), [(1, "written"), (2, "failed"), (3, "written")])
+    assert list(delivered(tmp_path).values()) == [b"e\ne\n"] * 2
+
+
 def test_split_files_never_go_into_a_used_folder(spark, tmp_path):
     split_by_rows(Document(spark.range(3)), tmp_path, 1)
     with pytest.raises(FileExistsError):
@@ -257,6 +344,49 @@ def test_an_export_is_resumed_only_under_the_same_options(spark, tmp_path):
     assert write_resumable(document(), tmp_path)
 
 
+def test_an_export_is_resumed_only_with_the_same_query_and_files(spark, tmp_path):
+    def document(remainder: int) -> Document:
+        return Document(Dataset(spark.read.parquet(str(table)).where(f"id % 2 = {remainder}"), order_by="id"))
+
+    table = tmp_path / "a table.parquet"
+    pq.write_table(pa.table({"id": range(40)}), table)
+    write_resumable(document(0), tmp_path / "out", share=0.2)
+    with pytest.raises(FileExistsError, match="another query"):
+        write_resumable(document(1), tmp_path / "out")
+    assert not write_resumable(document(0), tmp_path / "out", share=0.2)
+    pq.write_table(pa.table({"id": range(1, 41)}), table)
+    with pytest.raises(FileExistsError, match="other input files"):
+        write_resumable(document(0), tmp_path / "out")
+
+
+def test_an_export_is_resumed_by_another_process(spark, tmp_path):
+    pq.write_table(pa.table({"id": range(40)}), tmp_path / "table.parquet")
+    query = f"SELECT * FROM parquet.`{tmp_path}/table.parquet` WHERE exists(array(id), n -> n % 2 = 0)"
+    write_resumable(Document(Dataset(spark.sql(query), order_by="id")), tmp_path / "out", share=0.5)
+    program = f"""if True:
+        from rowpress import Dataset, Document, session, write_resumable
+        rows = session.build_session("local[1]", {{"spark.sql.session.timeZone": "Europe/Berlin"}}).sql({query!r})
+        write_resumable(Document(Dataset(rows, order_by="id")), "{tmp_path}/out")"""
+    subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[1], check=True, timeout=300)
+    assert joined_parts(tmp_path / "out") == numbers(range(0, 40, 2))
+
+
+def test_a_later_run_fetches_only_new_rows_and_removes_copies_among_them(spark, tmp_path):
+    def describe(fresh) -> Document:
+        plans.append(executed_plan(fresh))
+        return Document(Dataset(fresh, order_by="id"))
+
+    pq.write_table(pa.table({"id": [*range(100), 99, None], "text": ["x"] * 102}), tmp_path / "feed.parquet")
+    feed, plans = spark.read.parquet(str(tmp_path / "feed.parquet")), []
+    export = IncrementalExport(spark, tmp_path / "out", "id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts = [export.run(rows, describe).n_records for rows in (feed.where("id < 97"), feed.dropna(), feed, feed)]
+    assert counts == [97, 3, 1, 0]
+    below_join = plans[1].partition("LeftSemi")[2]
+    assert "GreaterThanOrEqual(id,97)" in below_join and "Aggregate" not in below_join
+    assert "FileScan" not in plans[3]
+
+
 def test_an_instalment_is_appended_once_even_if_its_first_run_stopped(spark, tmp_path, monkeypatch):
     def append(instalment: int, start: int, stop: int) -> None:
         append_parts(Document(spark.range(start, stop), dialect=Dialect(bom=True)), tmp_path, instalment)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -168,17 +169,34 @@ def test_late_events_replace_their_hour_and_count_once(arrive, run_with_crash, t
     assert (target / "summary.csv").read_bytes() == b'"2025-01-01 09:00:00",4,2,1\n"2025-01-02 05:00:00",1,1,0\n'
 
 
-def test_a_merge_rewrites_only_touched_partitions_and_retires_only_its_own(spark, tmp_path):
-    def merge(table: MergedTable, batch_id: int, start: int, stop: int):
-        return table.merge(batch_id, spark.range(start, stop), lambda rows: rows.distinct(), F.expr("id div 10"))
-
-    merge(MergedTable(spark, locate(spark, tmp_path)), 0, 0, 12)
-    restarted = MergedTable(spark, locate(spark, tmp_path))
-    merge(restarted, 1, 11, 13)
-    assert_rows(merge(restarted, 2, 13, 14), [(10,), (11,), (12,), (13,)])
-    assert restarted.read().count() == 14
-    stored = sorted((path.parent.name.split("-")[1], path.name) for path in tmp_path.glob("*/partition=*"))
-    assert stored == [("0", "partition=0"), ("0", "partition=1"), ("2", "partition=1")]
-    assert [Path(folder.path) for folder in restarted.leftovers()] == list(tmp_path.glob("batch-0-*/partition=1"))
+def test_scattered_edits_to_a_large_snapshot_store_only_themselves(spark, arrive, target):
+    def run(changes: list[dict]) -> int:
+        feed = arrive("article_changes", changes)
+        exports.catch_up(exports.latest_snapshot(feed, locate(spark, target), "article_id", ["change_id"]))
+        return sum(pq.read_metadata(file).num_rows for file in (target / "state").rglob("*.parquet"))
+
+    assert run([change(0, article, "insert", 1) for article in range(50_000)]) == 50_000
+    for number in (1, 2, 3):
+        assert run([change(number, article, "update", 1) for article in range(0, 50_000, 500)]) == 50_000 + 100 * number
+    snapshot = exports.snapshot(spark, locate(spark, target), "article_id", ["change_id"])
+    assert_rows(snapshot.read().groupBy("change_id").count(), [(0, 49_900), (3, 100)])
+
+
+def test_a_batch_reads_only_its_partitions_and_compaction_deletes_nothing(spark, tmp_path):
+    def table() -> MergedTable:
+        return MergedTable(spark, locate(spark, tmp_path), lambda rows: rows.distinct(), F.expr("id div 10"))
+
+    table().append(0, spark.range(12))
+    first = list(tmp_path.glob("batch-*"))
+    for _ in range(2):
+        table().append(1, spark.range(11, 13))
+    assert table().leftovers() == []
+    for _ in range(2):
+        assert_rows(table().last_batch(), [(11,), (12,)])
+        assert_rows(table().last_touched(), [(10,), (11,), (12,)])
+        assert table().beside(spark.range(1)).count() == 10 and table().read().count() == 13
+        table().compact()
+    assert set(first) < {Path(folder.path) for folder in table().leftovers()} and first[0].exists()
+    assert len({Path(file).parents[1] for file in table().read().inputFiles()}) == 1
     with pytest.raises(RuntimeError, match="ahead of the stream"):
-        merge(restarted, 0, 0, 1)
+        table().append(0, spark.range(1))
