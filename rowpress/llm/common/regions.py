@@ -13,7 +13,7 @@ where they share none. Every division marks its copies so that a pair is compare
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from rowpress.llm.common import arrays, exchange
 from rowpress.llm.common.components import smallest_reachable
 from rowpress.llm.common.frames import identified_texts, store, text_bytes, text_function
+from rowpress.llm.common.words import blocks
 from rowpress.storage import OwnFolder, scratch
 
 PLACES = "region string, doc_id long, size long, marks array<long>"
@@ -145,7 +146,7 @@ class SetJoin:
         )
 
         def compare_tiles(batches):
-            rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+            rows = (row for block in blocks(batches, "elements") for row in block.to_pylist())
             tiles = (list(tile) for _, tile in itertools.groupby(rows, itemgetter("tile")))
             for found in itertools.batched(itertools.chain.from_iterable(map(self._links_in, tiles)), 1024):
                 yield pa.record_batch(list(np.concatenate(found, axis=1)), _LINKS)
@@ -165,7 +166,8 @@ class SetJoin:
             if linked.any():
                 linked &= overlaps(marks) == 0
                 nodes = doc_ids[members]
-                yield np.stack([nodes, nodes[_first_reachable(linked)], linked @ copies[members]])[:, linked.any(axis=1)]
+                found = np.stack([nodes, nodes[_first_reachable(linked)], linked @ copies[members]])
+                yield found[:, linked.any(axis=1)]
 
 
 def marked_if(condition: Column, mark: Column) -> Column:

@@ -84,9 +84,9 @@ class MetricJoin(SetJoin):
                 member, cell, visitor = self.cells([sets[member] for member in members], pivots)
                 if (np.bincount(cell) ** 2).sum() <= _WORTH_DIVIDING * len(members) ** 2:
                     mark = random.integers(1 << 63)
+                    marked = [np.append(marks[at], mark) if away else marks[at] for at, away in zip(member, visitor)]
                     for inside in (np.flatnonzero(cell == number) for number in np.unique(cell)):
-                        marked = [np.append(marks[member[at]], mark) if visitor[at] else marks[member[at]] for at in inside]
-                        waiting.append((members[member[inside]], marked))
+                        waiting.append((members[member[inside]], [marked[at] for at in inside]))
                     continue
             yield members, marks
 

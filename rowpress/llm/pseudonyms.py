@@ -84,7 +84,8 @@ def _national_number(phone: Column) -> Column:
 
 def _read_social_security(value: Column) -> Column:
     area, group, serial = (F.split(value, "-")[part].cast("long") for part in range(3))
-    return F.array(_symbol(area - 1 - (area > 666).cast("long"), 898), _symbol(group - 1, 99), _symbol(serial - 1, 9999))
+    rank = area - 1 - (area > 666).cast("long")
+    return F.array(_symbol(rank, 898), _symbol(group - 1, 99), _symbol(serial - 1, 9999))
 
 
 def _write_social_security(_: Column, values: Column) -> Column:

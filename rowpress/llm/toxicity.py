@@ -76,7 +76,7 @@ class _Adam:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``embeddings`` has a row for each of ``buckets``; all others are zero. ``output`` and ``bias`` are the softmax."""
+    """The ``embeddings`` of the subword ``buckets`` that are not zero, and the softmax's ``output`` and ``bias``."""
 
     buckets: np.ndarray
     embeddings: np.ndarray

@@ -18,7 +18,9 @@ ITEMS = "item_id long, question string, answer string"
 @pytest.mark.parametrize("threshold, block_items", [(0.15, 16), (0.4, 4), (0.7, 1), (1.0, 64)])
 def test_wand_retrieves_exactly_the_items_above_the_threshold(threshold, block_items):
     rng = random.Random(7)
-    items, queries = ([[int(300 ** rng.random()) for _ in range(rng.randint(1, n))] for _ in range(150)] for n in (20, 90))
+    items, queries = (
+        [[int(300 ** rng.random()) for _ in range(rng.randint(1, longest))] for _ in range(150)] for longest in (20, 90)
+    )
     holders, mean_length = Counter(word for item in items for word in set(item)), np.mean([len(item) for item in items])
     expected = {}
     for number, item in enumerate(items):
@@ -31,7 +33,8 @@ def test_wand_retrieves_exactly_the_items_above_the_threshold(threshold, block_i
                 expected[query, number] = score
 
     index = Bm25Index(np.concatenate(items), np.array([len(item) for item in items]), block_items)
-    query, word = np.array([(number, word) for number, words in enumerate(queries) for word in words if holders[word]]).T
+    known = [(number, word) for number, words in enumerate(queries) for word in words if holders[word]]
+    query, word = np.array(known).T
     hits = [hit for lot in index.search(query, np.searchsorted(index.terms, word), threshold) for hit in zip(*lot)]
     assert expected and len(hits) == len(expected)
     assert {(query, item): score for query, item, score in hits} == pytest.approx(expected)
@@ -53,7 +56,8 @@ def test_leaks_are_found_wherever_they_stand(spark, finder):
         (102, " ".join(whole[24].split()[:7])),
         (103, corpus.prose(rng, 20_000)),
     ]
-    found = finder.find(corpus.frame(spark, docs + docs[:1] + corpus.ODD_ROWS), corpus.frame(spark, items, ITEMS)).collect()
+    docs += docs[:1] + corpus.ODD_ROWS
+    found = finder.find(corpus.frame(spark, docs), corpus.frame(spark, items, ITEMS)).collect()
     assert sorted(row[:2] for row in found) == [(-3, 33), (0, 0), *((n, n) for n in [*range(23), 30])]
     leaks = {row.doc_id: row for row in found}
     assert all(leaks[n][2:] == (pytest.approx(1), 1, 1) for n in range(21))
@@ -69,4 +73,5 @@ def test_no_documents_or_no_items(spark):
 
 def test_the_last_sentence_is_the_answer(spark):
     items = spark.createDataFrame([(1, "A b. C?\nD e."), (2, "One only."), (3, None)], "item_id long, text string")
-    assert corpus.sorted_rows(split_off_answers(items)) == [(1, "A b. C?\n", "D e."), (2, "One only.", ""), (3, None, None)]
+    expected = [(1, "A b. C?\n", "D e."), (2, "One only.", ""), (3, None, None)]
+    assert corpus.sorted_rows(split_off_answers(items)) == expected

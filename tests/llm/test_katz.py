@@ -22,10 +22,10 @@ class PlainKatz:
             for gram in self.grams(text):
                 for start in range(order):
                     self.followers[gram[start:-1]][gram[-1]] += 1
-        self.discounts = [
-            good_turing_discounts(Counter(n for h, seen in self.followers.items() if len(h) == k for n in seen.values()))
-            for k in range(order)
-        ]
+        frequencies = [Counter() for _ in range(order)]
+        for context, counts in self.followers.items():
+            frequencies[len(context)].update(counts.values())
+        self.discounts = list(map(good_turing_discounts, frequencies))
         self.distribution = cache(self.distribution)
 
     def grams(self, text: str) -> list[tuple]:

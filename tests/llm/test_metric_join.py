@@ -54,7 +54,7 @@ def test_no_rows(spark):
 def assert_close_pairs_meet_once(groups: list[list[tuple[int, set]]], sets: list[np.ndarray]) -> None:
     met = Counter((a, b) for group in groups for (a, x), (b, y) in combinations(sorted(group), 2) if not x & y)
     own = list(map(set, sets))
-    close = [(a, b) for a, b in combinations(range(len(own)), 2) if 5 * len(own[a] & own[b]) >= 4 * len(own[a] | own[b])]
+    close = [(a, b) for (a, x), (b, y) in combinations(enumerate(own), 2) if 5 * len(x & y) >= 4 * len(x | y)]
     assert close and all(met[pair] == 1 for pair in close)
     assert len(met) < len(sets) ** 2 / 5
 

@@ -42,7 +42,8 @@ def test_blocks_are_equal_and_sources_meet_their_targets(spark):
         for n in (1, 5)
     )
     sizes = {row.doc_id: row for row in mix.sizes.collect()}
-    assert {n: row.size for n, row in sizes.items()} == {n: len(corpus.spaced(t)) for n, t in corpus.by_id(rows).items()}
+    n_words = {doc_id: len(corpus.spaced(text)) for doc_id, text in corpus.by_id(rows).items()}
+    assert {doc_id: row.size for doc_id, row in sizes.items()} == n_words
     pieces = sorted(mix.pieces.collect())
     assert pieces == sorted(again.pieces.collect())
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from rowpress.llm.pseudonyms import pseudonymise
 from tests.llm import corpus
@@ -50,7 +50,7 @@ def test_pseudonyms_are_valid_values_in_the_same_layout(spark):
     assert passes_luhn(card) and passes_luhn(other_card) and card[0] == "4" and grouped.replace(" ", "") == card
     assert re.findall(r"\d+", phone) == ["1", *dotted.split(".")] and abroad.startswith("+44 ")
     assert ipaddress.ip_address(address) and email.endswith("@mail3.example.com")
-    assert datetime.fromisoformat(iso) == datetime.strptime(german, "%d.%m.%Y") == datetime.strptime(american, "%m/%d/%Y")
+    assert date.fromisoformat(iso).strftime("%d.%m.%Y %m/%d/%Y") == f"{german} {american}"
 
 
 def test_values_stay_linked_across_documents_and_the_key_restores_them(spark):

@@ -32,7 +32,8 @@ def signatures(spots: SpotSignatures, text: str | None) -> set[tuple]:
 def test_likeness_and_pruned_matching_of_pairs(spark, spots):
     rng = random.Random(5)
     base = corpus.prose(rng, 300)
-    texts = [text for _, text in corpus.ODD_ROWS[:9]] + ["of the", base, base[:900], *(corpus.edited(rng, base, n) for n in (2, 20))]
+    texts = [text for _, text in corpus.ODD_ROWS[:9]] + ["of the", base, base[:900]]
+    texts += [corpus.edited(rng, base, n_edits) for n_edits in (2, 20)]
     pairs = list(combinations_with_replacement(texts, 2))
     signed = spark.createDataFrame(pairs, "a string, b string").select(*(spots.fingerprint(n).alias(n) for n in "ab"))
     found = signed.select(F.size("a"), likeness(F.col("a"), F.col("b")), spots.matches(F.col("a"), F.col("b")))
@@ -44,7 +45,7 @@ def test_likeness_and_pruned_matching_of_pairs(spark, spots):
 
 def test_a_menu_around_an_article_leaves_its_fingerprint_alone(spark):
     article = "The cat sat on the warm mat, and a dog slept by the old door."
-    pages = spark.createDataFrame([(article,), (f"HOME | NEWS | SPORT\n{article.upper()}\nContact | Jobs",)], "text string")
+    pages = corpus.frame(spark, [(1, article), (2, f"HOME | NEWS | SPORT\n{article.upper()}\nContact | Jobs")])
     assert pages.select(SpotSignatures().fingerprint("text")).distinct().count() == 1
 
 

@@ -62,5 +62,5 @@ def test_the_longest_rule_that_fits_decides(spark, model):
 
 def test_no_rows(spark):
     untrained = UrlModel.train(corpus.frame(spark, [], LABELLED))
-    assert [row.verdict for row in untrained.judge(corpus.frame(spark, [(None, "a://b")], PAGES)).collect()] == ["allow"]
+    assert untrained.judge(corpus.frame(spark, [(None, "a://b")], PAGES)).first().verdict == "allow"
     assert untrained.judge(corpus.frame(spark, [], PAGES)).isEmpty()
