@@ -78,12 +78,12 @@ def scalar_text(value: Column) -> Column:
     """
 
     def text_of(value: Column, variant_type: Column) -> Column:
-        text = value.cast("string")
+        text, is_long_number = value.cast("string"), (variant_type == "DOUBLE") | _is_marked_number(value)
         return (
             F.when(variant_type == "BOOLEAN", F.when(value.cast("boolean"), "1").otherwise(""))
             .when((variant_type == "BIGINT") | variant_type.startswith("DECIMAL"), F.to_json(value))
             .when(variant_type.endswith(">"), None)
-            .when((variant_type == "DOUBLE") | _is_marked_number(value), plain_decimal(F.replace(text, F.lit(NUMBER_MARK))))
+            .when(is_long_number, plain_decimal(F.replace(text, F.lit(NUMBER_MARK))))
             .otherwise(text)
         )
 

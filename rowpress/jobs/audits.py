@@ -10,7 +10,7 @@ from rowpress import Dataset, Dialect, Document, FileSet, write_parts
 from rowpress.dialect import RFC_4180_QUOTING
 from rowpress.jobs.deliveries import export_monthly_archive
 from rowpress.operators import audits
-from rowpress.operators.verification import check_files, read_back
+from rowpress.operators.verification import check_files, read_back, reconcile
 from rowpress.sources.tables import read_table
 from rowpress.storage import PathLike, target_folder
 
@@ -88,6 +88,15 @@ def verify_delivered_files(spark: SparkSession, data_dir: str, target: PathLike
     return check_files(FileSet(spark, folder)).select("file_name", "n_records", "md5", "finding")
 
 
+def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the files found in past deliveries against their manifests, to learn which must be sent again.
+
+    Returns each ``delivery_id`` and ``path`` with its ``finding``, the ``file_id`` to use and ``n_uploads``.
+    """
+    uploads, listings = (read_table(spark, data_dir, name) for name in ("delivered_files", "delivery_manifest"))
+    return reconcile(uploads, listings, ["delivery_id", "path"])
+
+
 def round_trip_check(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
     """Export the articles as standard CSV, read the files back, and tell for each whether its text survived.
 

@@ -138,7 +138,8 @@ def export_author_bundles(spark: SparkSession, data_dir: str, target: PathLike |
     """
     authors = read_table(spark, data_dir, "authors").withColumn("author_id", F.col("id"))
     articles = read_table(spark, data_dir, "articles").join(authors, "author_id", "left_semi")
-    posts = read_table(spark, data_dir, "posts").join(articles.selectExpr("id AS article_id", "author_id"), "article_id")
+    owners = articles.select(F.col("id").alias("article_id"), "author_id")
+    posts = read_table(spark, data_dir, "posts").join(owners, "article_id")
     datasets = {
         "author": Dataset(authors, [F.lit("author"), "id", "name"], order_by="id"),
         "articles": Dataset(articles, [F.lit("article"), "id", "title", "body"], order_by="id"),

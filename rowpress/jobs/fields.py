@@ -7,7 +7,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowpress import Dataset, Dialect, Document, Spread, linked_documents, python_cell, write_parts, write_parts_together
+from rowpress import (
+    Dataset,
+    Dialect,
+    Document,
+    Spread,
+    linked_documents,
+    python_cell,
+    write_parts,
+    write_parts_together,
+)
 from rowpress.functions.cells import replace_line_breaks
 from rowpress.sources.tables import read_table
 from rowpress.storage import PathLike, target_folder

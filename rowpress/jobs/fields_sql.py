@@ -34,12 +34,13 @@ def _elements(values: str, *cells: str) -> str:
 
 
 _SCALAR_LINE = line(*(stamp(path) if path.endswith("created") else path for path in _SCALARS))
+_ATTRIBUTES = _elements("map_entries(attrs)", "one.key", "one.value")
 
 LINKED_SHOP_DOCUMENTS = f"""
     {_headed("user_items", ",".join(_SCALARS), section(_SCALAR_LINE, "user_items", "record_id"))}
     UNION ALL {_headed("tags", "record_id,position,value", _elements("tags", "one"))}
     UNION ALL {_headed("parcels", "record_id,position,sku,qty", _elements("parcels", "one.sku", "one.qty"))}
-    UNION ALL {_headed("attrs", "record_id,position,key,value", _elements("map_entries(attrs)", "one.key", "one.value"))}
+    UNION ALL {_headed("attrs", "record_id,position,key,value", _ATTRIBUTES)}
 """
 
 _REACHED = line(

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
+import hashlib
+import io
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -45,6 +50,37 @@ def check_files(files: FileSet) -> DataFrame:
     return everything.withColumn("finding", findings).drop("_is_stored")
 
 
+def reconcile(uploads: DataFrame, listings: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Hold the files that arrived against what their sender lists, with one ``finding`` for each ``place``.
+
+    ``uploads`` has ``file_id``, ``path`` and ``content``, which is gzip if the path ends in ``.gz``.
+    ``listings`` has ``entry_id`` and the unpacked ``n_bytes`` and ``md5``; a place's last one counts.
+    A place is ``intact`` if any of its uploads matches that, ``altered`` if one can at least be unpacked, and
+    else ``unreadable``, ``missing`` or ``unlisted``. ``file_id`` is the best upload, the last among equals.
+    Contents are measured where they are read, and never shuffled.
+    """
+
+    @F.arrow_udf("string")
+    def unpacked(contents: pa.Array) -> pa.Array:
+        return pa.array([_size_and_md5_unpacked(content.as_py()) for content in contents], pa.string())
+
+    content, is_packed = F.col("content"), F.col("path").endswith(".gz")
+    plain = F.when(~is_packed, F.concat(F.length(content).cast("string"), F.lit(" "), F.md5(content)))
+    found = uploads.select(*place, "file_id", F.ifnull(plain, unpacked(F.when(is_packed, content))).alias("found"))
+    claim = F.max_by(F.concat_ws(" ", "n_bytes", F.lower("md5")), "entry_id")
+    finding = (
+        F.when(F.isnull("claim"), "unlisted")
+        .when(F.isnull("file_id"), "missing")
+        .when(F.isnull("found"), "unreadable")
+        .when(F.col("found") == F.col("claim"), "intact")
+        .otherwise("altered")
+    )
+    best = F.max(F.struct(finding == "intact", F.isnotnull("found"), "file_id", finding.alias("finding")))
+    pairs = found.join(listings.groupBy(*place).agg(claim.alias("claim")), list(place), "full")
+    verdicts = pairs.groupBy(*place).agg(best.alias("best"), F.count("file_id").alias("n_uploads"))
+    return verdicts.select(*place, "best.finding", "best.file_id", "n_uploads")
+
+
 def read_back(written: WrittenDocument, source: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
     """Parse a document's part files and compare each record with its row in the source.
 
@@ -80,6 +116,16 @@ def read_back(written: WrittenDocument, source: DataFrame, key: str, texts: Sequ
     return result
 
 
+def _size_and_md5_unpacked(content: bytes | None) -> str | None:
+    """Of all members of a gzip file, read in chunks; None if it is empty, cut off, damaged or no gzip."""
+    try:
+        with gzip.open(io.BytesIO(content or b"")) as stream:
+            digest = hashlib.file_digest(stream, partial(hashlib.md5, usedforsecurity=False))
+            return f"{stream.tell()} {digest.hexdigest()}" if content else None
+    except (OSError, EOFError, zlib.error):
+        return None
+
+
 def _stored_files(files: FileSet) -> DataFrame:
     """The ``file_name`` of everything beneath a set's folder but its manifest. Subfolders are listed in parallel."""
     folder = files.location

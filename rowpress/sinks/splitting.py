@@ -85,7 +85,8 @@ def split_by_bytes(
             F.min_by("size", "file_no").alias("first_size"),
             F.max_by("size", "file_no").alias("last_size"),
         )
-        shifts = [{"block": block, "shift": no} for block, no in _first_file_nos(sorted(blocks.collect()), room).items()]
+        first_file_nos = _first_file_nos(sorted(blocks.collect()), room)
+        shifts = [{"block": block, "shift": number} for block, number in first_file_nos.items()]
         placed = reports.join(small_table(document.spark, shifts, "block bigint, shift bigint"), "block")
         placed = placed.withColumn("file_no", F.col("file_no") + F.col("shift")).drop("shift")
         return _write_numbered(placed, (), framing, files, staging.location)

@@ -36,6 +36,8 @@ SCHEMAS = {
     "export_requests": """
         request_id bigint, requested_at timestamp_ntz, url_path string, accept string, download_name string,
         author_id bigint, profile_id bigint""",
+    "delivered_files": "file_id bigint, delivery_id bigint, path string, content binary",
+    "delivery_manifest": "entry_id bigint, delivery_id bigint, path string, n_bytes bigint, md5 string",
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "nation": "n_nationkey int, n_name string, n_regionkey int",

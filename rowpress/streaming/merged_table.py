@@ -76,10 +76,11 @@ class MergedTable:
             self._current.write_json(state | {"folders": self._write(self.read(), f"batch-{state['batch_id']}")})
 
     def leftovers(self) -> list[Location]:
-        """The folders that compaction or a crash has left unused, for the owner to delete while the stream is stopped."""
+        """The folders that compaction or a crash left unused, for the owner to delete between runs."""
         state = self._state()
-        in_use = {path.split("/")[0] for paths in (*state["folders"].values(), *state["last"].values()) for path in paths}
-        return [self.location / name for name in self.location.names() if name.startswith("batch-") and name not in in_use]
+        groups = *state["folders"].values(), *state["last"].values()
+        unused = set(self.location.names()) - {path.split("/")[0] for paths in groups for path in paths}
+        return [self.location / name for name in sorted(unused) if name.startswith("batch-")]
 
     def _state(self) -> dict:
         return self._current.read_json() if self._current.exists() else {"batch_id": -1, "folders": {}, "last": {}}

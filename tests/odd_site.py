@@ -1,10 +1,12 @@
 """A small site whose rows are as awkward as its tables allow.
 
-All of it is made up for the tests, including the deliberately corrupted JSON and legacy bytes.
+All of it is made up for the tests, including the deliberately corrupted JSON, legacy bytes and gzip files.
 """
 
 from __future__ import annotations
 
+import gzip
+import hashlib
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -89,6 +91,11 @@ LEGACY = [
     *((name, b"x", b"\xff") for name in (None, "", "unknown", "UTF-8\n", " SJIS", "ſjis")),
 ]
 
+_PACKED = gzip.compress(b"a,b\n", mtime=0)
+_DIGEST = hashlib.md5(b"a,b\na,b\n").hexdigest()
+UPLOADS = [None, b"", b"a,b\na,b\n", _PACKED, _PACKED * 2, _PACKED * 2, (_PACKED * 2)[:-3], _PACKED[:-8] + bytes(8)]
+CLAIMS = [(8, _DIGEST), (8, _DIGEST.upper()), (9, _DIGEST), (0, hashlib.md5(b"").hexdigest())]
+
 PROFILES = [
     {},
     {"paths": [], "bom": True, "set_separator": True},
@@ -149,6 +156,8 @@ def tables() -> dict[str, list]:
         "part": [(number, pick(TEXTS), None, None, 0, 0.0) for number in range(3)],
         "orders": [(key, pick([None, *range(7)]), pick(TEXTS), pick(SCORES), None, pick(TEXTS)) for key in range(12)],
         "lineitem": _with_repeats([_order_line() for _ in range(80)]),
+        "delivered_files": [(number, *_delivered_place(), pick(UPLOADS)) for number in range(150)],
+        "delivery_manifest": [(number, *_delivered_place(), *pick(CLAIMS)) for number in range(120)],
     }
 
 
@@ -199,6 +208,10 @@ def _request(number: int) -> tuple:
     return number, FEED_TIMES[0], path, accept, name, author, profile
 
 
+def _delivered_place() -> tuple:
+    return pick(range(20)), pick(["a.csv", "A.csv", "a.csv ", "_é.csv.gz", ".gz"])
+
+
 def _event(number: int) -> tuple:
     return number, pick(MOMENTS), pick([None, 1, 2, 3]), pick([None, "error", "Error"]), 1.0, None
 

@@ -32,7 +32,8 @@ pytestmark = pytest.mark.parametrize("data_dir", ["odd"], indirect=True)
 
 @pytest.mark.parametrize("job", FILE_OF_ROW, ids=lambda job: job.__name__)
 def test_each_reported_checksum_is_that_of_a_stored_file(spark, data_dir, tmp_path, job):
-    reported = {FILE_OF_ROW[job].format_map(row): row.md5 for row in job(spark, data_dir, tmp_path).collect() if row.md5}
+    rows = job(spark, data_dir, tmp_path).collect()
+    reported = {FILE_OF_ROW[job].format_map(row): row.md5 for row in rows if row.md5}
     stored = delivered(tmp_path).items()
     assert reported == {name: md5(gzip.decompress(data) if name.endswith(".gz") else data) for name, data in stored}
     assert {row.finding for row in check_files(FileSet(spark, tmp_path)).collect()} == {"intact"}
@@ -62,4 +63,5 @@ def test_each_terminator_has_its_document(spark, data_dir, tmp_path):
 def test_each_kind_of_difference_has_its_document(spark, data_dir, tmp_path):
     rows = sorted(changes.export_net_delta(spark, data_dir, tmp_path).collect())
     for kind in ("added", "changed", "removed"):
-        assert joined_parts(tmp_path / kind).decode() == "".join(row.line + "\n" for row in rows if row.kind == kind) != ""
+        lines = [row.line + "\n" for row in rows if row.kind == kind]
+        assert lines and joined_parts(tmp_path / kind).decode() == "".join(lines)

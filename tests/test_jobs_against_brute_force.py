@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import math
+import zlib
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import groupby
@@ -272,6 +274,25 @@ def test_profile_cell_widths(spark, data_dir):
             assert sum(width <= found for width in widths) >= (share - 0.005) * len(widths)
 
 
+def test_reconcile_deliveries(spark, data_dir):
+    place_of, uploads, expected = itemgetter("delivery_id", "path"), defaultdict(dict), []
+    claims = {place_of(row): (row["n_bytes"], row["md5"].lower()) for row in table_rows(data_dir, "delivery_manifest")}
+    for row in table_rows(data_dir, "delivered_files"):
+        try:
+            content = gzip.decompress(row["content"] or b"empty") if row["path"].endswith(".gz") else row["content"]
+            uploads[place_of(row)][row["file_id"]] = len(content), md5(content)
+        except (OSError, EOFError, TypeError, zlib.error):
+            uploads[place_of(row)][row["file_id"]] = None
+    for place in claims.keys() | uploads.keys():
+        own = uploads.get(place, {})
+        readable = [number for number, found in own.items() if found]
+        matching = [number for number in readable if own[number] == claims.get(place)]
+        finding = "intact" if matching else "altered" if readable else "unreadable" if own else "missing"
+        best = max(matching or readable or own, default=None)
+        expected.append((*place, finding if place in claims else "unlisted", best, len(own)))
+    assert_rows(audits.reconcile_deliveries(spark, data_dir), expected)
+
+
 def test_export_preview_sample(spark, data_dir, tmp_path):
     lines = {article["id"]: article_line(article) for article in table_rows(data_dir, "articles")}
     sample = documents.export_preview_sample(spark, data_dir, tmp_path)

@@ -60,7 +60,8 @@ def test_an_option_set_may_name_any_charset_but_a_saved_profile_only_its_nine(sp
     source, options = spark.createDataFrame([("あｱé",)], "a string"), {"csv_encoding": "euc-jp"}
     export(source, options, tmp_path / "out.csv")
     export(source, {"csv_encoding": "EUCJP"}, tmp_path / "parts", single_file=False)
-    assert (tmp_path / "out.csv").read_bytes() == joined_parts(tmp_path / "parts") == bytes.fromhex("A4A2 8EB1 8FABB1 0A")
+    expected = bytes.fromhex("A4A2 8EB1 8FABB1 0A")
+    assert (tmp_path / "out.csv").read_bytes() == joined_parts(tmp_path / "parts") == expected
     (outcome,) = export_each(source, {tmp_path / "saved": options}, profiles.PROFILE_ENCODINGS).values()
     assert outcome.status == "invalid" and "csv_encoding" in outcome.problem
 

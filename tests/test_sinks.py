@@ -191,7 +191,8 @@ def test_a_check_finds_missing_altered_and_unlisted_files(spark, tmp_path):
     for name in strays:
         (tmp_path / name).touch()
     findings = {f"{n}.csv.gz": finding for n, finding in enumerate(["intact", "missing", "altered", "altered"])}
-    assert_rows(check_files(files).select("file_name", "finding"), (findings | dict.fromkeys(strays, "unlisted")).items())
+    findings |= dict.fromkeys(strays, "unlisted")
+    assert_rows(check_files(files).select("file_name", "finding"), findings.items())
 
 
 def test_files_keep_the_order_of_a_sorted_query_and_share_a_hot_key(spark, tmp_path):
@@ -201,7 +202,8 @@ def test_files_keep_the_order_of_a_sorted_query_and_share_a_hot_key(spark, tmp_p
     assert delivered(tmp_path)["7.csv"] == numbers(n for n in reversed(range(3000)) if n % 10)
     with scratch(spark) as staging:
         (records,) = sorted_records(document, ["owner"], (), staging)
-        assert records.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0] < 1600
+        tasks = records.select(F.spark_partition_id().alias("task"))
+        assert tasks.groupBy("task").count().agg(F.max("count")).first()[0] < 1600
 
 
 @pytest.mark.parametrize("keys", [[("a-b", "c"), ("a", "b-c")], [("x", None), (None, "x")]])
@@ -214,7 +216,8 @@ def test_two_keys_never_share_a_file(spark, tmp_path, keys):
 
 
 def test_a_request_served_again_gets_the_bytes_that_are_reported(spark, tmp_path):
-    requests = spark.sql("SELECT 1 AS request_id, repeat('é', 200) || '.csv.gz' AS download_name, 0 AS style_no, 0 AS id")
+    columns = "request_id int, download_name string, style_no int, id int"
+    requests = spark.createDataFrame([(1, "é" * 200 + ".csv.gz", 0, 0)], columns)
     for title in ("old", "new"):
         document = Document(Dataset(spark.range(1), [F.lit(title)], "id"))
         (entry,) = RequestedFiles(FileSet(spark, tmp_path), lambda _: [{0: document}], "id").serve(requests).collect()
@@ -232,7 +235,8 @@ def test_every_writer_takes_several_datasets(spark, tmp_path):
     assert list(delivered(tmp_path / "rows").values()) == [numbers(["n", *lines[at : at + 30]]) for at in (0, 30, 60)]
     split_by_bytes(headed, tmp_path / "bytes", 100)
     assert b"".join(content[2:] for content in delivered(tmp_path / "bytes").values()) == numbers(lines)
-    assert not write_resumable(headed, tmp_path / "resumed", share=0.7) and write_resumable(headed, tmp_path / "resumed")
+    assert not write_resumable(headed, tmp_path / "resumed", share=0.7)
+    assert write_resumable(headed, tmp_path / "resumed")
     assert joined_parts(tmp_path / "resumed") == numbers(["n", *lines])
     write_bulk(Document(datasets), tmp_path / "bulk")
     assert joined_parts(tmp_path / "bulk") == numbers(lines)
