@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowpress.dialect import Dialect
+from rowpress.functions.evaluation import let
 from rowpress.functions.json_values import kind_of
 from rowpress.functions.literals import regex_set
 from rowpress.functions.paths import Value
@@ -33,7 +34,7 @@ def cell(value: Value, dialect: Dialect, pattern: str | None = None) -> Column:
         escaped = F.concat(F.lit(dialect.quote), text, F.lit(dialect.quote))
     elif isinstance(value.dtype, T.VariantType):
         # Escaping names its text several times, and this text is too large an expression to repeat.
-        escaped = F.get(F.transform(F.array(text), lambda once: escape(once, dialect)), 0)
+        escaped = let(text, lambda once: escape(once, dialect))
     else:
         escaped = escape(text, dialect)
     return F.ifnull(escaped, F.lit(dialect.literal_cell(None)))

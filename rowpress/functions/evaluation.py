@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often ``body`` names it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def apply_lambdas(value: Column, *lambdas: str) -> Column:
     """Pass a value through SQL lambdas such as ``x -> x * x``, computing each argument once per row."""
     values = F.array(value)

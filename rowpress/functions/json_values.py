@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowpress.functions.evaluation import let
 from rowpress.functions.json_text import FLAT_MARK, NUMBER_MARK, STEP_MARK, parsable
 from rowpress.functions.literals import quoted
 from rowpress.functions.numbers import plain_decimal
@@ -43,7 +42,7 @@ def kind_of(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number`` or ``boolean``; ``null`` for JSON null and for no value."""
     variant_type = F.substring(F.ifnull(F.schema_of_variant(value), F.lit("VOID")), 1, 4)
     named = F.ifnull(F.try_element_at(F.str_to_map(F.lit(_KINDS)), variant_type), F.lit("number"))
-    return _once(named, lambda kind: F.when((kind == "string") & _is_marked_number(value), "number").otherwise(kind))
+    return let(named, lambda kind: F.when((kind == "string") & _is_marked_number(value), "number").otherwise(kind))
 
 
 def is_integer(value: Column) -> Column:
@@ -87,7 +86,7 @@ def scalar_text(value: Column) -> Column:
             .otherwise(text)
         )
 
-    return _once(value, lambda value: _once(F.schema_of_variant(value), lambda found: text_of(value, found)))
+    return let(value, lambda value: let(F.schema_of_variant(value), lambda found: text_of(value, found)))
 
 
 def leaves(payload: Column, value: Column) -> Column:
@@ -128,11 +127,6 @@ def _children(node: Column) -> Column:
     )
 
 
-def _once(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` names it."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def _is_marked_number(value: Column) -> Column:
     return value.cast("string").startswith(NUMBER_MARK)
 
