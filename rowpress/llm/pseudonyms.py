@@ -16,10 +16,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowpress.functions.evaluation import let
+
 _FEISTEL_STEPS = 10
 _FIRST_DAY = "1900-01-01"
 # The 73,049 days of the years 1900 to 2099, as a product of two radices.
 _DAY_RADICES = (17, 4297)
+# No letter or digit may touch a value, but for the T between a date and its time.
+_VALUE_START, _VALUE_END = r"(?<![A-Za-z0-9])", r"(?:(?![A-Za-z0-9])|(?=T\d\d:))"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 
@@ -38,11 +42,6 @@ class Format:
     write: Callable[[Column, Column], Column]
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _symbol(value: Column, radix: Column | int) -> Column:
     return F.struct(value.cast("long").alias("value"), F.lit(radix).cast("long").alias("radix"))
 
@@ -217,16 +216,16 @@ def pseudonymise(
     A digest of ``key`` is part of the query plan, so guard Spark's logs as you guard the key.
     """
     formats = standard_formats() if formats is None else formats
-    candidates = rf"(?<![A-Za-z0-9])(?:{'|'.join(form.pattern for form in formats)})(?![A-SU-Za-z0-9]|T(?!\d\d:))"
+    candidates = f"{_VALUE_START}(?:{'|'.join(form.pattern for form in formats)}){_VALUE_END}"
     permute = partial(_feistel, hashlib.sha256(key.encode()).hexdigest(), reverse)
 
     def replace(value: Column) -> Column:
-        outcome = F
+        outcomes = []
         for form in formats:
             valid = F.when(value.rlike(f"^(?:{form.pattern})$"), form.is_valid(value))
-            pseudonym = _let(permute(form.kind, form.read(value)), partial(form.write, value))
-            outcome = outcome.when(valid, F.struct(pseudonym.alias("text"), F.lit(form.kind).alias("kind")))
-        return outcome.otherwise(F.struct(value.alias("text"), F.lit(None).cast("string").alias("kind")))
+            pseudonym = let(permute(form.kind, form.read(value)), partial(form.write, value))
+            outcomes.append(F.when(valid, F.struct(pseudonym.alias("text"), F.lit(form.kind).alias("kind"))))
+        return F.coalesce(*outcomes, F.struct(value.alias("text"), F.lit(None).cast("string").alias("kind")))
 
     text = F.col("text").cast("string")
     found = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(candidates), 0), replace)
@@ -250,8 +249,8 @@ def _feistel(secret: str, reverse: bool, kind: str, symbols: Column) -> Column:
                 moved = value + F.pmod(F.xxhash64(digest, place), radix) * (-1 if reverse else 1)
                 return F.when((place + number) % 2 == 0, F.pmod(moved, radix)).otherwise(value)
 
-            return _let(digest, lambda digest: F.transform(values, partial(shift, digest)))
+            return let(digest, lambda digest: F.transform(values, partial(shift, digest)))
 
         return F.aggregate(F.lit(steps[::-1] if reverse else steps), symbols["value"], step)
 
-    return _let(symbols, network)
+    return let(symbols, network)

@@ -53,6 +53,11 @@ def test_pseudonyms_are_valid_values_in_the_same_layout(spark):
     assert date.fromisoformat(iso).strftime("%d.%m.%Y %m/%d/%Y") == f"{german} {american}"
 
 
+def test_a_date_is_replaced_before_its_time(spark):
+    day, moment = (row.text for row in rewritten(spark, ["2000-02-29", "2000-02-29T10:30:00Z"]))
+    assert moment == f"{day}T10:30:00Z"
+
+
 def test_values_stay_linked_across_documents_and_the_key_restores_them(spark):
     values = [value for value, _ in VALUES]
     frames = ["{}", "é ({}), $1 \\ " + LOOK_ALIKES, "word " * 100_000 + "{}."]
