@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,8 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one."""
     values = values.view(np.uint64)
-    values = (values ^ values >> 30) * _MULTIPLIERS[0]
+    values = values ^ values >> 30
+    values *= _MULTIPLIERS[0]
     values ^= values >> 27
     values *= _MULTIPLIERS[1]
     values ^= values >> 31
@@ -73,27 +76,28 @@ def runs(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def stable_order(values: np.ndarray) -> np.ndarray:
-    """A stable argsort of integers. Sorting value and index as one word is three times as fast."""
-    bits = len(values).bit_length()
-    if max(int(values.max(initial=0)), -int(values.min(initial=0))).bit_length() + bits > 63:
+    """A stable argsort of integers. A radix sort, or sorting value and index as one word, is far faster."""
+    bits, magnitude = len(values).bit_length(), max(int(values.max(initial=0)), -int(values.min(initial=0)))
+    if magnitude < 1 << 15:
+        return np.argsort(values.astype(np.int16), kind="stable")
+    if magnitude.bit_length() + bits > 63:
         return np.argsort(values, kind="stable")
     return np.sort(values << bits | np.arange(len(values))) & (1 << bits) - 1
 
 
 def first_equal(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """For each row of 64-bit columns, the index of the first row equal to it."""
-    n = len(columns[0])
-    bits = n.bit_length()
-    tagged = np.sort(row_hashes(columns) >> bits << bits | np.arange(n, dtype=np.uint64))
-    order = (tagged & (1 << bits) - 1).view(np.int64)
-    starts, lengths = runs(changes(tagged >> bits))
-    leaders = np.empty(n, np.int64)
-    leaders[order] = np.repeat(order[starts], lengths)
-    collided = np.flatnonzero(np.logical_or.reduce([column[leaders] != column for column in columns]))
-    if len(collided):
-        rows = np.stack([column[collided].view(np.int64) for column in columns], axis=1)
-        _, first, inverse = np.unique(rows, axis=0, return_index=True, return_inverse=True)
-        leaders[collided] = collided[first][inverse]
+    """For each row of 64-bit columns, the index of the first row equal to it.
+
+    Each row is compared with the first one in its slot of a hash table. Those that differ from it try
+    again among themselves under another hash, so the result is exact.
+    """
+    columns = [column.view(np.uint64) for column in columns]
+    leaders, waiting = _first_in_slot(columns, _quick_hashes(columns))
+    while len(waiting):
+        rest = [column[waiting] for column in columns]
+        found, differing = _first_in_slot(rest, row_hashes([rest[0] + np.uint64(len(waiting)), *rest[1:]]))
+        leaders[waiting] = waiting[found]
+        waiting = waiting[differing]
     return leaders
 
 
@@ -116,10 +120,23 @@ def group_sums(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndar
 
 
 def find_rows(table: Sequence[np.ndarray], wanted: Sequence[np.ndarray]) -> np.ndarray:
-    """The index in ``table`` of each wanted row, or -1. Both are sequences of 64-bit columns."""
-    size = len(table[0])
-    found = first_equal([np.concatenate(pair) for pair in zip(table, wanted, strict=True)])[size:]
-    return np.where(found < size, found, -1)
+    """The index of each wanted row among the distinct rows of ``table``, or -1. Both are lists of 64-bit columns."""
+    size, bits = len(table[0]), max(len(table[0]).bit_length() + 1, 16)
+    if not size:
+        return np.full(len(wanted[0]), -1)
+    slots, wanted_slots = ((_quick_hashes(rows) >> 64 - bits).view(np.int64) for rows in (table, wanted))
+    tenants = np.full(1 << bits, -1, np.int32)
+    tenants[slots] = np.arange(size, dtype=np.int32)
+    found = tenants.take(wanted_slots).astype(np.int64)
+    differs = reduce(or_, (known.take(found) != asked for known, asked in zip(table, wanted, strict=True)))
+    # A row whose slot went to another is looked for among all rows that belong to such slots.
+    unsure = np.flatnonzero(differs & (found >= 0))
+    contested = np.zeros(1 << bits, bool)
+    contested[wanted_slots[unsure]] = True
+    rivals = np.flatnonzero(contested.take(slots))
+    leaders = first_equal([np.append(known[rivals], asked[unsure]) for known, asked in zip(table, wanted)])
+    found[unsure] = np.append(rivals, -1)[np.minimum(leaders[len(rivals) :], len(rivals))]
+    return found
 
 
 def find_sorted(table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -166,3 +183,21 @@ def column_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """The little-endian 64-bit word that starts at each byte, filled with zeros past the end."""
     return np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+
+
+def _quick_hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Multiplicative hashes, of which only the top bits are good."""
+    hashes = columns[0].view(np.uint64) * GOLDEN
+    for column in columns[1:]:
+        hashes += column.view(np.uint64)
+        hashes *= _MULTIPLIERS[0]
+    return hashes
+
+
+def _first_in_slot(columns: Sequence[np.ndarray], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row that shares each row's slot, and the rows that differ from that one."""
+    bits = len(hashes).bit_length() + 1
+    slots, table = (hashes >> 64 - bits).view(np.int64), np.full(1 << bits, len(hashes), np.uint32)
+    np.minimum.at(table, slots, np.arange(len(hashes), dtype=np.uint32))
+    first = table.take(slots).astype(np.int64)
+    return first, np.flatnonzero(reduce(or_, (column.take(first) != column for column in columns)))

@@ -51,7 +51,7 @@ def messages(records: Fields, sizes: Sequence[int], shard: np.ndarray | int, blo
     head, compress = bytes([len(used), *used]), zstandard.ZstdCompressor(level=1).compress
     packed = [None] * len(sizes)
     for message in np.flatnonzero(~short):
-        packed[message] = head + compress(planes[:, bounds[message] : bounds[message + 1]].tobytes())
+        packed[message] = head + compress(planes[:, bounds[message] : bounds[message + 1]].copy().tobytes())
     addresses = {"shard": shard + np.zeros_like(sizes), "block": block + np.zeros_like(sizes)}
     return pa.table({**addresses, "size": sizes, "plain": plain, "packed": pa.array(packed, pa.binary())})
 
@@ -98,10 +98,10 @@ def bundle(parts: Fields, block: int) -> pa.Table:
     return pa.concat_tables(messages([part], [len(part)], -1 - number, block) for number, part in enumerate(parts))
 
 
-def unbundle(received: pa.Table) -> list[np.ndarray]:
-    """The arrays of the one bundle among some messages."""
+def unbundle(received: pa.Table, n_arrays: int | None = None) -> list[np.ndarray]:
+    """The arrays of the one bundle among some messages, or the first of them."""
     parts = received.filter(pc.less(received["shard"], 0)).sort_by([("shard", "descending")])
-    return [records_of(parts.slice(number, 1), 1)[0] for number in range(len(parts))]
+    return [records_of(parts.slice(number, 1), 1)[0] for number in range(n_arrays or len(parts))]
 
 
 def numbered(items: Iterable) -> Iterator[tuple[int, object]]:

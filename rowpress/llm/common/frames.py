@@ -28,6 +28,11 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def store(frame: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Compute a frame into a table in the shared folder, where it outlives any executor.
 
@@ -76,8 +81,8 @@ def count_below(bounds: Sequence[int], value: Column) -> Column:
 
 def id_bounds(frame: DataFrame) -> list[int]:
     """Sorted ids, eight per shuffle partition at most, that cut the rows into ranges of similar size."""
-    wanted = 8 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sorted({row.doc_id for row in frame.select("doc_id").orderBy(F.xxhash64("doc_id")).take(wanted)})
+    drawn = frame.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"))
+    return sorted(row.doc_id for row in drawn.take(8 * shuffle_partitions(frame.sparkSession)))
 
 
 def with_total_before(

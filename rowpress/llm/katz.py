@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowpress.llm.common import arrays, exchange
-from rowpress.llm.common.frames import identified_texts, releasing_shuffles, store, text_bytes
+from rowpress.llm.common.frames import identified_texts, releasing_shuffles, shuffle_partitions, store, text_bytes
 from rowpress.llm.common.words import spaced_words
 from rowpress.storage import Location, PathLike, locate, scratch
 
@@ -207,7 +207,10 @@ class KatzModel:
         return [np.append(ids, 0)[arrays.find_rows([known], hashes)]]
 
     def _with_ids(self, texts: DataFrame, work: Callable[..., pa.Table]) -> DataFrame:
-        """The messages that ``work(number, doc_ids, lengths, token ids)`` makes of each block of texts."""
+        """The messages that ``work(number, doc_ids, lengths, tokens, ids)`` makes of each block of texts.
+
+        ``ids`` are those of the block's distinct words, and ``tokens`` are positions among them.
+        """
 
         def ask_for_ids(number, block):
             hashes, lengths = _tokens(block["text"])
@@ -216,8 +219,7 @@ class KatzModel:
             return exchange.ask([hashes[first]], arrays.spread(hashes[first], self._word_shards), number, memo)
 
         def use_ids(number, memo, answers):
-            doc_ids, lengths, groups = memo
-            return work(number, doc_ids, lengths, answers[0][groups])
+            return work(number, *memo, answers[0])
 
         asked = exchange.from_blocks(texts, ask_for_ids)
         return exchange.answered(asked, (1, 1), self._ids, use_ids, exchange.MESSAGES)
@@ -239,8 +241,8 @@ class KatzModel:
         return np.array(self.summary.frequent[width - 2], np.int64).reshape(-1, width - 1).T.copy()
 
     def _shards_of(self, grams: np.ndarray) -> np.ndarray:
-        hashes = arrays.row_hashes(grams[:-1])
-        hot = arrays.find_sorted(np.sort(arrays.row_hashes(self._hot_contexts(len(grams)))), hashes) >= 0
+        hashes = arrays.mix(reduce(lambda hashed, ids: hashed * arrays.GOLDEN + ids, grams[:-1].view(np.uint64)))
+        hot = np.flatnonzero(arrays.find_rows(self._hot_contexts(len(grams)), grams[:-1]) >= 0)
         hashes[hot] = arrays.row_hashes([hashes[hot], grams[-1][hot]])
         return arrays.spread(hashes, self.summary.n_shards)
 
@@ -254,10 +256,7 @@ class KatzModel:
         return grams
 
     def _count(self, tokens: DataFrame, width: int, number: int, passes: int) -> DataFrame:
-        """One pass's partitions of an order. Each n-gram picks up its probability one order down on the way."""
-
-        def to_context(grams, counts, lower):
-            return exchange.send([*grams, counts, lower], self._shards_of(grams))
+        """One pass's partitions of an order. From trigrams on, each picks up its probability one order down first."""
 
         def send_grams(block, received):
             grams = self._grams(*exchange.unbundle(received), width)
@@ -265,24 +264,25 @@ class KatzModel:
             first, groups = arrays.distinct(grams)
             grams, counts = grams.take(first, axis=1), np.bincount(groups)
             if width == 2:
-                return to_context(grams, counts, self._word_probabilities(grams[1]))
+                return exchange.send([*grams, counts], self._shards_of(grams))
             return exchange.send_in_lanes([*grams, counts], self._shards_of(grams[1:]), self.summary.n_shards, block)
 
         def add_lower(shard, _, received):
             records = exchange.records_of(received, width + 1)
-            return to_context(records[:-1], records[-1], self._look_up(shard, records[1:-1])[0])
+            return exchange.send([*records, self._look_up(shard, records[1:-1])[0]], self._shards_of(records[:-1]))
 
         def count_grams(shard, received):
-            records, hot = exchange.records_of(received, width + 2), self._hot_contexts(width)
-            *history, words, counts, lower = records.take(arrays.stable_order(records[0]), axis=1)
-            history = np.concatenate([hot, history], axis=1)
+            records, hot = exchange.records_of(received, 3 if width == 2 else width + 2), self._hot_contexts(width)
+            records = records.take(arrays.stable_order(records[0]), axis=1)
+            history, (words, counts, *lower) = np.append(hot, records[: width - 1], axis=1), records[width - 1 :]
             contexts, context = arrays.distinct(history)
             context = context[hot.shape[1] :]
             first, groups = arrays.distinct([context, words])
             by_context = arrays.stable_order(context[first])
             counts, first = arrays.group_sums(groups, counts, len(first))[by_context], first[by_context]
             n_followers = np.bincount(context[first], minlength=len(contexts))
-            log_unseen = np.log1p(-arrays.list_sums(lower[first].view(np.float64), n_followers))
+            lower = lower[0][first].view(np.float64) if lower else self._word_probabilities(words[first])
+            log_unseen = np.log1p(-arrays.list_sums(lower, n_followers))
             return exchange.bundle([n_followers, words[first], counts, _bits(log_unseen), *history[:, contexts]], shard)
 
         sent = exchange.for_each(tokens, "block", send_grams, exchange.MESSAGES)
@@ -311,7 +311,8 @@ class KatzModel:
             return pa.Table.from_struct_array(pa.array(rows, kinds))
 
         facts = _each_shard(spark, self.summary.n_shards, survey, "kind string, key array<long>, value double")
-        frequencies, frequent, hot_sums = Counter(), {(self.summary.end_id,) * width}, np.zeros((n_hot, _DISCOUNTED + 2))
+        frequencies, hot_sums = Counter(), np.zeros((n_hot, _DISCOUNTED + 2))
+        frequent = {(self.summary.end_id,) * width}
         for kind, key, value in facts.groupBy("kind", "key").sum("value").collect():
             if kind == "frequency":
                 frequencies[key[0]] = int(value)
@@ -345,24 +346,27 @@ class KatzModel:
         n_followers, words, counts, _, *history = self._read(f"counts/order={width}", shard, width + 3)
         totals, log_weights = self._read(f"weights/order={width}", shard, 2)
         context = arrays.find_rows(history if len(n_followers) else self._hot_contexts(width), grams[:-1])
-        asked = np.zeros(len(totals) + 1, bool)
-        asked[context] = True
-        owner = arrays.owners(n_followers)
-        rows = np.flatnonzero(asked[owner])
-        found = arrays.find_rows([owner[rows], words[rows]], [context, grams[-1]])
-        seen = found >= 0
-        factors = np.exp(_floats(np.append(log_weights, 0)[context]))
-        factors[seen] = _discounted(counts[rows[found[seen]]], self.summary.discounts[width - 1]) / totals[context[seen]]
+        asked = np.flatnonzero(np.bincount(context + 1)[1 : len(n_followers) + 1])
+        rows = arrays.ranges(arrays.offsets(n_followers)[asked], n_followers[asked])
+        found = arrays.find_rows([np.repeat(asked, n_followers[asked]), words[rows]], [context, grams[-1]])
+        seen, factors = found >= 0, np.ones(len(found))
+        backs_off = (context >= 0) & ~seen
+        factors[backs_off] = np.exp(_floats(log_weights[context[backs_off]]))
+        kept = _discounted(counts[rows[found[seen]]], self.summary.discounts[width - 1])
+        factors[seen] = kept / totals[context[seen]]
         return factors, ~seen
 
     # Scoring. Tokens travel down the orders, and their documents' sums travel along under negative shard numbers.
 
-    def _start(self, block: int, doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> pa.Table:
+    def _start(
+        self, block: int, doc_ids: np.ndarray, lengths: np.ndarray, tokens: np.ndarray, ids: np.ndarray
+    ) -> pa.Table:
         summary, counts = self.summary, self._word_counts(ids)
         base = np.log10((counts + 0.5) / (summary.n_tokens + 0.5 * (summary.n_words + 1)))
-        facts = [doc_ids, lengths, arrays.list_sums(counts > 0, lengths), arrays.list_sums(base, lengths), 0 * lengths]
-        onward = self._descend(self._grams(ids, lengths, len(summary.discounts)), np.repeat(doc_ids, lengths), block)
-        return pa.concat_tables([self._to_sums(facts), onward])
+        n_known, base_scores = (arrays.list_sums(values[tokens], lengths) for values in (counts > 0, base))
+        grams = self._grams(ids[tokens], lengths, len(summary.discounts))
+        onward = self._descend(grams, np.repeat(doc_ids, lengths), block)
+        return pa.concat_tables([self._to_sums([doc_ids, lengths, n_known, base_scores, 0 * lengths]), onward])
 
     def _evaluate(self, width: int, shard: int, sender: int, received: pa.Table) -> pa.Table:
         """One step of the recursion: settle the seen n-grams, and back off with the others."""
@@ -398,7 +402,7 @@ class KatzModel:
         if not files:
             return list(np.zeros((n_arrays, 0), np.int64))
         stored = pa.concat_tables(pq.ParquetFile(file.open_read()).read(use_threads=False) for file in files)
-        return exchange.unbundle(stored)[:n_arrays]
+        return exchange.unbundle(stored, n_arrays)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -407,8 +411,8 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, np.cumsum(words.counts), _END), words.counts + 1
 
 
-def _keep_tokens(block: int, _: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> pa.Table:
-    return exchange.bundle([ids, lengths], block)
+def _keep_tokens(block: int, _: np.ndarray, lengths: np.ndarray, tokens: np.ndarray, ids: np.ndarray) -> pa.Table:
+    return exchange.bundle([ids[tokens], lengths], block)
 
 
 def _discounted(counts: np.ndarray, discounts: list[float]) -> np.ndarray:
@@ -431,7 +435,7 @@ def _each_shard(spark: SparkSession, n_shards: int, work: Callable[[int], pa.Tab
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             yield from work(shard).to_batches()
 
-    n_tasks = min(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = min(n_shards, shuffle_partitions(spark))
     return spark.range(0, n_shards, 1, n_tasks).mapInArrow(in_turn, schema)
 
 

@@ -37,8 +37,12 @@ def test_plain_words_ignore_case_punctuation_and_broken_bytes():
 
 
 def test_grouping_is_exact_when_hashes_collide(monkeypatch):
+    rows = np.random.default_rng(1).integers(0, 30, (2, 2000)) << 58
+    first = {}
+    expected = [first.setdefault(row, number) for number, row in enumerate(zip(*rows.tolist()))]
+    assert arrays.first_equal(rows).tolist() == expected
     monkeypatch.setattr(arrays, "row_hashes", lambda columns: np.zeros(len(columns[0]), np.uint64))
-    assert arrays.first_equal(np.array([[5, 7, 5, 7, 7], [1, 1, 1, 2, 1]])).tolist() == [0, 1, 0, 3, 1]
+    assert arrays.first_equal(rows).tolist() == expected
 
 
 @settings(deadline=None)
@@ -59,7 +63,8 @@ def test_a_shard_with_a_third_of_the_records_is_split_into_lanes():
 def test_totals_run_within_each_group_across_buckets(spark):
     rows = spark.range(300).selectExpr("id", "id % 3 AS team")
     totals = with_total_before(rows, "before", F.col("id"), count_below([7, 8, 150], F.col("id")), ["id"], by=["team"])
-    expected = [pair for team in range(3) for pair in zip(range(team, 300, 3), accumulate(range(team, 300, 3), initial=0))]
+    teams = [range(team, 300, 3) for team in range(3)]
+    expected = [pair for ids in teams for pair in zip(ids, accumulate(ids, initial=0))]
     assert corpus.sorted_rows(totals.select("id", "before")) == sorted(expected)
 
 
