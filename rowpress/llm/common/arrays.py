@@ -119,6 +119,12 @@ def group_sums(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndar
     return sums
 
 
+def sum_by_first(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The distinct values of the first column, each with the sums of the other columns."""
+    first, groups = distinct(columns[:1])
+    return [columns[0][first], *(group_sums(groups, values, len(first)) for values in columns[1:])]
+
+
 def find_rows(table: Sequence[np.ndarray], wanted: Sequence[np.ndarray]) -> np.ndarray:
     """The index of each wanted row among the distinct rows of ``table``, or -1. Both are lists of 64-bit columns."""
     size, bits = len(table[0]), max(len(table[0]).bit_length() + 1, 16)

@@ -66,7 +66,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, measures = read_table(spark, data_dir, "documents"), ("score", "question_overlap", "answer_overlap")
     best = [F.count("*").alias("n_items"), *(F.max(name).alias(name) for name in measures)]
-    found = docs.select("doc_id").join(leaks_in(docs, data_dir).groupBy("doc_id").agg(*best), "doc_id", "left")
+    leaks = leaks_in(docs, data_dir).distinct().groupBy("doc_id").agg(*best)
+    found = docs.select("doc_id").join(leaks, "doc_id", "left")
     flagged = found.select("doc_id", F.col("n_items").isNotNull().alias("contaminated"), "n_items", *measures)
     return flagged.fillna(0, ["n_items", *measures])
 
@@ -75,7 +76,7 @@ def katz_scores(spark: SparkSession, data_dir: str, target: PathLike | None = No
     """Rate how usual each document is, under a trigram model of four fifths of them that is stored in ``target``."""
     docs = read_table(spark, data_dir, "documents")
     model = KatzModel.train(docs.filter(~held_out(5)), target_folder(spark, target))
-    train_tokens = F.lit(model.summary.n_tokens).cast("long").alias("train_tokens")
+    train_tokens = F.lit(model.words.n_tokens).cast("long").alias("train_tokens")
     return model.score(docs).select(
         "doc_id", held_out(5).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )

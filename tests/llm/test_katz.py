@@ -9,7 +9,8 @@ from functools import cache
 
 import pytest
 
-from rowpress.llm.katz import KatzModel, good_turing_discounts
+from rowpress.llm.katz import KatzModel
+from rowpress.llm.katz.discounts import good_turing_discounts
 from tests.llm import corpus
 
 END = " "
