@@ -1,7 +1,7 @@
-"""Bare records through Spark's own text writer, for loaders that take a folder of files.
+"""Records through Spark's own text writer, for loaders that take a folder of files.
 
-There is no header, footer, mark or index. In return no record leaves the JVM, and the cluster's
-output committer and compression codecs apply, which suits object stores.
+There is no index and no checksum. In return no record leaves the JVM, nothing is renamed outside the
+cluster's output committer, and its compression codecs apply, which suits object stores.
 """
 
 from __future__ import annotations
@@ -12,28 +12,37 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowpress.errors import InvalidOption
-from rowpress.plans.document import Document, Framing
+from rowpress.plans.document import Document
 from rowpress.storage import PathLike
 
 
 def write_bulk(document: Document, folder: PathLike, compression: str | None = None) -> dict[str, int]:
-    """Write a UTF-8 document into a new folder. Returns ``n_records`` and unpacked ``n_bytes``."""
-    dialect = document.dialect
+    """Write a UTF-8 document into a new folder, header first and footer last in the order of the names.
+
+    Returns ``n_records``, of data only, and the unpacked ``n_bytes``.
+    """
+    dialect, framing = document.dialect, document.framing()
     if dialect.charset.codec != "utf-8":
         raise InvalidOption("encoding", "a bulk export is always UTF-8")
     if not dialect.eol:
         raise InvalidOption("eol", "a bulk export needs a terminator")
-    if document.framing() != Framing():
-        raise InvalidOption("header", "a bulk export has no header, footer, separator line or mark")
-    totals = Observation()
-    n_bytes = F.zeroifnull(F.sum(F.octet_length("content") + len(dialect.eol.encode())))
-    sections = [
+    if framing.opening and not (framing.head and framing.has_header_or_footer):
+        raise InvalidOption("header", "with no header, a bulk export can have neither mark nor separator line")
+    if not document.datasets:
+        raise InvalidOption("include", "a bulk export needs at least one dataset")
+
+    def literal(records: bytes) -> list[DataFrame]:
+        content = F.lit(records.decode().removesuffix(dialect.eol)).alias("content")
+        return [document.spark.range(1, numPartitions=1).select(content)] if records else []
+
+    head, tail = literal(framing.opening), literal(framing.closing)
+    data = [
         dataset.ordered_rows().select(document.content(number).alias("content"))
         for number, dataset in enumerate(document.datasets)
     ]
-    if not sections:
-        raise InvalidOption("include", "a bulk export needs at least one dataset")
-    records = reduce(DataFrame.union, sections)
-    observed = records.observe(totals, F.count("*").alias("n_records"), n_bytes.alias("n_bytes"))
+    totals, n_records = Observation(), F.count("*") - len(head + tail)
+    n_bytes = F.zeroifnull(F.sum(F.octet_length("content") + len(dialect.eol.encode())))
+    records = reduce(DataFrame.union, head + data + tail)
+    observed = records.observe(totals, n_records.alias("n_records"), n_bytes.alias("n_bytes"))
     observed.write.text(str(folder), compression, lineSep=dialect.eol)
     return totals.get

@@ -257,13 +257,21 @@ def test_lists_inside_lists_get_documents_linked_by_every_position(spark, tmp_pa
     }
 
 
-def test_a_bulk_export_takes_any_terminator_and_codec_but_no_framing(spark, tmp_path):
+def test_a_bulk_export_takes_any_terminator_and_codec_but_no_lone_mark(spark, tmp_path):
     rows = spark.createDataFrame([("a\nb",), (None,)], "text string").coalesce(1)
     totals = write_bulk(Document(rows, dialect=Dialect(eol="¶~")), tmp_path / "bulk", "gzip")
     assert zlib.decompress(joined_parts(tmp_path / "bulk"), wbits=31).decode() == '"a¶~b"¶~¶~'
     assert totals == {"n_records": 2, "n_bytes": 13}
     with pytest.raises(InvalidOption, match="no header"):
-        write_bulk(Document(rows, header=["text"]), tmp_path / "other")
+        write_bulk(Document(rows, dialect=Dialect(bom=True)), tmp_path / "other")
+
+
+@pytest.mark.parametrize("count", [0, 1, 500])
+def test_a_bulk_export_is_framed_once(spark, tmp_path, count):
+    rows, dialect = Dataset(shuffled(spark, count), order_by="id"), Dialect(bom=True, separator_hint=True)
+    totals = write_bulk(Document(rows, header=["n"], footer=["end"], dialect=dialect), tmp_path / "bulk")
+    expected = numbers(["\ufeffsep=,", "n", *range(count), "end"])
+    assert joined_parts(tmp_path / "bulk") == expected and totals == {"n_records": count, "n_bytes": len(expected)}
 
 
 def test_split_by_rows_cuts_across_tasks(spark, tmp_path):
