@@ -6,14 +6,14 @@ get one new rank. Positions leave as soon as they are unique, and doubling stops
 A group of equal prefixes is ranked by its earliest position, since the order between groups is never
 needed. A string then starts earlier exactly if its rank is less than its position.
 
-Two steps ahead of the doubling spare it positions whose outcome is certain. A string whose minimizer
-occurs once in the corpus is unique, and of byte-equal stretches only the first has to be ranked.
+Two steps ahead of the doubling spare it positions whose outcome is certain. Of equal texts only the
+first has to be ranked, and a string whose minimizer occurs once in the corpus is unique.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowpress.llm.common import arrays, exchange
-from rowpress.llm.common.frames import count_below, id_bounds, identified_texts, store, text_bytes, with_total_before
+from rowpress.llm.common.frames import (
+    count_below,
+    id_bounds,
+    identified_texts,
+    shuffle_partitions,
+    store,
+    with_total_before,
+)
 from rowpress.llm.common.words import blocks
 from rowpress.storage import OwnFolder, scratch
 
@@ -57,20 +64,20 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_records: int = e
         raise ValueError("min_bytes must be at least 2")
     texts = identified_texts(docs)
     with scratch(docs.sparkSession, "repeats") as folder:
-        suspects = store(_suspects(texts, min_bytes, shard_records), folder)
+        digests = store(texts.selectExpr("doc_id", "octet_length(text) AS end", "sha2(text, 256) AS digest"), folder)
+        firsts = store(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).drop("digest"), folder)
+        copies = digests.filter(F.col("end") >= min_bytes).join(firsts, "doc_id", "anti")
+        n_bytes = digests.agg(F.sum("end")).first()[0] or 0
+        suspects = store(_suspects(texts.join(firsts, "doc_id", "semi"), n_bytes, min_bytes, shard_records), folder)
         stretches = store(_cut_out(suspects.join(texts, "doc_id")), folder)
-        place = F.struct("doc_id", "start", "length")
-        firsts = store(stretches.groupBy("digest").agg(F.min(place).alias("first")).select("first.*"), folder)
-        copies = stretches.join(firsts, ["doc_id", "start"], "anti")
-        found = _ranked_repeats(firsts, stretches, min_bytes, shard_records, folder).union(
-            copies.selectExpr("doc_id", "start", "start + length")
-        )
+        ranked = _ranked_repeats(stretches, min_bytes, shard_records, folder)
+        found = ranked.union(copies.selectExpr("doc_id", "0 AS start", "end"))
         spans = store(found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("found")))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return texts.join(spans, "doc_id", "left").mapInArrow(_cut_spans, schema)
 
 
-def _suspects(texts: DataFrame, min_bytes: int, shard_records: int) -> DataFrame:
+def _suspects(texts: DataFrame, n_bytes: int, min_bytes: int, shard_records: int) -> DataFrame:
     """Per document, the stretches that hold every string which may occur twice.
 
     Equal strings have the same minimizer. Neighbouring strings with one minimizer form a segment, and
@@ -104,7 +111,7 @@ def _suspects(texts: DataFrame, min_bytes: int, shard_records: int) -> DataFrame
         found = pa.table({"doc_id": doc_ids, "stretches": arrays.binary_column(fields[kept], 3 * n_stretches)})
         return found.filter(n_stretches > 0)
 
-    n_segments = 2 * text_bytes(texts) // (min_bytes - _anchor_bytes(min_bytes) + 2)
+    n_segments = 2 * n_bytes // (min_bytes - _anchor_bytes(min_bytes) + 2)
     n_shards = exchange.shard_count(n_segments, shard_records)
     return exchange.with_frequencies(texts, n_shards, describe, stretches, "doc_id long, stretches binary")
 
@@ -142,29 +149,26 @@ def _cut_out(suspects: DataFrame) -> DataFrame:
             rows = []
             for doc_id, data, stretches in _rows(block, "stretches"):
                 for start, length, family in np.frombuffer(stretches, np.int64).reshape(-1, 3).tolist():
-                    content = data[start : start + length]
-                    rows.append((doc_id, start, length, family, hashlib.sha256(content).digest(), content))
-            yield pa.record_batch(list(zip(*rows)), names=["doc_id", "start", "length", "family", "digest", "content"])
+                    rows.append((doc_id, start, length, family, data[start : start + length]))
+            yield pa.record_batch(list(zip(*rows)), names=["doc_id", "start", "length", "family", "content"])
 
-    return suspects.mapInArrow(cut, "doc_id long, start long, length long, family long, digest binary, content binary")
+    return suspects.mapInArrow(cut, "doc_id long, start long, length long, family long, content binary")
 
 
-def _ranked_repeats(
-    firsts: DataFrame, stretches: DataFrame, min_bytes: int, shard_records: int, folder: OwnFolder
-) -> DataFrame:
-    """Rank all positions of the distinct stretches, and return the spans of the strings that start earlier."""
-    bucket = count_below(id_bounds(firsts), F.col("doc_id"))
-    placed = with_total_before(firsts, "position", F.col("length"), bucket, ["doc_id", "start"])
-    laid_out = placed.drop("length").join(stretches.drop("digest"), ["doc_id", "start"])
+def _ranked_repeats(stretches: DataFrame, min_bytes: int, shard_records: int, folder: OwnFolder) -> DataFrame:
+    """Rank all positions of the stretches, and return the spans of the strings that start earlier."""
+    n_shards = exchange.shard_count(stretches.agg(F.sum("length")).first()[0] or 0, shard_records)
+    # Ranks compress so well that Spark, going by their size, would leave them to a few tasks.
+    n_tasks = min(n_shards, shuffle_partitions(stretches.sparkSession))
+    bucket = count_below(id_bounds(stretches), F.col("doc_id"))
+    placed = with_total_before(stretches, "position", F.col("length"), bucket, ["doc_id", "start"])
     # Relatives share a block, where their equal pairs are merged before any shuffle.
-    families = laid_out.repartitionByRange("family", "position").sortWithinPartitions("family", "position")
+    families = placed.repartitionByRange("family", "position").sortWithinPartitions("family", "position")
     state = store(families.mapInArrow(_first_blocks, exchange.MESSAGES), folder)
-    n_shards = exchange.shard_count(firsts.agg(F.sum("length")).first()[0] or 0, shard_records)
-    known, from_bytes = min(8, min_bytes - 1), True
-    while known < min_bytes and not state.isEmpty():
-        wanted = min(2 * known, min_bytes)
-        state = store(_double(state, known, wanted, from_bytes, n_shards), folder)
-        known, from_bytes = wanted, False
+    for step, (known, wanted) in enumerate(pairwise(_prefix_lengths(min_bytes))):
+        if state.isEmpty():
+            break
+        state = store(_double(state.repartition(n_tasks, "block"), known, wanted, step == 0, n_shards), folder)
 
     def spans(_, received):
         block = _Block(*exchange.unbundle(received))
@@ -178,6 +182,14 @@ def _ranked_repeats(
     return exchange.for_each(state, "block", spans, "doc_id long, start long, end long")
 
 
+def _prefix_lengths(min_bytes: int) -> list[int]:
+    """Lengths that double up to the threshold, such as 7, 13, 25, 50, 100. The first fits a 64-bit word."""
+    lengths = [(min_bytes + 1) // 2, min_bytes]
+    while lengths[0] > 8:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+    return lengths
+
+
 def _first_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, rows in exchange.numbered(blocks(batches, "content", exchange.SHARD_RECORDS)):
         rows = rows.sort_by("position")
@@ -194,14 +206,16 @@ def _double(state: DataFrame, known: int, wanted: int, from_bytes: bool, n_shard
         positions = arrays.ranges(block.positions, block.lengths)
         live = positions + wanted <= np.repeat(block.positions + block.lengths, block.lengths)
         if from_bytes:
-            ranks = arrays.eight_bytes_at(block.values.astype(np.uint8)) << 64 - 8 * known
+            at = np.flatnonzero(live)
+            words = arrays.eight_bytes_at(block.values.astype(np.uint8))
+            halves = [words[at] << 64 - 8 * known, words[at + known] << 64 - 8 * offset]
         else:
-            ranks = positions + 1 - block.values
             live &= (block.values > 0) & np.roll(block.values > 0, -offset)
-        at = np.flatnonzero(live)
-        leaders = arrays.first_equal([ranks[at], ranks[at + offset]])
+            at, ranks = np.flatnonzero(live), positions + 1 - block.values
+            halves = [ranks[at], ranks[at + offset]]
+        leaders = arrays.first_equal(halves)
         first, groups = arrays.number_groups(leaders)
-        pairs = [ranks[at[first]], ranks[at[first] + offset]]
+        pairs = [half[first] for half in halves]
         records = [*pairs, positions[at[first]], np.bincount(groups) > 1]
         memo = [exchange.distances_to(leaders), *block._replace(values=live)]
         return exchange.ask(records, arrays.spread(arrays.row_hashes(pairs), n_shards), number, memo)
