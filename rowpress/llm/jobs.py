@@ -112,7 +112,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A classifier fitted to the documents that the ``labels`` table covers, less a held-out third."""
     labels = read_table(docs.sparkSession, data_dir, "labels").filter(~held_out(3))
-    return ToxicityModel.train(docs.select("doc_id", "text").join(labels.withColumnRenamed("toxic", "label"), "doc_id"))
+    return ToxicityModel.train(docs, labels.withColumnRenamed("toxic", "label"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,19 +8,20 @@ trained together, on a bounded sample; texts are scored in tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from rowpress.functions.literals import small_table
 from rowpress.llm.common import arrays
-from rowpress.llm.common.frames import store, text_function
+from rowpress.llm.common.frames import text_function
 from rowpress.llm.common.words import plain_words, slices
-from rowpress.storage import scratch
 
 _BUCKETS = 1 << 21
 _GRAM_LENGTHS = (3, 4, 5, 6)
@@ -54,9 +55,9 @@ class _Bags(NamedTuple):
 
     def within(self, buckets: np.ndarray) -> _Bags:
         """The same means, given values for only these sorted buckets and zero for all others."""
-        kept = (np.bincount(buckets, minlength=_BUCKETS) > 0)[self.subwords]
-        renumbered = np.searchsorted(buckets, self.subwords[kept])
-        return self._replace(n_subwords=arrays.list_sums(kept, self.n_subwords), subwords=renumbered)
+        kept = np.flatnonzero((np.bincount(buckets, minlength=_BUCKETS) > 0)[self.subwords])
+        n_subwords = np.diff(np.searchsorted(kept, arrays.offsets(self.n_subwords)))
+        return self._replace(n_subwords=n_subwords, subwords=np.searchsorted(buckets, self.subwords[kept]))
 
 
 class _Adam:
@@ -85,27 +86,32 @@ class ToxicityModel:
 
     @classmethod
     def train(
-        cls, labelled: DataFrame, max_rows: int = 8000, max_bytes: int = 16 << 20, **settings: float
+        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_bytes: int = 16 << 20, **settings: float
     ) -> ToxicityModel:
-        """Fit to a sample of the rows with a ``text`` and a ``label``, 1 for toxic and 0 for not.
+        """Fit to a sample of the documents for which ``labels`` has a ``label``, 1 for toxic and 0 for not.
 
         The sample has at most ``max_rows`` whole texts and ``max_bytes``, half of either for each class.
-        It depends on the texts alone, and takes equal rows once. Rows with a null are not used.
-        ``settings`` go to :meth:`fit`.
+        It is drawn from the ids, so no text is shuffled, and it takes equal rows once. Rows with a null
+        are not used. ``settings`` go to :meth:`fit`.
         """
-        spark = labelled.sparkSession
-        rows = labelled.select("text", F.col("label").cast("int")).filter("text IS NOT NULL AND label IN (0, 1)")
-        rows, chosen = rows.withColumn("draw", F.xxhash64("text", "label")), []
-        with scratch(spark, "sample") as folder:
-            sizes = store(rows.select("label", "draw", F.octet_length("text")).distinct(), folder)
-            for label in (0, 1):
-                room = max_bytes // 2
-                for _, draw, size in sizes.filter(F.col("label") == label).orderBy("draw").take(max_rows // 2):
-                    if size <= room:
-                        chosen.append(draw)
-                        room -= size
-        draws = spark.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
-        sample = rows.join(F.broadcast(draws), "draw").distinct().toArrow().sort_by("draw")
+        spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text").dropna()
+        labels = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
+        known = labels.join(docs.select("doc_id"), "doc_id", "semi")
+        classes = (known.filter(F.col("label") == label).orderBy(F.xxhash64("doc_id")) for label in (0, 1))
+        drawn = [row for members in classes for row in members.take(max_rows // 2)]
+
+        def fetch(rows: Sequence[Row], columns: str) -> DataFrame:
+            wanted = F.broadcast(small_table(spark, [row.asDict() for row in rows], f"{columns}, label int"))
+            return texts.withColumn("digest", F.xxhash64("text")).join(wanted, wanted.columns[:-1])
+
+        sizes = fetch(drawn, "doc_id long").groupBy("digest", "label", F.octet_length("text").alias("size"))
+        chosen, room = [], [max_bytes // 2] * 2
+        for row in sorted(sizes.agg(F.min("doc_id").alias("doc_id")).take(max_rows)):
+            if row.size <= room[row.label]:
+                chosen.append(row)
+                room[row.label] -= row.size
+        sample = fetch(chosen, "doc_id long, digest long").distinct().toArrow()
+        sample = sample.sort_by([("digest", "ascending"), ("label", "ascending")])
         return cls.fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), **settings)
 
     @classmethod

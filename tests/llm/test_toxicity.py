@@ -7,11 +7,11 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rowpress.llm.toxicity import ToxicityModel
 from tests.llm import corpus
 
-LABELLED = "text string, label int"
 INSULTS = ["blockheaded", "nincompoop", "dummköpfig"]
 MISSPELLED = ["blockheadedd", "nincompooop", "DUMMKÖPFIK", "blokheaded"]
 
@@ -26,15 +26,20 @@ def labelled(seed: int, insults: list[str]) -> list[tuple[str, int]]:
     return rows
 
 
+def table(spark, rows: corpus.Rows):
+    return corpus.frame(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id int, text string, label int")
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = labelled(1, INSULTS)
-    return ToxicityModel.train(corpus.frame(spark, rows + rows[:9] + [(None, 1), ("", 0), ("text", None)], LABELLED))
+    rows = table(spark, [*labelled(1, INSULTS), (None, 1), ("", 0), ("text", None)])
+    rows = rows.union(rows.filter("doc_id < 9")).union(rows.filter("doc_id < 3").withColumn("doc_id", F.lit(None)))
+    return ToxicityModel.train(rows, rows)
 
 
 @pytest.mark.parametrize("insults", [INSULTS, MISSPELLED], ids=["as trained", "never seen"])
 def test_held_out_accuracy(spark, model, insults):
-    scored = corpus.frame(spark, labelled(2, insults), LABELLED).select("label", model.score("text")).collect()
+    scored = table(spark, labelled(2, insults)).select("label", model.score("text")).collect()
     assert np.mean([(score >= 0.7) == label for label, score in scored]) > 0.98
 
 
@@ -47,15 +52,15 @@ def test_odd_texts_get_a_low_score_and_a_text_is_read_to_its_end(spark, model):
 
 def test_the_sample_is_bounded_and_does_not_depend_on_the_partitions(spark, monkeypatch):
     monkeypatch.setattr(ToxicityModel, "fit", lambda texts, labels: list(zip(texts.to_pylist(), labels)))
-    rows = corpus.frame(spark, labelled(1, INSULTS), LABELLED)
-    sample = ToxicityModel.train(rows, max_rows=20)
-    assert sample == ToxicityModel.train(rows.repartition(7), max_rows=20)
+    rows = table(spark, labelled(1, INSULTS))
+    sample = ToxicityModel.train(rows, rows, max_rows=20)
+    assert sample == ToxicityModel.train(rows.repartition(7), rows.repartition(3), max_rows=20)
     assert sorted(label for _, label in sample) == [0] * 10 + [1] * 10
-    assert 4000 < sum(len(text.encode()) for text, _ in ToxicityModel.train(rows, max_bytes=5000)) <= 5000
+    assert 4000 < sum(len(text.encode()) for text, _ in ToxicityModel.train(rows, rows, max_bytes=5000)) <= 5000
 
 
 @pytest.mark.parametrize("rows", [[], [("fine", 0)], [("", 0), (" ", 1)]], ids=["no rows", "one class", "no words"])
 def test_nothing_to_learn(spark, rows):
-    untrained = ToxicityModel.train(corpus.frame(spark, rows, LABELLED))
+    untrained = ToxicityModel.train(table(spark, rows), table(spark, rows))
     assert untrained.probabilities(pa.array(["nincompoop", None])).tolist() == [0.5, 0.5]
     assert corpus.frame(spark, []).select(untrained.score("text")).collect() == []
