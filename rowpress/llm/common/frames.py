@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowpress.functions.literals import exact_column
 from rowpress.llm.common.words import slices
 from rowpress.storage import OwnFolder, scratch
 
@@ -33,6 +34,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, n_shards: int, passes: int = 1) -> int:
+    """The tasks for one of several passes over shards: its share of the session's, but enough for all cores."""
+    return min(n_shards, max(shuffle_partitions(spark) // passes, spark.sparkContext.defaultParallelism))
+
+
 def store(frame: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Compute a frame into a table in the shared folder, where it outlives any executor.
 
@@ -47,7 +53,8 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     docs = docs.filter(F.col("doc_id").isNotNull())
     if docs.groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1").isEmpty():
         return docs
-    return docs.groupBy("doc_id").agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    sortable = F.struct(*(exact_column(name) for name, kind in docs.dtypes if not re.search("map<|variant", kind)))
+    return docs.groupBy("doc_id").agg(F.max_by(F.struct("*"), sortable).alias("row")).select("row.*")
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
@@ -70,15 +77,6 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
     return F.arrow_udf(by_block, result_type)
 
 
-def count_below(bounds: Sequence[int], value: Column) -> Column:
-    """How many of the sorted ``bounds`` are less than ``value``, by binary search."""
-    table = F.from_json(F.lit(json.dumps(list(bounds))), "array<long>")
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(1, len(bounds).bit_length())))))
-    return F.aggregate(
-        steps, F.lit(0), lambda n, step: F.when(F.get(table, n + step - 1) < value, n + step).otherwise(n)
-    )
-
-
 def id_bounds(frame: DataFrame) -> list[int]:
     """Sorted ids, eight per shuffle partition at most, that cut the rows into ranges of similar size."""
     drawn = frame.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"))

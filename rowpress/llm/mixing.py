@@ -17,7 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowpress.llm.common.frames import count_below, one_per_id, store, with_total_before
+from rowpress.llm.common.frames import one_per_id, store, with_total_before
+from rowpress.operators.ordering import range_number
 
 _MOST_SOURCES = 1_000_000
 _BUCKET_ROWS = 1 << 12
@@ -104,7 +105,7 @@ def schedule(spark: SparkSession, n_blocks: Sequence[int]) -> DataFrame:
     """
     n_slots = sum(n_blocks)
     point = (F.col("slot").cast("decimal(18,0)") * _golden_step(n_slots) % max(n_slots, 1)).cast("long")
-    slots = spark.range(n_slots).toDF("slot").withColumn("number", count_below(list(accumulate(n_blocks)), point + 1))
+    slots = spark.range(n_slots).toDF("slot").withColumn("number", range_number(point, list(accumulate(n_blocks))))
     bucket = F.floor(F.col("slot") / max(_BUCKET_ROWS, math.isqrt(n_slots)))
     return with_total_before(slots, "block", F.lit(1), bucket, ["slot"], by=["number"])
 

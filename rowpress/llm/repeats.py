@@ -22,15 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowpress.llm.common import arrays, exchange
-from rowpress.llm.common.frames import (
-    count_below,
-    id_bounds,
-    identified_texts,
-    shuffle_partitions,
-    store,
-    with_total_before,
-)
+from rowpress.llm.common.frames import id_bounds, identified_texts, store, task_count, with_total_before
 from rowpress.llm.common.words import blocks
+from rowpress.operators.ordering import range_number
 from rowpress.storage import OwnFolder, scratch
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -159,8 +153,8 @@ def _ranked_repeats(stretches: DataFrame, min_bytes: int, shard_records: int, fo
     """Rank all positions of the stretches, and return the spans of the strings that start earlier."""
     n_shards = exchange.shard_count(stretches.agg(F.sum("length")).first()[0] or 0, shard_records)
     # Ranks compress so well that Spark, going by their size, would leave them to a few tasks.
-    n_tasks = min(n_shards, shuffle_partitions(stretches.sparkSession))
-    bucket = count_below(id_bounds(stretches), F.col("doc_id"))
+    n_tasks = task_count(stretches.sparkSession, n_shards)
+    bucket = range_number(F.col("doc_id"), id_bounds(stretches))
     placed = with_total_before(stretches, "position", F.col("length"), bucket, ["doc_id", "start"])
     # Relatives share a block, where their equal pairs are merged before any shuffle.
     families = placed.repartitionByRange("family", "position").sortWithinPartitions("family", "position")

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowpress.llm.common import arrays
-from rowpress.llm.common.frames import count_below, text_function
+from rowpress.llm.common.frames import text_function
 from rowpress.llm.common.regions import SetJoin, marked_if
 from rowpress.llm.common.words import plain_words, shingles
+from rowpress.operators.ordering import range_number
 from rowpress.storage import OwnFolder
 
 # Articles, auxiliary verbs, and the most frequent prepositions and conjunctions of English, German, French and Spanish.
@@ -60,7 +61,7 @@ class SpotSignatures(SetJoin):
         limits = [0]
         while limits[-1] < _LONGEST_SET:
             limits.append(limits[-1] * 100 // min(self.percent, 99) + 1)
-        return count_below(limits, size)
+        return range_number(size - 1, limits)
 
     def matches(self, left: Column, right: Column) -> Column:
         """Whether two fingerprints reach ``percent``. Most pairs are refused by their lengths alone."""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rowpress.llm.common import arrays, exchange, words
 from rowpress.llm.common.components import smallest_reachable
-from rowpress.llm.common.frames import count_below, store, with_total_before
+from rowpress.llm.common.frames import one_per_id, store, with_total_before
+from rowpress.operators.ordering import range_number
 from rowpress.storage import scratch
 from tests.llm import corpus
 
@@ -60,9 +61,24 @@ def test_a_shard_with_a_third_of_the_records_is_split_into_lanes():
     assert loads.max() < loads.sum() / 15
 
 
+def test_a_repeated_task_sends_the_same_messages_whatever_order_its_rows_come_in(spark):
+    def sent(rows: corpus.Rows) -> list:
+        texts = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+        return exchange.from_blocks(texts, lambda n, block: exchange.bundle([block["doc_id"].to_numpy()], n)).collect()
+
+    rows = corpus.near_copies()
+    assert sent(rows) == sent(rows[::-1]) and len(sent(rows)) > 1
+
+
+def test_rows_that_share_an_id_may_have_any_other_columns(spark):
+    rows = spark.range(4).selectExpr("nullif(id % 2, 0) AS doc_id", "map(id, 1) AS row", "id AS `a.b`")
+    assert corpus.sorted_rows(one_per_id(rows)) == [(1, {3: 1}, 3)]
+
+
 def test_totals_run_within_each_group_across_buckets(spark):
     rows = spark.range(300).selectExpr("id", "id % 3 AS team")
-    totals = with_total_before(rows, "before", F.col("id"), count_below([7, 8, 150], F.col("id")), ["id"], by=["team"])
+    bucket = range_number(F.col("id"), [7, 8, 150])
+    totals = with_total_before(rows, "before", F.col("id"), bucket, ["id"], by=["team"])
     teams = [range(team, 300, 3) for team in range(3)]
     expected = [pair for ids in teams for pair in zip(ids, accumulate(ids, initial=0))]
     assert corpus.sorted_rows(totals.select("id", "before")) == sorted(expected)
