@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rowpress.llm.common import arrays
@@ -109,19 +109,32 @@ def numbered(items: Iterable) -> Iterator[tuple[int, object]]:
     return enumerate(items, TaskContext.get().partitionId() << 32)
 
 
-def for_each(sent: DataFrame, key: str, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Run ``work(number, messages)`` for each ``shard`` or each ``block``."""
-    return sent.groupBy(key).applyInArrow(lambda received: work(received[key][0].as_py(), received), schema)
+def for_each(
+    sent: DataFrame, key: str, work: Callable[[int, pa.Table], pa.Table], schema: str, n_tasks: int | None = None
+) -> DataFrame:
+    """Run ``work(number, messages)`` for each ``shard`` or each ``block``. By default Spark chooses ``n_tasks``."""
+    groups = _grouped(sent, [key], n_tasks)
+    return groups.applyInArrow(lambda received: work(received[key][0].as_py(), received), schema)
+
+
+def for_each_row(stored: DataFrame, work: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
+    """The messages that ``work(block, message)`` makes of blocks that are one message each. Nothing is shuffled."""
+
+    def by_row(batches):
+        for row in (pa.table(batch[at : at + 1]) for batch in batches for at in range(len(batch))):
+            yield from work(row["block"][0].as_py(), row).to_batches()
 
+    return stored.mapInArrow(by_row, MESSAGES)
 
-def for_each_lane(sent: DataFrame, work: Callable[[int, int, pa.Table], pa.Table]) -> DataFrame:
+
+def for_each_lane(sent: DataFrame, work: Callable[[int, int, pa.Table], pa.Table], n_tasks: int) -> DataFrame:
     """The messages that ``work(shard, sender, messages)`` makes of each lane. ``sender`` numbers the lane."""
 
     def in_lane(received):
         shard, lane = received["shard"][0].as_py(), received["block"][0].as_py()
         return work(shard, (lane << 32) + shard, received)
 
-    return sent.groupBy("shard", "block").applyInArrow(in_lane, MESSAGES)
+    return _grouped(sent, ["shard", "block"], n_tasks).applyInArrow(in_lane, MESSAGES)
 
 
 def from_blocks(texts: DataFrame, work: Callable[[int, pa.RecordBatch], pa.Table]) -> DataFrame:
@@ -148,6 +161,7 @@ def answered(
     answer: Callable[[int, np.ndarray], Fields],
     finish: Callable[[int, list[np.ndarray], np.ndarray], pa.Table],
     schema: str,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Take questions to their shards and the answers back to their blocks: a join in two shuffles.
 
@@ -170,8 +184,8 @@ def answered(
         answers[:, arrays.stable_order(shards)] = records_of(replies, widths[1])
         return finish(block, memo, answers)
 
-    stops = asked.groupBy("shard", F.when(F.col("shard") < 0, F.col("block")))
-    return for_each(stops.applyInArrow(at_shard, MESSAGES), "block", at_block, schema)
+    stops = _grouped(asked, ["shard", F.when(F.col("shard") < 0, F.col("block"))], n_tasks)
+    return for_each(stops.applyInArrow(at_shard, MESSAGES), "block", at_block, schema, n_tasks)
 
 
 def with_frequencies(
@@ -219,6 +233,10 @@ def groups_from(distances: np.ndarray) -> np.ndarray:
     return arrays.number_groups(np.arange(len(distances)) - distances)[1]
 
 
+def _grouped(sent: DataFrame, keys: Sequence[str | Column], n_tasks: int | None) -> GroupedData:
+    return (sent.repartition(n_tasks, *keys) if n_tasks else sent).groupBy(*keys)
+
+
 def _as_int64(field: np.ndarray) -> np.ndarray:
     """Eight-byte values keep their bits, and narrower integers their value."""
     return np.ascontiguousarray(field).view("<i8") if field.itemsize == 8 else field.astype("<i8")

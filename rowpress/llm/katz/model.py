@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowpress.llm.common import arrays, exchange
-from rowpress.llm.common.frames import identified_texts, store, text_bytes
+from rowpress.llm.common.frames import identified_texts, store, task_count, text_bytes
 from rowpress.llm.katz.orders import Order
 from rowpress.llm.katz.tables import ShardedTable
 from rowpress.llm.katz.vocabulary import Tokens, Vocabulary
@@ -53,13 +53,13 @@ class KatzModel:
         spark, texts = docs.sparkSession, identified_texts(docs)
         location = locate(spark, path).require_unused()
         n_shards = exchange.shard_count(text_bytes(texts) // _BYTES_PER_TOKEN, shard_records)
-        word_shards = n_shards // _TOKENS_PER_WORD_RECORD + 1
+        word_shards = max(n_shards // _TOKENS_PER_WORD_RECORD, task_count(spark, n_shards, passes))
         words = Vocabulary.count(texts, ShardedTable(location / "words", word_shards))
         hot_count = max(shard_records // 8, words.n_tokens // _MOST_HOT_CONTEXTS) + 1
         end_id, frequent = words.end_and_frequent(spark, hot_count)
         levels, hot_contexts = [words], [[word] for word in frequent]
         with scratch(spark, "tokens") as folder:
-            tokens = store(words.tokenise(texts, _bundle_tokens), folder)
+            tokens = store(words.tokenise(texts, _token_stream, task_count(spark, n_shards)), folder)
             for width in range(2, order + 1):
                 level = Order(location, n_shards, width, end_id, hot_contexts)
                 level.count(tokens, levels[-1], min(passes, n_shards) if width > 2 else 1)
@@ -91,12 +91,14 @@ class KatzModel:
 
         texts, parts = identified_texts(docs), []
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        passes = min(passes, [self.words.table, *self.orders][-1].n_shards)
+        n_shards = [self.words.table, *self.orders][-1].n_shards
+        passes, n_tasks = min(passes, n_shards), task_count(docs.sparkSession, n_shards, passes)
         for number in range(passes):
-            flow = self.words.tokenise(texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == number), self._start)
+            part = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == number)
+            flow = self.words.tokenise(part, self._start, n_tasks)
             for order in reversed(self.orders):
-                flow = exchange.for_each_lane(flow, partial(self._evaluate, order))
-            parts.append(store(exchange.for_each(flow, "shard", as_rows, schema)))
+                flow = exchange.for_each_lane(flow, partial(self._evaluate, order), n_tasks)
+            parts.append(store(exchange.for_each(flow, "shard", as_rows, schema, n_tasks)))
         return reduce(DataFrame.union, parts)
 
     def _start(self, block: int, tokens: Tokens) -> pa.Table:
@@ -131,5 +133,5 @@ class KatzModel:
         return exchange.send(sums, -1 - arrays.spread(arrays.mix(sums[0]), self.words.table.n_shards))
 
 
-def _bundle_tokens(block: int, tokens: Tokens) -> pa.Table:
-    return exchange.bundle([tokens.ids[tokens.places], tokens.lengths], block)
+def _token_stream(block: int, tokens: Tokens) -> pa.Table:
+    return exchange.bundle([tokens.ids[tokens.places]], block)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from rowpress.llm.common import arrays, exchange
+from rowpress.llm.common.frames import task_count
 from rowpress.llm.katz.discounts import RELIABLE, discounted, good_turing_discounts, normalise
 from rowpress.llm.katz.tables import ShardedTable
 from rowpress.llm.katz.vocabulary import Vocabulary
@@ -76,14 +77,15 @@ class Order:
         return factors, ~seen
 
     def count(self, tokens: DataFrame, lower: Order | Vocabulary, passes: int) -> None:
-        """Store the n-grams of bundles of token ids and text lengths, a part of the shards in each pass.
+        """Store the n-grams of ``tokens``, a row of ids for each block, taking a part of the shards in each pass.
 
         Weights need each n-gram's probability one order down. A longer one picks it up on its way.
         """
         width, is_bigram = self.width, self.width == 2
 
         def send_grams(number, block, received):
-            grams = self.grams(*exchange.unbundle(received))
+            (ids,) = exchange.unbundle(received)
+            grams = self.grams(ids, np.diff(np.flatnonzero(ids == self.end_id), prepend=-1))
             grams = grams.compress(self._shards_of(grams) % passes == number, axis=1)
             first, groups = arrays.distinct(grams)
             grams, counts = grams.take(first, axis=1), np.bincount(groups)
@@ -109,10 +111,11 @@ class Order:
             log_unseen = np.log1p(-arrays.list_sums(below, n_followers))
             return exchange.bundle([n_followers, words[first], counts, _bits(log_unseen), *history[:, contexts]], shard)
 
+        n_tasks = task_count(tokens.sparkSession, self.n_shards, passes)
         for number in range(passes):
-            sent = exchange.for_each(tokens, "block", partial(send_grams, number), exchange.MESSAGES)
-            arrived = sent if is_bigram else exchange.for_each_lane(sent, add_lower)
-            self._table("counts").add(exchange.for_each(arrived, "shard", count_grams, exchange.MESSAGES))
+            sent = exchange.for_each_row(tokens, partial(send_grams, number))
+            arrived = sent if is_bigram else exchange.for_each_lane(sent, add_lower, n_tasks)
+            self._table("counts").add(exchange.for_each(arrived, "shard", count_grams, exchange.MESSAGES, n_tasks))
 
     def weigh(self, spark: SparkSession, hot_count: int) -> tuple[Order, list[list[int]]]:
         """Store each context's total and backoff weight.

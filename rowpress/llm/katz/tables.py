@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from rowpress.llm.common import exchange
-from rowpress.llm.common.frames import releasing_shuffles, shuffle_partitions
+from rowpress.llm.common.frames import releasing_shuffles, task_count
 from rowpress.storage import Location
 
 
@@ -44,5 +44,5 @@ class ShardedTable:
             for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
                 yield from work(shard).to_batches()
 
-        n_tasks = min(self.n_shards, shuffle_partitions(spark))
-        return spark.range(self.n_shards, numPartitions=n_tasks).mapInArrow(in_turn, schema)
+        shards = spark.range(self.n_shards, numPartitions=task_count(spark, self.n_shards))
+        return shards.mapInArrow(in_turn, schema)

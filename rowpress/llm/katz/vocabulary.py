@@ -93,7 +93,7 @@ class Vocabulary:
         found = self.table.for_each_shard(spark, pick, "is_end boolean, id long").collect()
         return next((row.id for row in found if row.is_end), _UNKNOWN), sorted(row.id for row in found)
 
-    def tokenise(self, texts: DataFrame, work: Callable[[int, Tokens], pa.Table]) -> DataFrame:
+    def tokenise(self, texts: DataFrame, work: Callable[[int, Tokens], pa.Table], n_tasks: int) -> DataFrame:
         """The messages that ``work(number, tokens)`` makes of each block of texts."""
 
         def ask_for_ids(number, block):
@@ -106,7 +106,7 @@ class Vocabulary:
             return work(number, Tokens(*memo, *answers))
 
         asked = exchange.from_blocks(texts, ask_for_ids)
-        return exchange.answered(asked, (1, 1), self._ids, use_ids, exchange.MESSAGES)
+        return exchange.answered(asked, (1, 1), self._ids, use_ids, exchange.MESSAGES, n_tasks)
 
     def counts_of(self, ids: np.ndarray) -> np.ndarray:
         """How often each word was seen."""
