@@ -14,6 +14,8 @@ from rowpress.llm import jobs
 from rowpress.llm.common.frames import one_per_id, store
 from rowpress.llm.metric_join import MetricJoin
 
+_MOST_BROADCAST_IDS = 2_000_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity classifier does not reject."""
@@ -62,5 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _by_id(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    ids = decisions.select("doc_id").alias("decided")
+    """Join the documents with a list of ids. While that is short enough to broadcast, no text is shuffled."""
+    ids = store(decisions.select("doc_id")).alias("decided")
+    ids = F.broadcast(ids) if ids.count() <= _MOST_BROADCAST_IDS else ids
     return docs.alias("docs").join(ids, F.col("docs.doc_id") == F.col("decided.doc_id"), how).select("docs.*")
