@@ -25,7 +25,6 @@ from rowpress.llm.common.words import plain_words, slices
 
 _BUCKETS = 1 << 21
 _GRAM_LENGTHS = (3, 4, 5, 6)
-_WORDS_AT_ONCE = 1 << 15
 _CONTRAST = np.array([-1.0, 1.0])
 # A subword is about a thousandth of its text's mean, so embeddings must take far longer steps than the softmax.
 _EMBEDDING_RATE, _OUTPUT_RATE, _BIAS_RATE = 150.0, 0.01, 0.15
@@ -126,17 +125,18 @@ class ToxicityModel:
         """
         if len(np.unique(labels)) < 2:
             return cls(np.zeros(0, np.int64), np.zeros((0, dimensions)), np.zeros((dimensions, 2)), np.zeros(2))
-        bags = _bags(texts)
-        buckets, paces = _telling_subwords(bags, labels, min_evidence)
-        bags, weights = bags.within(buckets), 1 / np.bincount(labels)[labels]
+        buckets, paces = _telling_subwords(texts, labels, min_evidence)
+        blocks = [(rows, _bags(texts[rows]).within(buckets)) for rows in slices(texts)]
+        weights = 1 / np.bincount(labels)[labels]
         embeddings = _Adam(np.zeros((len(buckets), dimensions)), _EMBEDDING_RATE * paces[:, None])
         output = _Adam(np.random.default_rng(0).normal(size=(dimensions, 2)) / dimensions, _OUTPUT_RATE / dimensions)
         bias = _Adam(np.zeros(2), _BIAS_RATE)
         for _ in range(steps):
             direction = output.values @ _CONTRAST
-            logits = bags.average(embeddings.values @ direction) + bias.values @ _CONTRAST
+            leanings = embeddings.values @ direction
+            logits = np.concatenate([bags.average(leanings) for _, bags in blocks]) + bias.values @ _CONTRAST
             errors = (_second_of_softmax(logits) - labels) * weights
-            per_subword = bags.distribute(errors, len(buckets))
+            per_subword = sum(bags.distribute(errors[rows], len(buckets)) for rows, bags in blocks)
             output.step(np.outer(per_subword @ embeddings.values, _CONTRAST))
             embeddings.step(np.outer(per_subword, direction))
             bias.step(errors.sum() * _CONTRAST)
@@ -158,10 +158,13 @@ def _second_of_softmax(difference: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(difference / 2)
 
 
-def _telling_subwords(bags: _Bags, labels: np.ndarray, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
+def _telling_subwords(texts: pa.Array, labels: np.ndarray, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that toxic texts use more than chance explains, and from 0 to 1 how exclusively."""
-    once_each = bags._replace(shares=np.float32(1))
-    clean, toxic = (once_each.distribute((labels == label).astype(np.float32), _BUCKETS) for label in (0, 1))
+    clean, toxic = np.zeros((2, _BUCKETS), np.float32)
+    for rows in slices(texts):
+        once_each = _bags(texts[rows])._replace(shares=np.float32(1))
+        for label, uses in enumerate((clean, toxic)):
+            uses += once_each.distribute((labels[rows] == label).astype(np.float32), _BUCKETS)
     expected = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
     buckets = np.flatnonzero(toxic > expected * (toxic + clean))
     clean, toxic, uses = clean[buckets], toxic[buckets], clean[buckets] + toxic[buckets]
@@ -171,26 +174,15 @@ def _telling_subwords(bags: _Bags, labels: np.ndarray, min_evidence: float) -> t
 
 
 def _bags(texts: pa.Array) -> _Bags:
-    """Split the texts block by block, and then merge the blocks' vocabularies."""
-    parts, n_listed = [], 0
-    for rows in list(slices(texts)) or [slice(0)]:
-        words = plain_words(texts[rows])
-        first, groups = arrays.distinct([words.hashes])
-        pairs = np.sort(arrays.owners(words.counts) << 32 | groups)
-        starts, repeats = arrays.runs(arrays.changes(pairs))
-        text, word = pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF
-        shares = repeats / words.counts[text]
-        spelled = words.data[arrays.ranges(words.starts[first], words.lengths[first] + 1)]
-        n_words = np.bincount(text, minlength=len(words.counts))
-        parts.append((n_words, word + n_listed, shares, words.hashes[first], words.lengths[first] + 1, spelled))
-        n_listed += len(first)
-    n_words, listed, shares, hashes, lengths, spelled = map(np.concatenate, zip(*parts))
-    first, groups = arrays.distinct([hashes])
-    starts = arrays.offsets(lengths)
-    lots = np.array_split(first, len(first) // _WORDS_AT_ONCE + 1)
-    found = [_subwords(spelled[arrays.ranges(starts[lot], lengths[lot])], hashes[lot]) for lot in lots]
-    n_subwords, subwords = map(np.concatenate, zip(*found))
-    return _Bags(n_words, groups[listed], shares / n_subwords[groups[listed]], n_subwords, subwords)
+    words = plain_words(texts)
+    first, groups = arrays.distinct([words.hashes])
+    spelled = words.data[arrays.ranges(words.starts[first], words.lengths[first] + 1)]
+    n_subwords, subwords = _subwords(spelled, words.hashes[first])
+    pairs = np.sort(arrays.owners(words.counts) << 32 | groups)
+    starts, repeats = arrays.runs(arrays.changes(pairs))
+    text, word = pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF
+    shares = repeats / words.counts[text] / n_subwords[word]
+    return _Bags(np.bincount(text, minlength=len(texts)), word, shares, n_subwords, subwords)
 
 
 def _subwords(spelled: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
