@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -26,37 +27,38 @@ from tokenizers import Tokenizer
 
 from rowpress.llm import simple8b
 from rowpress.llm.common import arrays
-from rowpress.llm.common.frames import store, with_total_before
+from rowpress.llm.common.frames import shuffle_partitions, store, with_total_before
 from rowpress.llm.common.words import blocks, well_formed
 from rowpress.storage import Location, PathLike, locate, scratch, store_table
 
 _MAGIC = b"S8BTOKEN"
 _N_ARRAYS = 6
 _INDEX = "_index"
-_INDEX_SCHEMA = "part long, offset long, n_bytes long, n_documents long, n_tokens long, start long"
+_FRAMES = "part long, offset long, n_bytes long, n_documents long, n_tokens long"
 _FRAME_TEXT_BYTES = 4 << 20
 _MEMO_BYTES = 64 << 20
-_WORDS_AT_ONCE = 1024
-_PROBE = " It's  a\tprobe,\r\n of 12\x0bÉtés\x0c ́ … "
+_TEXTS_AT_ONCE = 1024
+_PROBE = " It's  a\tprobe,\r\n of 12.5\x0bÉtés.\x0c \u0301 … etc., e.g. we'll...' "
 
 
 class _Encoder:
-    """Encodes texts. If the tokenizer ignores white space, it is asked for each distinct word only once."""
+    """Encodes texts. If the tokenizer treats each word alone, it is asked for each distinct word only once."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._encode([_PROBE]).flatten() == self._encode(_PROBE.split()).flatten()
-        self.memo = pa.table({"word": pa.array([], pa.string()), "ids": self._encode([])})
+        probe = _PROBE + " ".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        in_words = self._encode(_split_words(pa.array([probe])).flatten())
+        self.by_word = self._encode(pa.array([probe])).flatten() == in_words.flatten()
+        self.memo = pa.schema({"word": pa.string(), "ids": in_words.type}).empty_table()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their number per text."""
-        texts = well_formed(texts).cast(pa.string())
         if not self.by_word:
-            return _flat(self._encode(texts.to_pylist()))
-        split = pc.ascii_split_whitespace(texts)
+            return _flat(self._encode(well_formed(texts)))
+        split = _split_words(well_formed(texts))
         words = pc.dictionary_encode(split.flatten())
         ids, n_ids = _flat(self._recall(words.dictionary))
         word = words.indices.to_numpy()
@@ -68,16 +70,19 @@ class _Encoder:
         places = pc.index_in(self.memo["word"], words)
         known, places = self.memo["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
         missing = np.flatnonzero(np.bincount(places, minlength=len(words)) == 0)
-        new = pa.table({"word": words.take(missing), "ids": self._encode(words.take(missing).to_pylist())})
+        new = pa.table({"word": words.take(missing), "ids": self._encode(words.take(missing))})
         if self.memo.nbytes < _MEMO_BYTES:
             self.memo = pa.concat_tables([self.memo, new])
         ids = pa.concat_arrays([*known.chunks, *new["ids"].chunks])
         return ids.take(arrays.stable_order(np.append(places, missing)))
 
-    def _encode(self, texts: list[str]) -> pa.ListArray:
-        lots = (texts[first : first + _WORDS_AT_ONCE] for first in range(0, len(texts), _WORDS_AT_ONCE))
-        encoded = (self.tokenizer.encode_batch_fast(lot, add_special_tokens=False) for lot in chain([[]], lots))
-        return pa.concat_arrays([pa.array([text.ids for text in lot], pa.list_(pa.uint32())) for lot in encoded])
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
+        ids, lengths = array("I"), []
+        for lot in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_AT_ONCE):
+            encoded = [text.ids for text in self.tokenizer.encode_batch_fast(lot, add_special_tokens=False)]
+            ids.extend(chain.from_iterable(encoded))
+            lengths += map(len, encoded)
+        return arrays.list_column(np.array(ids, np.uint32), lengths)
 
 
 def write_tokens(docs: DataFrame, path: PathLike, tokenizer_file: str | os.PathLike, end_id: int) -> DataFrame:
@@ -89,9 +94,7 @@ def write_tokens(docs: DataFrame, path: PathLike, tokenizer_file: str | os.PathL
     row per frame.
     """
     spark = docs.sparkSession
-    folder = locate(spark, path)
-    if folder.make_folder().names():
-        raise FileExistsError(f"{folder} is not empty")
+    folder = locate(spark, path).require_unused().make_folder()
     # A Python worker keeps a broadcast value between tasks, and with it the encoder and its memo.
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
@@ -102,9 +105,11 @@ def write_tokens(docs: DataFrame, path: PathLike, tokenizer_file: str | os.PathL
         yield from _write_part(blocks(batches, size=_FRAME_TEXT_BYTES), state["encoder"], end_id, folder)
 
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    texts = docs.select(F.col("doc_id").cast("long"), text).dropna().orderBy("doc_id", "text")
+    # Spark samples the columns that it cuts ranges by, so the text only takes part in the sort within them.
+    ranges = docs.select(F.col("doc_id").cast("long"), text).dropna().repartitionByRange("doc_id")
+    texts = ranges.sortWithinPartitions("doc_id", "text")
     with scratch(spark, "token-frames") as own:
-        frames = store(texts.mapInArrow(write_part, _INDEX_SCHEMA.rpartition(",")[0]), own)
+        frames = store(texts.mapInArrow(write_part, _FRAMES), own)
         shared.unpersist()
         index = with_total_before(frames, "start", F.col("n_tokens"), F.col("part"), ["offset"])
         return store_table(index, folder / _INDEX)
@@ -126,8 +131,8 @@ def read_tokens(spark: SparkSession, path: PathLike) -> DataFrame:
             starts = frame["start"] + arrays.offsets(lengths)[:-1]
             yield pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": lengths, "ids": ids})
 
-    index = spark.read.schema(_INDEX_SCHEMA).parquet((folder / _INDEX).uri)
-    dealt = index.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "part", "offset")
+    index = spark.read.schema(f"{_FRAMES}, start long").parquet((folder / _INDEX).uri)
+    dealt = index.repartition(shuffle_partitions(spark), "part", "offset")
     return dealt.mapInArrow(read_frames, "doc_id long, start long, n_tokens long, ids binary")
 
 
@@ -165,5 +170,14 @@ def _part_file(folder: Location, part: int) -> Location:
     return folder / f"part-{part:09d}.s8b"
 
 
+def _split_words(texts: pa.Array) -> pa.ListArray:
+    """Cut at white space, and between a letter and a full stop or comma, which would make each word three."""
+    data, lengths = arrays.column_bytes(texts)
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    cuts = marks[(data[marks] | 0x20) - np.uint8(ord("a")) < 26] + 1
+    lengths = lengths + np.diff(np.searchsorted(cuts, arrays.offsets(lengths)))
+    return pc.ascii_split_whitespace(arrays.binary_column(np.insert(data, cuts, ord(" ")), lengths).view(pa.string()))
+
+
 def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)

@@ -11,12 +11,21 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from rowpress.llm import simple8b
+from rowpress.llm import simple8b, token_files
 from rowpress.llm.token_files import parse_frame, read_tokens, write_tokens
 from tests.llm import corpus
 
+WORD_PIECES, BYTE_PIECES = "word_bpe_49k.json", "byte_bpe_50k.json"
+
+
+def tokenizer_file(name: str) -> Path:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.fail(f"set TOKENIZER_DIR to the folder that holds {name}", pytrace=False)
+    return Path(os.environ["TOKENIZER_DIR"]) / name
+
 
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 64), st.integers(0, 700)), max_size=8), st.integers(0, 4))
@@ -36,10 +45,11 @@ def test_selectors_take_as_many_values_as_fit():
     assert not len(simple8b.decode(simple8b.encode(np.zeros(0, np.uint32))))
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("name", [WORD_PIECES, BYTE_PIECES])
 def test_files_hold_what_the_tokenizer_gives(spark, tmp_path, name):
-    definition = Path(os.environ["TOKENIZER_DIR"]) / name
-    awkward = ["It's ΟΔΟΣ  e\u0301 \u0301x", "a<|endoftext|>b <|startoftext|>", "\u2028\x1c\x85 3.14\r\n'll İ"]
+    definition = tokenizer_file(name)
+    awkward = ["It's ΟΔΟΣ  e\u0301 \u0301x", "a<|endoftext|>b <|STARTOFTEXT|> x.y,z..'s", ".a", ",a.\u0301"]
+    awkward.append("\u2028\x1c\x85 3.14\r\n'll İ")
     rows = corpus.near_copies() + corpus.ODD_ROWS + list(enumerate(awkward, 20_000))
     index = write_tokens(corpus.frame(spark, rows), tmp_path, definition, end_id=2)
 
@@ -59,8 +69,22 @@ def test_files_hold_what_the_tokenizer_gives(spark, tmp_path, name):
     assert not content and stream == [token for own in ids for token in own]
 
 
+def test_a_task_that_fails_after_writing_its_file_can_be_repeated(spark, tmp_path, monkeypatch):
+    write_part = token_files._write_part
+
+    def write_and_fail_once(*arguments):
+        yield from write_part(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up task failure")
+
+    monkeypatch.setattr(token_files, "_write_part", write_and_fail_once)
+    write_tokens(corpus.frame(spark, [(n, "a") for n in range(9)]), tmp_path, tokenizer_file(WORD_PIECES), 2)
+    assert corpus.sorted_rows(read_tokens(spark, tmp_path).drop("ids")) == [(n, 2 * n, 2) for n in range(9)]
+    assert all(file.name == "_index" or file.suffix == ".s8b" for file in tmp_path.iterdir())
+
+
 def test_no_rows_and_a_used_folder(spark, tmp_path):
-    arguments = corpus.frame(spark, []), tmp_path, Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json", 2
+    arguments = corpus.frame(spark, []), tmp_path, tokenizer_file(WORD_PIECES), 2
     write_tokens(*arguments)
     assert read_tokens(spark, tmp_path).isEmpty()
     with pytest.raises(FileExistsError):
