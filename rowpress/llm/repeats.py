@@ -1,7 +1,7 @@
 """Removing repeated passages exactly, by the prefix doubling of suffix-array construction.
 
 Every position has a rank that stands for the first h bytes of its suffix. The pair of the ranks at i
-and i + h stands for 2h bytes. So Spark shuffles the pairs, each shard sorts its share, and equal pairs
+and i + h stands for 2h bytes. So Spark shuffles the pairs, each shard groups its share, and equal pairs
 get one new rank. Positions leave as soon as they are unique, and doubling stops at the threshold.
 A group of equal prefixes is ranked by its earliest position, since the order between groups is never
 needed. A string then starts earlier exactly if its rank is less than its position.
@@ -62,13 +62,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_records: int = e
         firsts = store(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).drop("digest"), folder)
         copies = digests.filter(F.col("end") >= min_bytes).join(firsts, "doc_id", "anti")
         n_bytes = digests.agg(F.sum("end")).first()[0] or 0
-        suspects = store(_suspects(texts.join(firsts, "doc_id", "semi"), n_bytes, min_bytes, shard_records), folder)
-        stretches = store(_cut_out(suspects.join(texts, "doc_id")), folder)
+        suspects = store(_suspects(_join(texts, firsts, "semi"), n_bytes, min_bytes, shard_records), folder)
+        stretches = store(_cut_out(_join(texts, suspects, "inner")), folder)
         ranked = _ranked_repeats(stretches, min_bytes, shard_records, folder)
         found = ranked.union(copies.selectExpr("doc_id", "0 AS start", "end"))
         spans = store(found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("found")))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return texts.join(spans, "doc_id", "left").mapInArrow(_cut_spans, schema)
+    return _join(texts, spans, "left").mapInArrow(_cut_spans, schema)
+
+
+def _join(texts: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Findings grow with the corpus and are far larger in memory than in their files, so they are never broadcast."""
+    return texts.join(findings.hint("merge"), "doc_id", how)
 
 
 def _suspects(texts: DataFrame, n_bytes: int, min_bytes: int, shard_records: int) -> DataFrame:
