@@ -8,6 +8,7 @@
 
 A set may enter several regions. Each of its places carries *marks*, and two sets are compared only
 where they share none. Every division marks its copies so that a pair is compared exactly once.
+A division may also declare a region *certain*: all its sets are linked, and none is compared.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from rowpress.llm.common.frames import identified_texts, store, text_bytes, text
 from rowpress.llm.common.words import blocks
 from rowpress.storage import OwnFolder, scratch
 
-PLACES = "region string, doc_id long, size long, marks array<long>"
+PLACES = "region string, doc_id long, size long, marks array<long>, certain boolean"
 REGION_LOAD = 800_000
 
 # What a set weighs besides its elements. It bounds the sets in a task, and so their matrix of overlaps.
@@ -80,7 +81,9 @@ class SetJoin:
             merged = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("prefix").alias("prefix")
             classes = store(profiles.filter("size > 0").groupBy("size", "digest").agg(*merged), folder)
             sets = store(self._with_elements(_first_regions(classes), texts), folder)
-            links = store(self._compare(self.divide(_first_places(sets), sets, folder), sets), folder)
+            places = self.divide(_first_places(sets), sets, folder)
+            compared = self._compare(self.tiles(places.filter("NOT certain")), sets)
+            links = store(compared.union(_certain_links(places.filter("certain"), sets)), folder)
             roots = smallest_reachable(links.filter("root < node").select("node", "root"), folder)
             degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
             verdicts = classes.withColumnRenamed("doc_id", "node").join(roots, "node", "left")
@@ -99,6 +102,34 @@ class SetJoin:
         sizes = F.count("*").alias("n_sets"), F.least(n_slices, F.count("*")).alias("n_slices")
         return places.groupBy("region").agg(*sizes)
 
+    def tiles(self, places: DataFrame) -> DataFrame:
+        """The ``tile``, ``doc_id`` and ``marks`` to compare: one tile for every two slices of a region.
+
+        The sets with a region's commonest mark are its crowd. They get slices of their own, which need no
+        tiles among themselves, so the work grows only linearly with a crowd.
+        """
+        held = places.select("region", F.explode("marks").alias("mark")).groupBy("region", "mark").count()
+        crowds = held.groupBy("region").agg(F.max(F.struct("count", "mark")).alias("crowd"))
+        sized = self.slices(places).filter("n_sets > 1").join(crowds, "region", "left")
+        share = F.coalesce("crowd.count", F.lit(0)) / F.col("n_sets")
+        n_outer, n_inner = (F.ceil(F.col("n_slices") * part) for part in (1 - share, share))
+        regions = sized.select("region", "crowd.mark", "n_slices", n_outer.alias("n_outer"), n_inner.alias("n_inner"))
+
+        is_cut, draw = F.col("n_slices") > 1, F.xxhash64("region", "doc_id")
+        in_crowd = is_cut & F.array_contains("marks", F.col("mark"))
+        own = F.when(in_crowd, F.col("n_outer") + F.pmod(draw, "n_inner")).otherwise(F.pmod(draw, "n_outer"))
+        n_others = F.col("n_outer") + F.when(is_cut & (own < F.col("n_outer")), F.col("n_inner")).otherwise(0)
+        other = F.col("other")
+        return (
+            places.join(regions.filter("n_outer > 0"), "region")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
+            .select(
+                F.concat_ws(" ", "region", F.least(own, other), F.greatest(own, other)).alias("tile"),
+                "doc_id",
+                marked_if(own != other, F.xxhash64("region", F.lit("slice"), own)),
+            )
+        )
+
     def _profiles(self, texts: DataFrame) -> DataFrame:
         """Each set's size and digest, and the ``prefix`` of its rarest elements that any similar set must touch.
 
@@ -131,24 +162,11 @@ class SetJoin:
         elements = text_function(lambda block: arrays.binary_column(*self.sets_of(block)), "binary")
         return members.join(texts, "doc_id").withColumn("elements", elements("text")).drop("text")
 
-    def _compare(self, places: DataFrame, sets: DataFrame) -> DataFrame:
-        """Compare each region, a large one as one tile for every two of its slices."""
-        own = F.pmod(F.xxhash64("region", "doc_id"), "n_slices")
-        other = F.col("other")
-        tiles = (
-            places.join(self.slices(places).filter("n_sets > 1"), "region")
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_slices") - 1)))
-            .select(
-                F.concat_ws(" ", "region", F.least(own, other), F.greatest(own, other)).alias("tile"),
-                "doc_id",
-                marked_if(own != other, F.xxhash64("region", F.lit("slice"), own)),
-            )
-        )
-
+    def _compare(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
         def compare_tiles(batches):
             rows = (row for block in blocks(batches, "elements") for row in block.to_pylist())
-            tiles = (list(tile) for _, tile in itertools.groupby(rows, itemgetter("tile")))
-            for found in itertools.batched(itertools.chain.from_iterable(map(self._links_in, tiles)), 1024):
+            groups = (self._links_in(list(tile)) for _, tile in itertools.groupby(rows, itemgetter("tile")))
+            for found in itertools.batched(itertools.chain.from_iterable(groups), 1024):
                 yield pa.record_batch(list(np.concatenate(found, axis=1)), _LINKS)
 
         filled = tiles.join(sets.select("doc_id", "copies", "elements"), "doc_id")
@@ -202,10 +220,16 @@ def _first_regions(classes: DataFrame) -> DataFrame:
 def _first_places(sets: DataFrame) -> DataFrame:
     """One region per seed. The earlier seeds are the marks, so a pair meets under the first one it shares."""
     return sets.select("*", F.posexplode("seeds").alias("earlier", "seed")).selectExpr(
-        "CAST(seed AS string) AS region", "doc_id", "size", "slice(seeds, 1, earlier) AS marks"
+        "CAST(seed AS string) AS region", "doc_id", "size", "slice(seeds, 1, earlier) AS marks", "false AS certain"
     )
 
 
+def _certain_links(places: DataFrame, sets: DataFrame) -> DataFrame:
+    members = places.join(sets.select("doc_id", "copies"), "doc_id")
+    totals = members.groupBy("region").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("all_copies"))
+    return members.join(totals, "region").selectExpr("doc_id AS node", "root", "all_copies - copies AS n_links")
+
+
 def _first_reachable(linked: np.ndarray) -> np.ndarray:
     """For each row of an adjacency matrix, the first row of its component."""
     roots, waiting = np.arange(len(linked)), linked.any(axis=1)

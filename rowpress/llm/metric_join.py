@@ -5,6 +5,9 @@ lie within the radius r of each other, each is at most 2r farther from the other
 own. So a set in that window visits the other cell, and every pair meets in the earlier of its two
 cells. Cells are divided again, by Spark while they exceed a task and then inside it.
 
+A large group of near copies cannot be cut into cells. But its sets within r/2 of a centre are all within
+r of each other, so they are linked without being compared.
+
 Unrelated texts lie at distance 1 from every pivot and would visit every cell. The recursion therefore
 starts from regions of sets that share a rare shingle, which loses no link.
 """
@@ -47,15 +50,15 @@ class MetricJoin(SetJoin):
         words = spaced_words(texts)
         return arrays.as_sets(*shingles(words.hashes, words.counts, self.shingle_words))
 
+    @property
+    def radius(self) -> float:
+        """The greatest Jaccard distance of linked sets."""
+        return 1 - self.percent / 100
+
     def cells(self, sets: Sets, pivots: Sets) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every place of a set in a cell: the set, the cell, and whether it is only a visitor there."""
-        elements, sizes = np.concatenate(sets), np.array([len(members) for members in sets])
-        distances = np.empty((len(sets), len(pivots)))
-        for cell, pivot in enumerate(pivots):
-            common = arrays.list_sums(arrays.find_sorted(pivot, elements) >= 0, sizes)
-            distances[:, cell] = 1 - common / (sizes + len(pivot) - common)
-        home = distances.argmin(axis=1)
-        window = distances.min(axis=1) + 2 * (1 - self.percent / 100) + _ROUNDING
+        distances = _distances(sets, pivots)
+        home, window = distances.argmin(axis=1), distances.min(axis=1) + 2 * self.radius + _ROUNDING
         member, cell = np.nonzero((distances <= window[:, None]) & (np.arange(len(pivots)) <= home[:, None]))
         return member, cell, cell != home[member]
 
@@ -66,14 +69,16 @@ class MetricJoin(SetJoin):
             cell_sizes = placed.groupBy("region", "cell").agg(F.count("*").alias("members"))
             pairs = cell_sizes.groupBy("region").agg(F.sum(F.pow("members", 2)).alias("pairs")).join(large, "region")
             divided = store(pairs.filter(F.col("pairs") <= _WORTH_DIVIDING * F.pow("n_sets", 2)), folder)
+            settled.append(_with_cores(places.join(divided, "region", "anti"), placed))
             if divided.isEmpty():
                 break
-            settled.append(places.join(divided, "region", "anti"))
             moved = places.join(divided, "region", "semi").join(placed, ["region", "doc_id"])
             cell = F.concat_ws("/", "region", "cell")
             marks = marked_if(F.col("visitor"), F.xxhash64(cell))
-            places = store(moved.select(cell.alias("region"), "doc_id", "size", marks), folder)
-        return reduce(DataFrame.unionByName, settled, places)
+            places = store(moved.select(cell.alias("region"), "doc_id", "size", marks, "certain"), folder)
+        else:
+            settled.append(places)
+        return store(reduce(DataFrame.union, settled), folder)
 
     def divide_in_task(self, sets: Sets, marks: Sets) -> Iterator[tuple[np.ndarray, Sets]]:
         random, waiting = np.random.default_rng(0), [(np.arange(len(sets)), marks)]
@@ -105,9 +110,33 @@ class MetricJoin(SetJoin):
             n_pivots = int(rows["is_pivot"].to_numpy().sum())
             elements = [np.frombuffer(value, np.uint64) for value in rows["elements"].to_pylist()]
             member, cell, visitor = self.cells(elements, elements[:n_pivots])
-            found = rows.select(["region", "doc_id"]).take(member)
-            return found.append_column("cell", [cell]).append_column("visitor", [visitor]).filter(member >= n_pivots)
+            central = _distances(elements, [_centre(elements[:n_pivots])])[:, 0] <= self.radius / 2 - _ROUNDING
+            names = {name: rows[name].take(member) for name in ("region", "doc_id")}
+            found = pa.table({**names, "cell": cell, "visitor": visitor, "central": central[member]})
+            return found.filter(member >= n_pivots)
 
         filled = pivots.union(sliced).join(sets.select("doc_id", "elements"), "doc_id")
-        schema = "region string, doc_id long, cell long, visitor boolean"
+        schema = "region string, doc_id long, cell long, visitor boolean, central boolean"
         return filled.groupBy("region", "slice").applyInArrow(place_slice, schema)
+
+
+def _distances(sets: Sets, pivots: Sets) -> np.ndarray:
+    """The Jaccard distance of every set to every pivot."""
+    elements, sizes = np.concatenate(sets), np.array([len(members) for members in sets])
+    common = [arrays.list_sums(arrays.find_sorted(pivot, elements) >= 0, sizes) for pivot in pivots]
+    return np.stack([1 - shared / (sizes + len(pivot) - shared) for shared, pivot in zip(common, pivots)], axis=1)
+
+
+def _centre(pivots: Sets) -> np.ndarray:
+    """The elements that most pivots have. For near copies that is their original, even if it is gone."""
+    elements, holders = np.unique(np.concatenate(pivots), return_counts=True)
+    return elements[2 * holders > len(pivots)]
+
+
+def _with_cores(places: DataFrame, placed: DataFrame) -> DataFrame:
+    """Make the unmarked sets near each region's centre a certain region, and mark them in the old one."""
+    central = placed.filter("central AND NOT visitor").select("region", "doc_id", "central")
+    joined, in_core = places.join(central, ["region", "doc_id"], "left"), F.col("central") & (F.size("marks") == 0)
+    marks = marked_if(in_core, F.xxhash64("region", F.lit("core")))
+    certain = F.explode(F.when(in_core, F.lit([False, True])).otherwise(F.lit([False])))
+    return joined.select("region", "doc_id", "size", marks, certain.alias("certain"))

@@ -96,7 +96,7 @@ class SpotSignatures(SetJoin):
         """A fingerprint stays in its own length partition and visits the next."""
         region = F.concat_ws("/", "region", self.partition(F.col("size")) + F.col("step"))
         return places.withColumn("step", F.explode(F.lit([0, 1]))).select(
-            region.alias("region"), "doc_id", "size", marked_if(F.col("step") == 1, F.xxhash64(region))
+            region.alias("region"), "doc_id", "size", marked_if(F.col("step") == 1, F.xxhash64(region)), "certain"
         )
 
 

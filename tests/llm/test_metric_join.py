@@ -72,13 +72,25 @@ def test_cells_inside_a_task_spare_most_pairs_and_lose_none():
     assert_close_pairs_meet_once([list(zip(members.tolist(), map(set, marks))) for members, marks in groups], sets)
 
 
+def divided_by_spark(spark, join: MetricJoin, sets: list[np.ndarray]):
+    stored = spark.createDataFrame([(n, own.tobytes()) for n, own in enumerate(sets)], "doc_id long, elements binary")
+    places = spark.createDataFrame([("all", n, len(own), [], False) for n, own in enumerate(sets)], PLACES)
+    return join.divide(places, stored, scratch(spark))
+
+
 def test_cells_made_by_spark_spare_most_pairs_and_lose_none(spark):
-    join = MetricJoin(region_load=6000, n_pivots=24)
+    join, groups = MetricJoin(region_load=6000, n_pivots=24), {}
     sets = sets_of(join, drifting_families())
-    stored = spark.createDataFrame([(n, own.tobytes()) for n, own in enumerate(sets)], "doc_id long, elements binary")
-    places = spark.createDataFrame([("all", n, len(own), []) for n, own in enumerate(sets)], PLACES)
-    groups = {}
-    with scratch(spark) as folder:
-        for place in join.divide(places, stored, folder).collect():
-            groups.setdefault(place.region, []).append((place.doc_id, set(place.marks)))
+    for place in divided_by_spark(spark, join, sets).collect():
+        groups.setdefault((place.region, place.certain), []).append((place.doc_id, set(place.marks)))
     assert_close_pairs_meet_once(list(groups.values()), sets)
+
+
+def test_a_large_tight_group_is_only_compared_with_its_outliers(spark):
+    join, rng = MetricJoin(region_load=20_000), random.Random(9)
+    original = corpus.prose(rng, 200)
+    texts = [corpus.edited(rng, original, n_edits) for n_edits in [1] * 2000 + [5] * 3]
+    places = divided_by_spark(spark, join, sets_of(join, texts))
+    assert places.filter("certain").count() == 2000
+    tile_sizes = [row["count"] for row in join.tiles(places.filter("NOT certain")).groupBy("tile").count().collect()]
+    assert sum(tile_sizes) < 1.5 * len(texts) and max(tile_sizes) < 40
