@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from rowpress.llm.common import arrays
+from rowpress.llm.common.memory import release_freed_memory
 
 BLOCK_BYTES = 2 << 20
 
@@ -47,6 +48,7 @@ def blocks(
     for batch in batches:
         for rows in slices(batch[column], size):
             yield batch[rows]
+        release_freed_memory()
 
 
 def spaced_words(texts: pa.Array) -> Words:

@@ -17,10 +17,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowpress.functions.literals import small_table
 from rowpress.llm.common.frames import one_per_id, store, with_total_before
 from rowpress.operators.ordering import range_number
 
 _MOST_SOURCES = 1_000_000
+_SOURCE_COLUMNS = "name string, source_size long, rows long, number int, target double, quota long"
 _BUCKET_ROWS = 1 << 12
 _INVERSE_GOLDEN_RATIO = (math.sqrt(5) - 1) / 2
 
@@ -71,10 +73,11 @@ def mix_sources(
     names = [row.source for row in found]
     shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
     targets = capped_targets([row.size for row in found], shares, volume, max_epochs)
-    sources = spark.createDataFrame(
-        [(*row, number, float(target), int(target)) for number, (row, target) in enumerate(zip(found, targets))],
-        "name string, source_size long, rows long, number int, target double, quota long",
-    )
+    plan = [
+        {"name": name, "source_size": size, "rows": rows, "number": n, "target": float(target), "quota": int(target)}
+        for n, ((name, size, rows), target) in enumerate(zip(found, targets))
+    ]
+    sources = small_table(spark, plan, _SOURCE_COLUMNS)
     sized = sizes.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
     slots = schedule(spark, [-(-int(target) // block_words) for target in targets])
     pieces = _blocks(sized, block_words, seed).join(slots, ["number", "block"])

@@ -27,7 +27,8 @@ from tokenizers import Tokenizer
 
 from rowpress.llm import simple8b
 from rowpress.llm.common import arrays
-from rowpress.llm.common.frames import shuffle_partitions, store, with_total_before
+from rowpress.llm.common.frames import batches_of, shuffle_partitions, store, with_total_before
+from rowpress.llm.common.memory import release_freed_memory
 from rowpress.llm.common.words import blocks, well_formed
 from rowpress.storage import Location, PathLike, locate, scratch, store_table
 
@@ -58,13 +59,11 @@ class _Encoder:
         """The ids of all texts, and their number per text."""
         if not self.by_word:
             return _flat(self._encode(well_formed(texts)))
-        split = _split_words(well_formed(texts))
-        words = pc.dictionary_encode(split.flatten())
-        ids, n_ids = _flat(self._recall(words.dictionary))
-        word = words.indices.to_numpy()
-        lengths = n_ids[word]
-        per_text = arrays.list_sums(lengths, split.value_lengths().to_numpy())
-        return ids[arrays.ranges(arrays.offsets(n_ids)[word], lengths)], per_text
+        words, first_words = _numbered_words(well_formed(texts))
+        release_freed_memory()
+        ids = self._recall(words.dictionary).take(words.indices)
+        release_freed_memory()
+        return _flat(pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values))
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         places = pc.index_in(self.memo["word"], words)
@@ -108,7 +107,7 @@ def write_tokens(docs: DataFrame, path: PathLike, tokenizer_file: str | os.PathL
     # Spark samples the columns that it cuts ranges by, so the text only takes part in the sort within them.
     ranges = docs.select(F.col("doc_id").cast("long"), text).dropna().repartitionByRange("doc_id")
     texts = ranges.sortWithinPartitions("doc_id", "text")
-    with scratch(spark, "token-frames") as own:
+    with scratch(spark, "token-frames") as own, batches_of(spark, _FRAME_TEXT_BYTES):
         frames = store(texts.mapInArrow(write_part, _FRAMES), own)
         shared.unpersist()
         index = with_total_before(frames, "start", F.col("n_tokens"), F.col("part"), ["offset"])
@@ -130,6 +129,7 @@ def read_tokens(spark: SparkSession, path: PathLike) -> DataFrame:
             ids = arrays.binary_column(simple8b.decode(coded).astype("<u4"), lengths)
             starts = frame["start"] + arrays.offsets(lengths)[:-1]
             yield pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": lengths, "ids": ids})
+        release_freed_memory()
 
     index = spark.read.schema(f"{_FRAMES}, start long").parquet((folder / _INDEX).uri)
     dealt = index.repartition(shuffle_partitions(spark), "part", "offset")
@@ -170,6 +170,12 @@ def _part_file(folder: Location, part: int) -> Location:
     return folder / f"part-{part:09d}.s8b"
 
 
+def _numbered_words(texts: pa.Array) -> tuple[pa.DictionaryArray, pa.Array]:
+    """The words of all texts, and where each text starts among them and then the last one ends."""
+    split = _split_words(texts)
+    return pc.dictionary_encode(split.flatten()), pa.array(arrays.offsets(split.value_lengths().to_numpy()))
+
+
 def _split_words(texts: pa.Array) -> pa.ListArray:
     """Cut at white space, and between a letter and a full stop or comma, which would make each word three."""
     data, lengths = arrays.column_bytes(texts)

@@ -144,9 +144,9 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        leanings = np.zeros(_BUCKETS)
+        bags, leanings = _bags(texts), np.zeros(_BUCKETS)
         leanings[self.buckets] = self.embeddings @ self.output @ _CONTRAST
-        return _second_of_softmax(_bags(texts).average(leanings) + self.bias @ _CONTRAST)
+        return _second_of_softmax(bags.average(leanings) + self.bias @ _CONTRAST)
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. A null text, or one without words, gets the bias alone."""
