@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from itertools import accumulate
+from pathlib import Path
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rowpress.functions.json_text import flatten_depths
+from rowpress.functions.json_text import flatten_depths, parsable
 from rowpress.functions.numbers import plain_decimal
 from rowpress.operators.schemaless import path_coverage
 from tests.brute_force import MALFORMED, parse_json
@@ -14,6 +19,15 @@ from tests.helpers import assert_rows
 
 PIECES = [*"[]{},: ", '"', '"a"', '"a":', '"\\x"', "0", "-1.5e3", "01", "null", "[]", '{"b":1}']
 
+DEEP_EXPORT = """
+from rowpress.operators.schemaless import own_values
+from rowpress.session import build_session
+
+rows = [('{"k":' * depth + "1" + "}" * depth,) for depth in (998, 990, 501, 500)]
+records = build_session("local[1]").createDataFrame(rows, "payload string")
+assert own_values(records, "payload").select("status").collect() == [("nested",)] * 4
+"""
+
 
 @settings(deadline=None, max_examples=3000)
 @given(st.lists(st.sampled_from(PIECES), max_size=7).map("".join))
@@ -28,6 +42,29 @@ def test_a_path_of_fifty_thousand_steps(spark):
     assert_rows(path_coverage(records, "id", "payload"), [(".".join("k" * 50_000), "boolean", 1, 1, True)])
 
 
+def test_deep_records_do_not_end_the_jvm():
+    # How much stack a level takes depends on what the JVM has compiled so far, hence a new one.
+    command = [sys.executable, "-c", DEEP_EXPORT]
+    run = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
+    assert run.returncode == 0, run.stderr[:2000]
+
+
+def test_spark_is_given_at_most_five_hundred_levels(spark):
+    # The byte that is not UTF-8 is deliberate corruption, made up for the test.
+    rows = [(b"[" * depth + leaf + b"]" * depth,) for depth in (500, 501, 998, 999) for leaf in (b"", b"1", b'"\xff"')]
+    texts = spark.createDataFrame(rows, "payload binary").select(parsable(F.col("payload").cast("string")))
+    for (text,) in texts.collect():
+        assert max(accumulate((character in "[{") - (character in "]}") for character in text)) <= 500
+
+
+def test_deep_records_keep_their_paths_and_count_once(spark):
+    ends = {500: '{"a":1}', 501: '{"a":1}', 600: '{"a":1,"a":2}', 1200: '{"a":1,"a":2}'}
+    rows = [(depth, '{"k":' * (depth - 1) + end + "}" * (depth - 1)) for depth, end in ends.items()]
+    records = spark.createDataFrame(rows, "id int, payload string")
+    expected = [("k." * (depth - 1) + "a", "number", 1, depth, True) for depth in ends]
+    assert_rows(path_coverage(records, "id", "payload"), expected)
+
+
 def test_a_number_too_long_to_spell_out_stays_as_written(spark):
     numbers = ["1e999999999", "-5e-99999999999999999999", "0e999999999", "NaN"]
     texts = spark.createDataFrame(numbers, "string").select(plain_decimal(F.col("value")))
