katz_scores: number the words without gaps

Symptom: katz_scores shuffled 10 times its input at 0.10 GB and 11.6 times at 0.51 GB, most of it word ids.
Evidence: Each shard took every n-th id, so ids grew with the number of shards and even common words had wide ones.
Fix: A running sum over the shards gives consecutive ids by falling count. Models gain a small table, words_offsets; those stored earlier must be trained again.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1232 -> 1108 s, shuffle 6.69 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 6.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7253 -> 6961 s, shuffle 83.33 -> 58.21 GB, spill 0.00 -> 0.00 GB, read 57.85 -> 62.18 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 237 -> 203 MB; with hot keys, at 0.6 GB of input CPU 529 -> 599 s, shuffle 1.92 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.82 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 67 -> 68 MB.

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowpress.llm.common import arrays, exchange
@@ -35,7 +35,8 @@ class Vocabulary:
     """A table of word hashes and counts, each shard in the order of the counts.
 
     Ids are grouped by count: those from ``first_ids[i]`` on were seen ``counts[i]`` times. So a task knows
-    every word's count from its id, and N tokens have fewer than sqrt(2N) different counts.
+    every word's count from its id, and N tokens have fewer than sqrt(2N) different counts. Ids have no gaps,
+    so those of common words stay small however many shards there are.
     """
 
     table: ShardedTable
@@ -62,17 +63,24 @@ class Vocabulary:
             return exchange.bundle([hashes[by_count], counts[by_count]], shard)
 
         def count_counts(shard):
-            return pa.table(np.unique(table.read(shard, 2)[1], return_counts=True), names=["seen", "words"])
+            seen, words = np.unique(table.read(shard, 2)[1], return_counts=True)
+            return pa.table({"shard": np.full(len(seen), shard), "seen": seen, "words": words})
+
+        def list_offsets(shard, received):
+            return exchange.bundle([received.sort_by("seen")["offset"].to_numpy()], shard)
 
         table.add(exchange.for_each(exchange.from_blocks(texts, send_words), "shard", count_words, exchange.MESSAGES))
-        per_shard = table.for_each_shard(texts.sparkSession, count_counts, "seen long, words long")
-        classes = sorted(per_shard.groupBy("seen").agg(F.sum("words"), F.max("words")).collect(), reverse=True)
-        discounts = good_turing_discounts(Counter({seen: words for seen, words, _ in classes}))
-        counts, n_words, widest = np.array(classes, np.int64).reshape(-1, 3).T
+        per_shard = table.for_each_shard(texts.sparkSession, count_counts, "shard long, seen long, words long")
+        offset = F.sum("words").over(Window.partitionBy("seen").orderBy("shard")) - F.col("words")
+        placed = per_shard.withColumn("offset", offset)
+        _id_offsets(table).add(exchange.for_each(placed, "shard", list_offsets, exchange.MESSAGES))
+        classes = sorted(per_shard.groupBy("seen").sum("words").collect(), reverse=True)
+        discounts = good_turing_discounts(Counter(dict(classes)))
+        counts, n_words = np.array(classes, np.int64).reshape(-1, 2).T
         total, left_over = normalise(counts @ n_words, (counts - discounted(counts, discounts)) @ n_words)
         return cls(
             table,
-            first_ids=arrays.offsets([1, *widest * table.n_shards])[:-1].tolist(),
+            first_ids=arrays.offsets([1, *n_words])[:-1].tolist(),
             counts=[0, *counts.tolist()],
             discounts=discounts,
             n_tokens=int(counts @ n_words),
@@ -119,14 +127,19 @@ class Vocabulary:
 
     def _ids(self, shard: int, hashes: exchange.Fields) -> list[np.ndarray]:
         """The ids of word hashes that belong to one shard."""
-        known, counts = self.table.read(shard, 2)
+        (known, counts), (offsets,) = self.table.read(shard, 2), _id_offsets(self.table).read(shard, 1)
         starts, lengths = arrays.runs(arrays.changes(counts))
         first_ids = dict(zip(self.counts, self.first_ids))
-        ids = np.repeat(np.array([first_ids[count] for count in counts[starts].tolist()], np.int64), lengths)
-        ids += arrays.ranges(0, lengths) * self.table.n_shards + shard
+        own_first_ids = np.array([first_ids[count] for count in counts[starts].tolist()], np.int64) + offsets
+        ids = arrays.ranges(own_first_ids, lengths)
         return [np.append(ids, _UNKNOWN)[arrays.find_rows([known], hashes)]]
 
 
+def _id_offsets(words: ShardedTable) -> ShardedTable:
+    """For each count in a shard of the words, from the lowest: how many words of earlier shards have that count."""
+    return ShardedTable(words.location.parent / f"{words.location.name}_offsets", words.n_shards)
+
+
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words, with an end after each text, and their number per text."""
     words = spaced_words(texts)

@@ -9,6 +9,8 @@ from functools import cache
 
 import pytest
 
+from rowpress.llm.common import exchange
+from rowpress.llm.common.frames import identified_texts
 from rowpress.llm.katz import KatzModel
 from rowpress.llm.katz.discounts import good_turing_discounts
 from tests.llm import corpus
@@ -90,3 +92,15 @@ def test_a_model_of_nothing(spark, tmp_path, training):
     assert model.score(corpus.frame(spark, [])).isEmpty()
     with pytest.raises(FileExistsError):
         KatzModel.train(corpus.frame(spark, training), tmp_path)
+
+
+def test_words_are_numbered_by_count_without_gaps(spark, tmp_path):
+    training = texts(1, 150) + corpus.ODD_ROWS
+    docs = corpus.frame(spark, training)
+    words = KatzModel.train(docs, tmp_path, order=1, shard_records=1000).words
+    assert words.table.n_shards > 1
+    blocks = words.tokenise(identified_texts(docs), lambda block, tokens: exchange.bundle([tokens.ids], block), 2)
+    ids = sorted(set(exchange.records_of(blocks.toArrow(), 1)[0].tolist()))
+    counts = PlainKatz(list(corpus.by_id(training).values()), 1).followers[()].values()
+    assert ids == list(range(1, len(counts) + 1))
+    assert words.counts_of(ids).tolist() == sorted(counts, reverse=True)
