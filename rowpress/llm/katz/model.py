katz_scores: send trigrams to their contexts with counts, not floats

Symptom: Counting trigrams made up 2,201 of the 5,882 MB that katz_scores shuffled on 0.51 GB.
Evidence: The records grew from 751 to 1,450 MB between their two shuffles, where each picked up its bigram's probability as a 64-bit float that does not compress.
Fix: The lookup now passes on one record per distinct trigram, with the bigram's count and total as small integers. The receiving shard does the same division.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1232 -> 1108 s, shuffle 6.69 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 6.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7253 -> 6961 s, shuffle 83.33 -> 58.21 GB, spill 0.00 -> 0.00 GB, read 57.85 -> 62.18 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 237 -> 203 MB; with hot keys, at 0.6 GB of input CPU 529 -> 599 s, shuffle 1.92 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.82 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 67 -> 68 MB.

@@ -62,7 +62,7 @@ class KatzModel:
             tokens = store(words.tokenise(texts, _token_stream, task_count(spark, n_shards)), folder)
             for width in range(2, order + 1):
                 level = Order(location, n_shards, width, end_id, hot_contexts)
-                level.count(tokens, levels[-1], min(passes, n_shards) if width > 2 else 1)
+                level.count(tokens, words, levels[-1], min(passes, n_shards) if width > 2 else 1)
                 level, hot_contexts = level.weigh(spark, hot_count)
                 levels.append(level)
         saved = [vars(words) | {"table": word_shards}, *(vars(level) | {"location": None} for level in levels[1:])]

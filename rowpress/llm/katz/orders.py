@@ -64,25 +64,30 @@ class Order:
 
     def look_up(self, shard: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's probability, or its context's backoff weight if it is unseen, and whether it is."""
-        known, (totals, log_weights) = self._read(shard), self._table("weights").read(shard, 2)
-        n_followers = known.n_followers
-        context = arrays.find_rows(known.contexts if len(n_followers) else self._hot(), grams[:-1])
-        asked = np.flatnonzero(np.bincount(context + 1)[1 : len(n_followers) + 1])
-        rows = arrays.ranges(arrays.offsets(n_followers)[asked], n_followers[asked])
-        found = arrays.find_rows([np.repeat(asked, n_followers[asked]), known.words[rows]], [context, grams[-1]])
-        seen, factors = found >= 0, np.ones(len(found))
+        (counts, context), (totals, log_weights) = self._find(shard, grams), self._table("weights").read(shard, 2)
+        seen, factors = counts > 0, np.ones(len(counts))
         backs_off = (context >= 0) & ~seen
         factors[backs_off] = np.exp(_floats(log_weights[context[backs_off]]))
-        factors[seen] = discounted(known.counts[rows[found[seen]]], self.discounts) / totals[context[seen]]
+        factors[seen] = discounted(counts[seen], self.discounts) / totals[context[seen]]
         return factors, ~seen
 
-    def count(self, tokens: DataFrame, lower: Order | Vocabulary, passes: int) -> None:
+    def counts_and_totals(self, shard: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For n-grams of the corpus: each one's count, and the total that its probability is divided by."""
+        (counts, context), (totals,) = self._find(shard, grams), self._table("weights").read(shard, 1)
+        return counts, totals[context]
+
+    def count(self, tokens: DataFrame, vocabulary: Vocabulary, lower: Order | Vocabulary, passes: int) -> None:
         """Store the n-grams of ``tokens``, a row of ids for each block, taking a part of the shards in each pass.
 
-        Weights need each n-gram's probability one order down. A longer one picks it up on its way.
+        Weights need each n-gram's probability one order down. A longer one picks it up on its way, as two
+        small integers, because a float does not compress: the count one order down, and by how much the
+        total of that context falls short of the most it could be. For pairs of words that is 0 or 1.
         """
         width, is_bigram = self.width, self.width == 2
 
+        def greatest_totals(last_words):
+            return vocabulary.counts_of(last_words) + 1
+
         def send_grams(number, block, received):
             (ids,) = exchange.unbundle(received)
             grams = self.grams(ids, np.diff(np.flatnonzero(ids == self.end_id), prepend=-1))
@@ -94,11 +99,19 @@ class Order:
             return lower.send_to_look_up([*grams, counts], grams[1:], block)
 
         def add_lower(shard, _, received):
-            records = exchange.records_of(received, width + 1)
-            return exchange.send([*records, lower.look_up(shard, records[1:-1])[0]], self._shards_of(records[:-1]))
+            grams, counts = _merged(exchange.records_of(received, width + 1))
+            lower_counts, lower_totals = lower.counts_and_totals(shard, grams[1:])
+            shortfalls = greatest_totals(grams[-2]) - lower_totals
+            return exchange.send([*grams, counts, lower_counts, shortfalls], self._shards_of(grams))
+
+        def lower_probabilities(records, rows):
+            if is_bigram:
+                return lower.probabilities(records[1][rows])
+            totals = greatest_totals(records[width - 2][rows]) - records[-1][rows]
+            return discounted(records[-2][rows], lower.discounts) / totals
 
         def count_grams(shard, received):
-            records = exchange.records_of(received, width + 1 if is_bigram else width + 2)
+            records = exchange.records_of(received, width + 1 if is_bigram else width + 3)
             records = records.take(arrays.stable_order(records[0]), axis=1)
             history, words = np.append(self._hot(), records[: width - 1], axis=1), records[width - 1]
             contexts, context = arrays.distinct(history)
@@ -107,8 +120,7 @@ class Order:
             by_context = arrays.stable_order(context[first])
             counts, first = arrays.group_sums(groups, records[width], len(first))[by_context], first[by_context]
             n_followers = np.bincount(context[first], minlength=len(contexts))
-            below = lower.probabilities(words[first]) if is_bigram else records[-1][first].view(np.float64)
-            log_unseen = np.log1p(-arrays.list_sums(below, n_followers))
+            log_unseen = np.log1p(-arrays.list_sums(lower_probabilities(records, first), n_followers))
             return exchange.bundle([n_followers, words[first], counts, _bits(log_unseen), *history[:, contexts]], shard)
 
         n_tasks = task_count(tokens.sparkSession, self.n_shards, passes)
@@ -169,6 +181,16 @@ class Order:
                 hot_sums[*key] = value
         return frequencies, hot_sums, frequent
 
+    def _find(self, shard: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's count, and the number of its context in the shard. Where unseen, they are 0 and -1."""
+        known = self._read(shard)
+        n_followers = known.n_followers
+        context = arrays.find_rows(known.contexts if len(n_followers) else self._hot(), grams[:-1])
+        asked = np.flatnonzero(np.bincount(context + 1)[1 : len(n_followers) + 1])
+        rows = arrays.ranges(arrays.offsets(n_followers)[asked], n_followers[asked])
+        found = arrays.find_rows([np.repeat(asked, n_followers[asked]), known.words[rows]], [context, grams[-1]])
+        return np.append(known.counts[rows], 0)[found], context
+
     def _table(self, name: str) -> ShardedTable:
         return ShardedTable(self.location / f"{name}/order={self.width}", self.n_shards)
 
@@ -186,6 +208,12 @@ class Order:
         return arrays.spread(hashes, self.n_shards)
 
 
+def _merged(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams among records that end in a count, and the sum of the counts of each."""
+    first, groups = arrays.distinct(records[:-1])
+    return records[:-1].take(first, axis=1), arrays.group_sums(groups, records[-1], len(first))
+
+
 def _bits(logs: np.ndarray) -> np.ndarray:
     """Logarithms are stored in single precision, as is usual for such models."""
     return logs.astype(np.float32).view(np.uint32)

@@ -104,3 +104,18 @@ def test_words_are_numbered_by_count_without_gaps(spark, tmp_path):
     counts = PlainKatz(list(corpus.by_id(training).values()), 1).followers[()].values()
     assert ids == list(range(1, len(counts) + 1))
     assert words.counts_of(ids).tolist() == sorted(counts, reverse=True)
+
+
+def test_a_trigram_reaches_its_context_once_and_in_small_integers(spark, tmp_path, monkeypatch):
+    shuffles, for_each = [], exchange.for_each
+
+    def watched(sent, *arguments):
+        shuffles.append(sent.toArrow())
+        return for_each(sent, *arguments)
+
+    monkeypatch.setattr(exchange, "for_each", watched)
+    training = texts(1, 60) + corpus.ODD_ROWS
+    model = KatzModel.train(corpus.frame(spark, training), tmp_path, passes=1)
+    assert exchange.records_of(shuffles[-1], 6).view("uint64").max() <= model.words.n_tokens
+    followers = PlainKatz(list(corpus.by_id(training).values()), 3).followers
+    assert sum(shuffles[-1]["size"].to_pylist()) == sum(len(followers[pair]) for pair in followers if len(pair) == 2)
