katz_scores: tokenise the training texts once

Symptom: Four fifths of the documents went through the two shuffles that look up word ids twice, for training and again for scoring.
Evidence: On 0.51 GB those shuffles wrote 703 MB in training and 885 MB in scoring, although training had already stored its tokens.
Fix: Stored tokens carry their document's id, and train and score can share a token_folder. Only held-out texts are tokenised for scoring.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1232 -> 1108 s, shuffle 6.69 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 6.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7253 -> 6961 s, shuffle 83.33 -> 58.21 GB, spill 0.00 -> 0.00 GB, read 57.85 -> 62.18 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 237 -> 203 MB; with hot keys, at 0.6 GB of input CPU 529 -> 599 s, shuffle 1.92 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.82 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 67 -> 68 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -15,7 +16,7 @@ from rowpress.llm.common.frames import identified_texts, store, task_count, text
 from rowpress.llm.katz.orders import Order
 from rowpress.llm.katz.tables import ShardedTable
 from rowpress.llm.katz.vocabulary import Tokens, Vocabulary
-from rowpress.storage import PathLike, locate, scratch
+from rowpress.storage import OwnFolder, PathLike, locate, scratch
 
 _MOST_HOT_CONTEXTS = 100_000
 _BYTES_PER_TOKEN = 6
@@ -45,20 +46,24 @@ class KatzModel:
         order: int = 3,
         passes: int = 4,
         shard_records: int = exchange.SHARD_RECORDS,
+        token_folder: OwnFolder | None = None,
     ) -> KatzModel:
         """Count all n-grams up to ``order`` into the unused folder ``path``.
 
         Orders from 3 on are shuffled in ``passes`` parts, which divides the scratch space they need.
+        Given an empty ``token_folder``, the tokenised texts are left there for :meth:`score`.
         """
         spark, texts = docs.sparkSession, identified_texts(docs)
         location = locate(spark, path).require_unused()
+        if token_folder:
+            token_folder.location.require_unused()
         n_shards = exchange.shard_count(text_bytes(texts) // _BYTES_PER_TOKEN, shard_records)
         word_shards = max(n_shards // _TOKENS_PER_WORD_RECORD, task_count(spark, n_shards, passes))
         words = Vocabulary.count(texts, ShardedTable(location / "words", word_shards))
         hot_count = max(shard_records // 8, words.n_tokens // _MOST_HOT_CONTEXTS) + 1
         end_id, frequent = words.end_and_frequent(spark, hot_count)
         levels, hot_contexts = [words], [[word] for word in frequent]
-        with scratch(spark, "tokens") as folder:
+        with nullcontext(token_folder) if token_folder else scratch(spark, "tokens") as folder:
             tokens = store(words.tokenise(texts, _token_stream, task_count(spark, n_shards)), folder)
             for width in range(2, order + 1):
                 level = Order(location, n_shards, width, end_id, hot_contexts)
@@ -77,12 +82,15 @@ class KatzModel:
         vocabulary = Vocabulary(**words | {"table": ShardedTable(location / "words", words["table"])})
         return cls(vocabulary, [Order(**order | {"location": location}) for order in orders])
 
-    def score(self, docs: DataFrame, passes: int = 4) -> DataFrame:
+    def score(self, docs: DataFrame, passes: int = 4, token_folder: OwnFolder | None = None) -> DataFrame:
         """Per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         ``score`` is the log10 probability of the whole text. ``base_score`` is that under single words
         with half a count added to each, for comparison. The documents are taken in ``passes`` parts,
         but in no more than the model has shards.
+
+        With the ``token_folder`` that :meth:`train` filled, the training texts are scored as well, without being
+        tokenised again. ``docs`` should then hold only other documents.
         """
 
         def as_rows(_, received):
@@ -96,6 +104,10 @@ class KatzModel:
         for number in range(passes):
             part = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == number)
             flow = self.words.tokenise(part, self._start, n_tasks)
+            if token_folder:
+                blocks = _stored_blocks(docs.sparkSession, token_folder)
+                blocks = blocks.filter(F.pmod(F.xxhash64("block"), F.lit(passes)) == number)
+                flow = flow.union(exchange.for_each_row(blocks, self._start_stored))
             for order in reversed(self.orders):
                 flow = exchange.for_each_lane(flow, partial(self._evaluate, order), n_tasks)
             parts.append(store(exchange.for_each(flow, "shard", as_rows, schema, n_tasks)))
@@ -111,6 +123,11 @@ class KatzModel:
         onward = self._descend(grams, np.repeat(doc_ids, lengths), block)
         return pa.concat_tables([self._to_sums([doc_ids, lengths, n_known, base_scores, 0 * lengths]), onward])
 
+    def _start_stored(self, block: int, stored: pa.Table) -> pa.Table:
+        ids, doc_ids = exchange.records_of(stored, 2)
+        (starts, lengths), (first, places) = arrays.runs(arrays.changes(doc_ids)), arrays.distinct([ids])
+        return self._start(block, Tokens(doc_ids[starts], lengths, places, ids[first]))
+
     def _evaluate(self, order: Order, shard: int, sender: int, received: pa.Table) -> pa.Table:
         """One step of the recursion: settle the seen n-grams, and back off with the others."""
         if shard < 0:
@@ -134,4 +151,10 @@ class KatzModel:
 
 
 def _token_stream(block: int, tokens: Tokens) -> pa.Table:
-    return exchange.bundle([tokens.ids[tokens.places]], block)
+    """A block as one message, with every token's id and document."""
+    records = [tokens.ids[tokens.places], np.repeat(tokens.doc_ids, tokens.lengths)]
+    return exchange.messages(records, [len(tokens.places)], -1, block)
+
+
+def _stored_blocks(spark: SparkSession, folder: OwnFolder) -> DataFrame:
+    return spark.read.schema(exchange.MESSAGES).parquet(folder.location.uri, recursiveFileLookup=True)

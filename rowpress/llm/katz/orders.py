@@ -77,7 +77,9 @@ class Order:
         return counts, totals[context]
 
     def count(self, tokens: DataFrame, vocabulary: Vocabulary, lower: Order | Vocabulary, passes: int) -> None:
-        """Store the n-grams of ``tokens``, a row of ids for each block, taking a part of the shards in each pass.
+        """Store the n-grams of ``tokens``, taking a part of the shards in each pass.
+
+        ``tokens`` has one message for each block, with every token's id and document.
 
         Weights need each n-gram's probability one order down. A longer one picks it up on its way, as two
         small integers, because a float does not compress: the count one order down, and by how much the
@@ -89,7 +91,7 @@ class Order:
             return vocabulary.counts_of(last_words) + 1
 
         def send_grams(number, block, received):
-            (ids,) = exchange.unbundle(received)
+            ids = exchange.records_of(received, 2)[0]
             grams = self.grams(ids, np.diff(np.flatnonzero(ids == self.end_id), prepend=-1))
             grams = grams.compress(self._shards_of(grams) % passes == number, axis=1)
             first, groups = arrays.distinct(grams)

@@ -13,6 +13,7 @@ from rowpress.llm.common import exchange
 from rowpress.llm.common.frames import identified_texts
 from rowpress.llm.katz import KatzModel
 from rowpress.llm.katz.discounts import good_turing_discounts
+from rowpress.storage import scratch
 from tests.llm import corpus
 
 END = " "
@@ -119,3 +120,13 @@ def test_a_trigram_reaches_its_context_once_and_in_small_integers(spark, tmp_pat
     assert exchange.records_of(shuffles[-1], 6).view("uint64").max() <= model.words.n_tokens
     followers = PlainKatz(list(corpus.by_id(training).values()), 3).followers
     assert sum(shuffles[-1]["size"].to_pylist()) == sum(len(followers[pair]) for pair in followers if len(pair) == 2)
+
+
+@pytest.mark.parametrize("training", [texts(1, 60) + corpus.ODD_ROWS, []], ids=["odd rows", "no rows"])
+def test_training_texts_are_scored_from_their_kept_tokens(spark, tmp_path, training):
+    others = texts(2, 10)
+    with scratch(spark) as tokens:
+        model = KatzModel.train(corpus.frame(spark, training), tmp_path, 3, 1, shard_records=2500, token_folder=tokens)
+        found = model.score(corpus.frame(spark, others), passes=2, token_folder=tokens)
+    from_texts = model.score(corpus.frame(spark, training + others), passes=1)
+    assert corpus.sorted_rows(found) == corpus.sorted_rows(from_texts)
