stream_requested_files: read the articles once per batch

Symptom: Serving three batches of requests from 400,000 articles read 2.6 million rows.
Evidence: Each batch scanned and joined the articles twice, once to choose the sort's ranges and once to sort, and shuffled bodies for profiles that do not export them.
Fix: write_in_styles stores the texts of the requested records in its staging folder and sorts those, so a large file is still shared between tasks. export_requested_files takes the same path; it was not measured.
Effect: at 1 GB of input CPU 632 -> 600 s, shuffle 0.48 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1975 -> 1796 s, shuffle 3.22 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 21.30 -> 12.94 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 581 -> 599 s, shuffle 0.55 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.16 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -98,20 +98,22 @@ class FileSet:
         """Like :meth:`write`, with each file written as the document that its key column ``style_by`` names.
 
         The documents give fields, dialect, header and footer; ``rows`` must have their datasets' columns.
+
+        Spark computes a sort's input twice. Where ``order_by`` is plain column names, the records' texts are
+        therefore stored first, so that a scan or join behind ``rows`` runs once, and only they are sorted.
         """
         choice = F.col(style_by)
         for number, style in styles.items():
             if (condition := style.only_dataset.gives_record()) is not None:
                 rows = rows.where((choice != number) | condition)
-        candidates = [
-            encode(F.when(choice == number, style.record()), style.dialect.charset, style.dialect.lenient)
-            for number, style in styles.items()
-        ]
-        data = F.coalesce(*candidates, F.lit(None).cast("binary"))
-        records = rows.orderBy(*by, *order_by).select(*by, data.alias("data"))
+        texts = (F.when(choice == number, style.record()) for number, style in styles.items())
+        text, order = F.coalesce(*texts, F.lit(None).cast("string")), [*by, *order_by]
         framings = {number: style.framing() for number, style in styles.items()}
         columns = _file_columns(by, name, choice)
         with OwnFolder(self.location, "_staging") as staging:
+            if all(isinstance(key, str) and key in rows.columns for key in order):
+                rows, text = staging.table(rows.select(*dict.fromkeys(order), text.alias("_text"))), F.col("_text")
+            records = rows.orderBy(*order).select(*by, _encoded_in_style(text, choice, styles).alias("data"))
             writer = _PieceWriter(self.location, staging.location, framings, StagedFile)
             return self._deliver(writer, writer.stage_all([records], columns), columns, expected)
 
@@ -217,6 +219,15 @@ def first_position(section: int) -> int:
     return (section << 22 | TaskContext.get().partitionId()) << 32
 
 
+def _encoded_in_style(text: Column, choice: Column, styles: Mapping[int, Document]) -> Column:
+    """A record's bytes in the charset of the chosen style; null if it does not fit a strict one."""
+    candidates = (
+        encode(F.when(choice == number, text), style.dialect.charset, style.dialect.lenient)
+        for number, style in styles.items()
+    )
+    return F.coalesce(*candidates, F.lit(None).cast("binary"))
+
+
 def _file_columns(by: Sequence[str], name: Column, style: Column) -> list[Column]:
     return [F.struct(*by).alias("key"), name.alias("file_name"), style.cast("bigint").alias("style")]
 

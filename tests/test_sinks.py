@@ -225,6 +225,39 @@ def test_a_request_served_again_gets_the_bytes_that_are_reported(spark, tmp_path
     assert (entry.md5, len(entry.download_name)) == (md5(b"new\n"), 207)
 
 
+def serve_titles(articles, order_by, folder: Path) -> dict[str, bytes]:
+    """The files for author 7 in two styles, for no author, for one without articles, and in an unknown style."""
+    spark, titles = articles.sparkSession, Dataset(articles, ["id", "title"], order_by)
+    styles = {0: Document(titles), 1: Document(titles, dialect=Dialect(encoding="SJIS", transcoding="lenient"))}
+    rows = [(1, "a", 0, 7), (2, "a", 1, 7), (3, "a", 0, None), (4, "a", 0, 9), (5, "a", 2, 7)]
+    requests = spark.createDataFrame(rows, "request_id int, download_name string, style_no int, author int")
+    RequestedFiles(FileSet(spark, folder), lambda _: [styles], "author").serve(requests)
+    return delivered(folder)
+
+
+@pytest.fixture
+def odd_articles(spark):
+    rows = [(3, 7, "é"), (1, 7, None), (3, 7, "é"), (None, 7, ""), (4, None, "x"), (5, 8, "y")]
+    return spark.createDataFrame(rows, "id int, author int, title string")
+
+
+def test_requested_records_are_read_once(spark, odd_articles, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    files = serve_titles(odd_articles.mapInArrow(counted, odd_articles.schema), "id", tmp_path)
+    assert files == {"1/a": ",\n1,\n3,é\n3,é\n".encode(), "2/a": b",\n1,\n3,?\n3,?\n", "3/a": b"", "4/a": b""}
+    assert n_read.value == odd_articles.count()
+
+
+def test_requested_records_may_be_ordered_by_an_expression(odd_articles, tmp_path):
+    assert serve_titles(odd_articles, odd_articles["id"].desc(), tmp_path)["2/a"] == b"3,?\n3,?\n1,\n,\n"
+
+
 def test_every_writer_takes_several_datasets(spark, tmp_path):
     first, second = (shuffled(spark, count).withColumn("owner", F.col("id") % 2) for count in (50, 30))
     datasets = {"first": Dataset(first, ["id"], "id"), "second": Dataset(second, ["id", "id"], "id")}
