@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rowpress import RECORD_TYPE, Dataset, Document, Interleaved, write_parts
 from rowpress.functions.calendar import month_label
+from rowpress.operators.associations import orphaned_keys
 from rowpress.operators.reshaping import crosstab, exact_sum, one_column_per_key
 from rowpress.sources.tables import read_table
-from rowpress.storage import PathLike, target_folder
+from rowpress.storage import PathLike, scratch, target_folder
 
 
 def export_master_detail(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:
@@ -23,19 +24,22 @@ def export_master_detail(spark: SparkSession, data_dir: str, target: PathLike |
     lines = (
         read_table(spark, data_dir, "lineitem")
         .withColumns({"order_key": F.col("l_orderkey"), "stored_at": F.col("_metadata.row_index")})
-        .join(orders.select("order_key"), "order_key", "left_semi")
+        .where(F.isnotnull("order_key"))
     )
     detail = ["l_linenumber", "l_partkey", "l_returnflag"]
-    records = Interleaved(
-        [
-            Dataset(orders, [F.lit("H"), "order_key", "o_orderstatus", "o_orderpriority"]),
-            Dataset(lines, [F.lit("D"), *detail]),
-        ],
-        order_by=["order_key", RECORD_TYPE, *map(F.asc_nulls_last, detail), "stored_at"],
-    )
     n_orders = orders.count()
-    document = Document(records, footer=lambda n_records: ["T", n_orders, n_records - n_orders])
-    return write_parts(document, target_folder(spark, target)).lines()
+    with scratch(spark, "orphans") as own:
+        # Once stored, these keys have a known size. While it is small, Spark joins without shuffling the lines.
+        orphaned = own.table(orphaned_keys(lines, orders, "order_key"))
+        records = Interleaved(
+            [
+                Dataset(orders, [F.lit("H"), "order_key", "o_orderstatus", "o_orderpriority"]),
+                Dataset(lines.join(orphaned, "order_key", "left_anti"), [F.lit("D"), *detail]),
+            ],
+            order_by=["order_key", RECORD_TYPE, *map(F.asc_nulls_last, detail), "stored_at"],
+        )
+        document = Document(records, footer=lambda n_records: ["T", n_orders, n_records - n_orders])
+        return write_parts(document, target_folder(spark, target)).lines()
 
 
 def export_subtotal_report(spark: SparkSession, data_dir: str, target: PathLike | None = None) -> DataFrame:

@@ -47,5 +47,14 @@ def with_children(
     return parents.join(counts, key, "left").join(lists, key, "left").withColumn(count, F.zeroifnull(count))
 
 
+def orphaned_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The values of the column ``key`` that some child has and no parent has.
+
+    Each task shuffles a key once, however many children have it, and none of their other columns.
+    """
+    keys = parents.select(key, F.lit(True).alias("of_parent")).union(children.select(key, F.lit(False)))
+    return keys.groupBy(key).agg(F.bool_or("of_parent").alias("has_parent")).where(~F.col("has_parent")).select(key)
+
+
 def _whole_row(frame: DataFrame) -> Column:
     return F.struct(*map(exact_column, frame.columns))

@@ -7,8 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rowpress import Dataset, Dialect, Document, csv_line, python_cell, with_children, with_parent
+from rowpress import Dataset, Dialect, Document, csv_line, python_cell, with_children, with_parent, write_parts
 from rowpress.functions.json_values import with_parsed
+from rowpress.jobs import reports
 from rowpress.operators.changes import latest_per_key
 from rowpress.sources.tables import read_table
 from tests import odd_site
@@ -89,3 +90,32 @@ def test_hot_groups_shrink_before_the_shuffle(spark, one_hot_key):
     )
     for frame in (parents, latest_per_key(one_hot_key, "owner", ["id"])):
         assert re.search(r"WindowGroupLimit .* Partial", executed_plan(frame))
+
+
+def write_orders(folder, order_keys, line_keys) -> str:
+    odd_site.write_table(folder / "orders.parquet", "orders", [{"o_orderkey": key} for key in order_keys])
+    lines = [{"l_orderkey": key, "l_partkey": key} for key in line_keys]
+    odd_site.write_table(folder / "lineitem.parquet", "lineitem", lines)
+    return str(folder)
+
+
+def test_order_lines_are_shuffled_only_to_be_sorted(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def watched(document, folder):
+        plans.append(executed_plan(document.only_dataset.ordered_rows()))
+        return write_parts(document, folder)
+
+    monkeypatch.setattr(reports, "write_parts", watched)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        written = reports.export_master_detail(spark, write_orders(tmp_path, range(20_000), range(19_000, 20_005)))
+    assert written.orderBy(F.desc("record_no")).first().line == "T,20000,1000"
+    assert re.findall(r"\bExchange (\w+)", plans[0]) == ["rangepartitioning"]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_order_lines_under_null_repeated_and_missing_keys(spark, tmp_path, broadcast_limit):
+    tables = write_orders(tmp_path, [2, 1, None, 1], [1, None, 3, 1, 0, 3])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        lines = [row.line for row in sorted(reports.export_master_detail(spark, tables).collect())]
+    assert lines == ["H,,,", "H,1,,", "H,1,,", "D,,1,", "D,,1,", "H,2,,", "T,4,2"]
